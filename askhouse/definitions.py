@@ -9,11 +9,14 @@ from collections.abc import Callable
 from importlib.resources import files
 
 
+def with_current_records(statement: str) -> str:
+    """The statement, preceded by the common table expressions that it may use."""
+    common = (files(__package__) / "current_records.sql").read_text()
+    return f"{common}SELECT * FROM (\n{statement})"
+
+
 def sql_definition(query: Callable) -> str | None:
     """A self-contained statement for the query function, or None if it has no exact result."""
     package = query.__module__.rpartition(".")[0]
     statement = files(package) / "sql" / f"{query.__name__}.sql"
-    if not statement.is_file():
-        return None
-    common = (files(__package__) / "current_records.sql").read_text()
-    return f"{common}SELECT * FROM (\n{statement.read_text()})"
+    return with_current_records(statement.read_text()) if statement.is_file() else None

@@ -8,14 +8,11 @@ from pyspark.sql import functions as F
 
 from askhouse.analytics.views import answers, questions
 from askhouse.functions.text import markup_names, tag_set, words
-from askhouse.storage.scratch import materialize_and_count
+from askhouse.storage.scratch import materialize_and_count, scratch_folder
 
 # Traits are hashed, so the model's size does not grow with the vocabulary.
 _NUM_FEATURES = 1 << 16
 
-# The weight of the L2 penalty, in training questions.
-_PRIOR_STRENGTH = 8.0
-
 
 def with_traits(posts: DataFrame) -> DataFrame:
     """Add ``traits``: the title's words, the tags, and the body's kinds of markup and size."""
@@ -47,14 +44,15 @@ def train_answer_model(examples: DataFrame) -> LogisticRegressionModel | None:
     )
     if not num_examples:
         return None
+    # An L1 penalty of this size drops the traits whose effect is within two standard errors.
     regression = LogisticRegression(
-        family="binomial",
-        regParam=_PRIOR_STRENGTH / num_examples,
-        standardization=False,
-        maxIter=30,
-        tol=1e-4,
+        family="binomial", regParam=num_examples**-0.5, elasticNetParam=1.0, tol=1e-4
     )
-    return regression.fit(_vectorized(examples))
+    # A freshly fitted model holds its training summary and with it the session, which cannot be
+    # sent to executors once it has observed metrics. The stored model has only the coefficients.
+    path = f"{scratch_folder(examples.sparkSession, 'model')}/answered"
+    regression.fit(_vectorized(examples)).save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def predict_answers(model: LogisticRegressionModel | None, asked: DataFrame) -> DataFrame:

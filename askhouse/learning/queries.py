@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from askhouse.analytics.views import questions
 from askhouse.functions.dates import moment
 from askhouse.functions.text import question_words, tag_set
-from askhouse.learning import answered, recommend, segments
+from askhouse.learning import answered, recommend, segments, topics
 from askhouse.learning.originals import suggest_originals
 from askhouse.learning.tagging import TagSuggester
 from askhouse.sources.records import read_records, read_tables
@@ -67,3 +67,10 @@ def user_segments(spark: SparkSession, location: str) -> DataFrame:
     """Every active user's counts, and one of five segments of users with similar counts."""
     tables = read_tables(spark, location, "posts", "comments", "votes")
     return segments.segment_users(segments.user_activity(**tables))
+
+
+def question_topics(spark: SparkSession, location: str) -> DataFrame:
+    """Topics learned from titles and bodies, with each topic's share of every month."""
+    mentions = topics.keyword_mentions(read_records(spark, location, "posts"))
+    learned = topics.learn_topics(mentions)
+    return topics.monthly_shares(topics.assign_topics(mentions, learned), learned)

@@ -26,12 +26,12 @@ _POPULARITY_WEIGHT = 0.05
 
 
 def answered_tags(posts: DataFrame, before: datetime) -> DataFrame:
-    """Per answer written before the given time, its ``user_id`` and its question's ``tags``."""
+    """Per answer written before the given time, its ``user_id``, ``question_id`` and ``tags``."""
     early = answers(posts).where(F.col("creation_date") < moment(before))
     early = early.select("id", "question_id", F.col("owner_user_id").alias("user_id")).dropna()
     topics = questions(posts).select("question_id", "tags")
     answered = lookup(early, topics, "question_id", row_id="id")
-    return answered.select("user_id", tag_set("tags").alias("tags"))
+    return answered.select("user_id", "question_id", tag_set("tags").alias("tags"))
 
 
 def recommend_tags(history: DataFrame, k: int = 10) -> DataFrame:
@@ -73,7 +73,8 @@ def recommend_tags(history: DataFrame, k: int = 10) -> DataFrame:
 
 def _affinities(history: DataFrame, tags: DataFrame, max_rows: int) -> DataFrame:
     """Per ``tag`` and ``related`` tag, the share of the first one's answers that have both."""
-    pairs = frequent_pairs(history, "tags", min_count=2).toDF("tag", "related", "count")
+    baskets = history.select("question_id", "tags").distinct()
+    pairs = frequent_pairs(baskets, "tags", min_count=2).toDF("tag", "related", "count")
     pairs = pairs.union(pairs.select("related", "tag", "count"))
     affinity = F.col("count") / (F.col("tag_answers") + _SMOOTHING)
     pairs = lookup(pairs, tags, "tag", "related", max_rows=max_rows).where(affinity >= _MIN_AFFINITY)

@@ -1,45 +1,94 @@
-"""Topics learned from the words of questions alone, by latent Dirichlet allocation."""
+"""Topics learned from the words of questions, without looking at tags.
 
-from __future__ import annotations
+Keywords are the words that authors put into titles more readily than the average word, which
+sets subject matter apart from filler in any language. Keywords that follow one another in a
+question form a graph, and its communities are the topics. Their number need not be given.
+"""
 
-from dataclasses import dataclass
-
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from askhouse.analytics.views import questions
 from askhouse.functions.dates import month_start
+from askhouse.functions.text import strip_markup, words
+from askhouse.graph.communities import find_communities
 from askhouse.operators.aggregates import count_by
-from askhouse.operators.ranking import top_k
-
-
-@dataclass(frozen=True)
-class TopicModel:
-    """The model's size is set by the vocabulary and the number of topics, not by the data."""
-
-    counter: CountVectorizerModel
-    lda: LDAModel
-
-    @classmethod
-    def train(
-        cls,
-        documents: DataFrame,
-        k: int = 12,
-        vocabulary_size: int = 20_000,
-        max_share: float = 0.05,
-        seed: int = 7,
-    ) -> TopicModel | None:
-        num_documents = documents.count()
-        mentions = documents.select(F.explode(F.array_distinct("words")).alias("word"))
-        spread = count_by(mentions, ["word"], "documents", min_count=2)
-        telling = spread.where(F.col("documents") <= max(2, max_share * num_documents))
-        vocabulary = top_k(telling, "documents", "word", vocabulary_size).collect()
-        if not vocabulary:
-            return None
-        counter = CountVectorizerModel.from_vocabulary(
-            [row.word for row in vocabulary], inputCol="words", outputCol="features"
+from askhouse.operators.joins import lookup
+from askhouse.operators.ranking import top_k_per_group
+from askhouse.storage.scratch import materialize, materialize_and_count, materialize_and_measure
+
+# A keyword's odds of standing in the title are at least this many times those of all words.
+_PROMINENCE = 3
+
+
+def keyword_mentions(posts: DataFrame, min_uses: int = 3) -> DataFrame:
+    """Per question and keyword in its title or body: ``month_start``, ``word`` and ``position``."""
+    texts, num_questions = materialize_and_count(
+        questions(posts).select(
+            "question_id",
+            month_start("creation_date").alias("month_start"),
+            words("title").alias("title"),
+            words(strip_markup("body")).alias("body"),
+        )
+    )
+    text = F.concat("title", "body")
+    tokens = texts.select(F.size("title"), F.posexplode(text)).toDF("title_size", "position", "word")
+    usage = tokens.groupBy("word").agg(
+        F.count("*").alias("uses"),
+        F.count_if(F.col("position") < F.col("title_size")).alias("title_uses"),
+    )
+    usage, average = materialize_and_measure(usage, F.sum("title_uses") / F.sum("uses"))
+    average = average or 0.0
+    threshold = _PROMINENCE * average / (_PROMINENCE * average + 1 - average)
+    prominent = F.col("title_uses") / F.col("uses") >= threshold
+    keywords = usage.where(prominent & (F.col("uses") >= min_uses)).select("word")
+
+    first_uses = F.posexplode(F.array_distinct(text)).alias("position", "word")
+    mentions = texts.select("question_id", "month_start", first_uses)
+    return materialize(lookup(mentions, keywords, "word", "question_id", max_rows=num_questions))
+
+
+def learn_topics(mentions: DataFrame, min_links: int = 2) -> DataFrame:
+    """Per keyword that keeps company with another: ``word``, ``strength`` and ``topic``."""
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    chains = mentions.groupBy("question_id").agg(in_order.alias("chain"))
+    steps = chains.select("chain", F.posexplode("chain").alias("index", "word")).where("index > 0")
+    before = F.element_at("chain", F.col("index"))
+    links = steps.select(F.least(before, "word").alias("src"), F.greatest(before, "word").alias("dst"))
+    communities = find_communities(count_by(links, ["src", "dst"], "weight", min_links))
+    return communities.toDF("word", "strength", "topic")
+
+
+def assign_topics(mentions: DataFrame, topics: DataFrame) -> DataFrame:
+    """Per question with a topic's keyword, the ``topic`` of which it has the most keywords."""
+    evidence = lookup(mentions, topics, "word", row_id="question_id")
+    evidence = evidence.groupBy("question_id", "month_start", "topic").agg(
+        F.struct(F.count("*"), -F.min("position")).alias("support")
+    )
+    return evidence.groupBy("question_id", "month_start").agg(
+        F.max_by("topic", "support").alias("topic")
+    )
+
+
+def monthly_shares(assigned: DataFrame, topics: DataFrame, num_words: int = 8) -> DataFrame:
+    """Each topic's share of a month's questions that have a topic, and its leading words.
+
+    A topic is shown under its leading word. Undated questions are left out.
+    """
+    leading = top_k_per_group(topics, ["topic"], [F.desc("strength"), "word"], num_words)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    labels = leading.groupBy("topic").agg(in_order.alias("words"))
+    counts = count_by(assigned.dropna(), ["month_start", "topic"], "num_questions")
+    counts = materialize(counts)
+    totals = counts.groupBy("month_start").agg(F.sum("num_questions").alias("total"))
+    return (
+        counts.join(totals, "month_start")
+        .join(labels, "topic")
+        .select(
+            "month_start",
+            F.col("words")[0].alias("topic"),
+            F.array_join("words", " ").alias("top_words"),
+            "num_questions",
+            (F.col("num_questions") / F.col("total")).alias("share"),
         )
-        lda = LDA(k=k, seed=seed, maxIter=20, subsamplingRate=0.2, learningOffset=1.0)
-        return cls(counter, lda.fit(counter.transform(documents)))
+    )

@@ -20,6 +20,7 @@ def upsert_rows(
     one_per_key: OnePerKey = require_unique,
     on_insert: Mapping[str, Column] | None = None,
     only_if_greater: str | None = None,
+    mark: str | None = None,
 ) -> DataFrame:
     """The target's rows after merging the source into them. Nothing is deleted.
 
@@ -29,6 +30,7 @@ def upsert_rows(
 
     ``one_per_key`` decides about keys that the source repeats; by default they are an error.
     With ``only_if_greater``, a row is replaced only by one with a greater value in that column.
+    ``mark`` names an extra result column that tells whether the source held the row's key.
     """
     match_key = _match_key(target, keys)
     stored = target.withColumns({**match_key, "_stored": F.lit(True)})
@@ -36,10 +38,10 @@ def upsert_rows(
     incoming = incoming.withColumn("_incoming", F.lit(True))
 
     is_new = F.col("_stored").isNull()
-    source_wins = F.col("_incoming").isNotNull()
+    source_wins = in_source = F.col("_incoming").isNotNull()
     if only_if_greater:
         old, new = column(only_if_greater, "stored"), column(only_if_greater, "incoming")
-        source_wins &= old.isNull() | (new > old)
+        source_wins = in_source & (old.isNull() | (new > old))
 
     def merged(name: str) -> Column:
         kept = column(name, "stored")
@@ -50,7 +52,7 @@ def upsert_rows(
         return kept
 
     pairs = stored.alias("stored").join(incoming.alias("incoming"), list(match_key), "full")
-    return pairs.select(*map(merged, target.columns))
+    return pairs.select(*map(merged, target.columns), *([in_source.alias(mark)] if mark else []))
 
 
 def _match_key(rows: DataFrame, keys: Sequence[str]) -> dict[str, Column]:

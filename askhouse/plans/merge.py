@@ -1,6 +1,6 @@
 """The stamped create-or-upsert that silver and gold share."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -25,7 +25,6 @@ def merge_into(
     only_if_greater: str | None = None,
     partition_by: str | None = None,
     partial: bool = False,
-    progress: Mapping[str, int] | None = None,
 ) -> int:
     """Create the table from the rows or upsert them into it; return the number of their keys.
 
@@ -36,21 +35,21 @@ def merge_into(
     stamp = moment(load_time or utc_now())
     counter = RowCounter()
 
-    def counted(source: DataFrame, key_columns: Sequence[str]) -> DataFrame:
-        return counter.watch(one_per_key(source, key_columns))
-
     def merged(stored: DataFrame) -> DataFrame:
-        return upsert_rows(
+        result = upsert_rows(
             stored,
             rows,
             keys,
-            one_per_key=counted,
+            one_per_key=one_per_key,
             on_insert={audit_column: stamp},
             only_if_greater=only_if_greater,
+            mark="_delivered",
         )
+        return counter.watch(result, where="_delivered").drop("_delivered")
 
     if table.exists():
-        table.rewrite(merged, rows.select(*map(column, keys)) if partial else None, progress)
+        table.rewrite(merged, rows.select(*map(column, keys)) if partial else None)
     else:
-        table.replace(counted(rows, keys).withColumn(audit_column, stamp), partition_by, progress)
+        first = counter.watch(one_per_key(rows, keys).withColumn(audit_column, stamp))
+        table.replace(first, partition_by)
     return counter.total

@@ -84,18 +84,18 @@ def once_per_batch(
 
     def store_new(batch: DataFrame, number: int) -> None:
         table = Table(batch.sparkSession, path)
-        committed = table.progress().get("batch", -1)
-        if number == committed + 1:
-            try:
-                store(batch.persist(), table, {"batch": number})
-            finally:
-                batch.unpersist()
-        elif number == committed:
+        # The id is made with the checkpoint, and stays the same across restarts.
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        committed = table.progress().get(stream, -1)
+        if table.exists() != (committed >= 0) or number > committed + 1:
+            raise RuntimeError(f"The table at {path} is gone or belongs to another checkpoint")
+        if number <= committed:
             # The stream's own state advances only if the batch is read.
             batch.write.format("noop").mode("append").save()
-        else:
-            raise RuntimeError(
-                f"Batch {number} of {schedule.checkpoint} cannot follow batch {committed} in {path}"
-            )
+            return
+        try:
+            store(batch.persist(), table, {stream: number})
+        finally:
+            batch.unpersist()
 
     return schedule.start(rows.sparkSession, rows.writeStream.foreachBatch(store_new))
