@@ -10,6 +10,7 @@ from askhouse.functions.dates import moment
 from askhouse.functions.text import tag_set
 from askhouse.operators.aggregates import count_by
 from askhouse.operators.timeline import Timeline, following, previous, sum_before
+from askhouse.storage.scratch import materialize
 
 _ORDER = ["creation_date", "id"]
 
@@ -33,6 +34,7 @@ def edit_summary(posthistory: DataFrame, posts: DataFrame) -> DataFrame:
     ``edits_by_others`` is null where the post or its owner is unknown.
     """
     edits = _events(posthistory, model.EDITED_TITLE, model.EDITED_BODY, model.EDITED_TAGS)
+    edits = materialize(edits.select("post_id", "revision_guid", "user_id", "creation_date"))
     totals = edits.groupBy("post_id").agg(
         F.count("*").alias("num_edits"),
         F.count_distinct("revision_guid").alias("num_revisions"),

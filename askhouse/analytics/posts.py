@@ -8,11 +8,10 @@ from askhouse.functions.text import link_hosts
 from askhouse.metrics.activity import vote_stats_per_post
 from askhouse.metrics.inputs import updown_votes
 from askhouse.model import ANSWER, QUESTION
-from askhouse.operators.aggregates import count_by
+from askhouse.operators.aggregates import count_by, sum_or_zero
+from askhouse.operators.dedup import first_per_key
 from askhouse.operators.joins import lookup, union_all
 
-_REACTIONS = ("num_comments", "upvotes", "downvotes")
-
 
 def thread_facts(posts: DataFrame, comments: DataFrame, votes: DataFrame) -> DataFrame:
     """One row per question, with the answers, comments, votes and people of its thread.
@@ -20,13 +19,11 @@ def thread_facts(posts: DataFrame, comments: DataFrame, votes: DataFrame) -> Dat
     Comments and votes are counted per post, moved to their thread by a join, and stacked with
     the thread's posts, so that one aggregation gives every fact.
     """
-    is_question, is_answer = F.col("post_type_id") == QUESTION, F.col("post_type_id") == ANSWER
     members = posts.select(
         thread_id().alias("question_id"),
         F.col("id").alias("post_id"),
         F.col("owner_user_id").alias("user_id"),
         "post_type_id",
-        "score",
     ).dropna(subset="question_id")
     threads = members.select("post_id", "question_id")
 
@@ -40,15 +37,16 @@ def thread_facts(posts: DataFrame, comments: DataFrame, votes: DataFrame) -> Dat
         .join(answers(posts), ["id", "question_id"], "left_semi")
         .select("question_id", F.lit(True).alias("accepted"))
     )
+    best = first_per_key(answers(posts), ["question_id"], [F.desc("score"), F.asc("id")])
+    best = best.select("question_id", F.col("id").alias("best_answer_id"))
 
-    # A null score sorts lowest, and the inverted id makes the smallest id win a tie.
-    merit = F.struct("score", F.bitwise_not("post_id").alias("inverted_id"))
-    facts = union_all([members, commenters, ballots, accepted]).groupBy("question_id").agg(
-        F.count_if(is_question).alias("_questions"),
-        F.count_if(is_answer).alias("num_answers"),
-        F.bitwise_not(F.max(F.when(is_answer, merit))["inverted_id"]).alias("best_answer_id"),
+    stacked = union_all([members, commenters, ballots, accepted, best])
+    facts = stacked.groupBy("question_id").agg(
+        F.count_if(F.col("post_type_id") == QUESTION).alias("_questions"),
+        F.count_if(F.col("post_type_id") == ANSWER).alias("num_answers"),
+        F.max("best_answer_id").alias("best_answer_id"),
         (F.count("accepted") > 0).alias("has_accepted"),
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _REACTIONS),
+        *(sum_or_zero(name).alias(name) for name in ("num_comments", "upvotes", "downvotes")),
         F.count_distinct("user_id").alias("num_participants"),
     )
     return facts.where("_questions > 0").drop("_questions")
@@ -68,7 +66,7 @@ def activity_rollup(posts: DataFrame) -> DataFrame:
         (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
         F.sum("posts").alias("num_posts"),
         F.count_distinct("owner_user_id").alias("num_authors"),
-        F.coalesce(F.sum("score"), F.lit(0)).alias("total_score"),
+        sum_or_zero("score").alias("total_score"),
     )
     return totals.select("depth", *levels, "num_posts", "num_authors", "total_score")
 

@@ -5,12 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from askhouse.analytics import history, posts, tags, users
-from askhouse.sources.records import read_records, read_tables
+from askhouse.sources.records import read_for_reuse, read_records, read_tables
 
 
 def question_thread_facts(spark: SparkSession, location: str) -> DataFrame:
     """One wide row per question with its answers, comments, votes and participants."""
-    return posts.thread_facts(**read_tables(spark, location, "posts", "comments", "votes"))
+    columns = "post_type_id", "parent_id", "accepted_answer_id", "owner_user_id", "score"
+    threads = read_for_reuse(spark, location, "posts", *columns)
+    return posts.thread_facts(threads, **read_tables(spark, location, "comments", "votes"))
 
 
 def post_activity_rollup(spark: SparkSession, location: str) -> DataFrame:
@@ -25,7 +27,8 @@ def linked_hosts(spark: SparkSession, location: str) -> DataFrame:
 
 def tag_answer_times(spark: SparkSession, location: str) -> DataFrame:
     """Per tag, how many questions get an answer and how long the first one takes."""
-    return tags.answer_times(read_records(spark, location, "posts"))
+    columns = "post_type_id", "parent_id", "creation_date", "tags"
+    return tags.answer_times(read_for_reuse(spark, location, "posts", *columns))
 
 
 def tag_top_answerers(spark: SparkSession, location: str) -> DataFrame:

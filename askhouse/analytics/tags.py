@@ -3,15 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from askhouse.analytics.views import answers, each_tag, questions
+from askhouse.analytics.views import answers, each_tag, questions, tag_baskets
 from askhouse.functions.dates import month_index, month_start, seconds_between
 from askhouse.functions.text import tag_set
 from askhouse.operators.aggregates import count_by
 from askhouse.operators.joins import lookup
-from askhouse.operators.pairs import frequent_pairs
 from askhouse.operators.quantiles import exact_quantiles
 from askhouse.operators.ranking import rank_by_count, top_k_per_group
-from askhouse.storage.scratch import materialize, materialize_and_measure
+from askhouse.storage.scratch import materialize, materialize_and_count, materialize_and_measure
 
 
 def answer_times(posts: DataFrame) -> DataFrame:
@@ -57,16 +56,12 @@ def top_answerers(posts: DataFrame, k: int = 10) -> DataFrame:
 
 def cooccurrence(posts: DataFrame, min_count: int = 5) -> DataFrame:
     """Pairs of tags that share questions; ``lift`` is how many times more than chance would."""
-    baskets = questions(posts).select(tag_set("tags").alias("tags"))
-    baskets, num_tagged = materialize_and_measure(baskets, F.count_if(F.size("tags") > 0))
-    sizes = count_by(baskets.select(F.explode("tags").alias("tag")), ["tag"], "size")
-    pairs = (
-        frequent_pairs(baskets, "tags", min_count)
-        .toDF("tag_a", "tag_b", "num_questions")
-        .join(sizes.toDF("tag_a", "size_a"), "tag_a")
-        .join(sizes.toDF("tag_b", "size_b"), "tag_b")
-    )
-    observed = F.col("num_questions").cast("double") * num_tagged
+    baskets = tag_baskets(posts)
+    sizes, num_tags = materialize_and_count(baskets.item_counts())
+    pairs = baskets.frequent_pairs(min_count).toDF("tag_a", "tag_b", "num_questions")
+    pairs = lookup(pairs, sizes.toDF("tag_a", "size_a"), "tag_a", "tag_b", max_rows=num_tags)
+    pairs = lookup(pairs, sizes.toDF("tag_b", "size_b"), "tag_b", "tag_a", max_rows=num_tags)
+    observed = F.col("num_questions").cast("double") * baskets.total
     lift = observed / (F.col("size_a").cast("double") * F.col("size_b"))
     return pairs.select("tag_a", "tag_b", "num_questions", lift.alias("lift"))
 

@@ -10,7 +10,7 @@ from askhouse.functions.dates import day_of, month_index, month_start
 from askhouse.metrics.activity import vote_stats_per_post
 from askhouse.metrics.inputs import reputable_users, updown_votes, valid_badges
 from askhouse.model import ANSWER, QUESTION
-from askhouse.operators.aggregates import count_by
+from askhouse.operators.aggregates import count_by, sum_or_zero
 from askhouse.operators.joins import lookup, union_all
 from askhouse.operators.timeline import Timeline, max_before, sum_before
 
@@ -86,7 +86,7 @@ def reputation_tiers(users: DataFrame, posts: DataFrame, votes: DataFrame) -> Da
         .agg(
             F.count("*").alias("num_users"),
             F.count("num_questions").alias("num_authors"),
-            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures),
+            *(sum_or_zero(name).alias(name) for name in measures),
         )
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from askhouse.functions.text import tag_set
 from askhouse.model import ANSWER, QUESTION
 from askhouse.operators.joins import union_all
+from askhouse.operators.pairs import Baskets
 
 
 def questions(posts: DataFrame) -> DataFrame:
@@ -30,6 +31,11 @@ def each_tag() -> Column:
     return F.explode(tag_set("tags")).alias("tag")
 
 
+def tag_baskets(posts: DataFrame) -> Baskets:
+    """The set of tags of each question."""
+    return Baskets(questions(posts).select(tag_set("tags").alias("tags")), "tags")
+
+
 def activities(posts: DataFrame, comments: DataFrame, votes: DataFrame) -> DataFrame:
     """``user_id`` and ``creation_date`` of every post, comment and vote that has both."""
     tables = [posts.withColumnRenamed("owner_user_id", "user_id"), comments, votes]

@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from askhouse.plans.bronze import run_bronze
+from askhouse.plans.bronze import past_loads, run_bronze
 from askhouse.plans.catalog import list_tables, preview, run_sql
 from askhouse.plans.gold import run_gold
 from askhouse.plans.profiles import PROFILES, Profile
@@ -96,11 +96,13 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _obsolete(spark: SparkSession, args: Namespace) -> None:
-    """Print the folders that recent table versions no longer use."""
+    """Print the folders of past bronze loads, and those that recent table versions do not use."""
     lake = _lake(spark, args)
+    folders = past_loads(spark, lake.bronze)
     for table in lake.silver.tables() + lake.gold.tables():
-        for folder in table.obsolete_folders(args.keep_versions):
-            print(folder)
+        folders += table.obsolete_folders(args.keep_versions)
+    for folder in folders:
+        print(folder)
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -59,9 +59,9 @@ def strip_markup(html: Column | str) -> Column:
     return F.regexp_replace(html, r"<[^<>]*>|&#?\w+;", " ")
 
 
-def markup_names(html: Column | str) -> Column:
-    """The name of every opening HTML tag, such as ``code``, in order."""
-    return _matches(as_column(html), r"<([A-Za-z]\w*)", 1)
+def opening_tags(html: Column | str) -> Column:
+    """The start of every opening HTML tag, such as ``<code``, in order."""
+    return _matches(as_column(html), r"<[A-Za-z]\w*")
 
 
 def question_words(title: Column | str = "title", body: Column | str = "body") -> Column:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from askhouse.graph.edges import reversed_edges
 from askhouse.operators.joins import lookup
 from askhouse.operators.skew import HotKeys
-from askhouse.settings import ROWS_PER_SHARD
 from askhouse.storage.scratch import materialize_and_count, materialize_and_measure
 
+_MIN_EDGES_PER_PARTITION = 25_000
+
 # HITS is linear, so scores need scaling only often enough to stay within a double's range.
 _HITS_ITERATIONS_PER_WRITE = 2
 
@@ -26,7 +27,7 @@ def _flow_along(edges: DataFrame, num_edges: int) -> Iterator[Callable[..., Data
     spark = edges.sparkSession
     hot = HotKeys.find(edges, "src", "dst", num_edges)
     most_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(most_partitions, num_edges // ROWS_PER_SHARD.get(spark) + 1)
+    partitions = min(most_partitions, num_edges // _MIN_EDGES_PER_PARTITION + 1)
     placed = hot.scatter(edges, "dst").repartition(partitions, *hot.join_columns)
     placed = placed.sortWithinPartitions(*hot.join_columns).persist()
 

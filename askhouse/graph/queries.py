@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askhouse.analytics.views import answers, questions
-from askhouse.functions.text import tag_set
+from askhouse.analytics.views import answers, questions, tag_baskets
 from askhouse.graph.centrality import hits, page_rank
 from askhouse.graph.communities import find_communities
 from askhouse.graph.components import connected_components
@@ -13,7 +12,6 @@ from askhouse.model import DUPLICATE
 from askhouse.operators.aggregates import count_by
 from askhouse.operators.dedup import first_per_key
 from askhouse.operators.joins import lookup
-from askhouse.operators.pairs import frequent_pairs
 from askhouse.sources.records import read_records
 
 
@@ -65,6 +63,6 @@ def user_authority(spark: SparkSession, location: str) -> DataFrame:
 
 def tag_communities(spark: SparkSession, location: str, min_shared: int = 3) -> DataFrame:
     """Subject areas: communities of the tags that share at least ``min_shared`` questions."""
-    baskets = questions(read_records(spark, location, "posts")).select(tag_set("tags").alias("tags"))
-    edges = frequent_pairs(baskets, "tags", min_shared).toDF("src", "dst", "weight")
+    baskets = tag_baskets(read_records(spark, location, "posts"))
+    edges = baskets.frequent_pairs(min_shared).toDF("src", "dst", "weight")
     return find_communities(edges).withColumnRenamed("node", "tag")

@@ -3,31 +3,24 @@
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askhouse.analytics.views import answers, questions
-from askhouse.functions.text import markup_names, tag_set, words
-from askhouse.storage.scratch import materialize_and_count, scratch_folder
+from askhouse.functions.text import opening_tags, tag_set, words
+from askhouse.model import QUESTION
+from askhouse.storage.scratch import scratch_folder
 
 # Traits are hashed, so the model's size does not grow with the vocabulary.
 _NUM_FEATURES = 1 << 16
 
 
 def with_traits(posts: DataFrame) -> DataFrame:
-    """Add ``traits``: the title's words, the tags, and the body's kinds of markup and size."""
-    body_size = F.floor(F.log2(F.length("body") + 1)).cast("string")
-    groups = {
-        "word": words("title"),
-        "tag": tag_set("tags"),
-        "markup": markup_names("body"),
-        "size": F.array(body_size),
-    }
-    return posts.withColumn("traits", F.concat(*(_marked(*item) for item in groups.items())))
-
-
-def _marked(group: str, values: Column) -> Column:
-    return F.transform(F.array_distinct(values), lambda item: F.concat_ws(":", F.lit(group), item))
+    """Add a question's ``traits``: title words, tags, and the body's kinds of markup and size."""
+    body_size = F.format_string("size %d", F.floor(F.log2(F.length("body") + 1)))
+    markup = F.array_distinct(opening_tags("body"))
+    traits = F.concat(words("title"), tag_set("tags"), markup, F.array(body_size))
+    return posts.withColumn("traits", F.when(F.col("post_type_id") == QUESTION, traits))
 
 
 def label_questions(posts: DataFrame) -> DataFrame:
@@ -39,9 +32,8 @@ def label_questions(posts: DataFrame) -> DataFrame:
 
 def train_answer_model(examples: DataFrame) -> LogisticRegressionModel | None:
     """Fit ``answered`` on ``traits``. There is no model without examples."""
-    examples, num_examples = materialize_and_count(
-        examples.select("traits", F.col("answered").cast("double").alias("label"))
-    )
+    examples = examples.select("traits", F.col("answered").cast("double").alias("label"))
+    num_examples = examples.count()
     if not num_examples:
         return None
     # An L1 penalty of this size drops the traits whose effect is within two standard errors.

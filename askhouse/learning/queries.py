@@ -14,6 +14,7 @@ from askhouse.functions.text import question_words, tag_set
 from askhouse.learning import answered, recommend, segments, topics
 from askhouse.learning.originals import suggest_originals
 from askhouse.learning.tagging import TagSuggester
+from askhouse.model import QUESTION
 from askhouse.sources.records import read_records, read_tables
 from askhouse.storage.scratch import materialize
 
@@ -26,6 +27,12 @@ def _split(rows: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     return rows.where(is_early), rows.where(~is_early)
 
 
+def _question_texts(spark: SparkSession, location: str) -> DataFrame:
+    """The posts, in which only questions keep their body, so the others are never shuffled."""
+    body = F.when(F.col("post_type_id") == QUESTION, F.col("body"))
+    return read_records(spark, location, "posts", lambda posts: posts.withColumn("body", body))
+
+
 def predict_answered(spark: SparkSession, location: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """For each later question, whether it was answered and how likely that seemed."""
     labels = answered.label_questions(read_records(spark, location, "posts"))
@@ -38,7 +45,7 @@ def predict_answered(spark: SparkSession, location: str, cutoff: datetime = CUTO
 
 def suggest_tags(spark: SparkSession, location: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Three tags for each later question, from its title and body."""
-    asked = questions(read_records(spark, location, "posts")).select(
+    asked = questions(_question_texts(spark, location)).select(
         "question_id",
         "creation_date",
         F.array_distinct(question_words()).alias("words"),
@@ -71,6 +78,6 @@ def user_segments(spark: SparkSession, location: str) -> DataFrame:
 
 def question_topics(spark: SparkSession, location: str) -> DataFrame:
     """Topics learned from titles and bodies, with each topic's share of every month."""
-    mentions = topics.keyword_mentions(read_records(spark, location, "posts"))
+    mentions = topics.keyword_mentions(_question_texts(spark, location))
     learned = topics.learn_topics(mentions)
     return topics.monthly_shares(topics.assign_topics(mentions, learned), learned)

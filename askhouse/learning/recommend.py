@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from askhouse.analytics.views import answers, questions
 from askhouse.functions.dates import moment
 from askhouse.functions.text import tag_set
+from askhouse.graph.edges import both_ways
 from askhouse.operators.aggregates import count_by
 from askhouse.operators.joins import lookup, union_all
-from askhouse.operators.pairs import frequent_pairs
+from askhouse.operators.pairs import Baskets
 from askhouse.operators.ranking import number_by_count, top_k_per_group
 from askhouse.storage.scratch import materialize, materialize_and_count
 
-# Two tags are related if they share two answers and this share of the first one's answers.
+# Two tags are related if they share two questions and have at least this affinity. A tag's
+# affinities sum to less than its questions' mean number of tags, so it has few relatives.
 _MIN_AFFINITY = 0.02
 # Each tag is treated as if it had this many more answers, to temper rare ones.
 _SMOOTHING = 10
@@ -72,10 +74,10 @@ def recommend_tags(history: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _affinities(history: DataFrame, tags: DataFrame, max_rows: int) -> DataFrame:
-    """Per ``tag`` and ``related`` tag, the share of the first one's answers that have both."""
-    baskets = history.select("question_id", "tags").distinct()
-    pairs = frequent_pairs(baskets, "tags", min_count=2).toDF("tag", "related", "count")
-    pairs = pairs.union(pairs.select("related", "tag", "count"))
+    """Per ``tag`` and ``related`` tag, their shared questions for each answer in the first."""
+    baskets = Baskets(history.select("question_id", "tags").distinct(), "tags")
+    pairs = both_ways(baskets.frequent_pairs(min_count=2).toDF("src", "dst", "count"))
+    pairs = pairs.toDF("tag", "related", "count")
     affinity = F.col("count") / (F.col("tag_answers") + _SMOOTHING)
     pairs = lookup(pairs, tags, "tag", "related", max_rows=max_rows).where(affinity >= _MIN_AFFINITY)
     return pairs.select("tag", "related", affinity.alias("affinity"))

@@ -2,12 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askhouse.operators.joins import union_all
 
 
+def sum_or_zero(value: Column | str) -> Column:
+    """A sum that is 0, not null, when there is nothing to add."""
+    return F.coalesce(F.sum(value), F.lit(0))
+
+
 def count_by(rows: DataFrame, keys: Sequence[str], name: str, min_count: int = 1) -> DataFrame:
     """Count rows per key, dropping groups under ``min_count``."""
     counts = rows.groupBy(*keys).agg(F.count("*").alias(name))

@@ -1,0 +1,47 @@
+"""Telling, without a shuffle, which rows cannot have one of a set of keys."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from askhouse.functions.names import column
+from askhouse.settings import KEY_FILTER_WORDS
+from askhouse.storage.scratch import materialize
+
+
+@dataclass(frozen=True)
+class KeyFilter:
+    """A blocked Bloom filter: every key sets two bits in one of a fixed number of 64-bit words.
+
+    So the broadcast is bounded however many keys there are. More keys only let more rows pass.
+    """
+
+    words: DataFrame
+    index: Column
+    bits: Column
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> KeyFilter:
+        """A filter for rows whose key columns have the same names and types as ``keys``."""
+        index, bits = _position(keys.columns, KEY_FILTER_WORDS.get(keys.sparkSession))
+        words = keys.groupBy(index.alias("_index")).agg(F.bit_or(bits).alias("_word"))
+        return cls(materialize(words), index, bits)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of the keys, and those that certainly have none."""
+        tested = rows.join(F.broadcast(self.words), self.index == F.col("_index"), "left")
+        passes = F.col("_word").bitwiseAND(self.bits).eqNullSafe(self.bits)
+        return tuple(tested.where(side).drop("_index", "_word") for side in (passes, ~passes))
+
+
+def _position(names: Sequence[str], num_words: int) -> tuple[Column, Column]:
+    digest, one = F.xxhash64(*map(column, names)), F.lit(1).cast("long")
+    first, second = (
+        F.call_function("shiftleft", one, F.shiftright(digest, offset).bitwiseAND(63).cast("int"))
+        for offset in (0, 6)
+    )
+    return F.shiftrightunsigned(digest, 12) % num_words, first.bitwiseOR(second)

@@ -10,23 +10,47 @@ from askhouse.storage.scratch import materialize_and_measure
 _SHORT_BASKET = 10
 
 
-def frequent_pairs(baskets: DataFrame, items: str, min_count: int) -> DataFrame:
-    """Exactly the pairs ``item_a < item_b`` that share at least ``min_count`` baskets.
+class Baskets:
+    """The arrays in the column ``items``, which hold no repeats or nulls.
 
-    ``items`` is an array column without repeats or nulls. Equal baskets are expanded only once.
-    A long basket first loses the items too rare to be in any frequent pair, and is then
-    expanded one item at a time, spread over many tasks.
+    Equal baskets are merged and written once, with their ``count``.
     """
-    size = F.size("items")
-    distinct = baskets.groupBy(F.sort_array(items).alias("items")).count().where(size > 1)
-    distinct, longest = materialize_and_measure(distinct, F.max(size))
-    heads = _heads(distinct.where(size <= _SHORT_BASKET))
-    if longest and longest > _SHORT_BASKET:
-        pruned = _without_rare_items(distinct.where(size > _SHORT_BASKET), distinct, min_count)
-        heads = heads.unionByName(_heads(pruned).repartition("item_a", "partners"))
-    pairs = heads.select("item_a", F.explode("partners").alias("item_b"), "count")
-    counts = pairs.groupBy("item_a", "item_b").agg(F.sum("count").alias("count"))
-    return counts.where(F.col("count") >= min_count)
+
+    def __init__(self, rows: DataFrame, items: str):
+        size = F.size("items")
+        merged = rows.groupBy(F.sort_array(items).alias("items")).count().where(size > 0)
+        totals = F.array(F.sum("count"), F.max(size))
+        self._rows, (total, longest) = materialize_and_measure(merged, totals)
+        self._longest = longest or 0
+        # The number of baskets that are not empty.
+        self.total = total or 0
+
+    def item_counts(self) -> DataFrame:
+        """Per ``item``, the ``count`` of its baskets."""
+        items = self._rows.select(F.explode("items").alias("item"), "count")
+        return items.groupBy("item").agg(F.sum("count").alias("count"))
+
+    def frequent_pairs(self, min_count: int) -> DataFrame:
+        """Exactly the pairs ``item_a < item_b`` whose ``count`` is at least ``min_count``.
+
+        A long basket first loses the items too rare to be in any such pair, and is then expanded
+        one item at a time, spread over many tasks.
+        """
+        is_short = F.size("items") <= _SHORT_BASKET
+        heads = _heads(self._rows.where(is_short))
+        if self._longest > _SHORT_BASKET:
+            pruned = self._without_rare_items(self._rows.where(~is_short), min_count)
+            heads = heads.unionByName(_heads(pruned).repartition("item_a", "partners"))
+        pairs = heads.select("item_a", F.explode("partners").alias("item_b"), "count")
+        counts = pairs.groupBy("item_a", "item_b").agg(F.sum("count").alias("count"))
+        return counts.where(F.col("count") >= min_count)
+
+    def _without_rare_items(self, baskets: DataFrame, min_count: int) -> DataFrame:
+        frequent = self.item_counts().where(F.col("count") >= min_count).select("item")
+        named = baskets.withColumn("basket", F.sha2(F.to_json("items"), 256))
+        items = named.select("basket", "count", F.explode("items").alias("item"))
+        kept = lookup(items, frequent, "item", row_id="basket").groupBy("basket", "count")
+        return kept.agg(F.sort_array(F.collect_list("item")).alias("items"))
 
 
 def _heads(baskets: DataFrame) -> DataFrame:
@@ -34,12 +58,3 @@ def _heads(baskets: DataFrame) -> DataFrame:
     heads = baskets.select("*", F.posexplode("items").alias("index", "item_a"))
     partners = F.slice("items", F.col("index") + 2, F.size("items"))
     return heads.select("item_a", partners.alias("partners"), "count")
-
-
-def _without_rare_items(baskets: DataFrame, everything: DataFrame, min_count: int) -> DataFrame:
-    item = F.explode("items").alias("item")
-    support = everything.select(item, "count").groupBy("item").agg(F.sum("count").alias("total"))
-    frequent = support.where(F.col("total") >= min_count).select("item")
-    named = baskets.withColumn("basket", F.sha2(F.to_json("items"), 256))
-    kept = lookup(named.select("basket", "count", item), frequent, "item", row_id="basket")
-    return kept.groupBy("basket", "count").agg(F.sort_array(F.collect_list("item")).alias("items"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askhouse.settings import ROWS_PER_SHARD
@@ -14,10 +14,19 @@ SHARD = "_shard"
 # This bounds what is collected and broadcast. A key beyond it holds under a thousandth of the
 # rows, and takes the same exact route as any ordinary key.
 _MAX_HOT_KEYS = 1000
-_SAMPLES_PER_SHARD = 100
+_PROBES_PER_SHARD = 100
 _HASH_RANGE = 2.0**64
 
 
+def in_probe(spark: SparkSession, row_id: str) -> Column:
+    """Picks the few rows from which sizes are estimated: those whose ``row_id`` has a low hash.
+
+    Unlike a random sample, Spark pushes this filter down to the scan, below any deduplication by
+    the same column.
+    """
+    return F.xxhash64(row_id) / _HASH_RANGE + 0.5 <= _PROBES_PER_SHARD / ROWS_PER_SHARD.get(spark)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of the column ``key``. It is false when there are none.
@@ -35,19 +44,15 @@ class HotKeys:
     def find(cls, rows: DataFrame, key: str, row_id: str, max_rows: int | None = None) -> HotKeys:
         """Estimate every key's size, in one small job.
 
-        ``row_id`` must vary within a key. The estimate counts the rows whose ``row_id`` has a
-        low hash: unlike a random sample, Spark pushes that filter down to the scan, below any
-        deduplication by the same column. ``max_rows`` is a known bound on any key's rows, which
-        spares the job when it is low.
+        ``row_id`` must differ between the rows of a key; see :func:`in_probe`. ``max_rows`` is a
+        known bound on any key's rows, which spares the job when it is low.
         """
         spark = rows.sparkSession
         shard_rows = ROWS_PER_SHARD.get(spark)
         if max_rows is not None and max_rows <= shard_rows:
             return cls(key, None)
-        fraction = min(1.0, _SAMPLES_PER_SHARD / shard_rows)
-        counted = F.xxhash64(row_id) / _HASH_RANGE + 0.5 <= fraction
-        shards = F.ceil(F.count("*") / (fraction * shard_rows)).cast("int")
-        sizes = rows.where(counted).groupBy(key).agg(shards.alias("_shards"))
+        shards = F.ceil(F.count("*") / min(shard_rows, _PROBES_PER_SHARD)).cast("int")
+        sizes = rows.where(in_probe(spark, row_id)).groupBy(key).agg(shards.alias("_shards"))
         hottest = sizes.where("_shards > 1").orderBy(F.desc("_shards")).limit(_MAX_HOT_KEYS)
         hottest = hottest.withColumnRenamed(key, "_hot_key")
         found = hottest.toArrow()

@@ -1,31 +1,39 @@
 """Looking back and ahead along each key's rows in time order, even when one key is huge.
 
-A plain window sends all rows of a key to one task. Here a hot key is cut into hours. Each hour
-is scanned on its own, and learns what it needs about the others from a second window over one
-summary row per hour. Ordinary keys stay whole and cost one shuffle.
+A plain window sends all rows of a key to one task. Here a hot key is cut into slices at some of
+its own rows, which also splits a burst of rows with one timestamp. Each slice is scanned on its
+own, and learns what it needs about the others from a second window over one summary row per
+slice. Without hot keys this is a plain window.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from askhouse.functions.dates import hour_index
-from askhouse.operators.skew import HotKeys
+from askhouse.operators.ranking import top_k_per_group
+from askhouse.operators.skew import HotKeys, in_probe
 from askhouse.storage.scratch import materialize
 
+# Random borders make uneven slices, so a key gets several for each of its shards. The limit,
+# with that on hot keys, bounds the broadcast; a key that reaches it just has longer slices.
+_BORDERS_PER_SHARD = 8
+_MAX_BORDERS = 1000
+
 
 @dataclass(frozen=True)
 class Scan:
     """What a row learns from the ``value`` of the key's other rows."""
 
     value: Column
-    # The window function, for rows within an hour and for hourly summaries alike.
+    # The window function, for the rows of a slice and for the summaries of slices alike.
     over: Callable[[Column, WindowSpec], Column]
-    # The aggregate that sums up an hour, given the value and the sort key.
+    # The aggregate that sums up a slice, given the value and the sort key.
     summarize: Callable[[Column, Column], Column]
-    # Combines what the row's own hour gave with what the other hours gave.
+    # Combines what the row's own slice gave with what the other slices gave.
     combine: Callable[[Column, Column], Column]
 
 
@@ -65,40 +73,59 @@ def _earlier(window: WindowSpec) -> WindowSpec:
 
 @dataclass(frozen=True)
 class Timeline:
-    """An order within each non-null key: a non-null timestamp, then columns that break ties."""
+    """An order of each key's rows. No two of them tie, and no key or order value is null."""
 
-    hot: HotKeys
+    key: str
     order: Sequence[str]
+    # Per hot key, the sorted ``_borders`` at which its slices start. None without hot keys.
+    borders: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "Timeline":
+    def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Timeline:
         """The timeline of these rows, which also serves for rows filtered from them."""
-        return cls(HotKeys.find(rows, key, row_id=order[-1]), order)
+        row_id = order[-1]
+        hot = HotKeys.find(rows, key, row_id)
+        if not hot:
+            return cls(key, order, None)
+        probes = hot.mark(rows.where(in_probe(rows.sparkSession, row_id))).where("_shards > 1")
+        borders = (
+            top_k_per_group(probes, [key], [F.xxhash64(row_id)], _MAX_BORDERS)
+            .where(F.col("place") <= F.col("_shards") * _BORDERS_PER_SHARD)
+            .groupBy(key)
+            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_borders"))
+        )
+        return cls(key, order, materialize(borders))
 
     def annotate(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per named scan."""
-        if self.hot:
-            return self._annotate_by_hour(rows, scans)
-        window = Window.partitionBy(self.hot.key).orderBy(*self.order)
+        if self.borders is not None:
+            return self._annotate_slices(materialize(self.sliced(rows)), scans)
+        window = Window.partitionBy(self.key).orderBy(*self.order)
         return rows.withColumns({name: s.over(s.value, window) for name, s in scans.items()})
 
-    def _annotate_by_hour(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        key, time, is_hot = self.hot.key, self.order[0], F.col("_shards") > 1
-        hour = F.when(is_hot, hour_index(time)).otherwise(0)
-        sliced = materialize(self.hot.mark(rows).withColumn("_hour", hour))
-
-        sort_key = F.struct(*self.order)
-        summaries = sliced.where(is_hot).groupBy(key, "_hour").agg(
-            *(s.summarize(s.value, sort_key).alias(name) for name, s in scans.items())
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: how many of its key's borders a row has reached, by binary search."""
+        rows = rows.join(F.broadcast(self.borders), self.key, "left").withColumn("_slice", F.lit(0))
+        for power in reversed(range(_MAX_BORDERS.bit_length())):
+            border = F.get("_borders", F.col("_slice") + (2**power - 1))
+            step = F.when(border <= F.struct(*self.order), 2**power).otherwise(0)
+            rows = rows.withColumn("_slice", F.col("_slice") + step)
+        return rows.drop("_borders")
+
+    def _annotate_slices(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        slices, sort_key = [self.key, "_slice"], F.struct(*self.order)
+        summaries = (
+            rows.join(F.broadcast(self.borders), self.key, "left_semi")
+            .groupBy(*slices)
+            .agg(*(s.summarize(s.value, sort_key).alias(name) for name, s in scans.items()))
         )
-        across = Window.partitionBy(key).orderBy("_hour")
+        across = Window.partitionBy(self.key).orderBy("_slice")
         far = F.struct(*(s.over(F.col(name), across).alias(name) for name, s in scans.items()))
-        carried = summaries.select(key, "_hour", far.alias("_far"))
+        carried = summaries.select(*slices, far.alias("_far"))
 
-        within = Window.partitionBy(key, "_hour").orderBy(*self.order)
+        within = Window.partitionBy(*slices).orderBy(*self.order)
         results = {
             name: s.combine(s.over(s.value, within), F.col("_far")[name])
             for name, s in scans.items()
         }
-        annotated = sliced.join(carried, [key, "_hour"], "left").withColumns(results)
-        return annotated.drop("_shards", "_hour", "_far")
+        return rows.join(carried, slices, "left").withColumns(results).drop("_slice", "_far")

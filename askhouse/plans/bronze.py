@@ -1,12 +1,12 @@
 """Bronze: source datasets landed as they are, one Parquet folder each."""
 
-from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askhouse.concurrency import run_concurrently
+from askhouse.functions.dates import utc_now
 from askhouse.functions.names import normalize_names, snake_case
 from askhouse.model import Dataset
 from askhouse.operators.joins import union_all
@@ -15,14 +15,31 @@ from askhouse.plans.report import RowCount, RowCounter, reported
 from askhouse.sources import Source
 from askhouse.storage.files import Location
 
+# The folder for loads that are still being written and for loads that have been replaced.
+_LOADS = "_loads"
+
 
 def land(rows: DataFrame, root: str, dataset: Dataset) -> RowCount:
-    """Write a dataset under snake_case names in place of its earlier load, touching no other."""
-    counter = RowCounter()
-    counter.watch(normalize_names(rows)).write.parquet(f"{root}/{dataset.folder}", "overwrite")
+    """Write a dataset under snake_case names in place of its earlier load, touching no other.
+
+    The folders are swapped only once the write has succeeded, and the earlier load is kept.
+    """
+    bronze, counter = Location(rows.sparkSession, root), RowCounter()
+    name = f"{_LOADS}/{dataset.folder}-{utc_now():%Y%m%dT%H%M%S%f}"
+    incoming, current = bronze / f"{name}.incoming", bronze / dataset.folder
+    counter.watch(normalize_names(rows)).write.parquet(incoming.uri)
+    if current.exists():
+        current.move_to(bronze / f"{name}.replaced")
+    incoming.move_to(current)
     return reported(dataset.folder, "landed", counter.total)
 
 
+def past_loads(spark: SparkSession, root: str) -> list[str]:
+    """The folders of replaced and of failed loads. Call this between loads."""
+    loads = Location(spark, root) / _LOADS
+    return [f"{loads.uri}/{name}" for name in loads.children()]
+
+
 def run_bronze(source: Source, root: str, profile: Profile = FULL) -> list[RowCount]:
     """Land the profile's datasets. If a source is missing, no folder is touched."""
     spark, datasets = source.spark, profile.datasets()
@@ -32,28 +49,19 @@ def run_bronze(source: Source, root: str, profile: Profile = FULL) -> list[RowCo
     )
 
 
-def inventory(spark: SparkSession, root: str, folders: Iterable[str] | None = None) -> DataFrame:
+def inventory(spark: SparkSession, root: str) -> DataFrame:
     """Per folder, measured on its files: the id column's spelling, rows, ids and last export."""
 
-    def labelled(folder: str) -> DataFrame:
+    def measure(folder: str) -> DataFrame:
         rows = spark.read.parquet(f"{root}/{folder}")
         spelling = {snake_case(name): name for name in rows.columns}
-        labels = F.lit(folder).alias("dataset"), F.lit(spelling["id"]).alias("id_column")
-        export = F.col(spelling["exported_at"]) if "exported_at" in spelling else F.lit(None)
-        measured = rows.select(
-            *labels,
-            F.col(spelling["id"]).alias("id"),
-            export.alias("last_export"),
-            F.lit(1).alias("num_rows"),
+        return rows.agg(
+            F.lit(folder).alias("dataset"),
+            F.lit(spelling["id"]).alias("id_column"),
+            F.count("*").alias("num_rows"),
+            F.count_distinct(spelling["id"]).alias("num_ids"),
+            F.max(spelling.get("exported_at", F.lit(None))).alias("last_export"),
         )
-        # A row that counts for nothing keeps an empty folder in the result.
-        blank = spark.range(1, numPartitions=1).select(*labels, F.lit(0).alias("num_rows"))
-        return union_all([measured, blank])
-
-    folders = Location(spark, root).children() if folders is None else folders
-    rows = union_all(run_concurrently(spark, (partial(labelled, name) for name in folders)))
-    num_rows = F.sum("num_rows").alias("num_rows")
-    last_export = F.max("last_export").alias("last_export")
-    return rows.groupBy("dataset", "id_column").agg(
-        num_rows, F.count_distinct("id").alias("num_ids"), last_export
-    )
+
+    folders = [name for name in Location(spark, root).children() if name[0] not in "_."]
+    return union_all(run_concurrently(spark, (partial(measure, name) for name in folders)))

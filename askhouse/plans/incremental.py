@@ -39,7 +39,7 @@ def apply_vote_delivery(
         stats.replace(counts.withColumn(LOAD_DATE, moment(load_time)), progress=after)
         return stats.read().select("post_id")
 
-    changes = materialize(_count_changes(votes.read(before["votes"]), votes.read(), delivery))
+    changes = materialize(_count_changes(votes, before["votes"], delivery.select("id")))
     stamped = changes.withColumn(LOAD_DATE, moment(load_time))
     stats.rewrite(lambda stored: _add_counts(stored, stamped), changes.select("post_id"), after)
     return changes.select("post_id")
@@ -50,13 +50,15 @@ def _versions(votes: Table, stats: Table) -> dict[str, int]:
     return {name: max(table.version_numbers(), default=0) for name, table in tables.items()}
 
 
-def _count_changes(old: DataFrame, new: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Per post that a delivered vote is or was on, by how much each count has moved."""
+def _count_changes(votes: Table, old_version: int, ids: DataFrame) -> DataFrame:
+    """Per post that one of these votes is or was on, by how much each count has moved."""
     signed = union_all(
         rows.select("id", "post_id", "vote_type_id", F.lit(sign).alias("sign"))
-        for rows, sign in ((old, -1), (new, 1))
+        for rows, sign in ((votes.read(old_version), -1), (votes.read(), 1))
     )
-    delivered = rows_with_keys(signed.dropna(subset="post_id"), delivery.select("id").distinct())
+    if key_filter := votes.filter_for(ids):
+        signed, _ = key_filter.split(signed)
+    delivered = rows_with_keys(signed.dropna(subset="post_id"), ids)
     up, down = (
         F.sum(F.when(F.col("vote_type_id") == kind, F.col("sign")).otherwise(0))
         for kind in (UPVOTE, DOWNVOTE)

@@ -4,10 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField
+from pyspark.sql.types import AtomicType, DatetimeType, NumericType, StringType, StructField
 
 from askhouse.functions.dates import day_of
 from askhouse.functions.names import column
+from askhouse.operators.aggregates import count_by, sum_or_zero
 from askhouse.operators.joins import union_all
 
 _DIGEST_LENGTH = 64
@@ -19,33 +20,39 @@ def column_profile(rows: DataFrame, group: str) -> DataFrame:
     One scan turns every cell into a row. Values longer than a SHA-256 digest are told apart by
     their digest, so long texts are read whole but never shuffled.
     """
-    cells = rows.select(
-        group, F.inline(F.array(*(_cell(field) for field in rows.schema if field.name != group)))
-    )
-    values = cells.groupBy(*cells.columns).agg(F.count("*").alias("copies"))
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+    fields = [field for field in rows.schema if field.name != group]
+    identities = F.array(*map(_identity, fields))
+    lengths = F.array(*(F.length(column(f.name)) if _is_text(f) else F.lit(None) for f in fields))
+    cells = rows.select(group, lengths.cast("array<int>").alias("lengths"), identities.alias("all"))
+    cells = cells.select(group, "lengths", F.posexplode("all").alias("index", "value"))
+    length = F.col("lengths")[F.col("index")].alias("length")
+    values = count_by(cells, [group, "index", "value", length], "copies")
 
-    text_columns = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    is_text = F.col("column_name").isin(text_columns)
-    return values.groupBy(group, "column_name").agg(
-        F.sum("copies").alias("num_rows"),
-        rows_where(F.isnull("value")).alias("num_nulls"),
+    name = F.lit([field.name for field in fields])[F.col("index")]
+    is_text = F.lit([_is_text(field) for field in fields])[F.col("index")]
+    copies = F.col("copies")
+    profile = values.groupBy(group, "index").agg(
+        name.alias("column_name"),
+        F.sum(copies).alias("num_rows"),
+        sum_or_zero(F.when(F.isnull("value"), copies)).alias("num_nulls"),
         F.count("value").alias("num_distinct"),
-        F.when(is_text, rows_where(F.col("length") == 0)).alias("num_empty"),
+        F.when(is_text, sum_or_zero(F.when(F.col("length") == 0, copies))).alias("num_empty"),
         F.max("length").alias("max_length"),
     )
+    return profile.drop("index")
+
+
+def _is_text(field: StructField) -> bool:
+    return isinstance(field.dataType, StringType)
 
 
-def _cell(field: StructField) -> Column:
+def _identity(field: StructField) -> Column:
+    """A short text that is equal for equal values and for no others."""
     value = column(field.name)
     text = value.cast("string") if isinstance(field.dataType, AtomicType) else F.to_json(value)
-    identity = F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
-    length = F.length(value) if isinstance(field.dataType, StringType) else F.lit(None).cast("int")
-    return F.struct(
-        F.lit(field.name).alias("column_name"), identity.alias("value"), length.alias("length")
-    )
+    if isinstance(field.dataType, NumericType | DatetimeType):
+        return text
+    return F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
 
 
 def late_arrivals(exports: Mapping[str, DataFrame]) -> DataFrame:
@@ -53,13 +60,14 @@ def late_arrivals(exports: Mapping[str, DataFrame]) -> DataFrame:
 
     A record is late if it was first exported more than one calendar day after its creation.
     """
-    delivered = union_all(
-        rows.select(
-            F.lit(name).alias("table_name"), "id", "file_year", "creation_date", "exported_at"
-        )
+    return union_all(
+        _arrivals(rows).select(F.lit(name).alias("table_name"), "*")
         for name, rows in exports.items()
     )
-    records = delivered.groupBy("table_name", "id").agg(
+
+
+def _arrivals(delivered: DataFrame) -> DataFrame:
+    records = delivered.groupBy("id").agg(
         F.max_by("file_year", "exported_at").alias("file_year"),
         F.max_by(day_of("creation_date"), "exported_at").alias("created"),
         day_of(F.min("exported_at")).alias("arrived"),
@@ -67,7 +75,7 @@ def late_arrivals(exports: Mapping[str, DataFrame]) -> DataFrame:
         (F.min("file_year") < F.max("file_year")).alias("moved"),
     )
     delay = F.datediff("arrived", "created")
-    return records.groupBy("table_name", "file_year").agg(
+    return records.groupBy("file_year").agg(
         F.count("*").alias("num_records"),
         F.count_if(delay > 1).alias("num_late"),
         F.max(delay).alias("max_delay_days"),

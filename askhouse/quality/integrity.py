@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askhouse.metrics.activity import vote_stats_per_post
 from askhouse.metrics.inputs import defects, updown_votes
+from askhouse.operators.aggregates import sum_or_zero
 from askhouse.operators.joins import union_all
 
 # For each table, its columns that hold an id of another table.
@@ -40,40 +41,44 @@ def orphan_audit(
 ) -> DataFrame:
     """Per foreign key, its null values and those that name no record.
 
-    Values are counted before they are looked up, so a popular post meets the join as one row.
+    Mentions of an id and the record that has it meet in one aggregation, so there is no join for
+    a popular post to skew, and every table is read once.
     """
-    mentions = []
-    for table, columns in foreign_keys.items():
-        rows = tables[table].select(*columns, F.lit(1).alias("weight"))
-        # A row that counts for nothing keeps an empty table in the result.
-        blank = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("weight"))
+    links = [(table, *link) for table, columns in foreign_keys.items() for link in columns.items()]
+    targets = sorted({target for *_, target in links})
+    sources = [*links, *((target, "id", target) for target in targets)]
+
+    def mentions(table: str) -> DataFrame:
         cells = (
-            F.struct(
-                F.lit(f"{table}.{name}").alias("reference"),
-                F.lit(target).alias("target"),
-                F.col(name).cast("long").alias("id"),
-            )
-            for name, target in columns.items()
+            F.struct(F.lit(number), F.lit(targets.index(target)), F.col(name).cast("long"))
+            for number, (owner, name, target) in enumerate(sources)
+            if owner == table
         )
-        mentions.append(union_all([rows, blank]).select(F.inline(F.array(*cells)), "weight"))
-    counted = (
-        union_all(mentions).groupBy("id", "target", "reference").agg(F.sum("weight").alias("rows"))
-    )
+        return tables[table].select(F.inline(F.array(*cells))).toDF("source", "target", "id")
 
-    targets = sorted({target for columns in foreign_keys.values() for target in columns.values()})
-    known = union_all(
-        tables[name].select("id", F.lit(name).alias("target"), F.lit(True).alias("known"))
-        for name in targets
-    )
-    orphan = F.isnotnull("id") & F.isnull("known")
-    checked = counted.join(known, ["id", "target"], "left")
-    return checked.groupBy("reference").agg(
-        F.sum("rows").alias("num_rows"),
-        F.sum(F.when(F.isnull("id"), F.col("rows")).otherwise(0)).alias("null_refs"),
-        F.sum(F.when(orphan, F.col("rows")).otherwise(0)).alias("orphan_refs"),
-        F.count_if(orphan).alias("missing_ids"),
+    source = F.col("source")
+    ids = (
+        union_all(map(mentions, dict.fromkeys(table for table, *_ in sources)))
+        .groupBy("id", "target")
+        .agg(
+            F.bool_or(source >= len(links)).alias("known"),
+            *(F.count_if(source == number).alias(f"uses{number}") for number in range(len(links))),
+        )
     )
 
+    def audit(number: int, table: str, name: str) -> Column:
+        uses, orphan = F.col(f"uses{number}"), F.isnotnull("id") & ~F.col("known")
+        return F.struct(
+            F.lit(f"{table}.{name}").alias("reference"),
+            sum_or_zero(uses).alias("num_rows"),
+            sum_or_zero(F.when(F.isnull("id"), uses)).alias("null_refs"),
+            sum_or_zero(F.when(orphan, uses)).alias("orphan_refs"),
+            F.count_if(orphan & (uses > 0)).alias("missing_ids"),
+        )
+
+    audits = F.array(*(audit(number, table, name) for number, (table, name, _) in enumerate(links)))
+    return ids.agg(audits.alias("audits")).select(F.inline("audits"))
+
 
 def score_mismatches(posts: DataFrame, votes: DataFrame) -> DataFrame:
     """The posts whose shown score is not their up votes minus their down votes."""

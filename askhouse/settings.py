@@ -16,8 +16,9 @@ class Setting(NamedTuple):
 # A key with more rows than this is hot, and is split into shards of about this size.
 ROWS_PER_SHARD = Setting("spark.askhouse.rowsPerShard", 250_000)
 
-# Up to this many changed integer keys are broadcast, which spares the stored table a shuffle.
-MAX_BROADCAST_KEYS = Setting("spark.askhouse.maxBroadcastKeys", 2_000_000)
+# The most 64-bit words in the filter of changed keys that an upsert broadcasts. With up to five
+# keys per word, about 98% of the untouched rows skip the shuffle.
+KEY_FILTER_WORDS = Setting("spark.askhouse.keyFilterWords", 1 << 22)
 
 # A table below this size is rewritten whole: that is cheaper than finding what changed.
 SMALL_TABLE_BYTES = Setting("spark.askhouse.smallTableBytes", 256 * 1024 * 1024)

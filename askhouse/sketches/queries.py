@@ -6,7 +6,7 @@ from askhouse.analytics.views import activities
 from askhouse.plans.gold import replace_gold
 from askhouse.sketches import audiences, distributions
 from askhouse.sources.exports import Exports
-from askhouse.sources.records import read_records, read_tables
+from askhouse.sources.records import read_for_reuse, read_records, read_tables
 from askhouse.storage.layer import Lake
 
 
@@ -39,4 +39,5 @@ def approx_hot_posts(spark: SparkSession, location: str, share: float = 0.001) -
 
 def approx_tag_audience_overlap(spark: SparkSession, location: str) -> DataFrame:
     """About how far the audiences of the fifty biggest tags overlap."""
-    return audiences.audience_overlap(read_records(spark, location, "posts"))
+    columns = "post_type_id", "parent_id", "owner_user_id", "tags"
+    return audiences.audience_overlap(read_for_reuse(spark, location, "posts", *columns))

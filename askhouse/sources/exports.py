@@ -6,7 +6,7 @@ A changed record is exported again, whole, so an id repeats. Rows equal in ``id`
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,12 +32,16 @@ def with_text_year(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Exports:
-    """The exports under ``location``, optionally only those from ``start`` until before ``end``."""
+    """The exports under ``location``, optionally only those from ``start`` until before ``end``.
+
+    A table's files are listed when it is first read, so all its years come from one state.
+    """
 
     spark: SparkSession
     location: str
     start: datetime | None = None
     end: datetime | None = None
+    _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     def since(self, start: datetime) -> Exports:
         return replace(self, start=start)
@@ -47,7 +51,10 @@ class Exports:
 
     def rows(self, table: str) -> DataFrame:
         """The rows as delivered, repeats and old versions included."""
-        rows = self.spark.read.parquet(f"{self.location}/raw_{table}.parquet")
+        if table not in self._opened:
+            path = f"{self.location}/raw_{table}.parquet"
+            self._opened.setdefault(table, self.spark.read.parquet(path))
+        rows = self._opened[table]
         if self.start:
             rows = rows.where(F.col("exported_at") >= moment(self.start))
         if self.end:

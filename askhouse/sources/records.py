@@ -1,10 +1,13 @@
 """The current state of the site's tables, for reports to read."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from askhouse.concurrency import run_concurrently
 from askhouse.sources.exports import Exports, latest_rows, with_text_year
+from askhouse.storage.scratch import materialize
 from askhouse.storage.table import Table
 
 
@@ -26,6 +29,16 @@ def read_records(
     return with_text_year(latest_rows(derive(Exports(spark, location).rows(table))))
 
 
+def read_for_reuse(spark: SparkSession, location: str, table: str, *columns: str) -> DataFrame:
+    """The id and some columns of the records, for a report that reads them several times.
+
+    Exports are deduplicated once into scratch space, and not again for each use.
+    """
+    rows = read_records(spark, location, table).select("id", *columns)
+    return rows if Table(spark, f"{location}/{table}").exists() else materialize(rows)
+
+
 def read_tables(spark: SparkSession, location: str, *tables: str) -> dict[str, DataFrame]:
-    """:func:`read_records` for several tables, by name."""
-    return {table: read_records(spark, location, table) for table in tables}
+    """:func:`read_records` for several tables, by name. Their files are listed side by side."""
+    reads = (partial(read_records, spark, location, table) for table in tables)
+    return dict(zip(tables, run_concurrently(spark, reads)))

@@ -51,11 +51,17 @@ class Location:
 
     def add_file(self, name: str, text: str) -> None:
         """Add a file to this folder. It appears whole or not at all, and replaces nothing."""
-        draft, final = self / f".{uuid4().hex}.draft", self / name
+        draft = self / f".{uuid4().hex}.draft"
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if final.exists() or not self._fs.rename(draft._path, final._path):
-            raise FileExistsError(f"Another writer has created {final.uri}")
+        draft.move_to(self / name)
+
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder. The target must not exist."""
+        if target.exists():
+            raise FileExistsError(f"Another writer has created {target.uri}")
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"Cannot move {self.uri} to {target.uri}")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -12,8 +11,10 @@ from askhouse.storage.files import Location
 from askhouse.storage.scratch import scratch_folder
 from askhouse.storage.table import Table, Version
 
-# The folder name that Spark gives to a null or empty partition value.
-_BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The value in the name of a file's folder, where Spark writes a marker for the empty string. It
+# is escaped twice, as a folder name and as part of a URI, and its plus signs are not spaces.
+_PARTITION_VALUE = """url_decode(url_decode(replace(regexp_extract(
+    _metadata.file_path, '=(?:__HIVE_DEFAULT_PARTITION__)?([^/=]*)/[^/]*$'), '+', '%252B')))"""
 
 
 class Layer:
@@ -62,19 +63,15 @@ class Lake:
 
 
 def _select(path: str, state: Version) -> str:
-    """A query over the version's folders. Partition values are constants, so filters prune."""
-    names = {name: quoted(name) for name in state.schema.names}
+    """One scan of the version's folders. A filter on the partition column skips whole files."""
     if not state.folders:
         return f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{state.schema.toDDL()}>>))"
-    branches = []
-    for folder in state.folders:
-        values = dict(names)
-        if name := state.partition_by:
-            value = unquote(folder.rpartition("=")[2]).replace(_BLANK_PARTITION, "")
-            values[name] = f"{_literal(value)} AS {names[name]}"
-        files = quoted(f"{path}/{folder}")
-        branches.append(f"SELECT {', '.join(values.values())} FROM parquet.{files}")
-    return " UNION ALL ".join(branches)
+    values = {name: quoted(name) for name in state.schema.names}
+    if name := state.partition_by:
+        values[name] = f"{_PARTITION_VALUE} AS {values[name]}"
+    folders = ",".join(folder.replace(",", "\\,") for folder in state.folders)
+    files = quoted(f"{path}/{{{folders}}}")
+    return f"SELECT {', '.join(values.values())} FROM parquet.{files}"
 
 
 def _literal(text: str) -> str:

@@ -17,15 +17,18 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from askhouse.functions.names import column
-from askhouse.operators.joins import rows_with_keys, rows_without_keys
-from askhouse.settings import MAX_BROADCAST_KEYS, SMALL_TABLE_BYTES
+from askhouse.operators.joins import rows_with_keys
+from askhouse.operators.key_filter import KeyFilter
+from askhouse.operators.schemas import conform
+from askhouse.settings import SMALL_TABLE_BYTES
 from askhouse.storage.files import Location
 
 _VERSIONS = "_versions"
@@ -114,23 +117,26 @@ class Table:
         """Replace the stored rows by ``change(stored rows)``.
 
         ``changed_keys`` promises that ``change`` leaves rows with any other key as they are.
-        A large table then rewrites only the folders that hold such a key. If the keys are few
-        enough to broadcast, the other rows of those folders are copied without a shuffle.
+        If those keys are a small part of a large table, only the folders that hold one are
+        rewritten, and nearly all other rows of those folders are copied without a shuffle.
         """
         state = self.version()
-        folders, few_keys = list(state.folders), False
-        is_large = sum(state.folders.values()) > SMALL_TABLE_BYTES.get(self.spark)
-        if changed_keys is not None and is_large:
-            few_keys = self._can_broadcast(changed_keys)
-            changed_keys = F.broadcast(changed_keys) if few_keys else changed_keys.distinct()
-            folders = self._folders_holding(state, changed_keys)
-        stored = self._rows(state, folders)
-        if few_keys:
-            changed = change(rows_with_keys(stored, changed_keys))
-            rows = rows_without_keys(stored, changed_keys).unionByName(changed)
-        else:
-            rows = change(stored)
-        self._swap(state, folders, rows, progress)
+        key_filter = None if changed_keys is None else self.filter_for(changed_keys)
+        if key_filter is None:
+            self._swap(state, state.folders, change(self._rows(state, state.folders)), progress)
+            return
+        folders = self._folders_holding(state, changed_keys, key_filter)
+        candidates, untouched = key_filter.split(self._rows(state, folders))
+        self._swap(state, folders, untouched.unionByName(change(candidates)), progress)
+
+    def filter_for(self, keys: DataFrame) -> KeyFilter | None:
+        """A filter of stored rows by these keys, or None where building one would not pay."""
+        state = self.version()
+        if sum(state.folders.values()) <= SMALL_TABLE_BYTES.get(self.spark):
+            return None
+        if 2 * keys.count() > self.read().count():
+            return None
+        return KeyFilter.of(conform(keys, state.schema))
 
     def obsolete_folders(self, keep_versions: int = 2) -> list[str]:
         """Folders that the newest versions do not use, for a retention job to remove.
@@ -150,17 +156,13 @@ class Table:
                 obsolete.append(write)
         return [f"{self.path}/{folder}" for folder in obsolete]
 
-    def _can_broadcast(self, keys: DataFrame) -> bool:
-        fixed_width = all(isinstance(field.dataType, IntegralType) for field in keys.schema)
-        return fixed_width and keys.count() <= MAX_BROADCAST_KEYS.get(self.spark)
-
-    def _folders_holding(self, state: Version, keys: DataFrame) -> list[str]:
+    def _folders_holding(self, state: Version, keys: DataFrame, key_filter: KeyFilter) -> list[str]:
         """Reads only the key columns, and collects at most one name per folder."""
-        folder = F.regexp_extract("_metadata.file_path", f".*/({_WRITE}=.*)/", 1)
-        located = self._files(state, state.folders).withColumn("_folder", folder)
-        found = rows_with_keys(located, keys).select("_folder").distinct()
-        decoded = F.url_decode(F.replace("_folder", F.lit("+"), F.lit("%2B")))
-        return [row[0] for row in found.select(decoded).collect()]
+        located = self._files(state, state.folders).withColumn("_file", F.col("_metadata.file_path"))
+        candidates, _ = key_filter.split(located)
+        files = rows_with_keys(candidates, keys).select("_file").distinct()
+        folders = files.select(F.regexp_extract("_file", f".*/({_WRITE}=.*)/", 1)).distinct()
+        return [unquote(folder) for (folder,) in folders.collect()]
 
     def _files(self, state: Version, folders: Collection[str]) -> DataFrame:
         schema = StructType([*state.schema, StructField(_WRITE, StringType())])

@@ -12,7 +12,7 @@ from askhouse.metrics.queries import table_preview
 from askhouse.model import Dataset
 from askhouse.operators.schemas import SchemaError
 from askhouse.plans import refresh as refresh_module
-from askhouse.plans.bronze import inventory, land, run_bronze
+from askhouse.plans.bronze import inventory, land, past_loads, run_bronze
 from askhouse.plans.catalog import list_tables, preview, run_sql
 from askhouse.plans.gold import replace_gold, upsert_gold
 from askhouse.plans.profiles import FULL, LIGHT
@@ -39,6 +39,17 @@ def test_landing_replaces_one_dataset_and_keeps_repeats(spark, lake):
     )
 
 
+def test_failed_landing_keeps_the_earlier_load_and_a_good_one_sets_it_aside(spark, lake):
+    users = Dataset("users")
+    land(spark.range(2), lake.bronze, users)
+    land(spark.range(3), lake.bronze, users)
+    [replaced] = past_loads(spark, lake.bronze)
+    with pytest.raises(Exception, match="download broke"):
+        land(spark.range(9).where(F.raise_error("download broke").isNull()), lake.bronze, users)
+    assert spark.read.parquet(replaced).count() == 2
+    assert_rows(inventory(spark, lake.bronze), [("users", "id", 3, 3, None)])
+
+
 def test_missing_source_lands_nothing(spark, lake, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "users.parquet"))
     profile = replace(FULL, landed=("users", "badges"))

@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from askhouse.operators.joins import lookup
-from askhouse.operators.pairs import frequent_pairs
+from askhouse.operators.key_filter import KeyFilter
+from askhouse.operators.pairs import Baskets
 from askhouse.operators.quantiles import exact_quantiles
 from askhouse.operators.ranking import number_by_count, rank_by_count
 from askhouse.operators.sessions import merge_sessions
 from askhouse.operators.skew import HotKeys
 from askhouse.operators.timeline import Timeline, following, max_before, previous, sum_before
-from askhouse.settings import ROWS_PER_SHARD
+from askhouse.settings import KEY_FILTER_WORDS, ROWS_PER_SHARD
 from tests.support import assert_rows, frame, session_options, tuples
 
 START = datetime(2020, 1, 1)
@@ -69,6 +70,28 @@ def test_timeline(spark, any_size):
     assert_rows(annotated, expected)
 
 
+def test_timeline_splits_a_burst_at_one_instant(spark):
+    rows = spark.range(300_000).selectExpr("if(id < 100000, -1, id) AS key", "0 AS time", "id")
+    with session_options(spark, {ROWS_PER_SHARD.key: "10000"}):
+        timeline = Timeline.of(rows, "key", ["time", "id"])
+    sizes = timeline.sliced(rows).groupBy("key", "_slice").count()
+    assert sizes.agg(F.max("count")).first()[0] < 10_000
+    counted = timeline.annotate(rows, earlier=sum_before(F.lit(1)))
+    assert counted.where("earlier = if(key = -1, id, 0)").count() == 300_000
+
+
+@pytest.mark.parametrize(("words", "most_passing"), [("200", 4_000), ("1", 100_000)])
+def test_key_filter_misses_no_key_however_full_it_is(spark, words, most_passing):
+    rows = spark.range(100_000).selectExpr("nullif(id, 0) AS id")
+    wanted = "id IS NULL OR id < 1000"
+    with session_options(spark, {KEY_FILTER_WORDS.key: words}):
+        key_filter = KeyFilter.of(rows.where(wanted))
+    passing, rest = key_filter.split(rows)
+    assert key_filter.words.count() <= int(words)
+    assert passing.where(wanted).count() == 1000
+    assert 100_000 - rest.count() == passing.count() <= most_passing
+
+
 def test_sessions_merge_across_contained_and_touching_stretches(spark, any_size):
     def stretches(*spans):
         return [
@@ -109,7 +132,8 @@ def test_frequent_pairs_with_a_giant_basket(spark, any_size):
     baskets += [baskets[0], [1, 2], [2, 1], list(range(400))]
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     rows = frame(spark, "tags array<int>", [(basket,) for basket in [*baskets, None]])
-    assert_rows(frequent_pairs(rows, "tags", 8), [(*p, n) for p, n in counts.items() if n >= 8])
+    expected = [(*pair, n) for pair, n in counts.items() if n >= 8]
+    assert_rows(Baskets(rows, "tags").frequent_pairs(8), expected)
 
 
 def test_ranks_and_numbers(spark):

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from askhouse.operators.upsert import upsert_rows
-from askhouse.settings import MAX_BROADCAST_KEYS
+from askhouse.settings import KEY_FILTER_WORDS
 from askhouse.storage.layer import Layer
 from askhouse.storage.scratch import materialize_and_count, scratch_folder
 from askhouse.storage.table import Table
@@ -13,6 +13,8 @@ from tests.support import assert_rows, frame, session_options
 
 SCHEMA = "id long, year string, v string"
 ROWS = [(1, "2019", "a"), (2, "2020", "b"), (None, "2021", "c"), (4, "2021", "d")]
+# Enough further rows to make a change of ROWS a small part of the table.
+BULK = [(key, "2019", "bulk") for key in range(100, 120)]
 
 
 def upsert(table, rows):
@@ -35,31 +37,47 @@ def test_readers_keep_their_version(spark, table):
     assert_rows(Table(spark.newSession(), table.path).read(), [(1,)])
 
 
-@pytest.mark.parametrize("max_broadcast", ["0", "100"])
-def test_only_folders_with_a_changed_key_are_rewritten(spark, table, as_if_large, max_broadcast):
-    table.replace(frame(spark, SCHEMA, ROWS), "year")
+@pytest.mark.parametrize("filter_words", ["1", "100"])
+def test_only_folders_with_a_changed_key_are_rewritten(spark, table, as_if_large, filter_words):
+    table.replace(frame(spark, SCHEMA, ROWS + BULK), "year")
     before = set(table.version().folders)
-    with session_options(spark, {MAX_BROADCAST_KEYS.key: max_broadcast}):
-        upsert(table, [(2, "2022", "moved"), (None, "2021", None), (5, "2019", "new")])
+    changed = [(2, "2022", "moved"), (None, "2021", None), (5, "2019", "new")]
+    with session_options(spark, {KEY_FILTER_WORDS.key: filter_words}):
+        upsert(table, changed)
     kept = before & set(table.version().folders)
     assert [folder.rpartition("/")[2] for folder in kept] == ["year=2019"]
-    assert_rows(
-        table.read(),
-        [ROWS[0], ROWS[3], (2, "2022", "moved"), (None, "2021", None), (5, "2019", "new")],
-    )
+    assert_rows(table.read(), [ROWS[0], ROWS[3], *changed, *BULK])
+
+
+def test_new_keys_alone_rewrite_nothing(spark, table, as_if_large):
+    table.replace(frame(spark, SCHEMA, BULK))
+    before = table.version().folders
+    upsert(table, ROWS)
+    assert before.items() < table.version().folders.items()
+    assert_rows(table.read(), ROWS + BULK)
 
 
 def test_odd_paths_and_partition_values(spark, tmp_path, as_if_large):
     layer = Layer(spark, "odd_layer", f"{tmp_path}/it's a=b+c")
     layer.create()
     table = layer.table("things")
-    rows = [(1, "", "a"), (2, "0020", "b"), (3, "a b/c=d+%", "c")]
-    table.replace(frame(spark, SCHEMA, rows), "year")
+    rows = [(1, "", "a"), (2, "0020", "b"), (3, "a b/c=d+%", "c"), (4, "a,b", "d")]
+    table.replace(frame(spark, SCHEMA, rows + BULK), "year")
     changed = [(key, year, "changed") for key, year, _ in rows]
     upsert(table, changed)
     layer.publish(table)
-    assert_rows(table.read(), changed)
-    assert_rows(spark.table("odd_layer.things"), changed)
+    assert_rows(table.read(), changed + BULK)
+    assert_rows(spark.table("odd_layer.things"), changed + BULK)
+
+
+def test_sql_filter_on_the_year_skips_other_years_files(spark, lake):
+    table = lake.silver.table("yearly")
+    table.replace(frame(spark, SCHEMA, ROWS), "year")
+    lake.silver.create()
+    lake.silver.publish(table)
+    for file in Path(table.path).glob("*/year=2021/*.parquet"):
+        file.write_text("made unreadable for the test")
+    assert_rows(spark.sql("SELECT * FROM silver.yearly WHERE year <= '2020'"), ROWS[:2])
 
 
 @pytest.mark.parametrize("partition_by", [None, "year"])
