@@ -73,7 +73,8 @@ def content_as_of(posthistory: DataFrame, cutoff: datetime) -> DataFrame:
 
 def tag_edits(posthistory: DataFrame) -> DataFrame:
     """Per tag, how often an edit added it and removed it, and on how many posts."""
-    states = _events(posthistory, *_FIELD_EVENTS["tags"]).select("post_id", *_ORDER, "text").dropna()
+    states = _events(posthistory, *_FIELD_EVENTS["tags"])
+    states = states.select("post_id", *_ORDER, "text").dropna()
     steps = Timeline.of(states, "post_id", _ORDER).annotate(states, before=previous(F.col("text")))
     steps = steps.where(F.col("before") != F.col("text")).select(
         "post_id", tag_set("before").alias("old"), tag_set("text").alias("new")

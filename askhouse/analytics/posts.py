@@ -62,12 +62,15 @@ def activity_rollup(posts: DataFrame) -> DataFrame:
     by_author = dated.groupBy(*levels, "owner_user_id").agg(
         F.count("*").alias("posts"), F.sum("score").alias("score")
     )
-    totals = by_author.rollup(*levels).agg(
+    # A row that counts for nothing gives a grand total even when there are no posts.
+    blank = posts.sparkSession.range(1, numPartitions=1).toDF("posts")
+    totals = union_all([by_author, blank]).rollup(*levels).agg(
         (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
         F.sum("posts").alias("num_posts"),
         F.count_distinct("owner_user_id").alias("num_authors"),
         sum_or_zero("score").alias("total_score"),
     )
+    totals = totals.where("num_posts > 0 OR depth = 0")
     return totals.select("depth", *levels, "num_posts", "num_authors", "total_score")
 
 

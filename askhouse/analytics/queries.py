@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from askhouse.analytics import history, posts, tags, users
+from askhouse.sources.exports import Exports
 from askhouse.sources.records import read_for_reuse, read_records, read_tables
 
 
@@ -46,6 +47,11 @@ def tag_monthly_growth(spark: SparkSession, location: str) -> DataFrame:
     return tags.monthly_growth(read_records(spark, location, "posts"))
 
 
+def tag_renames(spark: SparkSession, location: str) -> DataFrame:
+    """Tags that were replaced by another on many questions. Needs the exports."""
+    return tags.renames(Exports(spark, location).rows("posts"))
+
+
 def tag_volume_forecast(spark: SparkSession, location: str) -> DataFrame:
     """Each tag's trend in monthly questions, and a forecast for the next month."""
     return tags.volume_forecast(read_records(spark, location, "posts"))

@@ -10,6 +10,7 @@ from askhouse.operators.aggregates import count_by
 from askhouse.operators.joins import lookup
 from askhouse.operators.quantiles import exact_quantiles
 from askhouse.operators.ranking import rank_by_count, top_k_per_group
+from askhouse.operators.timeline import Timeline, previous
 from askhouse.storage.scratch import materialize, materialize_and_count, materialize_and_measure
 
 
@@ -83,6 +84,31 @@ def monthly_growth(posts: DataFrame) -> DataFrame:
     )
 
 
+def renames(post_versions: DataFrame, min_count: int = 5) -> DataFrame:
+    """Tags that were swapped one for another on at least ``min_count`` questions.
+
+    A swap is an exported version that drops exactly one tag of the version before and adds
+    exactly one. After a rename, tag metrics split one subject over two names.
+    """
+    versions = questions(post_versions).select("id", "exported_at", "tags").distinct()
+    steps = Timeline.of(versions, "id", ["exported_at"]).annotate(
+        versions, before=previous(F.struct("tags"))
+    )
+    old, new = tag_set("before.tags"), tag_set("tags")
+    swaps = (
+        steps.where(F.col("before.tags") != F.col("tags"))
+        .withColumns({"dropped": F.array_except(old, new), "added": F.array_except(new, old)})
+        .where((F.size("dropped") == 1) & (F.size("added") == 1))
+        .groupBy(F.get("dropped", 0).alias("old_tag"), F.get("added", 0).alias("new_tag"))
+        .agg(
+            F.count_distinct("id").alias("num_questions"),
+            F.min("exported_at").alias("first_seen"),
+            F.max("exported_at").alias("last_seen"),
+        )
+    )
+    return swaps.where(F.col("num_questions") >= min_count)
+
+
 def volume_forecast(posts: DataFrame) -> DataFrame:
     """Per tag, the least-squares trend of its monthly questions and its value one month ahead.
 
@@ -107,7 +133,10 @@ def volume_forecast(posts: DataFrame) -> DataFrame:
     slope = covariance / (n * (n * n - 1) / 12) if n > 1 else F.lit(0.0)
     forecast = F.col("num_questions") / n + slope * (last + 1 - middle)
     return sums.dropna(subset="tag").select(
-        "tag", "num_questions", _denoised(slope).alias("slope"), _denoised(forecast).alias("forecast")
+        "tag",
+        "num_questions",
+        _denoised(slope).alias("slope"),
+        _denoised(forecast).alias("forecast"),
     )
 
 

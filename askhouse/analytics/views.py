@@ -26,6 +26,11 @@ def thread_id() -> Column:
     return F.when(kind == QUESTION, F.col("id")).when(kind == ANSWER, F.col("parent_id"))
 
 
+def file_year() -> Column:
+    """Silver's ``year`` as a number; null for a folder without a year."""
+    return F.col("year").try_cast("int").alias("file_year")
+
+
 def each_tag() -> Column:
     """In a select, gives one row per distinct ``tag`` in the column ``tags``."""
     return F.explode(tag_set("tags")).alias("tag")

@@ -95,6 +95,15 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_sql(_lake(spark, args), args.text)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a table that many small loads have split into small files."""
+    layer = getattr(_lake(spark, args), args.layer)
+    table = layer.table(args.table)
+    table.compact()
+    layer.create()
+    layer.publish(table)
+
+
 def _obsolete(spark: SparkSession, args: Namespace) -> None:
     """Print the folders of past bronze loads, and those that recent table versions do not use."""
     lake = _lake(spark, args)
@@ -111,13 +120,16 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _parser() -> ArgumentParser:
-    common, lake, source, profile, years, stamp = (ArgumentParser(add_help=False) for _ in range(6))
+    groups = (ArgumentParser(add_help=False) for _ in range(7))
+    common, lake, table, source, profile, years, stamp = groups
     common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     common.add_argument("--output", help="write the whole result to this new Parquet folder")
     common.add_argument("--show", type=int, default=50, help="rows to print without --output")
     lake.add_argument("--lake", required=True, help="the folder that holds the three layers")
     for layer in ("bronze", "silver", "gold"):
         lake.add_argument(f"--{layer}", help=f"where {layer} is, if not under the lake")
+    table.add_argument("layer", choices=["silver", "gold"])
+    table.add_argument("table")
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--exports", help="an archive with one raw_<table>.parquet per table")
     origin.add_argument("--published", help="the base URL of <table>/<year>.parquet files")
@@ -148,10 +160,8 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--checkpoint", required=True, help="a lasting folder for this job alone")
     stream.add_argument("--every", help="keep running, at an interval such as '5 minutes'")
     add("tables", _tables, lake)
-    look = add("preview", _preview, lake)
-    look.add_argument("layer", choices=["silver", "gold"])
-    look.add_argument("table")
-    look.add_argument("--columns", nargs="+")
+    add("preview", _preview, lake, table).add_argument("--columns", nargs="+")
+    add("compact", _compact, lake, table)
     add("sql", _sql, lake).add_argument("text")
     add("obsolete", _obsolete, lake).add_argument("--keep-versions", type=int, default=2)
     report = add("report", _report)

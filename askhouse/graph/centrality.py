@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from askhouse.graph.edges import reversed_edges
 from askhouse.operators.joins import lookup
 from askhouse.operators.skew import HotKeys
+from askhouse.settings import shuffle_partitions
 from askhouse.storage.scratch import materialize_and_count, materialize_and_measure
 
 _MIN_EDGES_PER_PARTITION = 25_000
@@ -24,10 +25,9 @@ def _flow_along(edges: DataFrame, num_edges: int) -> Iterator[Callable[..., Data
     The edges are salted, partitioned and sorted once, and cached, so an iteration shuffles only
     scores. A cached partition that is lost is rebuilt from the written edges.
     """
-    spark = edges.sparkSession
     hot = HotKeys.find(edges, "src", "dst", num_edges)
-    most_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(most_partitions, num_edges // _MIN_EDGES_PER_PARTITION + 1)
+    useful = num_edges // _MIN_EDGES_PER_PARTITION + 1
+    partitions = min(useful, shuffle_partitions(edges.sparkSession))
     placed = hot.scatter(edges, "dst").repartition(partitions, *hot.join_columns)
     placed = placed.sortWithinPartitions(*hot.join_columns).persist()
 
@@ -57,7 +57,8 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         F.count_if(F.col("end") == 1).alias("in_degree"),
     )
     nodes, num_nodes = materialize_and_count(degrees)
-    weighted = lookup(edges, nodes.withColumnRenamed("node", "src"), "src", "dst", max_rows=num_edges)
+    sources = nodes.withColumnRenamed("node", "src")
+    weighted = lookup(edges, sources, "src", "dst", max_rows=num_edges)
     weighted = weighted.select("src", "dst", (damping / F.col("out_degree")).alias("weight"))
 
     inflow = nodes.select("node", F.lit(0.0).alias("score")).limit(0)

@@ -17,8 +17,8 @@ from askhouse.sources.records import read_records
 
 def _links(spark: SparkSession, location: str) -> DataFrame:
     """The links between two different posts, which need not exist."""
-    links = read_records(spark, location, "postlinks")
-    return links.withColumnsRenamed({"post_id": "src", "related_post_id": "dst"}).where("src != dst")
+    links = read_records(spark, location, "postlinks").where("post_id != related_post_id")
+    return links.withColumnsRenamed({"post_id": "src", "related_post_id": "dst"})
 
 
 def _duplicate_links(spark: SparkSession, location: str) -> DataFrame:

@@ -17,6 +17,7 @@ from askhouse.operators.aggregates import count_by
 from askhouse.operators.joins import lookup, union_all
 from askhouse.operators.pairs import Baskets
 from askhouse.operators.ranking import number_by_count, top_k_per_group
+from askhouse.settings import shuffle_partitions
 from askhouse.storage.scratch import materialize, materialize_and_count
 
 # Two tags are related if they share two questions and have at least this affinity. A tag's
@@ -39,20 +40,23 @@ def answered_tags(posts: DataFrame, before: datetime) -> DataFrame:
 def recommend_tags(history: DataFrame, k: int = 10) -> DataFrame:
     """For each user with a tag in ``history``, ``k`` of its other tags, fewer if they run out."""
     history = materialize(history)
-    known = history.select("user_id", F.explode("tags").alias("tag"))
-    known, num_known = materialize_and_count(count_by(known, ["user_id", "tag"], "answers"))
+    uses = history.select("user_id", F.explode("tags").alias("tag"))
+    # Each of these rows fans out into many, so they must not be coalesced into few tasks.
+    partitions = shuffle_partitions(history.sparkSession)
+    known = count_by(uses, ["user_id", "tag"], "answers").repartition(partitions, "user_id", "tag")
+    known = materialize(known)
     users, num_users = materialize_and_count(
         known.groupBy("user_id").agg(
             F.count("*").alias("num_tags"), F.sum("answers").alias("user_answers")
         )
     )
-    tags = materialize(
+    tags, num_tags = materialize_and_count(
         known.groupBy("tag").agg(F.count("*").alias("fans"), F.sum("answers").alias("tag_answers"))
     )
 
     # Scores are scaled by the user's own number of answers, which does not change their order.
-    related = lookup(known, _affinities(history, tags, num_known), "tag", "user_id", max_rows=num_users)
-    related = related.select(
+    affinities = _affinities(history, tags, num_tags)
+    related = lookup(known, affinities, "tag", "user_id", max_rows=num_users).select(
         "user_id",
         F.col("related").alias("tag"),
         (F.col("answers") * F.col("affinity")).alias("score"),
@@ -73,11 +77,12 @@ def recommend_tags(history: DataFrame, k: int = 10) -> DataFrame:
     return best.select("user_id", "place", "tag")
 
 
-def _affinities(history: DataFrame, tags: DataFrame, max_rows: int) -> DataFrame:
+def _affinities(history: DataFrame, tags: DataFrame, num_tags: int) -> DataFrame:
     """Per ``tag`` and ``related`` tag, their shared questions for each answer in the first."""
     baskets = Baskets(history.select("question_id", "tags").distinct(), "tags")
     pairs = both_ways(baskets.frequent_pairs(min_count=2).toDF("src", "dst", "count"))
     pairs = pairs.toDF("tag", "related", "count")
     affinity = F.col("count") / (F.col("tag_answers") + _SMOOTHING)
-    pairs = lookup(pairs, tags, "tag", "related", max_rows=max_rows).where(affinity >= _MIN_AFFINITY)
-    return pairs.select("tag", "related", affinity.alias("affinity"))
+    pairs = lookup(pairs, tags, "tag", "related", max_rows=num_tags)
+    close = pairs.where(affinity >= _MIN_AFFINITY)
+    return close.select("tag", "related", affinity.alias("affinity"))

@@ -52,14 +52,15 @@ class TagSuggester:
         pairs = counts.where((word != _ANY) & (tag != _ANY))
         pairs = lookup(pairs, vocabulary, "word", "tag", max_rows=num_counts)
         confidence = F.col("count") / (F.col("uses") + _SMOOTHING)
-        pairs = lookup(pairs.where(confidence >= min_gain), tags, "tag", "word", max_rows=num_counts)
+        pairs = pairs.where(confidence >= min_gain)
+        pairs = lookup(pairs, tags, "tag", "word", max_rows=num_counts)
         rules = pairs.select("word", "tag", (confidence - F.col("rate")).alias("weight"))
         defaults = top_k(tags, "rate", "tag", k).select(F.lit(_ANY), "tag", "rate")
         return cls(materialize(rules.where(F.col("weight") >= min_gain).union(defaults)), k)
 
     def suggest(self, asked: DataFrame) -> DataFrame:
         """The best ``k`` tags for each ``question_id`` with an array of distinct ``words``."""
-        mentions = asked.select("question_id", F.explode(F.array_append("words", _ANY)).alias("word"))
+        mentions = asked.withColumn("word", F.explode(F.array_append("words", _ANY)))
         # Decimal sums do not depend on the order of their terms, so ties break the same each run.
         score = F.sum(F.col("weight").cast("decimal(8,7)")).alias("score")
         votes = lookup(mentions, self.rules, "word", row_id="question_id")

@@ -32,7 +32,9 @@ def keyword_mentions(posts: DataFrame, min_uses: int = 3) -> DataFrame:
         )
     )
     text = F.concat("title", "body")
-    tokens = texts.select(F.size("title"), F.posexplode(text)).toDF("title_size", "position", "word")
+    tokens = texts.select(
+        F.size("title").alias("title_size"), F.posexplode(text).alias("position", "word")
+    )
     usage = tokens.groupBy("word").agg(
         F.count("*").alias("uses"),
         F.count_if(F.col("position") < F.col("title_size")).alias("title_uses"),
@@ -54,7 +56,7 @@ def learn_topics(mentions: DataFrame, min_links: int = 2) -> DataFrame:
     chains = mentions.groupBy("question_id").agg(in_order.alias("chain"))
     steps = chains.select("chain", F.posexplode("chain").alias("index", "word")).where("index > 0")
     before = F.element_at("chain", F.col("index"))
-    links = steps.select(F.least(before, "word").alias("src"), F.greatest(before, "word").alias("dst"))
+    links = steps.select(F.least(before, "word"), F.greatest(before, "word")).toDF("src", "dst")
     communities = find_communities(count_by(links, ["src", "dst"], "weight", min_links))
     return communities.toDF("word", "strength", "topic")
 

@@ -36,5 +36,14 @@ def lookup(
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all its columns; nulls agree."""
+    return _filter_by_keys(rows, keys, "left_semi")
+
+
+def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that :func:`rows_with_keys` leaves out."""
+    return _filter_by_keys(rows, keys, "left_anti")
+
+
+def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     agree = [column(name, "rows").eqNullSafe(column(name, "keys")) for name in keys.columns]
-    return rows.alias("rows").join(keys.distinct().alias("keys"), agree, "left_semi")
+    return rows.alias("rows").join(keys.distinct().alias("keys"), agree, how)

@@ -51,5 +51,5 @@ def number_by_count(rows: DataFrame, count: str, key: str, name: str) -> DataFra
     counts = rows.groupBy(count).agg(F.count("*").alias("_size")).withColumn("_higher", higher)
     offsets = blocks.drop("_size").join(counts.drop("_size"), count)
     within = F.row_number().over(Window.partitionBy(*block).orderBy(key))
-    numbered = rows.join(offsets, block).withColumn(name, F.col("_higher") + F.col("_tied") + within)
-    return numbered.drop("_bucket", "_tied", "_higher")
+    number = F.col("_higher") + F.col("_tied") + within
+    return rows.join(offsets, block).withColumn(name, number).drop("_bucket", "_tied", "_higher")

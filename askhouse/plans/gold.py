@@ -10,6 +10,7 @@ from askhouse.concurrency import run_concurrently
 from askhouse.functions.dates import moment, utc_now
 from askhouse.model import LOAD_DATE
 from askhouse.operators.dedup import require_unique
+from askhouse.operators.joins import rows_without_keys
 from askhouse.operators.schemas import align_keys, conform
 from askhouse.plans.merge import merge_into
 from askhouse.plans.profiles import FULL, Metric, Profile
@@ -67,10 +68,7 @@ def run_gold(
     """Compute the profile's metrics from stored silver, and upsert or replace their tables."""
     load_time = load_time or utc_now()
     store = replace_gold if replace else upsert_gold
-    inputs = {
-        name: profile.counted_rows(name, silver.table(name).read())
-        for name in profile.gold_inputs()
-    }
+    inputs = _counted_inputs(silver, profile)
     gold.create()
 
     def load(metric: Metric) -> RowCount:
@@ -84,3 +82,22 @@ def run_gold(
 
     loads = [partial(load, metric) for metric in profile.metrics]
     return run_concurrently(gold.spark, loads + [partial(count, name) for name in inputs])
+
+
+def stale_rows(silver: Layer, gold: Layer, profile: Profile = FULL) -> dict[str, DataFrame]:
+    """Per gold table, the stored rows whose key its metric no longer produces.
+
+    An upsert never deletes, so these keep the values of an earlier load until a replacing one.
+    """
+    inputs = _counted_inputs(silver, profile)
+    return {
+        metric.table: rows_without_keys(
+            gold.table(metric.table).read(), metric.compute(inputs).select(*metric.keys)
+        )
+        for metric in profile.metrics
+    }
+
+
+def _counted_inputs(silver: Layer, profile: Profile) -> dict[str, DataFrame]:
+    names = profile.gold_inputs()
+    return {name: profile.counted_rows(name, silver.table(name).read()) for name in names}

@@ -29,7 +29,7 @@ def apply_vote_delivery(
     afresh. So a delivery can be applied any number of times.
     """
     load_time = load_time or utc_now()
-    before = _versions(votes, stats)
+    before = {"votes": votes.version_number(), "stats": stats.version_number()}
     in_step = stats.exists() and stats.progress() == before
     upsert_silver(votes, delivery, load_time, only_newer=True)
     after = {name: number + 1 for name, number in before.items()}
@@ -45,11 +45,6 @@ def apply_vote_delivery(
     return changes.select("post_id")
 
 
-def _versions(votes: Table, stats: Table) -> dict[str, int]:
-    tables = {"votes": votes, "stats": stats}
-    return {name: max(table.version_numbers(), default=0) for name, table in tables.items()}
-
-
 def _count_changes(votes: Table, old_version: int, ids: DataFrame) -> DataFrame:
     """Per post that one of these votes is or was on, by how much each count has moved."""
     signed = union_all(

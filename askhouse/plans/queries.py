@@ -5,7 +5,7 @@ and returns what is stored afterwards. Use them to rehearse a load, or to see wh
 does to real data, without touching a production lake.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -19,7 +19,7 @@ from askhouse.operators.changes import compare_values
 from askhouse.operators.joins import union_all
 from askhouse.plans.bronze import inventory, run_bronze
 from askhouse.plans.catalog import list_tables, run_sql
-from askhouse.plans.gold import replace_gold, run_gold, upsert_gold
+from askhouse.plans.gold import replace_gold, run_gold, stale_rows, upsert_gold
 from askhouse.plans.incremental import apply_vote_delivery
 from askhouse.plans.profiles import BADGES, FULL, LIGHT, TOP_SINGLE_TAGS, VOTE_STATS, Profile
 from askhouse.plans.refresh import refresh
@@ -103,11 +103,11 @@ def silver_load_full(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _gold_rows(lake: Lake, profile: Profile) -> DataFrame:
+def _stacked(tables: Mapping[str, DataFrame], profile: Profile) -> DataFrame:
     """All gold tables in one shape: a numeric ``id``, a text ``label``, counts ``n1``, ``n2``..."""
     parts = []
     for metric in profile.metrics:
-        rows = lake.gold.table(metric.table).read()
+        rows = tables[metric.table]
         types = dict(rows.dtypes)
         keys = {"id": F.lit(None), "label": F.lit(None)}
         keys |= {"label" if types[key] == "string" else "id": F.col(key) for key in metric.keys}
@@ -126,13 +126,22 @@ def _gold_rows(lake: Lake, profile: Profile) -> DataFrame:
 def gold_load_full(spark: SparkSession, location: str) -> DataFrame:
     """Store silver, load the full profile's five gold tables, and return all their rows."""
     lake, _ = _load_once(Exports(spark, location), FULL, FULL.gold_inputs())
-    return _gold_rows(lake, FULL)
+    return _stacked({table.name: table.read() for table in lake.gold.tables()}, FULL)
 
 
 def gold_load_light(spark: SparkSession, location: str) -> DataFrame:
     """Store silver, load the light profile's four gold tables, and return all their rows."""
     lake, _ = _load_once(Exports(spark, location), LIGHT, LIGHT.gold_inputs())
-    return _gold_rows(lake, LIGHT)
+    return _stacked({table.name: table.read() for table in lake.gold.tables()}, LIGHT)
+
+
+def gold_stale_rows(spark: SparkSession, location: str) -> DataFrame:
+    """The rows of an early light gold load that a load of all exports would leave outdated."""
+    exports, tables = Exports(spark, location), LIGHT.gold_inputs()
+    lake, _ = _load_once(exports.before(LIGHT_FIRST_LOAD), LIGHT, tables)
+    later = exports.since(LIGHT_FIRST_LOAD)
+    load_deliveries(lake.silver, {table: later.delivery(table) for table in tables})
+    return _stacked(stale_rows(lake.silver, lake.gold, LIGHT), LIGHT)
 
 
 def refresh_full(spark: SparkSession, location: str) -> DataFrame:
@@ -211,7 +220,7 @@ def gold_replace_top_tags(spark: SparkSession, location: str) -> DataFrame:
     for source in (exports.before(LIGHT_FIRST_LOAD), exports):
         posts = LIGHT.counted_rows("posts", source.latest("posts"))
         replace_gold(table, metric.compute({"posts": posts}), metric.keys)
-    old, new = map(table.read, table.version_numbers())
+    old, new = table.read(version=1), table.read(version=2)
     changes = compare_values(old, new, ["tag"], "num_questions")
     return changes.toDF("tag", "old_count", "new_count", "change")
 

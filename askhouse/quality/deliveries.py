@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DatetimeType, NumericType, StringType, StructField
 
@@ -12,6 +12,7 @@ from askhouse.operators.aggregates import count_by, sum_or_zero
 from askhouse.operators.joins import union_all
 
 _DIGEST_LENGTH = 64
+_STANDARD_ERRORS = 4
 
 
 def column_profile(rows: DataFrame, group: str) -> DataFrame:
@@ -83,3 +84,35 @@ def _arrivals(delivered: DataFrame) -> DataFrame:
         F.count_if("moved").alias("num_moved"),
         F.count_if(F.year("created") != F.col("file_year")).alias("num_misfiled"),
     )
+
+
+def volume_anomalies(
+    exports: Mapping[str, DataFrame], history_days: int = 28, factor: float = 3.0
+) -> DataFrame:
+    """The nights whose export of a table is ``missing``, ``thin`` or a ``surge``.
+
+    A night is compared with the median of the ``history_days`` before it. It is unusual if it is
+    off by more than ``factor`` times, and by more than counts of that size vary by chance.
+    """
+    days = union_all(
+        rows.select(F.lit(name).alias("table_name"), day_of("exported_at").alias("day"))
+        for name, rows in exports.items()
+    )
+    counts = count_by(days, ["table_name", "day"], "delivered")
+    # A table has one row per day from here on, so its windows are small.
+    next_day = F.lead("day").over(Window.partitionBy("table_name").orderBy("day"))
+    spans = counts.withColumn("until", F.coalesce(F.date_sub(next_day, 1), "day"))
+    nights = spans.withColumn("export_day", F.explode(F.sequence("day", "until")))
+    delivered = F.when(F.col("export_day") == F.col("day"), F.col("delivered")).otherwise(0)
+
+    past = Window.partitionBy("table_name").orderBy("export_day").rowsBetween(-history_days, -1)
+    nights = nights.select("table_name", "export_day", delivered.alias("num_rows"))
+    nights = nights.withColumn("usual_rows", F.percentile("num_rows", 0.5).over(past))
+    actual, usual = F.col("num_rows"), F.col("usual_rows")
+    finding = (
+        F.when(actual == 0, "missing")
+        .when(actual * factor < usual, "thin")
+        .when(actual > usual * factor, "surge")
+    )
+    beyond_chance = F.abs(actual - usual) > _STANDARD_ERRORS * F.sqrt(usual + 1)
+    return nights.withColumn("finding", finding).where(beyond_chance & finding.isNotNull())

@@ -42,6 +42,12 @@ def late_arrival_report(spark: SparkSession, location: str) -> DataFrame:
     return deliveries.late_arrivals({table: exports.rows(table) for table in YEARLY_TABLES})
 
 
+def export_volume_anomalies(spark: SparkSession, location: str) -> DataFrame:
+    """Nightly exports that are missing, or far smaller or larger than those before them."""
+    exports = Exports(spark, location)
+    return deliveries.volume_anomalies({table: exports.rows(table) for table in TABLES})
+
+
 def silver_change_feed(
     spark: SparkSession, location: str, since: datetime = datetime(2021, 1, 1)
 ) -> DataFrame:

@@ -15,8 +15,14 @@ to_users AS (
     UNION ALL SELECT 'badges.user_id', user_id FROM badges),
 checked AS (
     SELECT reference, value, id FROM to_posts LEFT JOIN posts ON id = value
-    UNION ALL SELECT reference, value, id FROM to_users LEFT JOIN users ON id = value)
-SELECT reference, count(*) AS num_rows, count(*) - count(value) AS null_refs,
-       count(value) FILTER (id IS NULL) AS orphan_refs,
+    UNION ALL SELECT reference, value, id FROM to_users LEFT JOIN users ON id = value),
+names AS (
+    SELECT unnest(['posts.parent_id', 'posts.accepted_answer_id', 'votes.post_id',
+                   'comments.post_id', 'posthistory.post_id', 'postlinks.post_id',
+                   'postlinks.related_post_id', 'posts.owner_user_id', 'posts.last_editor_user_id',
+                   'votes.user_id', 'comments.user_id', 'posthistory.user_id',
+                   'badges.user_id']) AS name)
+SELECT name AS reference, count(checked.reference) AS num_rows,
+       num_rows - count(value) AS null_refs, count(value) FILTER (id IS NULL) AS orphan_refs,
        count(DISTINCT value) FILTER (id IS NULL) AS missing_ids
-FROM checked GROUP BY reference
+FROM names LEFT JOIN checked ON checked.reference = name GROUP BY name

@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 Report = Callable[[SparkSession, str], DataFrame]
 
-_PACKAGES = ("plans", "metrics", "operators", "quality", "analytics", "graph", "sketches", "learning")
+_PACKAGES = (
+    "plans",
+    "metrics",
+    "operators",
+    "quality",
+    "analytics",
+    "graph",
+    "sketches",
+    "learning",
+)
 
 
 def all_reports() -> dict[str, Report]:

@@ -25,3 +25,7 @@ SMALL_TABLE_BYTES = Setting("spark.askhouse.smallTableBytes", 256 * 1024 * 1024)
 
 # How many tables of one layer are loaded at the same time.
 CONCURRENT_LOADS = Setting("spark.askhouse.concurrentLoads", 8)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askhouse.analytics.views import answers, each_tag, questions
+from askhouse.analytics.views import answers, each_tag, file_year, questions
 from askhouse.functions.dates import day_of
 from askhouse.operators.aggregates import count_by
 from askhouse.operators.joins import lookup, union_all
@@ -16,7 +16,7 @@ _COARSE, _FINE = 12, 14
 def tag_askers(posts: DataFrame) -> DataFrame:
     """Per year and tag, the questions with an author and an estimate of their distinct authors."""
     asked = questions(posts).dropna(subset="owner_user_id")
-    uses = asked.select(F.col("year").try_cast("int").alias("file_year"), each_tag(), "owner_user_id")
+    uses = asked.select(file_year(), each_tag(), "owner_user_id")
     return uses.groupBy("file_year", "tag").agg(
         F.count("*").alias("num_questions"),
         F.hll_sketch_estimate(F.hll_sketch_agg("owner_user_id", _COARSE)).alias("approx_askers"),

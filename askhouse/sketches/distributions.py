@@ -5,6 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from askhouse.analytics.views import file_year
+
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # Task sketches are merged in this many groups first, so that no task has to merge them all.
@@ -13,9 +15,7 @@ _MERGE_GROUPS = 256
 
 def score_quantiles(posts: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per year and post type, scores whose rank is within 1/``accuracy`` of each quantile."""
-    groups = posts.dropna(subset="score").groupBy(
-        F.col("year").try_cast("int").alias("file_year"), "post_type_id"
-    )
+    groups = posts.dropna(subset="score").groupBy(file_year(), "post_type_id")
     scores = F.percentile_approx("score", list(_QUANTILES.values()), accuracy)
     return groups.agg(
         F.count("*").alias("num_posts"),
@@ -31,18 +31,14 @@ def heavy_hitters(rows: DataFrame, group: str, item: str, share: float) -> DataF
     """
     # A frequent-items sketch that tracks m items overcounts by under 3/m of the rows.
     tracked = math.ceil(12 / share)
+    sketch = F.call_function("approx_top_k_accumulate", F.col(item), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
     sketches = (
         rows.dropna(subset=item)
         .groupBy(group, F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col(item), F.lit(tracked)).alias("sketch"),
-            F.count("*").alias("total"),
-        )
+        .agg(sketch.alias("sketch"), F.count("*").alias("total"))
         .groupBy(group)
-        .agg(
-            F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
-            F.sum("total").alias("total"),
-        )
+        .agg(merged.alias("sketch"), F.sum("total").alias("total"))
     )
     # At most 2 / share items can hold half of the share each, so this list misses none.
     most = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))

@@ -38,6 +38,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The greatest matching name in this folder. This is quick even among many thousands."""
+        matches = self._fs.globStatus((self / pattern)._path)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def size(self) -> int:
         """The bytes of all files at or under this location."""
         return self._fs.getContentSummary(self._path).getLength()

@@ -58,19 +58,19 @@ class Table:
         self.path = self._root.uri
         self.name = self.path.rpartition("/")[2]
 
-    def version_numbers(self) -> list[int]:
-        names = self._versions.children()
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+    def version_number(self) -> int:
+        """The number of the current version. They count from 1; a missing table has 0."""
+        newest = self._versions.last_match("*.json")
+        return int(newest.removesuffix(".json")) if newest else 0
 
     def exists(self) -> bool:
-        return bool(self.version_numbers())
+        return self.version_number() > 0
 
     def version(self, number: int | None = None) -> Version:
         """The given version, or the current one."""
-        if number is None:
-            number = max(self.version_numbers(), default=None)
-            if number is None:
-                raise FileNotFoundError(f"There is no table at {self.path}")
+        number = self.version_number() if number is None else number
+        if not number:
+            raise FileNotFoundError(f"There is no table at {self.path}")
         fields = json.loads((self._versions / f"{number:08d}.json").read_text())
         return Version(**{**fields, "schema": StructType.fromJson(fields["schema"])})
 
@@ -96,7 +96,7 @@ class Table:
         """
         if partition_by and rows.schema[partition_by].dataType != StringType():
             raise TypeError(f"Partition column {partition_by} must be a string")
-        number = max(self.version_numbers(), default=0) + 1
+        number = self.version_number() + 1
         folders = self._write(rows, partition_by)
         schema = rows.schema.toNullable()
         self._commit(Version(number, schema, partition_by, folders, progress or {}))
@@ -129,6 +129,11 @@ class Table:
         candidates, untouched = key_filter.split(self._rows(state, folders))
         self._swap(state, folders, untouched.unionByName(change(candidates)), progress)
 
+    def compact(self) -> None:
+        """Rewrite the table into files of even size. Many small loads leave many small ones."""
+        name = self.version().partition_by
+        self.rewrite(lambda rows: rows.hint("rebalance", *([name] if name else [])))
+
     def filter_for(self, keys: DataFrame) -> KeyFilter | None:
         """A filter of stored rows by these keys, or None where building one would not pay."""
         state = self.version()
@@ -145,7 +150,7 @@ class Table:
         """
         if keep_versions < 1:
             raise ValueError("The current version must be kept")
-        kept = [self.version(number) for number in self.version_numbers()[-keep_versions:]]
+        kept = map(self.version, range(1, self.version_number() + 1)[-keep_versions:])
         used = {folder for state in kept for folder in state.folders}
         used_writes = {folder.partition("/")[0] for folder in used}
         obsolete = []
@@ -158,8 +163,8 @@ class Table:
 
     def _folders_holding(self, state: Version, keys: DataFrame, key_filter: KeyFilter) -> list[str]:
         """Reads only the key columns, and collects at most one name per folder."""
-        located = self._files(state, state.folders).withColumn("_file", F.col("_metadata.file_path"))
-        candidates, _ = key_filter.split(located)
+        stored = self._files(state, state.folders)
+        candidates, _ = key_filter.split(stored.withColumn("_file", F.col("_metadata.file_path")))
         files = rows_with_keys(candidates, keys).select("_file").distinct()
         folders = files.select(F.regexp_extract("_file", f".*/({_WRITE}=.*)/", 1)).distinct()
         return [unquote(folder) for (folder,) in folders.collect()]

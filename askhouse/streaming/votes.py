@@ -35,9 +35,7 @@ def daily_route_counts(routed: DataFrame) -> DataFrame:
     )
 
 
-def label_votes(
-    votes: DataFrame, posts_path: str, path: str, schedule: Schedule
-) -> StreamingQuery:
+def label_votes(votes: DataFrame, posts_path: str, path: str, schedule: Schedule) -> StreamingQuery:
     """Append each version of an up or down vote once, with its post's author and question.
 
     Every batch sees the silver posts at ``posts_path`` as they are then. A vote on an unknown
@@ -46,10 +44,12 @@ def label_votes(
     versions = updown_votes(votes).select(
         F.col("id").alias("vote_id"), "exported_at", "post_id", "vote_type_id"
     )
+    versions = versions.dropDuplicates(["vote_id", "exported_at"])
 
     # The join is made per batch because only there can a much-voted post be found and salted.
     def store(batch: DataFrame, table: Table, progress: dict[str, int]) -> None:
-        labels = Table(table.spark, posts_path).read().select(
+        posts = Table(table.spark, posts_path).read()
+        labels = posts.select(
             F.col("id").alias("post_id"),
             F.lit(True).alias("post_found"),
             F.col("owner_user_id").alias("author_id"),
@@ -58,4 +58,4 @@ def label_votes(
         labelled = lookup(batch, labels, "post_id", "vote_id", "left").fillna({"post_found": False})
         table.append(labelled.select(*batch.columns, *labels.columns[1:]), progress)
 
-    return once_per_batch(versions.dropDuplicates(["vote_id", "exported_at"]), path, store, schedule)
+    return once_per_batch(versions, path, store, schedule)

@@ -195,7 +195,8 @@ def write_odd_site(folder: Path, seed: int = 1, empty: bool = False) -> str:
                 values[changed] = columns[changed][1](random)
                 if table == "posts" and record == POST_IDS[0]:
                     values |= {"post_type_id": 1, "tags": TAG_LISTS[0], "owner_user_id": 1}
-                rows += [{"id": record, **values, "exported_at": exported_at}] * random.randint(1, 2)
+                row = {"id": record, **values, "exported_at": exported_at}
+                rows += [row] * random.randint(1, 2)
         random.shuffle(rows)
         types = [(name, kind) for name, (kind, _) in columns.items()]
         schema = pa.schema([("id", pa.int64()), *types, ("exported_at", pa.timestamp("us"))])

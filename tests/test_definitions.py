@@ -7,7 +7,9 @@ from askhouse.reports import all_reports
 from tests.support import assert_matches_sql, session_options
 
 EXACT = [
-    pytest.param(report, id=name) for name, report in all_reports().items() if sql_definition(report)
+    pytest.param(report, id=name)
+    for name, report in all_reports().items()
+    if sql_definition(report)
 ]
 
 

@@ -86,7 +86,7 @@ def test_silver_holds_to_its_first_schema(spark, table):
 
 
 def test_nested_and_binary_values_pass_unchanged(spark, table, any_size):
-    schema = "id int, s struct<a: int>, l array<int>, m map<string, int>, d decimal(12, 2), b binary"
+    schema = "id int, s struct<a:int>, l array<int>, m map<string,int>, d decimal(12,2), b binary"
     kept = (1, {"a": None}, [], {"k": None}, Decimal("0.01"), b"\xff")
     old, new = (2, {"a": 1}, [1], {"x": 1}, None, b""), (2, None, [None], {"y": 2}, None, None)
     upsert_silver(table, frame(spark, schema, [kept, kept, old]))
@@ -151,7 +151,8 @@ def test_light_refresh_of_published_files_without_export_times(spark, lake, tmp_
 
     for load_time in (T0, T1):
         counts = refresh(PublishedFiles(spark, str(tmp_path)), lake, LIGHT, load_time)
-    assert {("posts", "read", 6), ("posts", "deduplicated", 5), ("top_tags", "result", 1)} < {*counts}
+    assert {("posts", "read", 6), ("posts", "deduplicated", 5)} < set(counts)
+    assert ("top_tags", "result", 1) in counts
     assert_rows(spark.table("gold.user_engagement"), [(9, 5, 0, T0), (None, 0, 1, T0)])
     assert_rows(spark.table("gold.trending_topics_by_month"), [(1, "sql", 5, 15, 3.0, "Enero", T0)])
 

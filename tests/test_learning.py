@@ -55,9 +55,9 @@ def test_suggested_tags_include_a_real_one(spark, site):
 def test_unknown_words_get_the_commonest_tags(spark, any_size):
     examples = [(["join", "how"], ["sql"])] * 6 + [(["loop", "how"], ["go"])] * 5 + [(["x"], [])]
     model = TagSuggester.train(frame(spark, "words array<string>, tags array<string>", examples))
-    asked = frame(spark, "question_id int, words array<string>", [(1, ["loop"]), (2, []), (3, ["x"])])
+    asked = [(1, ["loop"]), (2, []), (3, ["x"])]
     assert_rows(
-        model.suggest(asked),
+        model.suggest(frame(spark, "question_id int, words array<string>", asked)),
         [(1, 1, "go"), (1, 2, "sql"), (2, 1, "sql"), (2, 2, "go"), (3, 1, "sql"), (3, 2, "go")],
     )
 
@@ -161,7 +161,8 @@ def test_planted_topics_are_found(spark):
     mentions = topics.keyword_mentions(posts)
     learned = topics.learn_topics(mentions)
     shares = topics.monthly_shares(topics.assign_topics(mentions, learned), learned).collect()
-    assert {(row.month_start.month, *sorted(row.top_words.split()), row.share) for row in shares} == {
+    found = {(row.month_start.month, *sorted(row.top_words.split()), row.share) for row in shares}
+    assert found == {
         (month, *sorted(subjects[subject]), share)
         for month, subject, share in [(1, 1, 0.75), (1, 2, 0.25), (2, 2, 1.0), (3, 2, 1.0)]
     }

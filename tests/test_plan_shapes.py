@@ -36,7 +36,8 @@ def test_post_counts_prune_years_and_columns(silver):
 
 
 def test_engagement_takes_one_shuffle_and_no_join(silver):
-    metric = MEMBER_ENGAGEMENT.compute({n: FULL.counted_rows(n, rows) for n, rows in silver.items()})
+    counted = {name: FULL.counted_rows(name, rows) for name, rows in silver.items()}
+    metric = MEMBER_ENGAGEMENT.compute(counted)
     assert len(shuffles(metric)) == 1
     assert "Join" not in plan_of(metric)
 

@@ -71,7 +71,8 @@ def assert_heavy_hitters(rows, exact, share):
 def test_hot_posts(spark, archive):
     exact = """SELECT file_year, post_id, count(*), sum(count(*)) OVER (PARTITION BY file_year)
                FROM raw_votes WHERE post_id IS NOT NULL GROUP BY 1, 2"""
-    assert_heavy_hitters(tuples(queries.approx_hot_posts(spark, archive)), ask(archive, exact), 0.001)
+    found = tuples(queries.approx_hot_posts(spark, archive))
+    assert_heavy_hitters(found, ask(archive, exact), 0.001)
 
 
 def test_heavy_hitters_among_more_items_than_a_sketch_holds(spark):
@@ -84,13 +85,15 @@ def test_heavy_hitters_among_more_items_than_a_sketch_holds(spark):
 def test_audience_overlap(spark, archive):
     biggest = "SELECT tag FROM tagged GROUP BY tag ORDER BY count(*) DESC, tag LIMIT 50"
     members = """SELECT tag, owner_user_id FROM tagged
-                 UNION SELECT tag, a.owner_user_id FROM tagged q JOIN answers a ON a.parent_id = q.id"""
+                 UNION SELECT tag, a.owner_user_id
+                 FROM tagged q JOIN answers a ON a.parent_id = q.id"""
     users = defaultdict(set)
     for tag, user in ask(archive, members):
         users[tag] |= {user} - {None}
+    tags = sorted((tag for (tag,) in ask(archive, biggest)), key=str.encode)
     exact = {
         (a, b): len(users[a] & users[b]) / max(len(users[a] | users[b]), 1)
-        for a, b in combinations(sorted((tag for (tag,) in ask(archive, biggest)), key=str.encode), 2)
+        for a, b in combinations(tags, 2)
     }
     found = {row[:2]: row[2] for row in tuples(queries.approx_tag_audience_overlap(spark, archive))}
     assert found == pytest.approx(exact, abs=0.05)

@@ -99,9 +99,8 @@ def test_sessions_merge_across_contained_and_touching_stretches(spark, any_size)
             for key, first, last, size in spans
         ]
 
-    rows = stretches(
-        (1, 0, 300, 5), (1, 0, 0, 1), (1, 70, 70, 1), (1, 330, 330, 1), (1, 361, 361, 1), (2, 5, 5, 1)
-    )
+    rows = stretches((1, 0, 300, 5), (1, 0, 0, 1), (1, 70, 70, 1), (1, 330, 330, 1))
+    rows += stretches((1, 361, 361, 1), (2, 5, 5, 1))
     schema = "user int, session_start timestamp_ntz, session_end timestamp_ntz, n long"
     assert_rows(
         merge_sessions(frame(spark, schema, rows), "user", "n", timedelta(minutes=30)),

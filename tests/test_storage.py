@@ -130,6 +130,14 @@ def test_append_keeps_schema_and_progress(spark, table):
         table.append(frame(spark, "id string", []))
 
 
+def test_compaction_leaves_one_folder_per_year(spark, table):
+    table.replace(frame(spark, SCHEMA, ROWS), "year", {"batch": 0})
+    table.append(frame(spark, SCHEMA, BULK))
+    table.compact()
+    assert (len(table.version().folders), table.progress()) == (3, {"batch": 0})
+    assert_rows(table.read(), ROWS + BULK)
+
+
 def test_scratch_lies_in_the_configured_folder(spark):
     rows, count = materialize_and_count(spark.range(5))
     assert count == 5

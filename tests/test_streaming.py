@@ -26,18 +26,18 @@ def export(record, day, **values):
 @pytest.fixture
 def feed(spark, lake, tmp_path):
     def run(job, *files, checkpoint="checkpoint"):
-        table = STREAM_JOBS[job].table
+        table, checkpoint = STREAM_JOBS[job].table, tmp_path / checkpoint
 
         def work():
-            start_stream_job(job, str(tmp_path), lake, f"{tmp_path}/{checkpoint}").awaitTermination()
+            start_stream_job(job, str(tmp_path), lake, str(checkpoint)).awaitTermination()
 
         with session_options(spark, {"spark.sql.shuffle.partitions": "2"}):
             for rows in files:
                 file = frame(spark, export_schema(table), rows).coalesce(1)
                 file.write.parquet(f"{tmp_path}/{table}", "append")
                 work()
-            Path(tmp_path, checkpoint, "commits", str(len(files) - 1)).unlink()
-            Path(tmp_path, checkpoint, "commits", f".{len(files) - 1}.crc").unlink()
+            Path(checkpoint, "commits", str(len(files) - 1)).unlink()
+            Path(checkpoint, "commits", f".{len(files) - 1}.crc").unlink()
             work()
 
     return run
@@ -107,9 +107,10 @@ def question(record, time, tags=None, day=1):
 
 
 def test_tag_windows_count_distinct_questions(lake, feed):
+    undated = question(5, None, "<go>")
     feed(
         "tag-windows",
-        [question(1, MONDAY, "<go><go>"), question(2, at(days=7), "<go>"), question(5, None, "<go>")],
+        [question(1, MONDAY, "<go><go>"), question(2, at(days=7), "<go>"), undated],
         [question(1, at(hours=1), "<go>", day=2), question(3, at(days=14, seconds=-1), "<go><xx>")],
     )
     windows = lake.gold.table("tag_windows").read().drop("load_date")
@@ -142,7 +143,11 @@ def test_late_comment_joins_two_sessions(lake, feed, any_size):
     )
     assert_rows(
         lake.gold.table("comment_sessions").read(),
-        [(7, MONDAY, at(hours=1), 4), (7, at(minutes=91), at(minutes=91), 1), (8, MONDAY, MONDAY, 1)],
+        [
+            (7, MONDAY, at(hours=1), 4),
+            (7, at(minutes=91), at(minutes=91), 1),
+            (8, MONDAY, MONDAY, 1),
+        ],
     )
 
 

@@ -21,7 +21,12 @@ def test_matches_overwrite_new_keys_are_stamped_and_nothing_is_deleted(spark):
     source = frame(spark, "id long, v string", [(2, None), (3, "c"), (None, "m")])
     assert_rows(
         upsert_rows(target, source, ["id"], on_insert={"stamp": F.lit("T1")}),
-        [(0, "a", "k1", "T0"), (2, None, "k2", "T0"), (3, "c", None, "T1"), (None, "m", "k3", "T0")],
+        [
+            (0, "a", "k1", "T0"),
+            (2, None, "k2", "T0"),
+            (3, "c", None, "T1"),
+            (None, "m", "k3", "T0"),
+        ],
     )
 
 
@@ -49,7 +54,8 @@ def test_equals_a_dictionary_update_and_is_idempotent(spark, stored, incoming):
 def test_only_if_greater(spark):
     schema = "id int, at int, v string"
     target = frame(spark, schema, [(1, 5, "old"), (2, 5, "old"), (3, 5, "old"), (5, 5, "old")])
-    source = frame(spark, schema, [(1, 4, "x"), (2, 5, "x"), (3, 6, None), (4, 1, "x"), (5, None, "x")])
+    incoming = [(1, 4, "x"), (2, 5, "x"), (3, 6, None), (4, 1, "x"), (5, None, "x")]
+    source = frame(spark, schema, incoming)
     assert_rows(
         upsert_rows(target, source, ["id"], only_if_greater="at"),
         [(1, 5, "old"), (2, 5, "old"), (3, 6, None), (4, 1, "x"), (5, 5, "old")],
