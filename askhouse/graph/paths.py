@@ -10,14 +10,17 @@ from askhouse.operators.skew import HotKeys
 from askhouse.storage.scratch import materialize, materialize_and_count, materialize_and_measure
 
 
-def follow_chains(pointers: DataFrame) -> DataFrame:
+def follow_chains(pointers: DataFrame, length: str | None = None) -> DataFrame:
     """Add the ``root`` that each ``src`` ends at by following ``dst``, and the ``hops`` to it.
 
-    A node has at most one pointer. Both results are null where the chain runs into a cycle.
+    A node has at most one pointer, which counts as one hop or as its ``length`` column. Both
+    results are null where the chain runs into a cycle.
+
     Each iteration doubles the distance that a node has covered, so a chain of length n takes
     about log2(n) of them, and finished nodes are not written again.
     """
-    start = {"root": F.col("dst"), "hops": F.lit(1).cast("long"), "done": F.lit(False)}
+    hops = F.col(length) if length else F.lit(1)
+    start = {"root": F.col("dst"), "hops": hops.cast("long"), "done": F.lit(False)}
     walking, num_walking = materialize_and_count(pointers.withColumns(start))
     finished = []
     while num_walking:
@@ -44,25 +47,25 @@ def nearest_goals(edges: DataFrame, goals: DataFrame, shortcut_after: int = 10)
     """Per ``node`` with a path to a goal, the fewest ``hops`` and the least ``goal`` that near.
 
     ``goals`` is one column of distinct nodes, which get no row themselves. The search spreads
-    backwards from all goals at once. Most graphs are done within a few steps. One that takes
-    more than ``shortcut_after`` has its chains collapsed, so they are not walked node by node.
+    backwards from all goals at once, and most graphs are done within a few steps. After
+    ``shortcut_after`` steps, and each time their number has doubled, dead ends are cut off and
+    chains are collapsed, so that long ones are not walked node by node.
     """
-    goals = goals.toDF("node").withColumns(
-        {"hops": F.lit(0).cast("long"), "goal": F.col("node"), "fresh": F.lit(True)}
-    )
-    best = materialize(goals)
-    edges = _leaving_unreached(edges.where("src != dst").select("src", "dst").distinct(), best)
-    edges, num_edges = materialize_and_count(edges.withColumn("length", F.lit(1)))
+    start = {"hops": F.lit(0).cast("long"), "goal": F.col("node"), "fresh": F.lit(True)}
+    best = goals = materialize(goals.toDF("node").withColumns(start))
+    edges, num_edges = _shortest_edges(edges.withColumn("length", F.lit(1)))
     hot = HotKeys.find(edges, "dst", "src", num_edges)
 
     route = F.struct("hops", "goal", "fresh")
     for step in count():
+        frontier = best.where("fresh")
         if step == shortcut_after:
-            edges = materialize(_collapse_chains(_leaving_unreached(edges, best)))
+            edges, num_edges = _shortcuts(edges, num_edges, goals)
             hot = HotKeys.find(edges, "dst", "src", num_edges)
-        frontier = best.where("fresh").withColumnRenamed("node", "dst")
-        offers = hot.scatter(edges, "src").join(hot.replicate(frontier), hot.join_columns)
-        offers = offers.select("src", F.col("hops") + F.col("length"), "goal", "fresh")
+            frontier, shortcut_after = best, 2 * step
+        frontier = hot.replicate(frontier.withColumnRenamed("node", "dst"))
+        offers = hot.scatter(edges, "src").join(frontier, hot.join_columns)
+        offers = offers.select("src", F.col("hops") + F.col("length"), "goal", F.lit(True))
         # An offer that only equals the known route loses to it, as false sorts first.
         routes = best.withColumn("fresh", F.lit(False)).union(offers)
         routes = routes.groupBy("node").agg(F.min(route).alias("route")).select("node", "route.*")
@@ -71,23 +74,39 @@ def nearest_goals(edges: DataFrame, goals: DataFrame, shortcut_after: int = 10)
             return best.where("hops > 0").drop("fresh")
 
 
-def _leaving_unreached(edges: DataFrame, reached: DataFrame) -> DataFrame:
-    return lookup(edges, reached.select(F.col("node").alias("src")), "src", "dst", "left_anti")
+def _shortest_edges(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The shortest edge between each two different nodes, written, and the number of them."""
+    pairs = edges.where("src != dst").groupBy("src", "dst")
+    return materialize_and_count(pairs.agg(F.min("length").alias("length")))
 
 
-def _collapse_chains(edges: DataFrame) -> DataFrame:
-    """Extend each unit edge for as long as there is only one way on that does not turn back."""
-    edges, num_edges = materialize_and_count(edges.select("src", "dst"))
-    exits = edges.groupBy("src").agg(F.array(F.min("dst"), F.max("dst")), F.count("*"))
-    exits = exits.toDF("dst", "exits", "degree").where("degree <= 2")
-    ways_on = F.array_except("exits", F.array("src"))
-    forced = F.when(F.size(ways_on) == 1, F.get(ways_on, 0))
-    steps = lookup(edges, exits, "dst", "src", "left", num_edges).withColumn("forced", forced)
+def _shortcuts(edges: DataFrame, num_edges: int, goals: DataFrame) -> tuple[DataFrame, int]:
+    """Fewer and longer edges that give every node the same nearest goal.
+
+    A shortest route never turns back and never leaves a goal. So an edge with no way on is of use
+    only if it ends at a goal, and one with a single way on can be extended along it.
+    """
+    edges = lookup(edges, goals.select("node").toDF("src"), "src", "dst", "left_anti", num_edges)
+    ends = goals.select(F.col("node").alias("dst"), "goal")
+    marked = lookup(_with_ways_on(edges, num_edges), ends, "dst", "src", "left", num_edges)
+    edges, num_edges = _shortest_edges(marked.where("num_ways > 0 OR goal IS NOT NULL"))
 
-    pointers = steps.dropna(subset="forced").select(
-        F.array("src", "dst").alias("src"), F.array("dst", "forced").alias("dst")
+    steps = materialize(_with_ways_on(edges, num_edges))
+    edge = F.array("src", "dst")
+    pointers = steps.where("num_ways = 1").select(edge, F.array("dst", "way_on"), "length")
+    chains = follow_chains(pointers.toDF("src", "dst", "length"), "length").drop("length")
+    last_edges = steps.where("num_ways != 1").select("src", "dst", "length")
+    last_lengths = last_edges.select(edge.alias("root"), "length")
+    extended = lookup(chains, last_lengths, "root", "src", max_rows=num_edges).select(
+        F.col("src")[0], F.col("root")[1], F.col("hops") + F.col("length")
     )
-    chains = follow_chains(pointers).dropna(subset="root")
-    extended = chains.select(F.col("src")[0], F.col("root")[1], F.col("hops") + 1)
-    unchanged = steps.where("forced IS NULL").select("src", "dst", F.lit(1).alias("length"))
-    return unchanged.union(extended)
+    return _shortest_edges(last_edges.union(extended))
+
+
+def _with_ways_on(edges: DataFrame, num_edges: int) -> DataFrame:
+    """Add ``num_ways`` to go on without turning back, counted up to 2, and one such ``way_on``."""
+    exits = edges.groupBy("src").agg(F.array(F.min("dst"), F.max("dst")), F.count("*"))
+    joined = lookup(edges, exits.toDF("dst", "exits", "degree"), "dst", "src", "left", num_edges)
+    ways = F.array_except("exits", F.array("src"))
+    num_ways = F.when(F.isnull("degree"), 0).when(F.col("degree") > 2, 2).otherwise(F.size(ways))
+    return joined.select(*edges.columns, num_ways.alias("num_ways"), F.get(ways, 0).alias("way_on"))

@@ -16,7 +16,8 @@ from askhouse.graph.edges import both_ways
 from askhouse.operators.aggregates import count_by
 from askhouse.operators.joins import lookup, union_all
 from askhouse.operators.pairs import Baskets
-from askhouse.operators.ranking import number_by_count, top_k_per_group
+from askhouse.operators.ranking import top_k_per_group
+from askhouse.operators.timeline import number_rows
 from askhouse.settings import shuffle_partitions
 from askhouse.storage.scratch import materialize, materialize_and_count
 
@@ -63,7 +64,7 @@ def recommend_tags(history: DataFrame, k: int = 10) -> DataFrame:
     )
     # A user with n tags lacks at least k of the n + k most popular ones.
     slots = users.withColumn("number", F.explode(F.sequence(F.lit(1), F.col("num_tags") + k)))
-    ranking = number_by_count(tags, "fans", "tag", "number")
+    ranking = number_rows(tags.withColumn("rarity", -F.col("fans")), ["rarity", "tag"], "number")
     popularity = F.col("fans") / max(num_users, 1) * _POPULARITY_WEIGHT
     popular = lookup(slots, ranking, "number", "user_id", max_rows=num_users).select(
         "user_id", "tag", (F.col("user_answers") * popularity).alias("score")

@@ -1,58 +1,41 @@
 """Exact quantiles per group, without gathering a group's values in one task."""
 
+import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Neighbouring bins differ by about 0.4%, so even the whole range of a bigint fills few bins.
-_BINS_PER_E_FOLD = 256
+from askhouse.operators.aggregates import count_by
+from askhouse.operators.joins import union_all
+from askhouse.operators.timeline import Timeline, max_before, sum_before
 
 
 def exact_quantiles(
     rows: DataFrame, group: str, value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Per non-null group, each named quantile of the non-null values, interpolated linearly.
+    """Per non-null group, each named quantile of its finite values, interpolated linearly.
 
-    Spark's ``percentile`` holds all values of a group in memory. Here a histogram on a
-    logarithmic scale finds the bins that hold the wanted positions, and only the distinct values
-    of those bins are sorted, each bin on its own.
+    Spark's ``percentile`` holds all values of a group in memory. Here the distinct values are
+    counted off in order, in slices if the group is large, and only those at the wanted positions
+    are kept. ``rows`` is read more than once, and its null values are ignored.
     """
-    number = F.col("_value")
-    values = (
-        rows.dropna(subset=[group, value])
-        .groupBy(group, F.col(value).cast("double").alias("_value"))
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_bin", F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BINS_PER_E_FOLD))
+    values = rows.select(group, F.col(value).cast("double").alias("_value")).dropna()
+    # A row ahead of all values tells each of them the size of the group, which spares a join.
+    sizes = count_by(values, [group], "_size").withColumn("_value", F.lit(-math.inf))
+    placed = Timeline.of(values, group, ["_value"]).annotate(
+        union_all([sizes, count_by(values, [group, "_value"], "_copies")]),
+        _start=sum_before(F.col("_copies")),
+        _last=max_before(F.col("_size") - 1),
     )
 
-    whole = Window.partitionBy(group)
-    bins = values.groupBy(group, "_bin").agg(F.sum("_copies").alias("_size"))
-    bins = bins.withColumns(
-        {
-            "_offset": F.sum("_size").over(whole.orderBy("_bin")) - F.col("_size"),
-            "_total": F.sum("_size").over(whole),
-        }
-    )
-    positions = {name: (F.col("_total") - 1) * p for name, p in quantiles.items()}
-    wanted = F.lit(False)
-    for position in positions.values():
-        for index in (F.floor(position), F.ceil(position)):
-            wanted |= _covers("_offset", "_size", index)
-
-    in_bin = Window.partitionBy(group, "_bin").orderBy("_value")
-    start = F.col("_offset") + F.sum("_copies").over(in_bin) - F.col("_copies")
-    placed = values.join(bins.where(wanted), [group, "_bin"]).withColumn("_start", start)
-
-    def interpolate(position: Column) -> Column:
-        low = F.max(F.when(_covers("_start", "_copies", F.floor(position)), number))
-        high = F.max(F.when(_covers("_start", "_copies", F.ceil(position)), number))
-        return low + (high - low) * F.max(position - F.floor(position))
-
-    return placed.groupBy(group).agg(
-        *(interpolate(position).alias(name) for name, position in positions.items())
-    )
+    def value_at(index: Column) -> Column:
+        here = (F.col("_start") <= index) & (index < F.col("_start") + F.col("_copies"))
+        return F.max(F.when(here, F.col("_value")))
 
+    def quantile(p: float) -> Column:
+        position = F.col("_last") * p
+        low, high = value_at(F.floor(position)), value_at(F.ceil(position))
+        return low + (high - low) * F.max(position - F.floor(position))
 
-def _covers(start: str, length: str, index: Column) -> Column:
-    return (F.col(start) <= index) & (index < F.col(start) + F.col(length))
+    return placed.groupBy(group).agg(*(quantile(p).alias(name) for name, p in quantiles.items()))

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_TIE_BUCKETS = 1024
-
 
 def top_k(rows: DataFrame, by: str, tie_break: str, k: int) -> DataFrame:
     """The ``k`` rows with the greatest ``by``. Each task keeps only its own best ``k``."""
@@ -35,21 +33,3 @@ def rank_by_count(rows: DataFrame, group: str, count: str, name: str) -> DataFra
     ties = rows.groupBy(group, count).agg(F.count("*").alias("_ties"))
     rank = F.sum("_ties").over(higher) - F.col("_ties") + 1
     return rows.join(ties.select(group, count, rank.cast("int").alias(name)), [group, count])
-
-
-def number_by_count(rows: DataFrame, count: str, key: str, name: str) -> DataFrame:
-    """Number all rows from 1 by falling ``count``. Ties fall in an arbitrary but fixed order.
-
-    Rows are numbered within blocks of one count and one hash bucket of the unique ``key``. Only
-    the sizes of the blocks are accumulated across them.
-    """
-    block = [count, "_bucket"]
-    rows = rows.withColumn("_bucket", F.pmod(F.hash(key), F.lit(_TIE_BUCKETS)))
-    earlier = F.sum("_size").over(Window.partitionBy(count).orderBy("_bucket")) - F.col("_size")
-    blocks = rows.groupBy(*block).agg(F.count("*").alias("_size")).withColumn("_tied", earlier)
-    higher = F.sum("_size").over(Window.orderBy(F.desc(count))) - F.col("_size")
-    counts = rows.groupBy(count).agg(F.count("*").alias("_size")).withColumn("_higher", higher)
-    offsets = blocks.drop("_size").join(counts.drop("_size"), count)
-    within = F.row_number().over(Window.partitionBy(*block).orderBy(key))
-    number = F.col("_higher") + F.col("_tied") + within
-    return rows.join(offsets, block).withColumn(name, number).drop("_bucket", "_tied", "_higher")

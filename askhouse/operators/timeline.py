@@ -1,4 +1,4 @@
-"""Looking back and ahead along each key's rows in time order, even when one key is huge.
+"""Looking back and ahead along each key's ordered rows, even when one key is huge.
 
 A plain window sends all rows of a key to one task. Here a hot key is cut into slices at some of
 its own rows, which also splits a burst of rows with one timestamp. Each slice is scanned on its
@@ -129,3 +129,10 @@ class Timeline:
             for name, s in scans.items()
         }
         return rows.join(carried, slices, "left").withColumns(results).drop("_slice", "_far")
+
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1 in the given order, in slices if they are too many for one task."""
+    rows = rows.withColumn("_all", F.lit(0))
+    counted = Timeline.of(rows, "_all", order).annotate(rows, _earlier=sum_before(F.lit(1)))
+    return counted.withColumn(name, F.col("_earlier") + 1).drop("_all", "_earlier")

@@ -41,13 +41,13 @@ TOP_QUESTIONS_SQL = """
 WITH scored AS (
     SELECT p.year, p.id, p.title, p.owner_user_id,
            coalesce(v.upvotes - v.downvotes, 0) AS net_votes
-    FROM silver.posts p LEFT JOIN gold.vote_stats_per_post v ON v.post_id = p.id
+    FROM {silver}.posts p LEFT JOIN {gold}.vote_stats_per_post v ON v.post_id = p.id
     WHERE p.post_type_id = 1),
 placed AS (
     SELECT *, row_number() OVER (PARTITION BY year ORDER BY net_votes DESC, id) AS place
     FROM scored)
 SELECT q.year, q.place, q.id AS question_id, q.title, u.display_name AS author, q.net_votes
-FROM placed q LEFT JOIN silver.users u ON u.id = q.owner_user_id
+FROM placed q LEFT JOIN {silver}.users u ON u.id = q.owner_user_id
 WHERE q.place <= 100
 """
 
@@ -253,4 +253,4 @@ def layer_sql_top_questions(spark: SparkSession, location: str) -> DataFrame:
     """Each year's hundred best-voted questions, asked in SQL of the stored layers."""
     profile = replace(FULL, metrics=(VOTE_STATS,))
     lake, _ = _load_once(Exports(spark, location), profile, ["posts", "votes", "users"])
-    return run_sql(lake, TOP_QUESTIONS_SQL)
+    return run_sql(lake, TOP_QUESTIONS_SQL.format(silver=lake.silver.name, gold=lake.gold.name))

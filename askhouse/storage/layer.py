@@ -56,10 +56,22 @@ class Lake:
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> Lake:
-        """The layers side by side under ``root``, or in a new scratch folder."""
+        """The layers side by side under ``root``, or in a new scratch folder.
+
+        In a catalog that other applications share, a scratch lake takes the namespaces
+        ``scratch_silver`` and ``scratch_gold``, so that it cannot repoint the real names.
+        """
+        prefix = "scratch_" if root is None and _catalog_is_shared(spark) else ""
         root = root or scratch_folder(spark, "lake")
-        silver, gold = (Layer(spark, name, f"{root}/{name}") for name in ("silver", "gold"))
-        return cls(f"{root}/bronze", silver, gold)
+        layers = (Layer(spark, prefix + name, f"{root}/{name}") for name in ("silver", "gold"))
+        return cls(f"{root}/bronze", *layers)
+
+
+def _catalog_is_shared(spark: SparkSession) -> bool:
+    return (
+        spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+        or spark.conf.get(f"spark.sql.catalog.{spark.catalog.currentCatalog()}", None) is not None
+    )
 
 
 def _select(path: str, state: Version) -> str:

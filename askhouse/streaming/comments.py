@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from askhouse.operators.sessions import merge_sessions
 from askhouse.storage.table import Table
+from askhouse.streaming.repeats import drop_repeats
 from askhouse.streaming.sinks import Schedule, once_per_batch
 
 
@@ -19,7 +20,7 @@ def maintain_comment_sessions(
     Spark's session windows need a watermark or re-emit every session in every batch. Here new
     comments are merged into the stored sessions, so even a very late one can join two of them.
     """
-    events = comments.select("id", "user_id", "creation_date").dropna().dropDuplicates()
+    events = drop_repeats(comments.select("id", "user_id", "creation_date").dropna())
     stretches = events.select(
         "user_id",
         F.col("creation_date").alias("session_start"),

@@ -7,13 +7,14 @@ from askhouse.plans.incremental import apply_vote_delivery
 from askhouse.plans.silver import upsert_silver
 from askhouse.sources.exports import with_text_year
 from askhouse.storage.table import Table
+from askhouse.streaming.repeats import drop_repeats
 from askhouse.streaming.sinks import Schedule, append_files, for_each_batch
 
 
 def land_in_bronze(exports: DataFrame, path: str, schedule: Schedule) -> StreamingQuery:
     """Append each delivered version once, however far apart its copies arrive, by file year."""
     by_year = "file_year" if "file_year" in exports.columns else None
-    return append_files(exports.dropDuplicates(["id", "exported_at"]), path, schedule, by_year)
+    return append_files(drop_repeats(exports, ["id", "exported_at"]), path, schedule, by_year)
 
 
 def maintain_silver(exports: DataFrame, path: str, schedule: Schedule) -> StreamingQuery:

@@ -9,6 +9,7 @@ from askhouse.functions.dates import hour_index, seconds_between
 from askhouse.operators.aggregates import count_by
 from askhouse.plans.gold import upsert_gold
 from askhouse.storage.table import Table
+from askhouse.streaming.repeats import drop_repeats
 from askhouse.streaming.sinks import Schedule, append_files, for_each_batch
 
 # Windows are counted from 1970-01-01, a Thursday.
@@ -24,7 +25,7 @@ def maintain_tag_windows(
     """
     window = F.window("creation_date", f"{weeks} weeks", "1 week", _TO_MONDAY)
     uses = questions(posts).select("id", "creation_date", each_tag())
-    members = uses.select("id", "tag", window["start"].alias("window_start")).dropDuplicates()
+    members = drop_repeats(uses.select("id", "tag", window["start"].alias("window_start")))
     keys = ["window_start", "tag"]
 
     def store(batch: DataFrame) -> None:
@@ -44,13 +45,13 @@ def pair_quick_answers(
     """
     asked = questions(posts).select("question_id", F.col("creation_date").alias("asked_at"))
     first, last = (F.floor((hour_index("asked_at") + wait) / slice_hours) for wait in (0, hours))
-    asked = asked.dropna().dropDuplicates().withColumn("slice", F.explode(F.sequence(first, last)))
+    asked = drop_repeats(asked.dropna()).withColumn("slice", F.explode(F.sequence(first, last)))
 
     replies = answers(posts).select(
         "question_id", F.col("id").alias("answer_id"), F.col("creation_date").alias("answered_at")
     )
     own_slice = F.floor(hour_index("answered_at") / slice_hours)
-    replies = replies.dropna().dropDuplicates().withColumn("slice", own_slice)
+    replies = drop_repeats(replies.dropna()).withColumn("slice", own_slice)
 
     in_time = seconds_between("asked_at", "answered_at").between(0, hours * 3600)
     pairs = asked.join(replies, ["question_id", "slice"]).where(in_time).drop("slice")

@@ -11,6 +11,7 @@ from askhouse.functions.dates import seconds_between
 from askhouse.metrics.inputs import updown_votes
 from askhouse.operators.joins import lookup
 from askhouse.storage.table import Table
+from askhouse.streaming.repeats import drop_repeats
 from askhouse.streaming.sinks import Schedule, append_files, once_per_batch
 
 
@@ -44,7 +45,7 @@ def label_votes(votes: DataFrame, posts_path: str, path: str, schedule: Schedule
     versions = updown_votes(votes).select(
         F.col("id").alias("vote_id"), "exported_at", "post_id", "vote_type_id"
     )
-    versions = versions.dropDuplicates(["vote_id", "exported_at"])
+    versions = drop_repeats(versions, ["vote_id", "exported_at"])
 
     # The join is made per batch because only there can a much-voted post be found and salted.
     def store(batch: DataFrame, table: Table, progress: dict[str, int]) -> None:

@@ -1,5 +1,6 @@
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -60,11 +61,16 @@ def test_nearest_goals(spark, shortcut_after):
     assert_rows(found, breadth_first(edges, goals))
 
 
-def test_long_one_way_and_two_way_chains_are_not_walked_node_by_node(spark):
-    two_way = list(pairwise(range(301)))
-    edges = two_way + [edge[::-1] for edge in two_way] + list(pairwise([*range(1000, 1300), 150]))
+def test_long_chains_with_dead_ends_are_not_walked_node_by_node(spark):
+    two_way = [*pairwise(range(301)), *((node, -node) for node in range(1, 300, 2))]
+    one_way = [*pairwise([*range(1000, 1300), 150])]
+    tails = [edge for node in range(1000, 1300) for edge in pairwise([node, -node, node + 1000])]
+    edges = two_way + [edge[::-1] for edge in two_way] + one_way + tails
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
     found = nearest_goals(frame(spark, EDGES, edges), frame(spark, "id long", [(0,), (300,)]), 1)
     assert_rows(found, breadth_first(edges, [0, 300]))
+    assert len(set(scratch.iterdir()) - before) < 60
 
 
 def test_page_rank_equals_matrix_iteration(spark, any_size):

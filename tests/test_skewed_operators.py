@@ -13,10 +13,17 @@ from askhouse.operators.joins import lookup
 from askhouse.operators.key_filter import KeyFilter
 from askhouse.operators.pairs import Baskets
 from askhouse.operators.quantiles import exact_quantiles
-from askhouse.operators.ranking import number_by_count, rank_by_count
+from askhouse.operators.ranking import rank_by_count
 from askhouse.operators.sessions import merge_sessions
 from askhouse.operators.skew import HotKeys
-from askhouse.operators.timeline import Timeline, following, max_before, previous, sum_before
+from askhouse.operators.timeline import (
+    Timeline,
+    following,
+    max_before,
+    number_rows,
+    previous,
+    sum_before,
+)
 from askhouse.settings import KEY_FILTER_WORDS, ROWS_PER_SHARD
 from tests.support import assert_rows, frame, session_options, tuples
 
@@ -108,7 +115,7 @@ def test_sessions_merge_across_contained_and_touching_stretches(spark, any_size)
     )
 
 
-def test_exact_quantiles(spark):
+def test_exact_quantiles(spark, any_size):
     random = Random(2)
     groups = {
         "single": [4.5],
@@ -135,7 +142,7 @@ def test_frequent_pairs_with_a_giant_basket(spark, any_size):
     assert_rows(Baskets(rows, "tags").frequent_pairs(8), expected)
 
 
-def test_ranks_and_numbers(spark):
+def test_ranks_and_numbers(spark, any_size):
     random = Random(4)
     rows = [(random.randrange(3), random.randrange(1, 6), key) for key in range(80)]
     counts = frame(spark, "g int, n long, key int", rows)
@@ -146,5 +153,5 @@ def test_ranks_and_numbers(spark):
         rank_by_count(counts, "g", "n", "rank"),
         [(g, n, key, 1 + sum(other > n for other in by_group[g])) for g, n, key in rows],
     )
-    numbered = number_by_count(counts, "n", "key", "number").select("number", "n")
-    assert_rows(numbered, enumerate(sorted((n for _, n, _ in rows), reverse=True), 1))
+    numbered = number_rows(counts, ["g", "n", "key"], "number")
+    assert_rows(numbered, [(*row, number) for number, row in enumerate(sorted(rows), 1)])

@@ -9,6 +9,7 @@ from askhouse.plans.silver import upsert_silver
 from askhouse.sources.folders import scan_yearly
 from askhouse.streaming.arrivals import export_schema
 from askhouse.streaming.jobs import STREAM_JOBS, start_stream_job
+from askhouse.streaming.repeats import drop_repeats
 from askhouse.streaming.votes import daily_route_counts
 from tests.support import assert_rows, frame, session_options
 
@@ -43,6 +44,12 @@ def feed(spark, lake, tmp_path):
     return run
 
 
+def test_repeats_are_dropped_with_null_as_a_value(spark):
+    rows = [(1, None, "a"), (1, MONDAY, None), (None, None, "b"), (0, None, "c")]
+    repeated = frame(spark, "id long, time timestamp_ntz, v string", rows * 50)
+    assert_rows(drop_repeats(repeated, ["id", "time"]), rows)
+
+
 def test_bronze_gets_each_version_once_and_silver_can_read_it(spark, lake, feed):
     first, second = export(1, 0, text="a"), export(1, 900, file_year=2020)
     feed("bronze-comments", [second, second], [first, second, export(2, -900)])
