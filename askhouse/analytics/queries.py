@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askhouse.analytics import history, posts, tags, users
 from askhouse.sources.exports import Exports
-from askhouse.sources.records import read_for_reuse, read_records, read_tables
+from askhouse.sources.records import read_for_reuse, read_records, read_tables, without_text
 
 
 def question_thread_facts(spark: SparkSession, location: str) -> DataFrame:
@@ -18,7 +18,7 @@ def question_thread_facts(spark: SparkSession, location: str) -> DataFrame:
 
 def post_activity_rollup(spark: SparkSession, location: str) -> DataFrame:
     """Posts, authors and score by year, month and post type, with subtotals."""
-    return posts.activity_rollup(read_records(spark, location, "posts"))
+    return posts.activity_rollup(read_records(spark, location, "posts", without_text))
 
 
 def linked_hosts(spark: SparkSession, location: str) -> DataFrame:
@@ -59,7 +59,7 @@ def tag_volume_forecast(spark: SparkSession, location: str) -> DataFrame:
 
 def post_edit_summary(spark: SparkSession, location: str) -> DataFrame:
     """How much each post was edited, and by whom."""
-    return history.edit_summary(**read_tables(spark, location, "posthistory", "posts"))
+    return history.edit_summary(**read_tables(spark, location, "posthistory", "posts", text=True))
 
 
 def post_content_as_of(

@@ -12,7 +12,7 @@ from askhouse.model import DUPLICATE
 from askhouse.operators.aggregates import count_by
 from askhouse.operators.dedup import first_per_key
 from askhouse.operators.joins import lookup
-from askhouse.sources.records import read_records
+from askhouse.sources.records import read_records, without_text
 
 
 def _links(spark: SparkSession, location: str) -> DataFrame:
@@ -47,14 +47,15 @@ def post_link_rank(spark: SparkSession, location: str) -> DataFrame:
 
 def link_distance_to_solved(spark: SparkSession, location: str) -> DataFrame:
     """For each post, the nearest question with an accepted answer that its links lead to."""
-    solved = questions(read_records(spark, location, "posts")).dropna(subset="accepted_answer_id")
+    posts = read_records(spark, location, "posts", without_text)
+    solved = questions(posts).dropna(subset="accepted_answer_id")
     routes = nearest_goals(_links(spark, location), solved.select("id"))
     return routes.withColumn("hops", F.col("hops").cast("int")).toDF("post_id", "hops", "solved_id")
 
 
 def user_authority(spark: SparkSession, location: str) -> DataFrame:
     """Users scored as experts by whose questions they answer: HITS from askers to answerers."""
-    posts = read_records(spark, location, "posts").dropna(subset="owner_user_id")
+    posts = read_records(spark, location, "posts", without_text).dropna(subset="owner_user_id")
     askers = questions(posts).select("question_id", F.col("owner_user_id").alias("src"))
     replies = answers(posts).select("id", "question_id", F.col("owner_user_id").alias("dst"))
     helped = lookup(replies, askers, "question_id", row_id="id").where("src != dst")

@@ -15,7 +15,7 @@ from askhouse.learning import answered, recommend, segments, topics
 from askhouse.learning.originals import suggest_originals
 from askhouse.learning.tagging import TagSuggester
 from askhouse.model import QUESTION
-from askhouse.sources.records import read_records, read_tables
+from askhouse.sources.records import read_records, read_tables, without_text
 from askhouse.storage.scratch import materialize
 
 CUTOFF = datetime(2021, 1, 1)
@@ -35,7 +35,7 @@ def _question_texts(spark: SparkSession, location: str) -> DataFrame:
 
 def predict_answered(spark: SparkSession, location: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """For each later question, whether it was answered and how likely that seemed."""
-    labels = answered.label_questions(read_records(spark, location, "posts"))
+    labels = answered.label_questions(read_records(spark, location, "posts", without_text))
     asked = questions(read_records(spark, location, "posts", derive=answered.with_traits))
     examples = asked.select("question_id", "creation_date", "traits").join(labels, "question_id")
     earlier, later = _split(examples, cutoff)

@@ -22,9 +22,14 @@ _log = logging.getLogger(__name__)
 
 
 def _stored(
-    spark: SparkSession, location: str, root: str | None, profile: Profile, metric: Metric
+    spark: SparkSession,
+    location: str,
+    root: str | None,
+    profile: Profile,
+    metric: Metric,
+    text: bool = False,
 ) -> DataFrame:
-    tables = read_tables(spark, location, *metric.inputs)
+    tables = read_tables(spark, location, *metric.inputs, text=text)
     counted = {name: profile.counted_rows(name, rows) for name, rows in tables.items()}
     table = Lake.at(spark, root).gold.table(metric.table)
     upsert_gold(table, metric.compute(counted), metric.keys)
@@ -43,12 +48,12 @@ def vote_stats_per_post(spark: SparkSession, location: str, root: str | None = N
 
 def top_tag_combinations(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
     """The 1,000 most used whole tag lists on questions since 2020."""
-    return _stored(spark, location, root, FULL, profiles.TOP_TAG_LISTS)
+    return _stored(spark, location, root, FULL, profiles.TOP_TAG_LISTS, text=True)
 
 
 def top_tags(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
     """The 1,000 most used single tags on the questions of 2021."""
-    return _stored(spark, location, root, LIGHT, profiles.TOP_SINGLE_TAGS)
+    return _stored(spark, location, root, LIGHT, profiles.TOP_SINGLE_TAGS, text=True)
 
 
 def user_engagement(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
@@ -72,7 +77,7 @@ def trending_topics_by_month(
     spark: SparkSession, location: str, root: str | None = None
 ) -> DataFrame:
     """Question counts and scores per month and tag of 2021, busiest tags first."""
-    return tags.in_trend_order(_stored(spark, location, root, LIGHT, profiles.TRENDS))
+    return tags.in_trend_order(_stored(spark, location, root, LIGHT, profiles.TRENDS, text=True))
 
 
 def reputable_users(spark: SparkSession, location: str) -> DataFrame:

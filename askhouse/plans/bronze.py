@@ -1,8 +1,10 @@
 """Bronze: source datasets landed as they are, one Parquet folder each."""
 
+from collections.abc import Sequence
 from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from askhouse.concurrency import run_concurrently
@@ -12,41 +14,62 @@ from askhouse.model import Dataset
 from askhouse.operators.joins import union_all
 from askhouse.plans.profiles import FULL, Profile
 from askhouse.plans.report import RowCount, RowCounter, reported
-from askhouse.sources import Source
+from askhouse.sources import Extract, Source
 from askhouse.storage.files import Location
 
-# The folder for loads that are still being written and for loads that have been replaced.
+# Each load has a folder here, which holds first its new files and then those that they replaced.
 _LOADS = "_loads"
 
 
-def land(rows: DataFrame, root: str, dataset: Dataset) -> RowCount:
-    """Write a dataset under snake_case names in place of its earlier load, touching no other.
+def land(extract: Extract, root: str) -> list[RowCount]:
+    """Write each dataset under snake_case names in place of its earlier load, touching no other.
 
-    The folders are swapped only once the write has succeeded, and the earlier load is kept.
+    Folders are swapped only once the write has succeeded, and the earlier loads are kept.
     """
-    bronze, counter = Location(rows.sparkSession, root), RowCounter()
-    name = f"{_LOADS}/{dataset.folder}-{utc_now():%Y%m%dT%H%M%S%f}"
-    incoming, current = bronze / f"{name}.incoming", bronze / dataset.folder
-    counter.watch(normalize_names(rows)).write.parquet(incoming.uri)
-    if current.exists():
-        current.move_to(bronze / f"{name}.replaced")
-    incoming.move_to(current)
-    return reported(dataset.folder, "landed", counter.total)
+    rows, datasets = normalize_names(extract.rows), extract.datasets
+    bronze = Location(rows.sparkSession, root)
+    load = bronze / f"{_LOADS}/{datasets[0].folder}-{utc_now():%Y%m%dT%H%M%S%f}"
+    counts = []
+    for dataset, incoming, num_rows in _write(rows, datasets, load / "incoming"):
+        current = bronze / dataset.folder
+        if current.exists():
+            current.move_to(load / dataset.folder)
+        incoming.move_to(current)
+        counts.append(reported(dataset.folder, "landed", num_rows))
+    return counts
+
+
+def _write(
+    rows: DataFrame, datasets: Sequence[Dataset], target: Location
+) -> list[tuple[Dataset, Location, int]]:
+    """Write all datasets in one pass; give each one's folder and row count."""
+    if len(datasets) == 1:
+        counter = RowCounter()
+        counter.watch(rows).write.parquet(target.uri)
+        return [(datasets[0], target, counter.total)]
+
+    sizes = Observation()
+    per_year = (F.count_if(F.col("file_year") == d.year).alias(d.folder) for d in datasets)
+    rows.observe(sizes, *per_year).write.parquet(target.uri, partitionBy="file_year")
+    written = [(d, target / f"file_year={d.year}", sizes.get[d.folder]) for d in datasets]
+    for _, folder, num_rows in written:
+        if not num_rows:
+            rows.drop("file_year").limit(0).write.parquet(folder.uri)
+    return written
 
 
 def past_loads(spark: SparkSession, root: str) -> list[str]:
-    """The folders of replaced and of failed loads. Call this between loads."""
+    """The folders that hold replaced files and those of failed loads. Call this between loads."""
     loads = Location(spark, root) / _LOADS
     return [f"{loads.uri}/{name}" for name in loads.children()]
 
 
 def run_bronze(source: Source, root: str, profile: Profile = FULL) -> list[RowCount]:
     """Land the profile's datasets. If a source is missing, no folder is touched."""
-    spark, datasets = source.spark, profile.datasets()
-    opened = run_concurrently(spark, (partial(source.read, dataset) for dataset in datasets))
-    return run_concurrently(
-        spark, (partial(land, rows, root, dataset) for rows, dataset in zip(opened, datasets))
-    )
+    reads = (partial(source.extracts, profile.datasets(table)) for table in profile.landed)
+    extracts = chain(*run_concurrently(source.spark, reads))
+    counts = run_concurrently(source.spark, (partial(land, extract, root) for extract in extracts))
+    return list(chain(*counts))
 
 
 def inventory(spark: SparkSession, root: str) -> DataFrame:

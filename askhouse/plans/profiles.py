@@ -33,13 +33,10 @@ class Profile:
     post_years: tuple[int | None, int | None]
     metrics: tuple[Metric, ...]
 
-    def datasets(self) -> list[Dataset]:
-        """The datasets that bronze lands."""
-        return [
-            Dataset(table, year)
-            for table in self.landed
-            for year in (sorted(set(self.years)) if table in YEARLY_TABLES else [None])
-        ]
+    def datasets(self, table: str) -> list[Dataset]:
+        """The datasets that bronze lands of this table."""
+        years = sorted(set(self.years)) if table in YEARLY_TABLES else [None]
+        return [Dataset(table, year) for year in years]
 
     def gold_inputs(self) -> list[str]:
         """The silver tables that the metrics read."""

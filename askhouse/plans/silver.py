@@ -5,11 +5,13 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from askhouse.concurrency import run_concurrently
 from askhouse.functions.dates import utc_now
 from askhouse.model import LOAD_DATE, YEARLY_TABLES
 from askhouse.operators.dedup import deduplicate
+from askhouse.operators.joins import union_all
 from askhouse.operators.schemas import SchemaError, conform
 from askhouse.plans.merge import merge_into
 from askhouse.plans.profiles import FULL, Profile
@@ -94,3 +96,19 @@ def run_silver(
 
     scans = run_concurrently(spark, (partial(scan, table) for table in profile.curated))
     return load_deliveries(silver, dict(zip(profile.curated, scans)), load_time)
+
+
+def year_coverage(bronze_root: str, table: Table, filled: Mapping[str, str]) -> DataFrame:
+    """Per year, the ``rows_read`` in bronze beside the ``num_rows`` of the silver table.
+
+    ``filled`` maps further result columns to the stored columns whose values they count, which
+    shows up a folder whose values were lost under another spelling.
+    """
+    landed = scan_yearly(table.spark, bronze_root, table.name).select("year")
+    stored = table.read().select("year", *filled.values(), F.lit(True).alias("_stored"))
+    both = union_all([landed, stored]).withColumn("table_name", F.lit(table.name))
+    return both.groupBy("table_name", "year").agg(
+        F.count_if(F.isnull("_stored")).alias("rows_read"),
+        F.count("_stored").alias("num_rows"),
+        *(F.count(counted).alias(name) for name, counted in filled.items()),
+    )

@@ -6,7 +6,7 @@ from askhouse.analytics.views import activities
 from askhouse.plans.gold import replace_gold
 from askhouse.sketches import audiences, distributions
 from askhouse.sources.exports import Exports
-from askhouse.sources.records import read_for_reuse, read_records, read_tables
+from askhouse.sources.records import read_for_reuse, read_records, read_tables, without_text
 from askhouse.storage.layer import Lake
 
 
@@ -27,7 +27,7 @@ def approx_active_users_rollup(
 
 def approx_score_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """The approximate median and upper quantiles of scores per year and post type."""
-    return distributions.score_quantiles(read_records(spark, location, "posts"))
+    return distributions.score_quantiles(read_records(spark, location, "posts", without_text))
 
 
 def approx_hot_posts(spark: SparkSession, location: str, share: float = 0.001) -> DataFrame:

@@ -1,16 +1,24 @@
 """Readers: the site's exports, yearly files behind URLs, and bronze folders."""
 
-from typing import Protocol
+from collections.abc import Sequence
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from askhouse.model import Dataset
 
 
+class Extract(NamedTuple):
+    """Source rows with one schema. If they fill several datasets, ``file_year`` tells which."""
+
+    rows: DataFrame
+    datasets: Sequence[Dataset]
+
+
 class Source(Protocol):
     """Anything that bronze can land datasets from."""
 
     spark: SparkSession
 
-    def read(self, dataset: Dataset) -> DataFrame:
-        """All rows and columns of the dataset, with its own schema."""
+    def extracts(self, datasets: Sequence[Dataset]) -> list[Extract]:
+        """All rows and columns of these datasets of one table, in as few reads as possible."""

@@ -6,21 +6,31 @@ A changed record is exported again, whole, so an id repeats. Rows equal in ``id`
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DatetimeType, NumericType
 
 from askhouse.functions.dates import moment
 from askhouse.model import Dataset
 from askhouse.operators.dedup import first_per_key
 from askhouse.operators.joins import union_all
+from askhouse.sources import Extract
 
 
 def latest_rows(rows: DataFrame) -> DataFrame:
-    """Each id's latest exported row. Only the columns that are used later are shuffled."""
-    return first_per_key(rows, ["id"], [F.desc("exported_at")])
+    """Each id's latest exported row. Only the columns that are used later are shuffled.
+
+    Rows of numbers and times alone are reduced by hashing, which saves two sorts. Picking each
+    value on its own cannot mix rows, because rows that tie are copies.
+    """
+    if not all(isinstance(field.dataType, NumericType | DatetimeType) for field in rows.schema):
+        return first_per_key(rows, ["id"], [F.desc("exported_at")])
+    values = (name for name in rows.columns if name != "id")
+    return rows.groupBy("id").agg(*(F.max_by(name, "exported_at").alias(name) for name in values))
 
 
 def with_text_year(rows: DataFrame) -> DataFrame:
@@ -34,7 +44,7 @@ def with_text_year(rows: DataFrame) -> DataFrame:
 class Exports:
     """The exports under ``location``, optionally only those from ``start`` until before ``end``.
 
-    A table's files are listed when it is first read, so all its years come from one state.
+    A table's files are listed once, when it is first read.
     """
 
     spark: SparkSession
@@ -75,7 +85,14 @@ class Exports:
         return sorted(row.file_year for row in years.collect())
 
     def read(self, dataset: Dataset) -> DataFrame:
+        """The rows of one source file, which has no ``file_year`` column."""
         rows = self.rows(dataset.table)
         if dataset.year is None:
             return rows
         return rows.where(F.col("file_year") == dataset.year).drop("file_year")
+
+    def extracts(self, datasets: Sequence[Dataset]) -> list[Extract]:
+        if len(datasets) < 2:
+            return [Extract(self.read(dataset), [dataset]) for dataset in datasets]
+        wanted = F.col("file_year").isin([dataset.year for dataset in datasets])
+        return [Extract(self.rows(datasets[0].table).where(wanted), datasets)]

@@ -10,6 +10,17 @@ from askhouse.sources.exports import Exports, latest_rows, with_text_year
 from askhouse.storage.scratch import materialize
 from askhouse.storage.table import Table
 
+_TEXT_COLUMNS = (
+    "title",
+    "tags",
+    "body",
+    "text",
+    "content_license",
+    "user_display_name",
+    "revision_guid",
+    "edit_comment",
+)
+
 
 def read_records(
     spark: SparkSession,
@@ -20,7 +31,7 @@ def read_records(
     """One row per id, from a silver layer or straight from an archive of exports.
 
     Silver is already deduplicated, so it is the cheaper input for repeated reports. ``derive``
-    may add columns to each row. It runs ahead of the deduplication, so long texts that are only
+    may add or drop columns. It runs ahead of the deduplication, so long texts that are only
     needed to derive something small are never shuffled.
     """
     stored = Table(spark, f"{location}/{table}")
@@ -29,16 +40,27 @@ def read_records(
     return with_text_year(latest_rows(derive(Exports(spark, location).rows(table))))
 
 
+def without_text(rows: DataFrame) -> DataFrame:
+    """Leave out what posts, comments and history hold as text. The rest deduplicates faster."""
+    return rows.drop(*_TEXT_COLUMNS)
+
+
 def read_for_reuse(spark: SparkSession, location: str, table: str, *columns: str) -> DataFrame:
     """The id and some columns of the records, for a report that reads them several times.
 
     Exports are deduplicated once into scratch space, and not again for each use.
     """
-    rows = read_records(spark, location, table).select("id", *columns)
-    return rows if Table(spark, f"{location}/{table}").exists() else materialize(rows)
+    stored = Table(spark, f"{location}/{table}")
+    if stored.exists():
+        return stored.read().select("id", *columns)
+    delivered = Exports(spark, location).rows(table).select("id", *columns, "exported_at")
+    return materialize(latest_rows(delivered).drop("exported_at"))
 
 
-def read_tables(spark: SparkSession, location: str, *tables: str) -> dict[str, DataFrame]:
-    """:func:`read_records` for several tables, by name. Their files are listed side by side."""
-    reads = (partial(read_records, spark, location, table) for table in tables)
+def read_tables(
+    spark: SparkSession, location: str, *tables: str, text: bool = False
+) -> dict[str, DataFrame]:
+    """The records of several tables by name, :func:`without_text` unless ``text`` is asked for."""
+    read = read_records if text else partial(read_records, derive=without_text)
+    reads = (partial(read, spark, location, table) for table in tables)
     return dict(zip(tables, run_concurrently(spark, reads)))

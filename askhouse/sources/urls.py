@@ -1,6 +1,6 @@
 """Published source files: ``<base>/<table>.parquet`` and ``<base>/<table>/<year>.parquet``."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from askhouse.model import Dataset
 from askhouse.operators.joins import union_all
+from askhouse.sources import Extract
 from askhouse.sources.http import read_http_parquet
 
 
@@ -45,3 +46,6 @@ class PublishedFiles:
         stem = f"{self.base_url.rstrip('/')}/{dataset.table}"
         url = f"{stem}.parquet" if dataset.year is None else year_url(stem, dataset.year)
         return read_url(self.spark, url)
+
+    def extracts(self, datasets: Sequence[Dataset]) -> list[Extract]:
+        return [Extract(self.read(dataset), [dataset]) for dataset in datasets]

@@ -19,19 +19,16 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.uri}/{name}")
 
+    def absolute_uri(self) -> str:
+        """The location in a form that means the same to any other application."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def make_temporary_folder(self, prefix: str) -> Location:
-        """Make a new folder in this one. Only that new folder is removed when the JVM exits."""
-        folder = self / f"{prefix}-{uuid4().hex}"
-        folder.make_folder()
-        self._fs.deleteOnExit(folder._path)
-        return folder
-
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -70,3 +67,16 @@ class Location:
             raise FileExistsError(f"Another writer has created {target.uri}")
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"Cannot move {self.uri} to {target.uri}")
+
+
+class TemporaryFolder(Location):
+    """A new folder with a unique name. It, and nothing else, is removed when the JVM exits."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

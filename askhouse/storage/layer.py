@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import groupby
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -11,10 +14,8 @@ from askhouse.storage.files import Location
 from askhouse.storage.scratch import scratch_folder
 from askhouse.storage.table import Table, Version
 
-# The value in the name of a file's folder, where Spark writes a marker for the empty string. It
-# is escaped twice, as a folder name and as part of a URI, and its plus signs are not spaces.
-_PARTITION_VALUE = """url_decode(url_decode(replace(regexp_extract(
-    _metadata.file_path, '=(?:__HIVE_DEFAULT_PARTITION__)?([^/=]*)/[^/]*$'), '+', '%252B')))"""
+# The folder name that Spark gives to a null or empty partition value.
+_BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Layer:
@@ -23,13 +24,14 @@ class Layer:
     def __init__(self, spark: SparkSession, name: str, path: str):
         self.spark = spark
         self.name = name
-        self.path = str(path).rstrip("/")
+        self._root = Location(spark, path)
+        self.path = self._root.uri
 
     def create(self) -> None:
         """Create the layer's folder and namespace. Doing so again is harmless."""
-        Location(self.spark, self.path).make_folder()
+        self._root.make_folder()
         if not self.spark.catalog.databaseExists(self.name):
-            namespace, path = quoted(self.name), _literal(self.path)
+            namespace, path = quoted(self.name), _literal(self._root.absolute_uri())
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {path}")
 
     def table(self, name: str) -> Table:
@@ -37,13 +39,14 @@ class Layer:
 
     def tables(self) -> list[Table]:
         """The layer's tables, found from storage alone."""
-        candidates = map(self.table, Location(self.spark, self.path).children())
+        candidates = map(self.table, self._root.children())
         return [table for table in candidates if table.exists()]
 
     def publish(self, table: Table) -> None:
         """Point the SQL name of a table at its current version."""
         view = f"{quoted(self.name)}.{quoted(table.name)}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select(table.path, table.version())}")
+        query = _select(f"{self._root.absolute_uri()}/{table.name}", table.version())
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
 
 @dataclass(frozen=True)
@@ -75,15 +78,30 @@ def _catalog_is_shared(spark: SparkSession) -> bool:
 
 
 def _select(path: str, state: Version) -> str:
-    """One scan of the version's folders. A filter on the partition column skips whole files."""
+    """A query for the version's rows, with one scan for each write that is still in use."""
     if not state.folders:
         return f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{state.schema.toDDL()}>>))"
-    values = {name: quoted(name) for name in state.schema.names}
-    if name := state.partition_by:
-        values[name] = f"{_PARTITION_VALUE} AS {values[name]}"
-    folders = ",".join(folder.replace(",", "\\,") for folder in state.folders)
-    files = quoted(f"{path}/{{{folders}}}")
-    return f"SELECT {', '.join(values.values())} FROM parquet.{files}"
+    scans = []
+    for write, folders in groupby(sorted(state.folders), lambda name: name.partition("/")[0]):
+        values, condition = {name: quoted(name) for name in state.schema.names}, "true"
+        if name := state.partition_by:
+            value = _partition_value(values[name], folders)
+            values[name], condition = f"{value} AS {values[name]}", f"{value} IS NOT NULL"
+        files = quoted(f"{path}/{write}")
+        scans.append(f"SELECT {', '.join(values.values())} FROM parquet.{files} WHERE {condition}")
+    return " UNION ALL ".join(scans)
+
+
+def _partition_value(column: str, folders: Iterable[str]) -> str:
+    """SQL for the text of a partition column, whatever type Spark infers; null in other folders."""
+    cases = []
+    for folder in folders:
+        text = unquote(folder.rpartition("=")[2])
+        if text == _BLANK_PARTITION:
+            cases.append(f"WHEN {column} IS NULL THEN ''")
+        else:
+            cases.append(f"WHEN {column} = {_literal(text)} THEN {_literal(text)}")
+    return f"CASE {' '.join(cases)} END"
 
 
 def _literal(text: str) -> str:

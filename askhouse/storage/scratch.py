@@ -5,12 +5,17 @@ optimizer sees its true size.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from askhouse.storage.files import Location
+from askhouse.storage.files import TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -25,13 +30,24 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    return Location(spark, _shared_folder(spark)).make_temporary_folder(purpose).uri
+    """A new, empty shared folder. It lasts as long as the application or its scratch scope."""
+    folder = TemporaryFolder(spark, _shared_folder(spark), purpose)
+    if (cleanup := _scope.get()) is not None:
+        cleanup.callback(folder.remove)
+    return folder.uri
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in the block, for jobs that never end."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and return them as a scan of the written copy."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once, and scan the written copy in their own session or the given one."""
+    spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark, 'result')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -47,11 +47,11 @@ def export_schema(table: str) -> str:
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, max_batch_bytes: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that appear in ``folder``.
+    """The rows of the Parquet files that appear in ``folder`` or below it.
 
     With ``max_batch_bytes``, a backlog is worked off in several batches instead of one.
     """
-    reader = spark.readStream.schema(export_schema(table))
+    reader = spark.readStream.schema(export_schema(table)).option("recursiveFileLookup", True)
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(folder)

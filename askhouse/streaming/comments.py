@@ -20,6 +20,7 @@ def maintain_comment_sessions(
     Spark's session windows need a watermark or re-emit every session in every batch. Here new
     comments are merged into the stored sessions, so even a very late one can join two of them.
     """
+    table = Table(comments.sparkSession, path)
     events = drop_repeats(comments.select("id", "user_id", "creation_date").dropna())
     stretches = events.select(
         "user_id",
@@ -31,11 +32,11 @@ def maintain_comment_sessions(
     def merged(rows: DataFrame) -> DataFrame:
         return merge_sessions(rows, "user_id", "num_comments", gap)
 
-    def store(batch: DataFrame, table: Table, progress: dict[str, int]) -> None:
+    def store(batch: DataFrame, progress: dict[str, int]) -> None:
         if table.exists():
             users = batch.select("user_id")
             table.rewrite(lambda stored: merged(stored.unionByName(batch)), users, progress)
         else:
             table.replace(merged(batch), progress=progress)
 
-    return once_per_batch(stretches, path, store, schedule)
+    return once_per_batch(stretches, table, store, schedule)

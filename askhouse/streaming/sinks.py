@@ -7,8 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from askhouse.storage.scratch import materialize, scratch_scope
 from askhouse.storage.table import Table
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -23,25 +27,25 @@ class Schedule:
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _state_defaults(spark):
+        with _state_defaults(spark, keeps_running=bool(self.every)):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession, keeps_running: bool) -> Iterator[None]:
     """Fill in the settings that the session leaves open. A stream copies them as it starts."""
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Counting the stored rows costs a read before every write.
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        # One store per partition for a join, instead of four.
-        "spark.sql.streaming.join.stateFormatVersion": "3",
-        # State partitions are never coalesced, so give each core one.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
+    # State partitions are never coalesced, so give each core one.
+    defaults = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    if spark.conf.get(_STATE_PROVIDER, _ROCKSDB) == _ROCKSDB:
+        defaults |= {
+            _STATE_PROVIDER: _ROCKSDB,
+            # Change logs make each batch quicker, but have to be replayed at every start.
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": keeps_running,
+            # Counting the stored rows costs a read before every write.
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
+            # One store per partition for a join, instead of four.
+            "spark.sql.streaming.join.stateFormatVersion": 3,
+        }
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])
@@ -66,36 +70,38 @@ def for_each_batch(
     rows: DataFrame, store: Callable[[DataFrame], object], schedule: Schedule, mode: str = "append"
 ) -> StreamingQuery:
     """Pass every batch to ``store``, which must not mind getting the last one a second time."""
-    writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: store(batch))
+
+    def store_batch(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            store(batch)
+
+    writer = rows.writeStream.outputMode(mode).foreachBatch(store_batch)
     return schedule.start(rows.sparkSession, writer)
 
 
 def once_per_batch(
     rows: DataFrame,
-    path: str,
-    store: Callable[[DataFrame, Table, dict[str, int]], None],
+    table: Table,
+    store: Callable[[DataFrame, dict[str, int]], None],
     schedule: Schedule,
 ) -> StreamingQuery:
-    """Pass every batch to ``store`` until it has been committed to the table at ``path``.
+    """Pass every batch to ``store`` until it has been committed to the table.
 
     ``store`` makes one write and hands it the given progress, by which a replay is recognized.
-    It may read the batch more than once.
+    It gets a written copy of the batch in the table's session, which it may read more than once
+    and with the adaptive execution that stateful streams turn off.
     """
 
     def store_new(batch: DataFrame, number: int) -> None:
-        table = Table(batch.sparkSession, path)
         # The id is made with the checkpoint, and stays the same across restarts.
-        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        stream = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         committed = table.progress().get(stream, -1)
         if table.exists() != (committed >= 0) or number > committed + 1:
-            raise RuntimeError(f"The table at {path} is gone or belongs to another checkpoint")
-        if number <= committed:
-            # The stream's own state advances only if the batch is read.
-            batch.write.format("noop").mode("append").save()
-            return
-        try:
-            store(batch.persist(), table, {stream: number})
-        finally:
-            batch.unpersist()
+            raise RuntimeError(f"Table {table.path} is gone or belongs to another checkpoint")
+        with scratch_scope():
+            # Even a replayed batch is read, or the stream's own state would not advance.
+            batch = materialize(batch, table.spark)
+            if number > committed:
+                store(batch, {stream: number})
 
     return schedule.start(rows.sparkSession, rows.writeStream.foreachBatch(store_new))

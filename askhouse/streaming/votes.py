@@ -42,13 +42,14 @@ def label_votes(votes: DataFrame, posts_path: str, path: str, schedule: Schedule
     Every batch sees the silver posts at ``posts_path`` as they are then. A vote on an unknown
     post stays, with ``post_found`` false.
     """
+    table = Table(votes.sparkSession, path)
     versions = updown_votes(votes).select(
         F.col("id").alias("vote_id"), "exported_at", "post_id", "vote_type_id"
     )
     versions = drop_repeats(versions, ["vote_id", "exported_at"])
 
     # The join is made per batch because only there can a much-voted post be found and salted.
-    def store(batch: DataFrame, table: Table, progress: dict[str, int]) -> None:
+    def store(batch: DataFrame, progress: dict[str, int]) -> None:
         posts = Table(table.spark, posts_path).read()
         labels = posts.select(
             F.col("id").alias("post_id"),
@@ -59,4 +60,4 @@ def label_votes(votes: DataFrame, posts_path: str, path: str, schedule: Schedule
         labelled = lookup(batch, labels, "post_id", "vote_id", "left").fillna({"post_found": False})
         table.append(labelled.select(*batch.columns, *labels.columns[1:]), progress)
 
-    return once_per_batch(versions, path, store, schedule)
+    return once_per_batch(versions, table, store, schedule)

@@ -16,7 +16,8 @@ from tests.support import session_options
 def spark(tmp_path_factory) -> SparkSession:
     return build_session(
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.log.level": "OFF",
             "spark.ui.showConsoleProgress": "false",

@@ -10,6 +10,8 @@ from tests.support import assert_rows, frame
 T0, T1 = datetime(2021, 1, 1), datetime(2022, 4, 1)
 SCHEMA = "id long, post_id long, vote_type_id int, exported_at int"
 FIRST = [(1, 10, 2, 1), (2, 10, 2, 1), (3, 11, 3, 1), (4, 12, 2, 1), (5, None, 2, 1)]
+# Enough bookmarks to make a delivery a small part of the table.
+FIRST += [(vote, 12, 5, 1) for vote in range(100, 120)]
 # Vote 2 flips, vote 3 moves, and vote 6 is neither up nor down.
 LATER = [(2, 10, 3, 2), (3, 13, 3, 2), (3, 13, 3, 2), (6, 14, 5, 2)]
 COUNTS = [(10, 1, 1, 2), (12, 1, 0, 1), (13, 0, 1, 1)]

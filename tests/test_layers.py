@@ -4,6 +4,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from askhouse.plans.queries import silver_posthistory_create
 from askhouse.plans.refresh import refresh
 from askhouse.plans.silver import load_deliveries, upsert_silver
 from askhouse.settings import CONCURRENT_LOADS
+from askhouse.sources import Extract
 from askhouse.sources.urls import PublishedFiles
 from askhouse.storage.layer import Lake
 from tests.support import ask, assert_rows, frame, session_options, tuples
@@ -31,21 +33,31 @@ DELIVERY = "id long, v string, exported_at int, year string"
 def test_landing_replaces_one_dataset_and_keeps_repeats(spark, lake):
     rows = frame(spark, "Id long, ExportedAt timestamp_ntz", [(1, T0), (1, T0), (None, T1)])
     for year in (2019, 2020, 2020):
-        assert land(rows, lake.bronze, Dataset("votes", year)) == (f"votes_{year}", "landed", 3)
-    land(rows.limit(0), lake.bronze, Dataset("votes", 2019))
+        counts = land(Extract(rows, [Dataset("votes", year)]), lake.bronze)
+        assert counts == [(f"votes_{year}", "landed", 3)]
+    land(Extract(rows.limit(0), [Dataset("votes", 2019)]), lake.bronze)
     assert_rows(
         inventory(spark, lake.bronze),
         [("votes_2019", "id", 0, 0, None), ("votes_2020", "id", 3, 1, T1)],
     )
 
 
+def test_several_years_are_landed_in_one_pass(spark, lake):
+    rows = frame(spark, "id long, file_year int", [(1, 2019), (1, 2019), (2, 2021)])
+    datasets = [Dataset("votes", year) for year in (2019, 2020, 2021)]
+    assert [count.num_rows for count in land(Extract(rows, datasets), lake.bronze)] == [2, 0, 1]
+    for dataset, expected in zip(datasets, [[(1,), (1,)], [], [(2,)]]):
+        assert_rows(spark.read.parquet(f"{lake.bronze}/{dataset.folder}"), expected)
+
+
 def test_failed_landing_keeps_the_earlier_load_and_a_good_one_sets_it_aside(spark, lake):
-    users = Dataset("users")
-    land(spark.range(2), lake.bronze, users)
-    land(spark.range(3), lake.bronze, users)
-    [replaced] = past_loads(spark, lake.bronze)
+    users = [Dataset("users")]
+    for size in (2, 3):
+        land(Extract(spark.range(size), users), lake.bronze)
+    replaced = f"{past_loads(spark, lake.bronze)[-1]}/users"
+    broken = spark.range(9).where(F.raise_error("download broke").isNull())
     with pytest.raises(Exception, match="download broke"):
-        land(spark.range(9).where(F.raise_error("download broke").isNull()), lake.bronze, users)
+        land(Extract(broken, users), lake.bronze)
     assert spark.read.parquet(replaced).count() == 2
     assert_rows(inventory(spark, lake.bronze), [("users", "id", 3, 3, None)])
 
@@ -95,6 +107,20 @@ def test_nested_and_binary_values_pass_unchanged(spark, table, any_size):
     assert stored.collect() == frame(spark, schema, [kept, new]).collect()
 
 
+def test_retried_tasks_change_neither_rows_nor_counts(spark, lake):
+    def fail_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(100, numPartitions=2).selectExpr("id % 50 AS id", "id AS v")
+    flaky = rows.mapInArrow(fail_at_first_attempt, rows.schema)
+    for load_time in (T0, T1):
+        counts = load_deliveries(lake.silver, {"users": flaky}, load_time)
+        assert set(counts) == {("users", "read", 100), ("users", "deduplicated", 50)}
+    assert_rows(lake.silver.table("users").read(), [(key, key + 50, T0) for key in range(50)])
+
+
 def test_silver_stops_at_the_first_error(spark, lake):
     good = spark.range(3)
     bad = good.withColumn("v", F.raise_error("bad file").cast("int"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from askhouse.operators.upsert import upsert_rows
 from askhouse.settings import KEY_FILTER_WORDS
 from askhouse.storage.layer import Layer
-from askhouse.storage.scratch import materialize_and_count, scratch_folder
+from askhouse.storage.scratch import materialize_and_count, scratch_folder, scratch_scope
 from askhouse.storage.table import Table
 from tests.support import assert_rows, frame, session_options
 
@@ -144,6 +144,14 @@ def test_scratch_lies_in_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in rows.inputFiles())
 
 
+def test_scope_removes_only_the_scratch_made_inside_it(spark):
+    before = scratch_folder(spark, "before")
+    with scratch_scope():
+        inside = scratch_folder(spark, "inside")
+    after = scratch_folder(spark, "after")
+    assert [Path(folder).exists() for folder in (before, inside, after)] == [True, False, True]
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
