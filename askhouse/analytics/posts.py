@@ -16,8 +16,8 @@ from askhouse.operators.joins import lookup, union_all
 def thread_facts(posts: DataFrame, comments: DataFrame, votes: DataFrame) -> DataFrame:
     """One row per question, with the answers, comments, votes and people of its thread.
 
-    Comments and votes are counted per post, moved to their thread by a join, and stacked with
-    the thread's posts, so that one aggregation gives every fact.
+    Comments and votes are moved to their thread by a join, counted, and stacked with the
+    thread's posts, so that one aggregation gives every fact.
     """
     members = posts.select(
         thread_id().alias("question_id"),

@@ -1,7 +1,7 @@
 """Load, follow and query a lakehouse for a question-and-answer site."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -20,18 +20,21 @@ from askhouse.session import build_session
 from askhouse.sources import Source
 from askhouse.sources.exports import Exports
 from askhouse.sources.urls import PublishedFiles
-from askhouse.storage.layer import Lake, Layer
+from askhouse.storage.layer import AnyLayer, Lake, Layer
+from askhouse.storage.managed import ManagedLayer
 from askhouse.streaming.jobs import STREAM_JOBS, start_stream_job
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
-    return Lake(
-        args.bronze or f"{args.lake}/bronze",
-        Layer(spark, "silver", args.silver or f"{args.lake}/silver"),
-        Layer(spark, "gold", args.gold or f"{args.lake}/gold"),
-    )
+    def layer(name: str, path: str | None) -> AnyLayer:
+        if catalog := getattr(args, "catalog", None):
+            return ManagedLayer(spark, f"{catalog}.{name}", dict(args.table_property))
+        return Layer(spark, name, path or f"{args.lake}/{name}")
+
+    bronze = args.bronze or f"{args.lake}/bronze"
+    return Lake(bronze, layer("silver", args.silver), layer("gold", args.gold))
 
 
 def _source(spark: SparkSession, args: Namespace) -> Source:
@@ -92,6 +95,8 @@ def _preview(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL that names tables as silver.posts or gold.top_tags."""
+    if args.catalog:
+        spark.catalog.setCurrentCatalog(args.catalog)
     return run_sql(_lake(spark, args), args.text)
 
 
@@ -119,15 +124,25 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     return all_reports()[args.name](spark, args.location)
 
 
+def _key_value(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise ArgumentTypeError("expected KEY=VALUE")
+    return key, value
+
+
 def _parser() -> ArgumentParser:
-    groups = (ArgumentParser(add_help=False) for _ in range(7))
-    common, lake, table, source, profile, years, stamp = groups
-    common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
+    groups = (ArgumentParser(add_help=False) for _ in range(8))
+    common, lake, catalog, table, source, profile, years, stamp = groups
+    pairs = {"action": "append", "default": [], "type": _key_value, "metavar": "KEY=VALUE"}
+    common.add_argument("--conf", help="a Spark setting", **pairs)
     common.add_argument("--output", help="write the whole result to this new Parquet folder")
     common.add_argument("--show", type=int, default=50, help="rows to print without --output")
     lake.add_argument("--lake", required=True, help="the folder that holds the three layers")
     for layer in ("bronze", "silver", "gold"):
         lake.add_argument(f"--{layer}", help=f"where {layer} is, if not under the lake")
+    catalog.add_argument("--catalog", help="keep silver and gold in this Spark catalog instead")
+    catalog.add_argument("--table-property", help="a property of the catalog's new tables", **pairs)
     table.add_argument("layer", choices=["silver", "gold"])
     table.add_argument("table")
     origin = source.add_mutually_exclusive_group(required=True)
@@ -149,20 +164,20 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add("refresh", _refresh, source, lake, profile, years, stamp)
+    add("refresh", _refresh, source, lake, catalog, profile, years, stamp)
     add("bronze", _bronze, source, lake, profile, years)
-    add("silver", _silver, lake, profile, years, stamp)
-    gold = add("gold", _gold, lake, profile, stamp)
+    add("silver", _silver, lake, catalog, profile, years, stamp)
+    gold = add("gold", _gold, lake, catalog, profile, stamp)
     gold.add_argument("--replace", action="store_true", help="drop keys that a metric now lacks")
     stream = add("stream", _stream, lake)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--arrivals", required=True, help="holds one folder of files per table")
     stream.add_argument("--checkpoint", required=True, help="a lasting folder for this job alone")
     stream.add_argument("--every", help="keep running, at an interval such as '5 minutes'")
-    add("tables", _tables, lake)
-    add("preview", _preview, lake, table).add_argument("--columns", nargs="+")
+    add("tables", _tables, lake, catalog)
+    add("preview", _preview, lake, catalog, table).add_argument("--columns", nargs="+")
     add("compact", _compact, lake, table)
-    add("sql", _sql, lake).add_argument("text")
+    add("sql", _sql, lake, catalog).add_argument("text")
     add("obsolete", _obsolete, lake).add_argument("--keep-versions", type=int, default=2)
     report = add("report", _report)
     report.add_argument("name", choices=all_reports(), metavar="NAME", help="one of %(choices)s")
@@ -175,12 +190,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if getattr(args, "published", None) and (args.since or args.before):
         parser.error("--since and --before need --exports")
-    if not all("=" in option for option in args.conf):
-        parser.error("--conf takes KEY=VALUE")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("askhouse").setLevel(logging.INFO)
 
-    spark = build_session(dict(option.split("=", 1) for option in args.conf))
+    spark = build_session(dict(args.conf))
     result = args.run(spark, args)
     if result is not None and args.output:
         result.write.parquet(args.output)

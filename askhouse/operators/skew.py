@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askhouse.settings import ROWS_PER_SHARD
+from askhouse.settings import ROWS_PER_SHARD, shuffle_partitions
 
 SHARD = "_shard"
 
 # This bounds what is collected and broadcast. A key beyond it holds under a thousandth of the
 # rows, and takes the same exact route as any ordinary key.
 _MAX_HOT_KEYS = 1000
+_MAX_SHARDS_PER_PARTITION = 8
 _PROBES_PER_SHARD = 100
 _HASH_RANGE = 2.0**64
 
@@ -42,21 +43,30 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: str, row_id: str, max_rows: int | None = None) -> HotKeys:
-        """Estimate every key's size, in one small job.
+        """Find the keys that outgrow both a shard and an average partition, in one small job.
 
         ``row_id`` must differ between the rows of a key; see :func:`in_probe`. ``max_rows`` is a
         known bound on any key's rows, which spares the job when it is low.
         """
         spark = rows.sparkSession
-        shard_rows = ROWS_PER_SHARD.get(spark)
+        shard_rows, partitions = ROWS_PER_SHARD.get(spark), shuffle_partitions(spark)
         if max_rows is not None and max_rows <= shard_rows:
             return cls(key, None)
+
+        probes = rows.where(in_probe(spark, row_id)).select(F.col(key).alias("_hot_key"))
         shards = F.ceil(F.count("*") / min(shard_rows, _PROBES_PER_SHARD)).cast("int")
-        sizes = rows.where(in_probe(spark, row_id)).groupBy(key).agg(shards.alias("_shards"))
-        hottest = sizes.where("_shards > 1").orderBy(F.desc("_shards")).limit(_MAX_HOT_KEYS)
-        hottest = hottest.withColumnRenamed(key, "_hot_key")
-        found = hottest.toArrow()
-        return cls(key, spark.createDataFrame(found, hottest.schema) if found.num_rows else None)
+        sizes = probes.rollup("_hot_key").agg(
+            shards.alias("_shards"), F.grouping_id().alias("_is_total")
+        )
+        largest = sizes.orderBy(F.desc("_is_total"), F.desc("_shards")).limit(1 + _MAX_HOT_KEYS)
+        found = largest.drop("_is_total").toArrow()
+        total, *counts = found["_shards"].to_pylist() or [0]
+        num_hot = sum(count > max(1, total / partitions) for count in counts)
+        if not num_hot:
+            return cls(key, None)
+        useful = F.least("_shards", F.lit(_MAX_SHARDS_PER_PARTITION * partitions))
+        hot = spark.createDataFrame(found.slice(1, num_hot))
+        return cls(key, hot.withColumn("_shards", useful))
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add ``_shards``: the number of shards of the row's key, 1 for an ordinary key."""

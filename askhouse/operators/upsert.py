@@ -1,6 +1,7 @@
 """Merging incoming rows into stored rows by key, as a pure DataFrame operation."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,43 +13,53 @@ from askhouse.operators.dedup import require_unique
 OnePerKey = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
-def upsert_rows(
-    target: DataFrame,
-    source: DataFrame,
-    keys: Sequence[str],
-    *,
-    one_per_key: OnePerKey = require_unique,
-    on_insert: Mapping[str, Column] | None = None,
-    only_if_greater: str | None = None,
-    mark: str | None = None,
-) -> DataFrame:
-    """The target's rows after merging the source into them. Nothing is deleted.
+@dataclass(frozen=True)
+class Upsert:
+    """The rules of a merge. Nothing is ever deleted, and null keys match each other.
 
     A matched row takes every source value, nulls included, and keeps the columns that the
-    source lacks. In a new row those are null unless ``on_insert`` gives them a value. Null
-    keys match each other.
+    source lacks.
+    """
+
+    keys: Sequence[str]
+    # Decides about keys that the source repeats.
+    one_per_key: OnePerKey = require_unique
+    # Values for the columns that the source lacks, in new rows. Any others are null there.
+    on_insert: Mapping[str, Column] = field(default_factory=dict)
+    # If set, a row is replaced only by one with a greater value in this column.
+    only_if_greater: str | None = None
+    # A hint that the source's keys are cheap to read again, and may touch little of the table.
+    probe_keys: bool = False
+
+    def replaces(self, stored: str, incoming: str) -> Column:
+        """Whether a matched row is replaced, given the aliases of the two sides."""
+        if self.only_if_greater is None:
+            return F.lit(True)
+        old, new = (column(self.only_if_greater, side) for side in (stored, incoming))
+        return old.isNull() | (new > old)
+
+
+def upsert_rows(
+    target: DataFrame, source: DataFrame, upsert: Upsert, mark: str | None = None
+) -> DataFrame:
+    """The target's rows after merging the source into them.
 
-    ``one_per_key`` decides about keys that the source repeats; by default they are an error.
-    With ``only_if_greater``, a row is replaced only by one with a greater value in that column.
     ``mark`` names an extra result column that tells whether the source held the row's key.
     """
-    match_key = _match_key(target, keys)
+    match_key = _match_key(target, upsert.keys)
     stored = target.withColumns({**match_key, "_stored": F.lit(True)})
-    incoming = one_per_key(source.withColumns(match_key), list(match_key))
+    incoming = upsert.one_per_key(source.withColumns(match_key), list(match_key))
     incoming = incoming.withColumn("_incoming", F.lit(True))
 
-    is_new = F.col("_stored").isNull()
-    source_wins = in_source = F.col("_incoming").isNotNull()
-    if only_if_greater:
-        old, new = column(only_if_greater, "stored"), column(only_if_greater, "incoming")
-        source_wins = in_source & (old.isNull() | (new > old))
+    is_new, in_source = F.isnull("_stored"), F.isnotnull("_incoming")
+    source_wins = in_source & upsert.replaces("stored", "incoming")
 
     def merged(name: str) -> Column:
         kept = column(name, "stored")
         if name in source.columns:
             return F.when(source_wins, column(name, "incoming")).otherwise(kept).alias(name)
-        if on_insert and name in on_insert:
-            return F.when(is_new, on_insert[name]).otherwise(kept).alias(name)
+        if name in upsert.on_insert:
+            return F.when(is_new, upsert.on_insert[name]).otherwise(kept).alias(name)
         return kept
 
     pairs = stored.alias("stored").join(incoming.alias("incoming"), list(match_key), "full")

@@ -11,9 +11,10 @@ from askhouse.concurrency import run_concurrently
 from askhouse.functions.dates import utc_now
 from askhouse.functions.names import normalize_names, snake_case
 from askhouse.model import Dataset
+from askhouse.operators.counter import RowCounter
 from askhouse.operators.joins import union_all
 from askhouse.plans.profiles import FULL, Profile
-from askhouse.plans.report import RowCount, RowCounter, reported
+from askhouse.plans.report import RowCount, reported
 from askhouse.sources import Extract, Source
 from askhouse.storage.files import Location
 

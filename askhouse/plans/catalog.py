@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 from askhouse.concurrency import run_concurrently
 from askhouse.functions.names import quoted
 from askhouse.operators.joins import union_all
-from askhouse.storage.layer import Lake, Layer
-from askhouse.storage.table import Table
+from askhouse.storage.layer import AnyTable, Lake
 
 
-def attach(lake: Lake) -> list[tuple[Layer, Table]]:
-    """Find the stored tables and make the current version of each queryable as layer.table."""
-    found = []
-    for layer in (lake.silver, lake.gold):
+def attach(lake: Lake) -> list[tuple[str, AnyTable]]:
+    """Find each layer's stored tables, and make their current state queryable as layer.table."""
+    layers = {"silver": lake.silver, "gold": lake.gold}
+    for layer in layers.values():
         layer.create()
-        found += [(layer, table) for table in layer.tables()]
-    run_concurrently(lake.silver.spark, (partial(layer.publish, table) for layer, table in found))
+    found = [(name, table) for name, layer in layers.items() for table in layer.tables()]
+    publications = (partial(layers[name].publish, table) for name, table in found)
+    run_concurrently(lake.silver.spark, publications)
     return found
 
 
@@ -34,12 +34,12 @@ def list_tables(lake: Lake) -> DataFrame:
     """Every stored table with its sorted column names and its row count."""
     found = attach(lake)
     if not found:
-        raise FileNotFoundError(f"There is no table in {lake.silver.path} or {lake.gold.path}")
+        raise FileNotFoundError("The lake has no silver or gold table")
 
-    def describe(layer: Layer, table: Table) -> DataFrame:
+    def describe(layer: str, table: AnyTable) -> DataFrame:
         rows = table.read()
         return rows.agg(
-            F.lit(layer.name).alias("layer"),
+            F.lit(layer).alias("layer"),
             F.lit(table.name).alias("table_name"),
             F.lit(",".join(sorted(name.lower() for name in rows.columns))).alias("column_names"),
             F.count("*").alias("num_rows"),

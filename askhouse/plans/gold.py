@@ -7,20 +7,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from askhouse.concurrency import run_concurrently
-from askhouse.functions.dates import moment, utc_now
+from askhouse.functions.dates import utc_now
 from askhouse.model import LOAD_DATE
-from askhouse.operators.dedup import require_unique
 from askhouse.operators.joins import rows_without_keys
 from askhouse.operators.schemas import align_keys, conform
-from askhouse.plans.merge import merge_into
+from askhouse.operators.upsert import Upsert
+from askhouse.plans.merge import create_or_merge, create_or_replace, load_stamp
 from askhouse.plans.profiles import FULL, Metric, Profile
-from askhouse.plans.report import RowCount, RowCounter, reported
-from askhouse.storage.layer import Layer
-from askhouse.storage.table import Table
+from askhouse.plans.report import RowCount, reported
+from askhouse.storage.layer import AnyLayer, AnyTable
 
 
 def upsert_gold(
-    table: Table,
+    table: AnyTable,
     metric: DataFrame,
     keys: Sequence[str],
     load_time: datetime | None = None,
@@ -36,14 +35,14 @@ def upsert_gold(
     """
     rows = metric.drop(audit_column)
     if table.exists():
-        schema = table.version().schema
+        schema = table.schema()
         rows, keys = align_keys(rows, schema.names, keys, match_substring=match_substring)
         rows = conform(rows, schema, drop_unknown=True)
-    return merge_into(table, rows, keys, load_time, audit_column=audit_column)
+    return create_or_merge(table, rows, Upsert(keys, on_insert=load_stamp(audit_column, load_time)))
 
 
 def replace_gold(
-    table: Table,
+    table: AnyTable,
     metric: DataFrame,
     keys: Sequence[str],
     load_time: datetime | None = None,
@@ -51,15 +50,13 @@ def replace_gold(
     audit_column: str = LOAD_DATE,
 ) -> int:
     """Make the table hold exactly this metric, so that stale keys leave; return its row count."""
-    counter = RowCounter()
-    rows = counter.watch(require_unique(metric, keys))
-    table.replace(rows.withColumn(audit_column, moment(load_time or utc_now())))
-    return counter.total
+    upsert = Upsert(keys, on_insert=load_stamp(audit_column, load_time))
+    return create_or_replace(table, metric, upsert)
 
 
 def run_gold(
-    silver: Layer,
-    gold: Layer,
+    silver: AnyLayer,
+    gold: AnyLayer,
     profile: Profile = FULL,
     load_time: datetime | None = None,
     *,
@@ -84,7 +81,7 @@ def run_gold(
     return run_concurrently(gold.spark, loads + [partial(count, name) for name in inputs])
 
 
-def stale_rows(silver: Layer, gold: Layer, profile: Profile = FULL) -> dict[str, DataFrame]:
+def stale_rows(silver: AnyLayer, gold: AnyLayer, profile: Profile = FULL) -> dict[str, DataFrame]:
     """Per gold table, the stored rows whose key its metric no longer produces.
 
     An upsert never deletes, so these keep the values of an earlier load until a replacing one.
@@ -98,6 +95,6 @@ def stale_rows(silver: Layer, gold: Layer, profile: Profile = FULL) -> dict[str,
     }
 
 
-def _counted_inputs(silver: Layer, profile: Profile) -> dict[str, DataFrame]:
+def _counted_inputs(silver: AnyLayer, profile: Profile) -> dict[str, DataFrame]:
     names = profile.gold_inputs()
     return {name: profile.counted_rows(name, silver.table(name).read()) for name in names}

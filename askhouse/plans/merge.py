@@ -1,55 +1,34 @@
 """The stamped create-or-upsert that silver and gold share."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from askhouse.functions.dates import moment, utc_now
-from askhouse.functions.names import column
-from askhouse.model import LOAD_DATE
-from askhouse.operators.dedup import require_unique
-from askhouse.operators.upsert import OnePerKey, upsert_rows
-from askhouse.plans.report import RowCounter
-from askhouse.storage.table import Table
-
-
-def merge_into(
-    table: Table,
-    rows: DataFrame,
-    keys: Sequence[str],
-    load_time: datetime | None,
-    *,
-    audit_column: str = LOAD_DATE,
-    one_per_key: OnePerKey = require_unique,
-    only_if_greater: str | None = None,
-    partition_by: str | None = None,
-    partial: bool = False,
-) -> int:
-    """Create the table from the rows or upsert them into it; return the number of their keys.
+from askhouse.operators.counter import RowCounter
+from askhouse.operators.upsert import Upsert
+from askhouse.storage.layer import AnyTable
+
+
+def load_stamp(audit_column: str, load_time: datetime | None) -> dict[str, Column]:
+    """What marks the keys that a load is the first to store: its time, by default the present."""
+    return {audit_column: moment(load_time or utc_now())}
+
 
-    The rows must already fit the stored columns. A key is stamped with the time of the load that
-    first stores it, by default the present. ``partial`` says that the rows are cheap to read
-    again and may touch only part of the table, which is then worth finding first.
-    """
-    stamp = moment(load_time or utc_now())
+def create_or_replace(
+    table: AnyTable, rows: DataFrame, upsert: Upsert, partition_by: str | None = None
+) -> int:
+    """Make the table hold just these rows, all of them new; return the number of their keys."""
     counter = RowCounter()
+    rows = upsert.one_per_key(rows, upsert.keys).withColumns(upsert.on_insert)
+    table.replace(counter.watch(rows), partition_by)
+    return counter.total
 
-    def merged(stored: DataFrame) -> DataFrame:
-        result = upsert_rows(
-            stored,
-            rows,
-            keys,
-            one_per_key=one_per_key,
-            on_insert={audit_column: stamp},
-            only_if_greater=only_if_greater,
-            mark="_delivered",
-        )
-        return counter.watch(result, where="_delivered").drop("_delivered")
 
+def create_or_merge(
+    table: AnyTable, rows: DataFrame, upsert: Upsert, partition_by: str | None = None
+) -> int:
+    """Upsert rows that fit the stored columns, or create the table from them if it is missing."""
     if table.exists():
-        table.rewrite(merged, rows.select(*map(column, keys)) if partial else None)
-    else:
-        first = counter.watch(one_per_key(rows, keys).withColumn(audit_column, stamp))
-        table.replace(first, partition_by)
-    return counter.total
+        return table.merge(rows, upsert)
+    return create_or_replace(table, rows, upsert, partition_by)

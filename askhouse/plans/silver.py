@@ -13,16 +13,16 @@ from askhouse.model import LOAD_DATE, YEARLY_TABLES
 from askhouse.operators.dedup import deduplicate
 from askhouse.operators.joins import union_all
 from askhouse.operators.schemas import SchemaError, conform
-from askhouse.plans.merge import merge_into
+from askhouse.operators.upsert import Upsert
+from askhouse.plans.merge import create_or_merge, load_stamp
 from askhouse.plans.profiles import FULL, Profile
 from askhouse.plans.report import RowCount, reported
 from askhouse.sources.folders import scan_static, scan_yearly
-from askhouse.storage.layer import Layer
-from askhouse.storage.table import Table
+from askhouse.storage.layer import AnyLayer, AnyTable
 
 
 def upsert_silver(
-    table: Table,
+    table: AnyTable,
     delivery: DataFrame,
     load_time: datetime | None = None,
     *,
@@ -38,27 +38,25 @@ def upsert_silver(
     """
     rows = delivery.drop(audit_column)
     if table.exists():
-        rows = conform(rows, table.version().schema)
+        rows = conform(rows, table.schema())
     spelling = {name.lower(): name for name in rows.columns}
     required = {key.lower(), "exported_at"} if only_newer else {key.lower()}
     if missing := required - spelling.keys():
         raise SchemaError(f"The delivery for {table.name} lacks {sorted(missing)}")
     exported_at = spelling.get("exported_at")
-    return merge_into(
-        table,
-        rows,
-        [spelling[key.lower()]],
-        load_time,
-        audit_column=audit_column,
+    upsert = Upsert(
+        keys=[spelling[key.lower()]],
         one_per_key=partial(deduplicate, newest_by=exported_at),
+        on_insert=load_stamp(audit_column, load_time),
         only_if_greater=exported_at if only_newer else None,
-        partition_by="year" if ("year", "string") in rows.dtypes else None,
-        partial=True,
+        probe_keys=True,
     )
+    by_year = "year" if ("year", "string") in rows.dtypes else None
+    return create_or_merge(table, rows, upsert, by_year)
 
 
 def load_deliveries(
-    silver: Layer, deliveries: Mapping[str, DataFrame], load_time: datetime | None = None
+    silver: AnyLayer, deliveries: Mapping[str, DataFrame], load_time: datetime | None = None
 ) -> list[RowCount]:
     """Upsert each delivery into the table of its name. An error leaves finished tables stored."""
     load_time = load_time or utc_now()
@@ -81,7 +79,7 @@ def load_deliveries(
 
 def run_silver(
     bronze_root: str,
-    silver: Layer,
+    silver: AnyLayer,
     profile: Profile = FULL,
     load_time: datetime | None = None,
     years: Iterable[int] | None = None,
@@ -98,7 +96,7 @@ def run_silver(
     return load_deliveries(silver, dict(zip(profile.curated, scans)), load_time)
 
 
-def year_coverage(bronze_root: str, table: Table, filled: Mapping[str, str]) -> DataFrame:
+def year_coverage(bronze_root: str, table: AnyTable, filled: Mapping[str, str]) -> DataFrame:
     """Per year, the ``rows_read`` in bronze beside the ``num_rows`` of the silver table.
 
     ``filled`` maps further result columns to the stored columns whose values they count, which

@@ -1,4 +1,4 @@
-"""A session for the command line. Library functions work with any session they are given."""
+"""A session for the command line. Library functions use the session that they are given."""
 
 from collections.abc import Mapping
 

@@ -13,8 +13,8 @@ class Setting(NamedTuple):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A key with more rows than this is hot, and is split into shards of about this size.
-ROWS_PER_SHARD = Setting("spark.askhouse.rowsPerShard", 250_000)
+# A hot key is split into shards of about this many rows. A smaller key is never split.
+ROWS_PER_SHARD = Setting("spark.askhouse.rowsPerShard", 50_000)
 
 # The most 64-bit words in the filter of changed keys that an upsert broadcasts. With up to five
 # keys per word, about 98% of the untouched rows skip the shuffle.

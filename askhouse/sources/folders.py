@@ -12,10 +12,12 @@ from askhouse.operators.joins import union_all
 from askhouse.sources.exports import with_text_year
 from askhouse.storage.files import Location
 
+_FILES = "*.parquet"
+
 
 def scan_static(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """One folder, with its own schema and snake_case names."""
-    return normalize_names(spark.read.parquet(f"{root}/{folder}"))
+    """The ``*.parquet`` files of one folder, with their own schema and snake_case names."""
+    return normalize_names(spark.read.parquet(f"{root}/{folder}", pathGlobFilter=_FILES))
 
 
 def scan_yearly(
@@ -29,9 +31,11 @@ def scan_yearly(
 
     Rows that a stream has landed, in ``<table>/file_year=<year>``, are included.
     """
-    present = Location(spark, root).children()
+    bronze = Location(spark, root)
+    present = bronze.children()
     if years is None:
-        folders = [name for name in present if name.startswith(f"{table}_")]
+        named = (name for name in present if name.startswith(f"{table}_"))
+        folders = [name for name in named if (bronze / name).last_match(_FILES)]
     else:
         years = sorted(set(years))
         folders = [Dataset(table, year).folder for year in years]

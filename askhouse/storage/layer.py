@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from askhouse.functions.names import quoted
 from askhouse.storage.files import Location
+from askhouse.storage.managed import ManagedLayer, ManagedTable
 from askhouse.storage.scratch import scratch_folder
 from askhouse.storage.table import Table, Version
 
@@ -49,13 +50,17 @@ class Layer:
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
 
+AnyTable = Table | ManagedTable
+AnyLayer = Layer | ManagedLayer
+
+
 @dataclass(frozen=True)
 class Lake:
     """Where the three layers are. Bronze is plain folders and has no namespace."""
 
     bronze: str
-    silver: Layer
-    gold: Layer
+    silver: AnyLayer
+    gold: AnyLayer
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> Lake:

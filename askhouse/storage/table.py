@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from askhouse.functions.names import column
+from askhouse.operators.counter import RowCounter
 from askhouse.operators.joins import rows_with_keys
 from askhouse.operators.key_filter import KeyFilter
 from askhouse.operators.schemas import conform
+from askhouse.operators.upsert import Upsert, upsert_rows
 from askhouse.settings import SMALL_TABLE_BYTES
 from askhouse.storage.files import Location
 
@@ -74,6 +76,9 @@ class Table:
         fields = json.loads((self._versions / f"{number:08d}.json").read_text())
         return Version(**{**fields, "schema": StructType.fromJson(fields["schema"])})
 
+    def schema(self) -> StructType:
+        return self.version().schema
+
     def progress(self) -> Mapping[str, int]:
         """The progress that the last write recorded; none for a missing table."""
         return self.version().progress if self.exists() else {}
@@ -108,6 +113,17 @@ class Table:
         else:
             self.replace(rows, progress=progress)
 
+    def merge(self, rows: DataFrame, upsert: Upsert) -> int:
+        """Upsert the rows, and return the number of their keys."""
+        counter = RowCounter()
+
+        def merged(stored: DataFrame) -> DataFrame:
+            result = upsert_rows(stored, rows, upsert, mark="_delivered")
+            return counter.watch(result, where="_delivered").drop("_delivered")
+
+        self.rewrite(merged, rows.select(*map(column, upsert.keys)) if upsert.probe_keys else None)
+        return counter.total
+
     def rewrite(
         self,
         change: Callable[[DataFrame], DataFrame],

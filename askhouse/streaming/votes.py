@@ -50,7 +50,10 @@ def label_votes(votes: DataFrame, posts_path: str, path: str, schedule: Schedule
 
     # The join is made per batch because only there can a much-voted post be found and salted.
     def store(batch: DataFrame, progress: dict[str, int]) -> None:
-        posts = Table(table.spark, posts_path).read()
+        silver_posts = Table(table.spark, posts_path)
+        posts = silver_posts.read()
+        if key_filter := silver_posts.filter_for(batch.select(F.col("post_id").alias("id"))):
+            posts, _ = key_filter.split(posts)
         labels = posts.select(
             F.col("id").alias("post_id"),
             F.lit(True).alias("post_found"),

@@ -13,12 +13,19 @@ from tests.support import session_options
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> SparkSession:
+def java_classes(tmp_path_factory) -> Path:
+    """A folder on the JVM's class path, for tests that compile a class."""
+    return tmp_path_factory.mktemp("classes")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, java_classes) -> SparkSession:
     return build_session(
         {
             # A failed task gets a second attempt, as it would on a cluster.
             "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraClassPath": str(java_classes),
             "spark.log.level": "OFF",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",

@@ -61,6 +61,14 @@ def test_nearest_goals(spark, shortcut_after):
     assert_rows(found, breadth_first(edges, goals))
 
 
+def test_nearest_goals_through_hot_nodes(spark, as_if_large):
+    edges = [(node, 50) for node in range(30)] + [(50, 51), (51, 52), (52, 53)]
+    edges += [(53, node) for node in range(60, 90)]
+    goals = frame(spark, "id long", [(70,), (80,)])
+    found = nearest_goals(frame(spark, EDGES, edges), goals, shortcut_after=0)
+    assert_rows(found, breadth_first(edges, [70, 80]))
+
+
 def test_long_chains_with_dead_ends_are_not_walked_node_by_node(spark):
     two_way = [*pairwise(range(301)), *((node, -node) for node in range(1, 300, 2))]
     one_way = [*pairwise([*range(1000, 1300), 150])]

@@ -8,7 +8,7 @@ import pytest
 from askhouse.analytics.queries import linked_hosts
 from askhouse.metrics import activity, inputs, tags
 from askhouse.operators.dedup import deduplicate
-from askhouse.operators.upsert import upsert_rows
+from askhouse.operators.upsert import Upsert, upsert_rows
 from askhouse.plans.profiles import FULL, MEMBER_ENGAGEMENT
 from askhouse.plans.silver import load_deliveries
 from askhouse.sources.exports import Exports
@@ -51,7 +51,7 @@ def test_top_tags_avoid_a_global_sort(silver):
 def test_upsert_shuffles_each_side_once_and_thins_copies_first(spark, silver, odd_site):
     newest = partial(deduplicate, newest_by="exported_at")
     delivery = Exports(spark, odd_site).delivery("posts")
-    merged = upsert_rows(silver["posts"], delivery, ["id"], one_per_key=newest)
+    merged = upsert_rows(silver["posts"], delivery, Upsert(["id"], one_per_key=newest))
     assert len(shuffles(merged)) == 2
     assert re.search(r"row_number\(\), 1, Partial", plan_of(merged))
 

@@ -31,6 +31,9 @@ def test_folders_of_any_spelling_lose_no_value(spark, tmp_path):
     write(root / "votes_2021/f.parquet", note=["x"], post_id=[20], id=[2])
     write(root / "votes_undated/f_3.parquet", id=pa.array([3], pa.int32()))
     write(root / "voters_2020/f.parquet", id=[4])
+    (root / "votes_2022").mkdir()
+    for stray in ("votes_2020/a_note.txt", "votes_notes.txt"):
+        (root / stray).write_text("not data")
     assert_rows(
         scan_yearly(spark, str(root), "votes").select("id", "post_id", "note", "year"),
         [(1, 10, None, "2020"), (2, 20, "x", "2021"), (3, None, None, "")],

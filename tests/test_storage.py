@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from askhouse.operators.upsert import upsert_rows
+from askhouse.operators.upsert import Upsert
 from askhouse.settings import KEY_FILTER_WORDS
 from askhouse.storage.layer import Layer
 from askhouse.storage.scratch import materialize_and_count, scratch_folder, scratch_scope
@@ -18,8 +18,7 @@ BULK = [(key, "2019", "bulk") for key in range(100, 120)]
 
 
 def upsert(table, rows):
-    source = frame(table.spark, SCHEMA, rows)
-    table.rewrite(lambda stored: upsert_rows(stored, source, ["id"]), source.select("id"))
+    table.merge(frame(table.spark, SCHEMA, rows), Upsert(["id"], probe_keys=True))
 
 
 def test_missing_table(table):

@@ -92,9 +92,10 @@ def test_routes_split_at_exactly_72_hours(spark, lake, feed):
     )
 
 
-def test_votes_are_labelled_once(spark, lake, feed):
+def test_votes_are_labelled_once(spark, lake, feed, any_size):
     schema = "id long, post_type_id int, parent_id long, owner_user_id long"
-    posts = frame(spark, schema, [(10, 1, 5, 7), (11, 2, 10, None), (12, 5, 10, 8)])
+    others = [(post, 1, None, 9) for post in range(100, 120)]
+    posts = frame(spark, schema, [(10, 1, 5, 7), (11, 2, 10, None), (12, 5, 10, 8), *others])
     upsert_silver(lake.silver.table("posts"), posts)
     feed(
         "vote-labels",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from askhouse.operators.schemas import SchemaError, align_keys, conform
-from askhouse.operators.upsert import upsert_rows
+from askhouse.operators.upsert import Upsert, upsert_rows
 from tests.support import assert_rows, frame
 
 
@@ -20,7 +20,7 @@ def test_matches_overwrite_new_keys_are_stamped_and_nothing_is_deleted(spark):
     )
     source = frame(spark, "id long, v string", [(2, None), (3, "c"), (None, "m")])
     assert_rows(
-        upsert_rows(target, source, ["id"], on_insert={"stamp": F.lit("T1")}),
+        upsert_rows(target, source, Upsert(["id"], on_insert={"stamp": F.lit("T1")})),
         [
             (0, "a", "k1", "T0"),
             (2, None, "k2", "T0"),
@@ -46,9 +46,9 @@ def test_equals_a_dictionary_update_and_is_idempotent(spark, stored, incoming):
 
     schema, keys = "a int, b string, c date, v int", ["a", "b", "c"]
     source = frame(spark, schema, rows(incoming))
-    once = upsert_rows(frame(spark, schema, rows(stored)), source, keys)
+    once = upsert_rows(frame(spark, schema, rows(stored)), source, Upsert(keys))
     assert_rows(once, rows(stored | incoming))
-    assert_rows(upsert_rows(once, source, keys), rows(stored | incoming))
+    assert_rows(upsert_rows(once, source, Upsert(keys)), rows(stored | incoming))
 
 
 def test_only_if_greater(spark):
@@ -57,7 +57,7 @@ def test_only_if_greater(spark):
     incoming = [(1, 4, "x"), (2, 5, "x"), (3, 6, None), (4, 1, "x"), (5, None, "x")]
     source = frame(spark, schema, incoming)
     assert_rows(
-        upsert_rows(target, source, ["id"], only_if_greater="at"),
+        upsert_rows(target, source, Upsert(["id"], only_if_greater="at")),
         [(1, 5, "old"), (2, 5, "old"), (3, 6, None), (4, 1, "x"), (5, 5, "old")],
     )
 
@@ -65,7 +65,7 @@ def test_only_if_greater(spark):
 def test_repeated_source_key_is_refused(spark):
     source = frame(spark, "id int, v int", [(None, 1), (None, 2)])
     with pytest.raises(PySparkException, match="key twice"):
-        upsert_rows(frame(spark, "id int, v int", []), source, ["id"]).collect()
+        upsert_rows(frame(spark, "id int, v int", []), source, Upsert(["id"])).collect()
 
 
 def columns(spark, names):
