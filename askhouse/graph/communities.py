@@ -8,9 +8,9 @@ contracted, and this repeats until no merge gains anything.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askhouse.graph.edges import both_ways, compose, contract
+from askhouse.graph.edges import Labelling, both_ways, compose, contract
 from askhouse.operators.joins import lookup
-from askhouse.storage.scratch import materialize_and_count, materialize_and_measure
+from askhouse.storage.scratch import materialize, materialize_and_count, materialize_and_measure
 
 
 def find_communities(edges: DataFrame) -> DataFrame:
@@ -19,28 +19,29 @@ def find_communities(edges: DataFrame) -> DataFrame:
     ``edges`` holds each undirected edge once, with a positive ``weight``.
     """
     totals = F.array(F.count(F.lit(1)), F.sum("weight"))
-    arcs, (num_arcs, total_strength) = materialize_and_measure(both_ways(edges), totals)
+    arcs, (max_degree, total_strength) = materialize_and_measure(both_ways(edges), totals)
     steps = []
     while True:
-        counts = F.array(F.count("node"), F.count("wish"))
-        wishes = _wishes(arcs, num_arcs, total_strength)
-        wishes, (num_nodes, num_wishes) = materialize_and_measure(wishes, counts)
-        steps.append((_granted(wishes, num_nodes), num_nodes))
+        sizes = F.array(F.count("node"), F.count("wish"), F.coalesce(F.max("degree"), F.lit(0)))
+        wishes = _wishes(arcs, max_degree, total_strength)
+        wishes, (num_nodes, num_wishes, max_degree) = materialize_and_measure(wishes, sizes)
+        steps.append(Labelling(_granted(wishes, max_degree), max_degree))
         if not num_wishes:
             break
-        merged = contract(arcs, steps[-1][0], num_arcs).groupBy("src", "dst")
-        arcs, num_arcs = materialize_and_count(merged.agg(F.sum("weight").alias("weight")))
+        merged = contract(arcs, steps[-1]).groupBy("src", "dst")
+        # A merged node can have any other as its neighbour.
+        arcs, max_degree = materialize(merged.agg(F.sum("weight").alias("weight"))), num_nodes
 
     labels, num_nodes = materialize_and_count(compose(steps[:-1] or steps))
     names = labels.groupBy("label").agg(F.min("node").alias("community"))
     return lookup(labels, names, "label", "node", max_rows=num_nodes).drop("label")
 
 
-def _wishes(arcs: DataFrame, num_arcs: int, total_strength: float) -> DataFrame:
+def _wishes(arcs: DataFrame, max_degree: int, total_strength: float) -> DataFrame:
     """Per node, its strength and the stronger neighbour it would best join, if there is one."""
     strengths = arcs.groupBy("src").agg(F.sum("weight").alias("strength"))
-    pairs = lookup(arcs, strengths.toDF("dst", "dst_strength"), "dst", "src", max_rows=num_arcs)
-    pairs = lookup(pairs, strengths, "src", "dst", max_rows=num_arcs)
+    pairs = lookup(arcs, strengths.toDF("dst", "dst_strength"), "dst", "src", max_rows=max_degree)
+    pairs = lookup(pairs, strengths, "src", "dst", max_rows=max_degree)
     expected = F.col("strength").cast("double") * F.col("dst_strength") / F.lit(total_strength)
     gain = F.col("weight") - expected
 
@@ -52,11 +53,14 @@ def _wishes(arcs: DataFrame, num_arcs: int, total_strength: float) -> DataFrame:
     )
     option = F.struct(gain, F.xxhash64(ends), ends, F.when(is_stronger, F.col("dst")).alias("wish"))
     best = F.max(F.when((gain > 0) & (F.col("src") != F.col("dst")), option))
-    return pairs.groupBy(F.col("src").alias("node"), "strength").agg(best["wish"].alias("wish"))
+    return pairs.groupBy(F.col("src").alias("node"), "strength").agg(
+        best["wish"].alias("wish"), F.count("*").alias("degree")
+    )
 
 
-def _granted(wishes: DataFrame, num_nodes: int) -> DataFrame:
+def _granted(wishes: DataFrame, max_degree: int) -> DataFrame:
     """Label each node with its wish if that neighbour stays put, and with itself otherwise."""
     staying = wishes.where("wish IS NULL").select("node", "node").toDF("wish", "host")
-    moves = lookup(wishes, staying, "wish", "node", "left", num_nodes)
+    wishes = wishes.withColumn("wish", F.coalesce("wish", "node"))
+    moves = lookup(wishes, staying, "wish", "node", "left", max_degree + 1)
     return moves.select("node", "strength", F.coalesce("host", "node").alias("label"))

@@ -8,9 +8,9 @@ is therefore logarithmic even for long chains, and each works on less data than
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askhouse.graph.edges import both_ways, compose, contract
+from askhouse.graph.edges import Labelling, both_ways, compose, contract
 from askhouse.operators.joins import lookup
-from askhouse.storage.scratch import materialize_and_count
+from askhouse.storage.scratch import materialize_and_count, materialize_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,12 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps = []
     edges, num_edges = materialize_and_count(_simple(edges))
     while num_edges or not steps:
-        own, other = (F.xxhash64(end, F.lit(len(steps))) for end in ("src", "dst"))
-        choice = F.when(other < own, F.col("dst")).otherwise(F.col("src"))
-        labels = both_ways(edges).groupBy(F.col("src").alias("node"))
-        labels = labels.agg(F.min_by(choice, F.least(own, other)).alias("label"))
-        steps.append(materialize_and_count(labels))
-        edges, num_edges = materialize_and_count(_simple(contract(edges, steps[-1][0], num_edges)))
+        steps.append(_least_neighbours(edges, seed=len(steps)))
+        edges, num_edges = materialize_and_count(_simple(contract(edges, steps[-1])))
 
     labels, num_nodes = materialize_and_count(compose(steps))
     components = labels.groupBy("label").agg(
@@ -32,6 +28,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup(labels, components, "label", "node", max_rows=num_nodes).drop("label")
 
 
+def _least_neighbours(edges: DataFrame, seed: int) -> Labelling:
+    own, other = (F.xxhash64(end, F.lit(seed)) for end in ("src", "dst"))
+    choice = F.when(other < own, F.col("dst")).otherwise(F.col("src"))
+    labels = (
+        both_ways(edges)
+        .groupBy(F.col("src").alias("node"))
+        .agg(F.min_by(choice, F.least(own, other)).alias("label"), F.count("*").alias("degree"))
+    )
+    labels, max_degree = materialize_and_measure(labels, F.max("degree"))
+    return Labelling(labels.drop("degree"), max_degree or 0)
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     """Each undirected edge once, without loops."""
     ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")

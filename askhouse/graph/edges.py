@@ -1,6 +1,7 @@
 """Small operations on edge lists."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,14 @@ from pyspark.sql import functions as F
 from askhouse.operators.joins import lookup
 
 
+class Labelling(NamedTuple):
+    """One step of merging nodes: each ``node`` has itself or a neighbour as its ``label``."""
+
+    labels: DataFrame
+    # The most edges at any node. While it is low, joins need not look for hot keys.
+    max_degree: int
+
+
 def reversed_edges(edges: DataFrame) -> DataFrame:
     return edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
 
@@ -27,19 +36,18 @@ def relabel(rows: DataFrame, name: str, labels: DataFrame, row_id: str, max_rows
     return joined.withColumn(name, F.coalesce("_label", name)).select(*rows.columns)
 
 
-def contract(edges: DataFrame, labels: DataFrame, max_degree: int) -> DataFrame:
+def contract(edges: DataFrame, step: Labelling) -> DataFrame:
     """The edges between labels, with the loops and repeats that this brings."""
-    half_done = relabel(edges, "src", labels, "dst", max_degree)
-    return relabel(half_done, "dst", labels, "src", max_degree)
+    half_done = relabel(edges, "src", step.labels, "dst", step.max_degree)
+    return relabel(half_done, "dst", step.labels, "src", step.max_degree)
 
 
-def compose(steps: Sequence[tuple[DataFrame, int]]) -> DataFrame:
-    """Each node's final label, given successive labellings and their row counts.
+def compose(steps: Sequence[Labelling]) -> DataFrame:
+    """The rows of the first step, each with its node's final label.
 
-    Every step must label all nodes that later steps mention. Working backwards keeps each join
-    as small as its step.
+    Working backwards keeps each join as small as its step.
     """
-    labels = steps[-1][0]
-    for earlier, num_nodes in reversed(steps[:-1]):
-        labels = relabel(earlier, "label", labels, "node", num_nodes)
+    labels = steps[-1].labels
+    for step in reversed(steps[:-1]):
+        labels = relabel(step.labels, "label", labels, "node", step.max_degree + 1)
     return labels

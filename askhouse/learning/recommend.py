@@ -18,7 +18,6 @@ from askhouse.operators.joins import lookup, union_all
 from askhouse.operators.pairs import Baskets
 from askhouse.operators.ranking import top_k_per_group
 from askhouse.operators.timeline import number_rows
-from askhouse.settings import shuffle_partitions
 from askhouse.storage.scratch import materialize, materialize_and_count
 
 # Two tags are related if they share two questions and have at least this affinity. A tag's
@@ -42,10 +41,7 @@ def recommend_tags(history: DataFrame, k: int = 10) -> DataFrame:
     """For each user with a tag in ``history``, ``k`` of its other tags, fewer if they run out."""
     history = materialize(history)
     uses = history.select("user_id", F.explode("tags").alias("tag"))
-    # Each of these rows fans out into many, so they must not be coalesced into few tasks.
-    partitions = shuffle_partitions(history.sparkSession)
-    known = count_by(uses, ["user_id", "tag"], "answers").repartition(partitions, "user_id", "tag")
-    known = materialize(known)
+    known = _spread(count_by(uses, ["user_id", "tag"], "answers"))
     users, num_users = materialize_and_count(
         known.groupBy("user_id").agg(
             F.count("*").alias("num_tags"), F.sum("answers").alias("user_answers")
@@ -56,7 +52,7 @@ def recommend_tags(history: DataFrame, k: int = 10) -> DataFrame:
     )
 
     # Scores are scaled by the user's own number of answers, which does not change their order.
-    affinities = _affinities(history, tags, num_tags)
+    affinities = _spread(_affinities(history, tags, num_tags))
     related = lookup(known, affinities, "tag", "user_id", max_rows=num_users).select(
         "user_id",
         F.col("related").alias("tag"),
@@ -78,6 +74,12 @@ def recommend_tags(history: DataFrame, k: int = 10) -> DataFrame:
     return best.select("user_id", "place", "tag")
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Write few rows to many files, because a join is about to multiply them."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return materialize(rows.repartition(cores, *rows.columns))
+
+
 def _affinities(history: DataFrame, tags: DataFrame, num_tags: int) -> DataFrame:
     """Per ``tag`` and ``related`` tag, their shared questions for each answer in the first."""
     baskets = Baskets(history.select("question_id", "tags").distinct(), "tags")

@@ -1,5 +1,7 @@
 """Tuning knobs, read from the session's configuration. None of them changes a result."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -26,6 +28,26 @@ SMALL_TABLE_BYTES = Setting("spark.askhouse.smallTableBytes", 256 * 1024 * 1024)
 # How many tables of one layer are loaded at the same time.
 CONCURRENT_LOADS = Setting("spark.askhouse.concurrentLoads", 8)
 
+# How many partitions a new stream keeps its state in; 0 means one per core. Unlike shuffle
+# partitions, these are never coalesced, and each is a store that every batch has to commit.
+STATE_PARTITIONS = Setting("spark.askhouse.statePartitions", 0)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def session_options(spark: SparkSession, options: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Set options of the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in options}
+    for key, value in options.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -32,7 +32,7 @@ def maintain_tag_windows(
         upsert_gold(Table(batch.sparkSession, path), batch, keys)
 
     counts = count_by(members, keys, "question_count", min_count)
-    return for_each_batch(counts, store, schedule, mode="update")
+    return for_each_batch(counts, store, schedule, stateful=True)
 
 
 def pair_quick_answers(

@@ -1,16 +1,17 @@
 """Starting a stream, with exactly-once output to files or to a stored table."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from askhouse.settings import STATE_PARTITIONS, session_options
 from askhouse.storage.scratch import materialize, scratch_scope
 from askhouse.storage.table import Table
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_STATE = "spark.sql.streaming.stateStore"
+_STATE_PROVIDER = f"{_STATE}.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -25,35 +26,29 @@ class Schedule:
     checkpoint: str
     every: str | None = None
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    def start(
+        self, spark: SparkSession, writer: DataStreamWriter, stateful: bool = True
+    ) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _state_defaults(spark, keeps_running=bool(self.every)):
+        # A stream copies the session's settings as it starts.
+        with session_options(spark, self._state_options(spark) if stateful else {}):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-
-@contextmanager
-def _state_defaults(spark: SparkSession, keeps_running: bool) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A stream copies them as it starts."""
-    # State partitions are never coalesced, so give each core one.
-    defaults = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    if spark.conf.get(_STATE_PROVIDER, _ROCKSDB) == _ROCKSDB:
-        defaults |= {
+    def _state_options(self, spark: SparkSession) -> dict[str, str | int | bool]:
+        defaults = {
             _STATE_PROVIDER: _ROCKSDB,
             # Change logs make each batch quicker, but have to be replayed at every start.
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": keeps_running,
+            f"{_STATE}.rocksdb.changelogCheckpointing.enabled": bool(self.every),
             # Counting the stored rows costs a read before every write.
-            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
+            f"{_STATE}.rocksdb.trackTotalNumberOfRows": False,
             # One store per partition for a join, instead of four.
             "spark.sql.streaming.join.stateFormatVersion": 3,
         }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+        if spark.conf.get(_STATE_PROVIDER, _ROCKSDB) != _ROCKSDB:
+            defaults = {}
+        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        partitions = STATE_PARTITIONS.get(spark) or spark.sparkContext.defaultParallelism
+        return {**unset, "spark.sql.shuffle.partitions": partitions}
 
 
 def append_files(
@@ -67,16 +62,19 @@ def append_files(
 
 
 def for_each_batch(
-    rows: DataFrame, store: Callable[[DataFrame], object], schedule: Schedule, mode: str = "append"
+    rows: DataFrame, store: Callable[[DataFrame], None], schedule: Schedule, stateful: bool = False
 ) -> StreamingQuery:
-    """Pass every batch to ``store``, which must not mind getting the last one a second time."""
+    """Pass every batch to ``store``, which must not mind getting the last one a second time.
+
+    Of a ``stateful`` stream's aggregates, a batch holds those that have changed.
+    """
 
     def store_batch(batch: DataFrame, _: int) -> None:
         with scratch_scope():
             store(batch)
 
-    writer = rows.writeStream.outputMode(mode).foreachBatch(store_batch)
-    return schedule.start(rows.sparkSession, writer)
+    writer = rows.writeStream.outputMode("update").foreachBatch(store_batch)
+    return schedule.start(rows.sparkSession, writer, stateful)
 
 
 def once_per_batch(

@@ -6,10 +6,10 @@ from pyspark.sql import SparkSession
 
 from askhouse import settings
 from askhouse.session import build_session
+from askhouse.settings import session_options
 from askhouse.storage.layer import Lake
 from askhouse.storage.table import Table
 from tests.odd_site import write_odd_site
-from tests.support import session_options
 
 
 @pytest.fixture(scope="session")

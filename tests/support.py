@@ -1,8 +1,8 @@
 """Helpers shared by the tests."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
 
@@ -38,21 +38,6 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
-@contextmanager
-def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in options}
-    for key, value in options.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def connect(archive: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with each Parquet file of the folder as a view."""
     connection = duckdb.connect()

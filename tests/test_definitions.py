@@ -4,7 +4,8 @@ import pytest
 
 from askhouse.definitions import sql_definition
 from askhouse.reports import all_reports
-from tests.support import assert_matches_sql, session_options
+from askhouse.settings import session_options
+from tests.support import assert_matches_sql
 
 EXACT = [
     pytest.param(report, id=name)

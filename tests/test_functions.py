@@ -7,7 +7,8 @@ from hypothesis import strategies as st
 
 from askhouse.functions import dates, text
 from askhouse.functions.names import normalize_names, snake_case
-from tests.support import frame, session_options
+from askhouse.settings import session_options
+from tests.support import frame
 
 
 def evaluate(spark, kind, values, expression):

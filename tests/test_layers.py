@@ -20,7 +20,7 @@ from askhouse.plans.profiles import FULL, LIGHT
 from askhouse.plans.queries import silver_posthistory_create
 from askhouse.plans.refresh import refresh
 from askhouse.plans.silver import load_deliveries, upsert_silver
-from askhouse.settings import CONCURRENT_LOADS
+from askhouse.settings import CONCURRENT_LOADS, session_options
 from askhouse.sources import Extract
 from askhouse.sources.urls import PublishedFiles
 from askhouse.storage.layer import Lake

@@ -24,7 +24,7 @@ from askhouse.operators.timeline import (
     previous,
     sum_before,
 )
-from askhouse.settings import KEY_FILTER_WORDS, ROWS_PER_SHARD
+from askhouse.settings import KEY_FILTER_WORDS, ROWS_PER_SHARD, session_options
 from tests.support import assert_rows, frame, session_options, tuples
 
 START = datetime(2020, 1, 1)

@@ -5,11 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from askhouse.operators.upsert import Upsert
-from askhouse.settings import KEY_FILTER_WORDS
+from askhouse.settings import KEY_FILTER_WORDS, session_options
 from askhouse.storage.layer import Layer
 from askhouse.storage.scratch import materialize_and_count, scratch_folder, scratch_scope
 from askhouse.storage.table import Table
-from tests.support import assert_rows, frame, session_options
+from tests.support import assert_rows, frame
 
 SCHEMA = "id long, year string, v string"
 ROWS = [(1, "2019", "a"), (2, "2020", "b"), (None, "2021", "c"), (4, "2021", "d")]

@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 
 from askhouse.plans.silver import upsert_silver
+from askhouse.settings import STATE_PARTITIONS, session_options
 from askhouse.sources.folders import scan_yearly
 from askhouse.streaming.arrivals import export_schema
 from askhouse.streaming.jobs import STREAM_JOBS, start_stream_job
 from askhouse.streaming.repeats import drop_repeats
 from askhouse.streaming.votes import daily_route_counts
-from tests.support import assert_rows, frame, session_options
+from tests.support import assert_rows, frame
 
 MONDAY = datetime(2021, 3, 1)
 
@@ -32,7 +33,7 @@ def feed(spark, lake, tmp_path):
         def work():
             start_stream_job(job, str(tmp_path), lake, str(checkpoint)).awaitTermination()
 
-        with session_options(spark, {"spark.sql.shuffle.partitions": "2"}):
+        with session_options(spark, {STATE_PARTITIONS.key: "2"}):
             for rows in files:
                 file = frame(spark, export_schema(table), rows).coalesce(1)
                 file.write.parquet(f"{tmp_path}/{table}", "append")
