@@ -1,11 +1,13 @@
 """Every report with an exact result agrees with its SQL definition."""
 
+import re
+
 import pytest
 
 from askhouse.definitions import sql_definition
 from askhouse.reports import all_reports
 from askhouse.settings import session_options
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 EXACT = [
     pytest.param(report, id=name)
@@ -17,7 +19,9 @@ EXACT = [
 @pytest.mark.parametrize("report", EXACT)
 def test_on_sample_exports(spark, data_dir, report):
     archive = str(data_dir / "sf0.001")
-    assert_matches_sql(report(spark, archive), archive, sql_definition(report))
+    result = report(spark, archive)
+    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan_of(result))
+    assert_matches_sql(result, archive, sql_definition(report))
 
 
 @pytest.mark.parametrize("report", EXACT)

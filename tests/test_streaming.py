@@ -165,3 +165,22 @@ def test_new_checkpoint_cannot_write_into_another_streams_table(lake, feed):
     with pytest.raises(Exception, match="another checkpoint"):
         feed("comment-sessions", [comment(2, 0)], checkpoint="fresh")
     assert_rows(lake.gold.table("comment_sessions").read(), [(7, MONDAY, MONDAY, 1)])
+
+
+def test_running_stream_picks_up_new_files_and_leaves_no_scratch(spark, lake, tmp_path):
+    def arrive(*rows):
+        file = frame(spark, export_schema("comments"), rows).coalesce(1)
+        file.write.parquet(f"{tmp_path}/comments", "append")
+
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    arrive(comment(1, 0))
+    query = start_stream_job("comment-sessions", str(tmp_path), lake, f"{tmp_path}/ck", "1 second")
+    try:
+        query.processAllAvailable()
+        arrive(comment(1, 0), comment(2, 10))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(lake.gold.table("comment_sessions").read(), [(7, MONDAY, at(minutes=10), 2)])
+    assert set(scratch.iterdir()) == before
