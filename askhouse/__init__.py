@@ -1 +1,8 @@
 """A bronze, silver and gold lakehouse for question-and-answer sites, on plain PySpark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run inside tasks travel with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -18,5 +18,7 @@ def with_current_records(statement: str) -> str:
 def sql_definition(query: Callable) -> str | None:
     """A self-contained statement for the query function, or None if it has no exact result."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = files(package) / "sql" / f"{query.__name__}.sql"
     return with_current_records(statement.read_text()) if statement.is_file() else None

@@ -3,29 +3,71 @@
 Each node takes as its label the neighbour, or itself, with the least hash. Nodes with one label
 merge, which shrinks every component by a constant factor on average. The number of iterations
 is therefore logarithmic even for long chains, and each works on less data than the one before.
+When no more than a shard of edges is left, a single step finishes them.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askhouse.graph.edges import Labelling, both_ways, compose, contract
 from askhouse.operators.joins import lookup
-from askhouse.storage.scratch import materialize_and_count, materialize_and_measure
+from askhouse.settings import ROWS_PER_SHARD
+from askhouse.storage.scratch import (
+    materialize,
+    materialize_and_count,
+    materialize_and_measure,
+    release,
+)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Per ``node`` with a neighbour: its ``component``, named by its least node, and ``size``."""
     steps = []
     edges, num_edges = materialize_and_count(_simple(edges))
-    while num_edges or not steps:
+    while num_edges > ROWS_PER_SHARD.get(edges.sparkSession):
         steps.append(_least_neighbours(edges, seed=len(steps)))
-        edges, num_edges = materialize_and_count(_simple(contract(edges, steps[-1])))
+        contracted, num_edges = materialize_and_count(_simple(contract(edges, steps[-1])))
+        release(edges)
+        edges = contracted
+    last = materialize(_components_of_shard(edges))
+    release(edges)
+    if not steps:
+        return last
 
-    labels, num_nodes = materialize_and_count(compose(steps))
+    labels, num_nodes = materialize_and_count(
+        compose([*steps, Labelling(last.select("node", F.col("component").alias("label")), 0)])
+    )
+    release(last, *(step.labels for step in steps))
     components = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return lookup(labels, components, "label", "node", max_rows=num_nodes).drop("label")
+    named = lookup(labels, components, "label", "node", max_rows=num_nodes)
+    return named.select("node", "component", "size")
+
+
+def least_connected(src: np.ndarray, dst: np.ndarray, num_nodes: int) -> np.ndarray:
+    """For a graph in memory, the least node that each of 0 to ``num_nodes - 1`` can reach."""
+    labels = np.arange(num_nodes)
+    while len(src):
+        np.minimum.at(labels, np.maximum(src, dst), np.minimum(src, dst))
+        while (labels[labels] != labels).any():
+            labels = labels[labels]
+        apart = labels[src] != labels[dst]
+        src, dst = labels[src[apart]], labels[dst[apart]]
+    return labels
+
+
+def _components_of_shard(edges: DataFrame) -> DataFrame:
+    def label(shard: pa.Table) -> pa.Table:
+        nodes, ends = np.unique(np.r_[shard["src"], shard["dst"]], return_inverse=True)
+        labels = least_connected(*np.split(ends, 2), len(nodes))
+        sizes = np.bincount(labels)[labels]
+        return pa.table({"node": nodes, "component": nodes[labels], "size": sizes})
+
+    ends = edges.select(F.col("src").cast("long"), F.col("dst").cast("long"))
+    return ends.coalesce(1).groupBy().applyInArrow(label, "node long, component long, size long")
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> Labelling:
@@ -37,7 +79,7 @@ def _least_neighbours(edges: DataFrame, seed: int) -> Labelling:
         .agg(F.min_by(choice, F.least(own, other)).alias("label"), F.count("*").alias("degree"))
     )
     labels, max_degree = materialize_and_measure(labels, F.max("degree"))
-    return Labelling(labels.drop("degree"), max_degree or 0)
+    return Labelling(labels, max_degree)
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -38,8 +38,11 @@ def relabel(rows: DataFrame, name: str, labels: DataFrame, row_id: str, max_rows
 
 def contract(edges: DataFrame, step: Labelling) -> DataFrame:
     """The edges between labels, with the loops and repeats that this brings."""
-    half_done = relabel(edges, "src", step.labels, "dst", step.max_degree)
-    return relabel(half_done, "dst", step.labels, "src", step.max_degree)
+    # Once relabelled, the neighbours of a hub look alike, so its edges are told apart beforehand.
+    edges = edges.withColumn("_edge", F.xxhash64("src", "dst"))
+    for end in ("src", "dst"):
+        edges = relabel(edges, end, step.labels, "_edge", step.max_degree)
+    return edges.drop("_edge")
 
 
 def compose(steps: Sequence[Labelling]) -> DataFrame:

@@ -27,7 +27,7 @@ def deduplicate(rows: DataFrame, keys: Sequence[str], newest_by: str | None = No
     """
     order = [column(newest_by)] if newest_by else []
     order += [
-        _comparable(column(field.name), field.dataType)
+        comparable(column(field.name), field.dataType)
         for field in sorted(rows.schema, key=lambda field: field.name)
         if field.name not in (*keys, newest_by)
     ]
@@ -45,14 +45,14 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn("_position", position).where(unique).drop("_position")
 
 
-def _comparable(value: Column, kind: DataType) -> Column:
+def comparable(value: Column, kind: DataType) -> Column:
     """A sortable stand-in for a value that may hold maps or variants at any depth."""
     if isinstance(kind, MapType):
         entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
-        return F.sort_array(_comparable(F.map_entries(value), ArrayType(entry)))
+        return F.sort_array(comparable(F.map_entries(value), ArrayType(entry)))
     if isinstance(kind, ArrayType):
-        return F.transform(value, lambda item: _comparable(item, kind.elementType))
+        return F.transform(value, lambda item: comparable(item, kind.elementType))
     if isinstance(kind, StructType):
-        fields = (_comparable(value[field.name], field.dataType) for field in kind)
+        fields = (comparable(value[field.name], field.dataType) for field in kind)
         return F.when(value.isNotNull(), F.struct(*fields))
     return F.to_json(value) if isinstance(kind, VariantType) else value

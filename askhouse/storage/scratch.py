@@ -5,10 +5,11 @@ optimizer sees its true size.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from askhouse.storage.files import TemporaryFolder
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -29,12 +31,16 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder. It lasts as long as the application or its scratch scope."""
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     folder = TemporaryFolder(spark, _shared_folder(spark), purpose)
     if (cleanup := _scope.get()) is not None:
         cleanup.callback(folder.remove)
-    return folder.uri
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty shared folder. It lasts as long as the application or its scratch scope."""
+    return _new_folder(spark, purpose).uri
 
 
 @contextmanager
@@ -48,9 +54,26 @@ def scratch_scope() -> Iterator[None]:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, and scan the written copy in their own session or the given one."""
     spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark, 'result')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark, "result")
+    rows.write.parquet(f"{folder.uri}/rows")
+    written = spark.read.schema(rows.schema).parquet(f"{folder.uri}/rows")
+    _folders[written] = folder
+    return written
+
+
+def materialize_in_scope(job: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+    """Materialize what the job returns, and remove the scratch that it needed on the way."""
+    outer = _scope.get()
+    with scratch_scope():
+        rows = job(*arguments)
+        _scope.set(outer)
+        return materialize(rows)
+
+
+def release(*results: DataFrame) -> None:
+    """Free the space of results of :func:`materialize` that nothing will read again."""
+    for result in results:
+        _folders.pop(result).remove()
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
