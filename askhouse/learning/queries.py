@@ -59,7 +59,7 @@ def suggest_original_questions(
     spark: SparkSession, location: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """For each later question, up to five earlier ones that it may ask again."""
-    return suggest_originals(read_records(spark, location, "posts"), cutoff)
+    return suggest_originals(_question_texts(spark, location), cutoff)
 
 
 def recommend_tags_to_answerers(
@@ -80,4 +80,5 @@ def question_topics(spark: SparkSession, location: str) -> DataFrame:
     """Topics learned from titles and bodies, with each topic's share of every month."""
     mentions = topics.keyword_mentions(_question_texts(spark, location))
     learned = topics.learn_topics(mentions)
-    return topics.monthly_shares(topics.assign_topics(mentions, learned), learned)
+    posts = read_records(spark, location, "posts", without_text)
+    return topics.monthly_shares(posts, topics.assign_topics(mentions, learned), learned)

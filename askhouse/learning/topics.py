@@ -20,6 +20,9 @@ from askhouse.storage.scratch import materialize, materialize_and_count, materia
 # A keyword's odds of standing in the title are at least this many times those of all words.
 _PROMINENCE = 3
 
+# No word has brackets, so no learned topic can have this name.
+UNASSIGNED = "(unassigned)"
+
 
 def keyword_mentions(posts: DataFrame, min_uses: int = 3) -> DataFrame:
     """Per question and keyword in its title or body: ``month_start``, ``word`` and ``position``."""
@@ -72,24 +75,32 @@ def assign_topics(mentions: DataFrame, topics: DataFrame) -> DataFrame:
     )
 
 
-def monthly_shares(assigned: DataFrame, topics: DataFrame, num_words: int = 8) -> DataFrame:
-    """Each topic's share of a month's questions that have a topic, and its leading words.
+def monthly_shares(
+    posts: DataFrame, assigned: DataFrame, topics: DataFrame, num_words: int = 8
+) -> DataFrame:
+    """Each topic's share of all the questions of a month, and its leading words.
 
-    A topic is shown under its leading word. Undated questions are left out.
+    A topic is shown under its leading word, and the questions without any topic's keyword as
+    ``(unassigned)``. Undated questions belong to no month.
     """
     leading = top_k_per_group(topics, ["topic"], [F.desc("strength"), "word"], num_words)
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     labels = leading.groupBy("topic").agg(in_order.alias("words"))
-    counts = count_by(assigned.dropna(), ["month_start", "topic"], "num_questions")
-    counts = materialize(counts)
+    dated = (
+        questions(posts)
+        .select("question_id", month_start("creation_date").alias("month_start"))
+        .dropna(subset="month_start")
+        .join(assigned.drop("month_start"), "question_id", "left")
+    )
+    counts = materialize(count_by(dated, ["month_start", "topic"], "num_questions"))
     totals = counts.groupBy("month_start").agg(F.sum("num_questions").alias("total"))
     return (
         counts.join(totals, "month_start")
-        .join(labels, "topic")
+        .join(labels, "topic", "left")
         .select(
             "month_start",
-            F.col("words")[0].alias("topic"),
-            F.array_join("words", " ").alias("top_words"),
+            F.coalesce(F.col("words")[0], F.lit(UNASSIGNED)).alias("topic"),
+            F.concat_ws(" ", "words").alias("top_words"),
             "num_questions",
             (F.col("num_questions") / F.col("total")).alias("share"),
         )

@@ -1,8 +1,8 @@
 """Models are judged on the questions and answers that come after their training data."""
 
-import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from itertools import permutations
 from random import Random
 
 import numpy as np
@@ -70,28 +70,52 @@ def test_suggested_originals_include_the_linked_one(spark, site):
     assert hit_rate(suggested, sets_by_key(ask(site, f"{linked} AND a.{LATER}"))) >= 0.85
 
 
+POSTS = "id int, post_type_id int, creation_date timestamp_ntz, title string, body string"
+
+
 def test_originals_equal_a_comparison_of_all_pairs(spark, any_size):
     random, start = Random(5), datetime(2020, 12, 20)
-    rows = [
-        (n, 1, start + timedelta(random.randrange(20)), " ".join(random.choices("abcde", k=n % 7)))
-        for n in range(70)
-    ]
-    phrases = {
-        n: {p for size in range(4) for p in re.findall(rf"(?=(\w(?: \w){{{size}}}))", title)}
-        for n, _, _, title in rows
-    }
-    holders = Counter(phrase for own in phrases.values() for phrase in own)
+    times = {n: start + timedelta(random.randrange(20)) for n in range(90)}
+    titles = {n: tuple(random.choices("abc", k=n % 7) if n % 4 else "ab") for n in times}
+    bodies = {n: tuple(random.choices("ab", k=n % 9)) for n in times}
+    repeats, overlaps = Counter(), Counter()
+    for texts, lengths, weight in ((titles, (1, 2, 3, 4), 4), (bodies, (1, 6), 1)):
+        phrases = {
+            n: {text[at : at + size] for size in lengths for at in range(len(text) - size + 1)}
+            for n, text in texts.items()
+        }
+        holders = Counter(phrase for own in phrases.values() for phrase in own)
+        for a, b in permutations(times, 2):
+            repeats[a, b] += weight * (texts[a] == texts[b] != ())
+            for phrase in phrases[a] & phrases[b]:
+                rarity = weight * max(0, np.log(12 / holders[phrase]))
+                overlaps[a, b] += round(1e6 * rarity / np.sqrt(len(texts[a]) * len(texts[b])))
     expected = []
-    for n, _, time, _ in rows:
+    for a in times:
         matches = sorted(
-            (min((-len(p), holders[p]) for p in phrases[n] & phrases[other]), earlier, other)
-            for other, _, earlier, _ in rows
-            if earlier < time >= queries.CUTOFF and phrases[n] & phrases[other]
+            (-repeats[a, b], -overlaps[a, b], times[b], b)
+            for b in times
+            if times[b] < times[a] >= queries.CUTOFF and repeats[a, b] + overlaps[a, b]
         )
-        expected += [(n, place, match[-1]) for place, match in enumerate(matches[:5], 1)]
-    schema = "id int, post_type_id int, creation_date timestamp_ntz, title string"
-    posts = frame(spark, schema, [*rows, (98, 1, None, "a b"), (99, 1, queries.CUTOFF, None)])
-    assert_rows(suggest_originals(posts, queries.CUTOFF), expected)
+        expected += [(a, place, match[-1]) for place, match in enumerate(matches[:5], 1)]
+    rows = [(n, 1, times[n], " ".join(titles[n]), " ".join(bodies[n])) for n in times]
+    rows += [(98, 1, None, "a b", None), (99, 1, queries.CUTOFF, None, None)]
+    suggested = suggest_originals(frame(spark, POSTS, rows), queries.CUTOFF, max_holders=12)
+    assert_rows(suggested, expected)
+
+
+def test_a_repeated_title_wins_and_a_body_alone_is_enough(spark):
+    title, start = "how to sort a list of dates in python".split(), datetime(2019, 1, 1)
+    partial = [" ".join([*title[n % 6 : n % 6 + 4], f"w{n}"]) for n in range(300)]
+    rows = [(n, 1, start + timedelta(n), text, "<p>thanks</p>") for n, text in enumerate(partial)]
+    rows += [
+        (400, 1, datetime(2020, 12, 1), " ".join(title), None),
+        (401, 1, datetime(2020, 12, 2), "a crash", "<p>segfault in libfoo, thanks</p>"),
+        (500, 1, queries.CUTOFF, " ".join(title).title() + "?", "<p>thanks a lot</p>"),
+        (501, 1, queries.CUTOFF, None, "<code>libfoo</code> gives a segfault"),
+    ]
+    best = suggest_originals(frame(spark, POSTS, rows), queries.CUTOFF).where("place = 1")
+    assert_rows(best, [(500, 1, 400), (501, 1, 401)])
 
 
 def test_recommendations_beat_the_most_popular_tags(spark, site):
@@ -156,16 +180,22 @@ def test_planted_topics_are_found(spark):
         for number, (month, subject) in enumerate([(1, 1)] * 15 + [(1, 2)] * 5 + [(2, 2)] * 10)
     ]
     only_in_body = (90, 1, datetime(2021, 3, 1), None, "and " * 50 + "pixel")
-    schema = "id int, post_type_id int, creation_date timestamp_ntz, title string, body string"
-    posts = frame(spark, schema, [*rows, only_in_body, (91, 1, None, "join", None)])
+    no_keyword = [
+        (92, 1, datetime(2021, 3, 2), None, None),
+        (93, 1, datetime(2021, 4, 1), None, "i"),
+    ]
+    posts = frame(spark, POSTS, [*rows, only_in_body, (91, 1, None, "join", None), *no_keyword])
     mentions = topics.keyword_mentions(posts)
     learned = topics.learn_topics(mentions)
-    shares = topics.monthly_shares(topics.assign_topics(mentions, learned), learned).collect()
+    assigned = topics.assign_topics(mentions, learned)
+    shares = topics.monthly_shares(posts, assigned, learned).collect()
     found = {(row.month_start.month, *sorted(row.top_words.split()), row.share) for row in shares}
-    assert found == {
+    assert found == {(3, 0.5), (4, 1.0)} | {
         (month, *sorted(subjects[subject]), share)
-        for month, subject, share in [(1, 1, 0.75), (1, 2, 0.25), (2, 2, 1.0), (3, 2, 1.0)]
+        for month, subject, share in [(1, 1, 0.75), (1, 2, 0.25), (2, 2, 1.0), (3, 2, 0.5)]
     }
+    assert {row.topic for row in shares if not row.top_words} == {topics.UNASSIGNED}
+    assert sum(row.num_questions for row in shares) == len(rows) + 3
 
 
 def test_topics_agree_with_tags_they_never_saw(spark, site):
