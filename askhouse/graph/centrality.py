@@ -6,13 +6,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askhouse.graph.edges import reversed_edges
+from askhouse.graph.edges import placed_by, reversed_edges
 from askhouse.operators.joins import lookup
-from askhouse.operators.skew import HotKeys
-from askhouse.settings import shuffle_partitions
-from askhouse.storage.scratch import materialize_and_count, materialize_and_measure
-
-_MIN_EDGES_PER_PARTITION = 25_000
+from askhouse.storage.scratch import materialize_and_count, materialize_and_measure, release
 
 # HITS is linear, so scores need scaling only often enough to stay within a double's range.
 _HITS_ITERATIONS_PER_WRITE = 2
@@ -20,27 +16,16 @@ _HITS_ITERATIONS_PER_WRITE = 2
 
 @contextmanager
 def _flow_along(edges: DataFrame, num_edges: int) -> Iterator[Callable[..., DataFrame]]:
-    """Give a function that sums, per ``dst``, ``weight`` times the ``score`` of each ``src``.
+    """Give a function that sums, per ``dst``, ``weight`` times the ``score`` of each ``src``."""
+    with placed_by(edges, "src", num_edges) as (placed, hot):
+
+        def flow(scores: DataFrame, base_score: float = 0.0) -> DataFrame:
+            sources = hot.replicate(scores.withColumnRenamed("node", "src"))
+            amount = F.col("weight") * (F.coalesce("score", F.lit(0.0)) + base_score)
+            joined = placed.join(sources, hot.join_columns, "left")
+            return joined.groupBy(F.col("dst").alias("node")).agg(F.sum(amount).alias("score"))
 
-    The edges are salted, partitioned and sorted once, and cached, so an iteration shuffles only
-    scores. A cached partition that is lost is rebuilt from the written edges.
-    """
-    hot = HotKeys.find(edges, "src", "dst", num_edges)
-    useful = num_edges // _MIN_EDGES_PER_PARTITION + 1
-    partitions = min(useful, shuffle_partitions(edges.sparkSession))
-    placed = hot.scatter(edges, "dst").repartition(partitions, *hot.join_columns)
-    placed = placed.sortWithinPartitions(*hot.join_columns).persist()
-
-    def flow(scores: DataFrame, base_score: float = 0.0) -> DataFrame:
-        sources = hot.replicate(scores.withColumnRenamed("node", "src"))
-        amount = F.col("weight") * (F.coalesce("score", F.lit(0.0)) + base_score)
-        joined = placed.join(sources, hot.join_columns, "left")
-        return joined.groupBy(F.col("dst").alias("node")).agg(F.sum(amount).alias("score"))
-
-    try:
         yield flow
-    finally:
-        placed.unpersist()
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -64,9 +49,12 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     inflow = nodes.select("node", F.lit(0.0).alias("score")).limit(0)
     even_share = 1 / max(num_nodes, 1)
     with _flow_along(weighted, num_edges) as flow:
-        for _ in range(iterations if num_edges else 0):
+        for done in range(iterations if num_edges else 0):
+            earlier = inflow
             inflow, total = materialize_and_measure(flow(inflow, even_share), F.sum("score"))
             even_share = (1 - total) / num_nodes
+            if done:
+                release(earlier)
     rank = F.coalesce("score", F.lit(0.0)) + even_share
     return nodes.join(inflow, "node", "left").select("node", "in_degree", rank.alias("rank"))
 
@@ -84,17 +72,20 @@ def hits(edges: DataFrame, iterations: int = 10) -> DataFrame:
         _flow_along(edges, num_edges) as forward,
         _flow_along(reversed_edges(edges), num_edges) as backward,
     ):
-        authorities = forward(no_scores, base_score=1.0)
+        authorities, written = forward(no_scores, base_score=1.0), []
         for done in range(1, iterations):
             if done % _HITS_ITERATIONS_PER_WRITE == 0:
-                authorities = _scaled(authorities)
+                authorities = _scaled(authorities, written)
             authorities = forward(backward(authorities))
-        authorities = _scaled(authorities)
-        hubs = _scaled(backward(authorities))
+        authorities = _scaled(authorities, written)
+        hubs = _scaled(backward(authorities), [])
     scores = authorities.toDF("node", "authority").join(hubs.toDF("node", "hub"), "node", "full")
     return scores.fillna(0.0, ["authority", "hub"])
 
 
-def _scaled(scores: DataFrame) -> DataFrame:
+def _scaled(scores: DataFrame, written: list[DataFrame]) -> DataFrame:
+    """Write the scores in place of those ``written`` before, and make them sum to 1."""
     scores, total = materialize_and_measure(scores, F.sum("score"))
+    release(*written)
+    written[:] = [scores]
     return scores.withColumn("score", F.col("score") / F.lit(total))

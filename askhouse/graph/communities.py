@@ -2,15 +2,21 @@
 
 Every community picks the neighbour whose union with it gains most modularity, and joins that
 neighbour if it is the stronger of the two and is itself staying put. The graph is then
-contracted, and this repeats until no merge gains anything.
+contracted, and this repeats until no merge gains anything. Where wishes form a chain, a hash that
+changes with every step decides who stays put, so about a third of any chain merges at once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askhouse.graph.edges import Labelling, both_ways, compose, contract
 from askhouse.operators.joins import lookup
-from askhouse.storage.scratch import materialize, materialize_and_count, materialize_and_measure
+from askhouse.storage.scratch import (
+    materialize,
+    materialize_and_count,
+    materialize_and_measure,
+    release,
+)
 
 
 def find_communities(edges: DataFrame) -> DataFrame:
@@ -25,14 +31,18 @@ def find_communities(edges: DataFrame) -> DataFrame:
         sizes = F.array(F.count("node"), F.count("wish"), F.coalesce(F.max("degree"), F.lit(0)))
         wishes = _wishes(arcs, max_degree, total_strength)
         wishes, (num_nodes, num_wishes, max_degree) = materialize_and_measure(wishes, sizes)
-        steps.append(Labelling(_granted(wishes, max_degree), max_degree))
+        steps.append(Labelling(materialize(_granted(wishes, max_degree, len(steps))), max_degree))
+        release(wishes)
         if not num_wishes:
             break
         merged = contract(arcs, steps[-1]).groupBy("src", "dst")
+        merged = materialize(merged.agg(F.sum("weight").alias("weight")))
+        release(arcs)
         # A merged node can have any other as its neighbour.
-        arcs, max_degree = materialize(merged.agg(F.sum("weight").alias("weight"))), num_nodes
+        arcs, max_degree = merged, num_nodes
 
     labels, num_nodes = materialize_and_count(compose(steps[:-1] or steps))
+    release(arcs, *(step.labels for step in steps))
     names = labels.groupBy("label").agg(F.min("node").alias("community"))
     return lookup(labels, names, "label", "node", max_rows=num_nodes).drop("label")
 
@@ -58,9 +68,21 @@ def _wishes(arcs: DataFrame, max_degree: int, total_strength: float) -> DataFram
     )
 
 
-def _granted(wishes: DataFrame, max_degree: int) -> DataFrame:
-    """Label each node with its wish if that neighbour stays put, and with itself otherwise."""
-    staying = wishes.where("wish IS NULL").select("node", "node").toDF("wish", "host")
-    wishes = wishes.withColumn("wish", F.coalesce("wish", "node"))
-    moves = lookup(wishes, staying, "wish", "node", "left", max_degree + 1)
-    return moves.select("node", "strength", F.coalesce("host", "node").alias("label"))
+def _granted(wishes: DataFrame, max_degree: int, seed: int) -> DataFrame:
+    """Label each node with its wish if that neighbour stays put, and with itself otherwise.
+
+    A node stays put if it has no wish, or draws a higher lot than a neighbour that it wishes to
+    join and that wishes to move on itself.
+    """
+
+    def mark_wishes_for(rows: DataFrame, condition: Column, name: str) -> DataFrame:
+        chosen = rows.where(condition).select(F.col("node").alias("wish"), F.lit(True).alias(name))
+        return lookup(rows, chosen, "wish", "node", "left", max_degree + 1).fillna({name: False})
+
+    own_lot, other_lot = (F.xxhash64(node, F.lit(seed)) for node in ("node", "wish"))
+    is_content = F.col("wish") == F.col("node")
+    stays = is_content | (F.col("in_chain") & (own_lot > other_lot))
+    rows = wishes.withColumn("wish", F.coalesce("wish", "node"))
+    rows = mark_wishes_for(mark_wishes_for(rows, ~is_content, "in_chain"), stays, "is_welcome")
+    label = F.when(F.col("is_welcome") & ~stays, F.col("wish")).otherwise(F.col("node"))
+    return rows.select("node", "strength", label.alias("label"))

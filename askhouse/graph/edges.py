@@ -1,12 +1,17 @@
 """Small operations on edge lists."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askhouse.operators.joins import lookup
+from askhouse.operators.skew import HotKeys
+from askhouse.settings import shuffle_partitions
+
+_MIN_EDGES_PER_PARTITION = 25_000
 
 
 class Labelling(NamedTuple):
@@ -17,6 +22,25 @@ class Labelling(NamedTuple):
     max_degree: int
 
 
+@contextmanager
+def placed_by(edges: DataFrame, end: str, num_edges: int) -> Iterator[tuple[DataFrame, HotKeys]]:
+    """Give written edges salted, partitioned and sorted by one end, and the hot keys of that end.
+
+    They are cached in that form, so an iteration shuffles only what it joins to them. A cached
+    partition that is lost is rebuilt from the written edges.
+    """
+    other_end = "dst" if end == "src" else "src"
+    hot = HotKeys.find(edges, end, other_end, num_edges)
+    useful = num_edges // _MIN_EDGES_PER_PARTITION + 1
+    partitions = min(useful, shuffle_partitions(edges.sparkSession))
+    placed = hot.scatter(edges, other_end).repartition(partitions, *hot.join_columns)
+    placed = placed.sortWithinPartitions(*hot.join_columns).persist()
+    try:
+        yield placed, hot
+    finally:
+        placed.unpersist()
+
+
 def reversed_edges(edges: DataFrame) -> DataFrame:
     return edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
 

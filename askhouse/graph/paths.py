@@ -1,13 +1,19 @@
 """Following directed edges: to the end of a chain, or to the nearest goal."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from askhouse.graph.edges import placed_by
 from askhouse.operators.joins import lookup, union_all
-from askhouse.operators.skew import HotKeys
-from askhouse.storage.scratch import materialize, materialize_and_count, materialize_and_measure
+from askhouse.storage.scratch import (
+    materialize,
+    materialize_and_count,
+    materialize_and_measure,
+    materialize_in_scope,
+    release,
+)
+
+_MAX_ROUTE_PARTS = 8
 
 
 def follow_chains(pointers: DataFrame, length: str | None = None) -> DataFrame:
@@ -50,46 +56,89 @@ def nearest_goals(edges: DataFrame, goals: DataFrame, shortcut_after: int = 10)
     backwards from all goals at once, and most graphs are done within a few steps. After
     ``shortcut_after`` steps, and each time their number has doubled, dead ends are cut off and
     chains are collapsed, so that long ones are not walked node by node.
+
+    A step shuffles and writes only the routes that it finds; the edges stay where they are.
     """
-    start = {"hops": F.lit(0).cast("long"), "goal": F.col("node"), "fresh": F.lit(True)}
-    best = goals = materialize(goals.toDF("node").withColumns(start))
-    edges, num_edges = _shortest_edges(edges.withColumn("length", F.lit(1)))
-    hot = HotKeys.find(edges, "dst", "src", num_edges)
-
-    route = F.struct("hops", "goal", "fresh")
-    for step in count():
-        frontier = best.where("fresh")
-        if step == shortcut_after:
-            edges, num_edges = _shortcuts(edges, num_edges, goals)
-            hot = HotKeys.find(edges, "dst", "src", num_edges)
-            frontier, shortcut_after = best, 2 * step
-        frontier = hot.replicate(frontier.withColumnRenamed("node", "dst"))
-        offers = hot.scatter(edges, "src").join(frontier, hot.join_columns)
-        offers = offers.select("src", F.col("hops") + F.col("length"), "goal", F.lit(True))
-        # An offer that only equals the known route loses to it, as false sorts first.
-        routes = best.withColumn("fresh", F.lit(False)).union(offers)
-        routes = routes.groupBy("node").agg(F.min(route).alias("route")).select("node", "route.*")
-        best, num_improved = materialize_and_measure(routes, F.count_if("fresh"))
-        if not num_improved:
-            return best.where("hops > 0").drop("fresh")
-
-
-def _shortest_edges(edges: DataFrame) -> tuple[DataFrame, int]:
-    """The shortest edge between each two different nodes, written, and the number of them."""
-    pairs = edges.where("src != dst").groupBy("src", "dst")
-    return materialize_and_count(pairs.agg(F.min("length").alias("length")))
-
-
-def _shortcuts(edges: DataFrame, num_edges: int, goals: DataFrame) -> tuple[DataFrame, int]:
+    edges, num_edges = materialize_and_count(_shortest_edges(edges.withColumn("length", F.lit(1))))
+    goals = materialize(goals.toDF("node"))
+    linked = goals.join(edges.select(F.col("dst").alias("node")).distinct(), "node", "left_semi")
+    routes = _Routes()
+    routes.add(linked.withColumns({"hops": F.lit(0).cast("long"), "goal": F.col("node")}))
+
+    num_steps, num_taken = shortcut_after, 0
+    while not _spread(routes, edges, num_edges, num_steps):
+        num_taken += num_steps
+        shorter = materialize_in_scope(_shortcuts, edges, num_edges, goals)
+        release(edges)
+        edges, num_edges, num_steps = shorter, shorter.count(), max(1, num_taken)
+    return routes.best().join(goals, "node", "left_anti")
+
+
+class _Routes:
+    """The routes found so far, in a few written parts. Of a node's routes, the least counts."""
+
+    def __init__(self) -> None:
+        self._sizes: dict[DataFrame, int] = {}
+
+    def best(self) -> DataFrame:
+        return _least_routes(union_all(self._sizes))
+
+    def add(self, routes: DataFrame) -> tuple[DataFrame, int]:
+        """Write and keep these routes. The smaller parts are merged when there are too many."""
+        part, size = materialize_and_count(routes)
+        if len(self._sizes) == _MAX_ROUTE_PARTS:
+            smaller = sorted(self._sizes, key=self._sizes.get)[:-2]
+            merged, merged_size = materialize_and_count(_least_routes(union_all(smaller)))
+            release(*smaller)
+            self._sizes = {old: n for old, n in self._sizes.items() if old not in smaller}
+            self._sizes[merged] = merged_size
+        self._sizes[part] = size
+        return part, size
+
+    def improvements(self, offers: DataFrame) -> DataFrame:
+        """The offers, which must be written, that beat every known route of their node."""
+        rivals = union_all(self._sizes).join(offers, "node", "left_semi")
+        return _least_routes(offers.unionByName(rivals)).join(rivals, offers.columns, "left_anti")
+
+
+def _spread(routes: _Routes, edges: DataFrame, num_edges: int, num_steps: int) -> bool:
+    """Extend the routes backwards by this many edges at most; tell whether none can improve."""
+    frontier = routes.best()
+    with placed_by(edges, "dst", num_edges) as (placed, hot):
+        for _ in range(num_steps):
+            reached = hot.replicate(frontier.withColumnRenamed("node", "dst"))
+            offers = placed.join(reached, hot.join_columns).select(
+                F.col("src").alias("node"), (F.col("hops") + F.col("length")).alias("hops"), "goal"
+            )
+            offers = materialize(_least_routes(offers))
+            frontier, num_improved = routes.add(routes.improvements(offers))
+            release(offers)
+            if not num_improved:
+                return True
+    return False
+
+
+def _least_routes(routes: DataFrame) -> DataFrame:
+    least = F.min(F.struct("hops", "goal")).alias("route")
+    return routes.groupBy("node").agg(least).select("node", "route.*")
+
+
+def _shortest_edges(edges: DataFrame) -> DataFrame:
+    """The shortest edge between each two different nodes."""
+    return edges.where("src != dst").groupBy("src", "dst").agg(F.min("length").alias("length"))
+
+
+def _shortcuts(edges: DataFrame, num_edges: int, goals: DataFrame) -> DataFrame:
     """Fewer and longer edges that give every node the same nearest goal.
 
     A shortest route never turns back and never leaves a goal. So an edge with no way on is of use
     only if it ends at a goal, and one with a single way on can be extended along it.
     """
     edges = lookup(edges, goals.select("node").toDF("src"), "src", "dst", "left_anti", num_edges)
-    ends = goals.select(F.col("node").alias("dst"), "goal")
+    ends = goals.select("node", "node").toDF("dst", "goal")
     marked = lookup(_with_ways_on(edges, num_edges), ends, "dst", "src", "left", num_edges)
-    edges, num_edges = _shortest_edges(marked.where("num_ways > 0 OR goal IS NOT NULL"))
+    useful = marked.where("num_ways > 0 OR goal IS NOT NULL")
+    edges, num_edges = materialize_and_count(_shortest_edges(useful))
 
     steps = materialize(_with_ways_on(edges, num_edges))
     edge = F.array("src", "dst")
