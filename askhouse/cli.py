@@ -12,6 +12,7 @@ from askhouse.plans.bronze import past_loads, run_bronze
 from askhouse.plans.catalog import list_tables, preview, run_sql
 from askhouse.plans.gold import run_gold
 from askhouse.plans.profiles import PROFILES, Profile
+from askhouse.plans.purge import posts_voted_deleted, purge_posts
 from askhouse.plans.refresh import refresh
 from askhouse.plans.report import report_table
 from askhouse.plans.silver import run_silver
@@ -44,13 +45,15 @@ def _source(spark: SparkSession, args: Namespace) -> Source:
 
 
 def _profile(args: Namespace) -> Profile:
-    profile = PROFILES[args.profile]
-    return replace(profile, years=tuple(args.years)) if args.years else profile
+    options = ("years", "silver_audit_column", "gold_audit_column")
+    chosen = {name: value for name in options if (value := getattr(args, name, None))}
+    return replace(PROFILES[args.profile], **chosen)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load bronze, silver and gold in order."""
-    counts = refresh(_source(spark, args), _lake(spark, args), _profile(args), args.load_time)
+    source, lake = _source(spark, args), _lake(spark, args)
+    counts = refresh(source, lake, _profile(args), args.load_time, years=args.years)
     return report_table(spark, counts)
 
 
@@ -69,11 +72,21 @@ def _silver(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _gold(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compute the metrics from silver and store them."""
-    lake, profile = _lake(spark, args), PROFILES[args.profile]
+    lake, profile = _lake(spark, args), _profile(args)
     counts = run_gold(lake.silver, lake.gold, profile, args.load_time, replace=args.replace)
     return report_table(spark, counts)
 
 
+def _purge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Remove deleted posts and all records about them for good, and correct gold."""
+    lake = _lake(spark, args)
+    if args.ids:
+        deleted = spark.read.parquet(args.ids).select("id")
+    else:
+        deleted = posts_voted_deleted(lake.silver.table("votes").read())
+    return report_table(spark, purge_posts(lake, deleted, _profile(args), args.load_time))
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Process the export files that arrive in a folder."""
     lake = _lake(spark, args)
@@ -101,12 +114,8 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a table that many small loads have split into small files."""
-    layer = getattr(_lake(spark, args), args.layer)
-    table = layer.table(args.table)
-    table.compact()
-    layer.create()
-    layer.publish(table)
+    """Fold the patches and small files of many small loads into a table, for quicker reads."""
+    getattr(_lake(spark, args), args.layer).table(args.table).compact()
 
 
 def _obsolete(spark: SparkSession, args: Namespace) -> None:
@@ -153,6 +162,8 @@ def _parser() -> ArgumentParser:
     profile.add_argument("--profile", choices=PROFILES, default="full")
     years.add_argument("--years", type=int, nargs="+", help="load these years only")
     stamp.add_argument("--load-time", type=datetime.fromisoformat, help="the stamp for new rows")
+    for layer in ("silver", "gold"):
+        stamp.add_argument(f"--{layer}-audit-column", help=f"the name of the stamp in {layer}")
 
     parser = ArgumentParser(prog="askhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -169,6 +180,8 @@ def _parser() -> ArgumentParser:
     add("silver", _silver, lake, catalog, profile, years, stamp)
     gold = add("gold", _gold, lake, catalog, profile, stamp)
     gold.add_argument("--replace", action="store_true", help="drop keys that a metric now lacks")
+    purge = add("purge", _purge, lake, catalog, profile, stamp)
+    purge.add_argument("--ids", help="Parquet with the posts' id; by default, those voted deleted")
     stream = add("stream", _stream, lake)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--arrivals", required=True, help="holds one folder of files per table")

@@ -1,9 +1,10 @@
 """Submit independent Spark actions side by side, so one job's tail does not idle the cluster."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from threading import Event
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -35,3 +36,36 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
             pool.submit(inheritable_thread_target(spark)(guarded), action) for action in actions
         ]
     return [future.result() for future in futures]
+
+
+def run_in_turns(
+    spark: SparkSession, actions: Sequence[Callable[[Callable[[], object]], T]]
+) -> list[T]:
+    """Run the actions side by side, but let them take effect in order, up to the first failure.
+
+    Each action gets a function to call just before it takes effect. That waits for the actions
+    before it, and raises if one has failed. A failure also cancels the later actions' Spark jobs.
+    """
+    context, tags = spark.sparkContext, [uuid4().hex for _ in actions]
+
+    def run(number: int, predecessor: Future) -> T:
+        context.addJobTag(tags[number])
+        try:
+            if predecessor.done():
+                predecessor.result()
+            result = actions[number](predecessor.result)
+            predecessor.result()
+            return result
+        except BaseException:
+            for tag in tags[number + 1 :]:
+                context.cancelJobsWithTag(tag)
+            raise
+        finally:
+            context.removeJobTag(tags[number])
+
+    futures = [Future()]
+    futures[0].set_result(None)
+    with ThreadPoolExecutor(CONCURRENT_LOADS.get(spark)) as pool:
+        for number in range(len(actions)):
+            futures.append(pool.submit(inheritable_thread_target(spark)(run), number, futures[-1]))
+    return [future.result() for future in futures[1:]]

@@ -59,8 +59,8 @@ def valid_comments(comments: DataFrame) -> DataFrame:
 
 
 def valid_badges(badges: DataFrame) -> DataFrame:
-    """Badges with a holder and a name. An empty name passes."""
-    return _without_defects(badges, "badges")
+    """Badges with a holder and a name, which becomes text. An empty name passes."""
+    return _without_defects(badges, "badges").withColumn("name", F.col("name").cast("string"))
 
 
 def reputable_users(users: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from askhouse.plans.gold import upsert_gold
 from askhouse.plans.profiles import FULL, LIGHT, Metric, Profile
 from askhouse.sources.records import read_records, read_tables
 from askhouse.storage.layer import Lake
+from askhouse.storage.scratch import scratch_folder
+from askhouse.storage.table import Table
 
 _log = logging.getLogger(__name__)
 
@@ -31,7 +33,10 @@ def _stored(
 ) -> DataFrame:
     tables = read_tables(spark, location, *metric.inputs, text=text)
     counted = {name: profile.counted_rows(name, rows) for name, rows in tables.items()}
-    table = Lake.at(spark, root).gold.table(metric.table)
+    if root is None:
+        table = Table(spark, f"{scratch_folder(spark, 'gold')}/{metric.table}")
+    else:
+        table = Lake.at(spark, root).gold.table(metric.table)
     upsert_gold(table, metric.compute(counted), metric.keys)
     return table.read().drop(LOAD_DATE)
 

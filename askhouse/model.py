@@ -16,6 +16,7 @@ ANSWER = 2
 # votes.vote_type_id
 UPVOTE = 2
 DOWNVOTE = 3
+DELETION = 10
 
 # posthistory.post_history_type_id
 FIRST_TITLE = 1

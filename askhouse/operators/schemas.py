@@ -3,13 +3,27 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, MapType, NullType, StructType
 
 from askhouse.functions.names import column
 
 # The names under which tables hold a user's id, in order of preference.
 USER_KEY_ALIASES = ("id", "owner_user_id", "user_id", "owner_id")
 
+# The other types that can hold every value of a type.
+_WIDER_TYPES = {
+    "tinyint": ("smallint", "int", "bigint", "float", "double", "string"),
+    "smallint": ("int", "bigint", "float", "double", "string"),
+    "int": ("bigint", "double", "string"),
+    "bigint": ("string",),
+    "float": ("double",),
+    "date": ("timestamp_ntz", "timestamp"),
+    "string": ("binary",),
+    "binary": ("string",),
+}
+_INTEGER_DIGITS = {"tinyint": 3, "smallint": 5, "int": 10, "bigint": 19}
+_UTC_NAMES = ("UTC", "Etc/UTC", "GMT", "Z", "+00:00")
+
 
 class SchemaError(ValueError):
     """Incoming rows do not fit the stored table."""
@@ -19,6 +33,7 @@ def conform(source: DataFrame, schema: StructType, *, drop_unknown: bool = False
     """Give the source's columns the stored spelling and types, matching names in any case.
 
     The source may lack columns. One that the table lacks is an error, unless ``drop_unknown``.
+    So is a type with values that the stored type cannot hold.
     """
     stored = {field.name.lower(): field for field in schema}
     unknown = [name for name in source.columns if name.lower() not in stored]
@@ -29,6 +44,13 @@ def conform(source: DataFrame, schema: StructType, *, drop_unknown: bool = False
         raise SchemaError(f"No shared column. {_both(source.columns, schema.names)}")
     if len({field.name for field in shared.values()}) < len(shared):
         raise SchemaError(f"Some of the columns {source.columns} differ only in case")
+    in_utc = source.sparkSession.conf.get("spark.sql.session.timeZone") in _UTC_NAMES
+    for name, field in shared.items():
+        if not _holds(field.dataType, kind := source.schema[name].dataType, in_utc):
+            raise SchemaError(
+                f"Column {name} is {kind.simpleString()}, "
+                f"and would lose values as the stored {field.dataType.simpleString()}"
+            )
     return source.select(
         *(column(name).cast(field.dataType).alias(field.name) for name, field in shared.items())
     )
@@ -63,6 +85,31 @@ def align_keys(
     return source.withColumnsRenamed(renames), list(renames.values())
 
 
+def _holds(stored: DataType, incoming: DataType, in_utc: bool) -> bool:
+    """Whether a cast loses nothing. Times with and without a zone agree only in a UTC session."""
+    names = stored.simpleString(), incoming.simpleString()
+    match stored, incoming:
+        case _, NullType():
+            return True
+        case ArrayType(), ArrayType():
+            return _holds(stored.elementType, incoming.elementType, in_utc)
+        case MapType(), MapType():
+            parts = (stored.keyType, incoming.keyType), (stored.valueType, incoming.valueType)
+            return all(_holds(*part, in_utc) for part in parts)
+        case StructType(), StructType():
+            return len(stored) == len(incoming) and all(
+                old.name.lower() == new.name.lower() and _holds(old.dataType, new.dataType, in_utc)
+                for old, new in zip(stored, incoming)
+            )
+        case DecimalType(), DecimalType():
+            return 0 <= stored.scale - incoming.scale <= stored.precision - incoming.precision
+        case DecimalType(), _ if names[1] in _INTEGER_DIGITS:
+            return stored.precision - stored.scale >= _INTEGER_DIGITS[names[1]]
+    if set(names) == {"timestamp", "timestamp_ntz"}:
+        return in_utc
+    return names[0] in (names[1], *_WIDER_TYPES.get(names[1], ()))
+
+
 def _pair_for(
     key: str, source: Sequence[str], target: Sequence[str], match_substring: bool
 ) -> tuple[str, str] | None:

@@ -16,6 +16,7 @@ from askhouse.operators.joins import union_all
 from askhouse.plans.profiles import FULL, Profile
 from askhouse.plans.report import RowCount, reported
 from askhouse.sources import Extract, Source
+from askhouse.sources.folders import SWAPPING
 from askhouse.storage.files import Location
 
 # Each load has a folder here, which holds first its new files and then those that they replaced.
@@ -25,21 +26,34 @@ _LOADS = "_loads"
 def land(extract: Extract, root: str) -> list[RowCount]:
     """Write each dataset under snake_case names in place of its earlier load, touching no other.
 
-    Folders are swapped only once the write has succeeded, and the earlier loads are kept.
+    Folders are swapped only once the write has succeeded, and the earlier loads are kept. After a
+    stop in the middle of a swap, scans refuse the table until the dataset is landed again.
     """
     rows, datasets = normalize_names(extract.rows), extract.datasets
     bronze = Location(rows.sparkSession, root)
     load = bronze / f"{_LOADS}/{datasets[0].folder}-{utc_now():%Y%m%dT%H%M%S%f}"
     counts = []
     for dataset, incoming, num_rows in _write(rows, datasets, load / "incoming"):
-        current = bronze / dataset.folder
-        if current.exists():
-            current.move_to(load / dataset.folder)
-        incoming.move_to(current)
+        _swap(bronze, dataset.folder, incoming, load)
         counts.append(reported(dataset.folder, "landed", num_rows))
     return counts
 
 
+def _swap(bronze: Location, folder: str, incoming: Location, load: Location) -> None:
+    """The new files pass through a folder that, for as long as it exists, marks the swap."""
+    (bronze / SWAPPING).make_folder()
+    waiting, current = bronze / SWAPPING / folder, bronze / folder
+    if waiting.exists():
+        # The mark is about to go for a moment, so the stopped swap has to be finished first.
+        if current.exists():
+            current.move_to(load / f"{folder}.stopped")
+        waiting.move_to(current)
+    incoming.move_to(waiting)
+    if current.exists():
+        current.move_to(load / folder)
+    waiting.move_to(current)
+
+
 def _write(
     rows: DataFrame, datasets: Sequence[Dataset], target: Location
 ) -> list[tuple[Dataset, Location, int]]:
@@ -60,9 +74,14 @@ def _write(
 
 
 def past_loads(spark: SparkSession, root: str) -> list[str]:
-    """The folders that hold replaced files and those of failed loads. Call this between loads."""
-    loads = Location(spark, root) / _LOADS
-    return [f"{loads.uri}/{name}" for name in loads.children()]
+    """The folders that hold replaced files and those of failed loads. Call this between loads.
+
+    Earlier files of a dataset whose swap was stopped are not listed.
+    """
+    bronze = Location(spark, root)
+    unfinished = set((bronze / SWAPPING).children())
+    loads = (bronze / _LOADS / name for name in (bronze / _LOADS).children())
+    return [load.uri for load in loads if unfinished.isdisjoint(load.children())]
 
 
 def run_bronze(source: Source, root: str, profile: Profile = FULL) -> list[RowCount]:

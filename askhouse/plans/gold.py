@@ -1,21 +1,23 @@
 """Gold: metric tables computed from silver."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from askhouse.concurrency import run_concurrently
 from askhouse.functions.dates import utc_now
 from askhouse.model import LOAD_DATE
-from askhouse.operators.joins import rows_without_keys
+from askhouse.operators.joins import rows_without_keys, union_all
 from askhouse.operators.schemas import align_keys, conform
 from askhouse.operators.upsert import Upsert
 from askhouse.plans.merge import create_or_merge, create_or_replace, load_stamp
 from askhouse.plans.profiles import FULL, Metric, Profile
 from askhouse.plans.report import RowCount, reported
 from askhouse.storage.layer import AnyLayer, AnyTable
+from askhouse.storage.scratch import materialize, scratch_scope
 
 
 def upsert_gold(
@@ -26,19 +28,22 @@ def upsert_gold(
     *,
     audit_column: str = LOAD_DATE,
     match_substring: bool = False,
+    only_changes: bool = False,
 ) -> int:
     """Merge a metric into its table by key, and return the metric's row count.
 
     Keys that the metric lacks stay. The table keeps its own columns and key names: only shared
     columns are written, and user keys are matched across their aliases. A metric that holds a
-    key twice is refused.
+    key twice is refused. Pass ``only_changes`` for a few rows that are cheap to read again, so
+    that the rest of the table is not rewritten.
     """
     rows = metric.drop(audit_column)
     if table.exists():
         schema = table.schema()
         rows, keys = align_keys(rows, schema.names, keys, match_substring=match_substring)
         rows = conform(rows, schema, drop_unknown=True)
-    return create_or_merge(table, rows, Upsert(keys, on_insert=load_stamp(audit_column, load_time)))
+    upsert = Upsert(keys, on_insert=load_stamp(audit_column, load_time), probe_keys=only_changes)
+    return create_or_merge(table, rows, upsert)
 
 
 def replace_gold(
@@ -65,13 +70,12 @@ def run_gold(
     """Compute the profile's metrics from stored silver, and upsert or replace their tables."""
     load_time = load_time or utc_now()
     store = replace_gold if replace else upsert_gold
+    store = partial(store, load_time=load_time, audit_column=profile.gold_audit_column)
     inputs = _counted_inputs(silver, profile)
     gold.create()
 
     def load(metric: Metric) -> RowCount:
-        table = gold.table(metric.table)
-        num_rows = store(table, metric.compute(inputs), metric.keys, load_time)
-        gold.publish(table)
+        num_rows = store(gold.table(metric.table), metric.compute(inputs), metric.keys)
         return reported(metric.table, "result", num_rows)
 
     def count(name: str) -> RowCount:
@@ -95,6 +99,55 @@ def stale_rows(silver: AnyLayer, gold: AnyLayer, profile: Profile = FULL) -> dic
     }
 
 
+def correct_gold(
+    silver: AnyLayer, gold: AnyLayer, profile: Profile = FULL, load_time: datetime | None = None
+) -> None:
+    """Make the stored gold tables equal their metrics, writing only the rows that differ.
+
+    Unlike an upsert this drops stale keys, and unlike a replacing load it keeps the stamps.
+    """
+    inputs = _counted_inputs(silver, profile)
+    store = partial(upsert_gold, audit_column=profile.gold_audit_column, only_changes=True)
+
+    def correct(metric: Metric) -> None:
+        table = gold.table(metric.table)
+        with scratch_scope():
+            fresh = materialize(metric.compute(inputs))
+            fresh, keys = align_keys(fresh, table.schema().names, metric.keys)
+            fresh = conform(fresh, table.schema(), drop_unknown=True)
+            stored = table.read().select(*fresh.columns)
+            stale = materialize(rows_without_keys(stored.select(*keys), fresh.select(*keys)))
+            store(table, materialize(fresh.subtract(stored)), keys, load_time)
+            table.remove(stale)
+
+    run_concurrently(gold.spark, (partial(correct, metric) for metric in profile.metrics))
+
+
+def stack_metrics(tables: Mapping[str, DataFrame], profile: Profile, *carried: str) -> DataFrame:
+    """All gold tables in one shape: a numeric ``id``, a text ``label``, counts ``n1``, ``n2``...
+
+    The ``carried`` columns follow unchanged.
+    """
+    parts = []
+    for metric in profile.metrics:
+        rows = tables[metric.table]
+        types = dict(rows.dtypes)
+        keys = {"id": F.lit(None), "label": F.lit(None)}
+        keys |= {"label" if types[key] == "string" else "id": F.col(key) for key in metric.keys}
+        counts = [name for name in types if types[name] == "bigint" and name not in metric.keys]
+        parts.append(
+            rows.select(
+                F.lit(metric.table).alias("gold_table"),
+                keys["id"].cast("long").alias("id"),
+                keys["label"].cast("string").alias("label"),
+                *(F.col(name).alias(f"n{number}") for number, name in enumerate(counts, 1)),
+                *carried,
+            )
+        )
+    stacked = union_all(parts)
+    return stacked.select(*stacked.drop(*carried).columns, *carried)
+
+
 def _counted_inputs(silver: AnyLayer, profile: Profile) -> dict[str, DataFrame]:
     names = profile.gold_inputs()
     return {name: profile.counted_rows(name, silver.table(name).read()) for name in names}

@@ -9,8 +9,9 @@ from askhouse.functions.dates import moment, utc_now
 from askhouse.metrics.activity import vote_stats_per_post
 from askhouse.metrics.inputs import updown_votes
 from askhouse.model import DOWNVOTE, LOAD_DATE, UPVOTE
-from askhouse.operators.joins import rows_with_keys, union_all
-from askhouse.plans.silver import upsert_silver
+from askhouse.operators.joins import union_all
+from askhouse.operators.upsert import upsert_rows
+from askhouse.plans.silver import prepare_delivery, upsert_silver
 from askhouse.storage.scratch import materialize
 from askhouse.storage.table import Table
 
@@ -23,6 +24,7 @@ def apply_vote_delivery(
     """Upsert newer votes into silver, correct the counts, and return the affected ``post_id``s.
 
     A flipped or moved vote leaves its old count, and a post left without votes loses its row.
+    Only the delivered votes and the affected counts are written.
 
     The counts record which silver version they reflect. If that is not the current one, because
     a run stopped between the two writes or another job wrote either table, they are counted
@@ -31,29 +33,33 @@ def apply_vote_delivery(
     load_time = load_time or utc_now()
     before = {"votes": votes.version_number(), "stats": stats.version_number()}
     in_step = stats.exists() and stats.progress() == before
-    upsert_silver(votes, delivery, load_time, only_newer=True)
     after = {name: number + 1 for name, number in before.items()}
 
     if not in_step:
+        upsert_silver(votes, delivery, load_time, only_newer=True)
         counts = vote_stats_per_post(updown_votes(votes.read()))
         stats.replace(counts.withColumn(LOAD_DATE, moment(load_time)), progress=after)
         return stats.read().select("post_id")
 
-    changes = materialize(_count_changes(votes, before["votes"], delivery.select("id")))
-    stamped = changes.withColumn(LOAD_DATE, moment(load_time))
-    stats.rewrite(lambda stored: _add_counts(stored, stamped), changes.select("post_id"), after)
+    rows, upsert = prepare_delivery(votes, delivery, load_time, only_newer=True)
+    old = materialize(votes.rows_with_keys(rows.select("id")))
+    new = materialize(upsert_rows(old, rows, upsert))
+    votes.patch(upsert.keys, new)
+
+    changes = materialize(_count_changes(old, new))
+    stored = stats.rows_with_keys(changes.select("post_id"))
+    totals = _add_counts(stored, changes.withColumn(LOAD_DATE, moment(load_time)))
+    emptied = totals.where("total_votes = 0").select("post_id")
+    stats.patch(["post_id"], totals.where("total_votes > 0"), emptied, after)
     return changes.select("post_id")
 
 
-def _count_changes(votes: Table, old_version: int, ids: DataFrame) -> DataFrame:
+def _count_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per post that one of these votes is or was on, by how much each count has moved."""
-    signed = union_all(
-        rows.select("id", "post_id", "vote_type_id", F.lit(sign).alias("sign"))
-        for rows, sign in ((votes.read(old_version), -1), (votes.read(), 1))
+    delivered = union_all(
+        rows.select("post_id", "vote_type_id", F.lit(sign).alias("sign")).dropna(subset="post_id")
+        for rows, sign in ((old, -1), (new, 1))
     )
-    if key_filter := votes.filter_for(ids):
-        signed, _ = key_filter.split(signed)
-    delivered = rows_with_keys(signed.dropna(subset="post_id"), ids)
     up, down = (
         F.sum(F.when(F.col("vote_type_id") == kind, F.col("sign")).otherwise(0))
         for kind in (UPVOTE, DOWNVOTE)
@@ -64,5 +70,5 @@ def _count_changes(votes: Table, old_version: int, ids: DataFrame) -> DataFrame:
 def _add_counts(stored: DataFrame, changes: DataFrame) -> DataFrame:
     both = union_all([stored, changes.withColumnRenamed(LOAD_DATE, "_new_stamp")])
     stamp = F.coalesce(F.min(LOAD_DATE), F.min("_new_stamp")).alias(LOAD_DATE)
-    totals = both.groupBy("post_id").agg(*(F.sum(name).alias(name) for name in _COUNTS), stamp)
-    return totals.where("total_votes > 0")
+    sums = (F.sum(name).alias(name) for name in _COUNTS)
+    return materialize(both.groupBy("post_id").agg(*sums, stamp))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from askhouse.metrics import activity, inputs, tags
-from askhouse.model import TABLES, YEARLY_TABLES, Dataset
+from askhouse.model import LOAD_DATE, TABLES, YEARLY_TABLES, Dataset
 
 
 @dataclass(frozen=True)
@@ -32,6 +32,9 @@ class Profile:
     # The first and last year of the posts that gold counts; None leaves that end open.
     post_years: tuple[int | None, int | None]
     metrics: tuple[Metric, ...]
+    # The columns that tell when a key was first stored.
+    silver_audit_column: str = LOAD_DATE
+    gold_audit_column: str = LOAD_DATE
 
     def datasets(self, table: str) -> list[Dataset]:
         """The datasets that bronze lands of this table."""

@@ -5,9 +5,9 @@ and returns what is stored afterwards. Use them to rehearse a load, or to see wh
 does to real data, without touching a production lake.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +19,22 @@ from askhouse.operators.changes import compare_values
 from askhouse.operators.joins import union_all
 from askhouse.plans.bronze import inventory, run_bronze
 from askhouse.plans.catalog import list_tables, run_sql
-from askhouse.plans.gold import replace_gold, run_gold, stale_rows, upsert_gold
+from askhouse.plans.gold import replace_gold, run_gold, stack_metrics, stale_rows, upsert_gold
 from askhouse.plans.incremental import apply_vote_delivery
-from askhouse.plans.profiles import BADGES, FULL, LIGHT, TOP_SINGLE_TAGS, VOTE_STATS, Profile
+from askhouse.plans.profiles import (
+    BADGES,
+    FULL,
+    LIGHT,
+    POST_COUNTS,
+    TOP_SINGLE_TAGS,
+    VOTE_STATS,
+    Profile,
+)
+from askhouse.plans.purge import posts_voted_deleted, purge_posts
 from askhouse.plans.refresh import refresh
 from askhouse.plans.report import RowCount, report_table
 from askhouse.plans.silver import load_deliveries, run_silver, upsert_silver
+from askhouse.plans.tombstones import POST_REFERENCES
 from askhouse.sources.exports import Exports
 from askhouse.storage.layer import Lake
 
@@ -103,36 +113,16 @@ def silver_load_full(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _stacked(tables: Mapping[str, DataFrame], profile: Profile) -> DataFrame:
-    """All gold tables in one shape: a numeric ``id``, a text ``label``, counts ``n1``, ``n2``..."""
-    parts = []
-    for metric in profile.metrics:
-        rows = tables[metric.table]
-        types = dict(rows.dtypes)
-        keys = {"id": F.lit(None), "label": F.lit(None)}
-        keys |= {"label" if types[key] == "string" else "id": F.col(key) for key in metric.keys}
-        counts = [name for name in types if types[name] == "bigint" and name not in metric.keys]
-        parts.append(
-            rows.select(
-                F.lit(metric.table).alias("gold_table"),
-                keys["id"].cast("long").alias("id"),
-                keys["label"].cast("string").alias("label"),
-                *(F.col(name).alias(f"n{number}") for number, name in enumerate(counts, 1)),
-            )
-        )
-    return union_all(parts)
-
-
 def gold_load_full(spark: SparkSession, location: str) -> DataFrame:
     """Store silver, load the full profile's five gold tables, and return all their rows."""
     lake, _ = _load_once(Exports(spark, location), FULL, FULL.gold_inputs())
-    return _stacked({table.name: table.read() for table in lake.gold.tables()}, FULL)
+    return stack_metrics({table.name: table.read() for table in lake.gold.tables()}, FULL)
 
 
 def gold_load_light(spark: SparkSession, location: str) -> DataFrame:
     """Store silver, load the light profile's four gold tables, and return all their rows."""
     lake, _ = _load_once(Exports(spark, location), LIGHT, LIGHT.gold_inputs())
-    return _stacked({table.name: table.read() for table in lake.gold.tables()}, LIGHT)
+    return stack_metrics({table.name: table.read() for table in lake.gold.tables()}, LIGHT)
 
 
 def gold_stale_rows(spark: SparkSession, location: str) -> DataFrame:
@@ -141,7 +131,7 @@ def gold_stale_rows(spark: SparkSession, location: str) -> DataFrame:
     lake, _ = _load_once(exports.before(LIGHT_FIRST_LOAD), LIGHT, tables)
     later = exports.since(LIGHT_FIRST_LOAD)
     load_deliveries(lake.silver, {table: later.delivery(table) for table in tables})
-    return _stacked(stale_rows(lake.silver, lake.gold, LIGHT), LIGHT)
+    return stack_metrics(stale_rows(lake.silver, lake.gold, LIGHT), LIGHT)
 
 
 def refresh_full(spark: SparkSession, location: str) -> DataFrame:
@@ -170,6 +160,37 @@ def silver_votes_replay(spark: SparkSession, location: str) -> DataFrame:
     return votes.read()
 
 
+def silver_nightly_upsert(spark: SparkSession, location: str) -> DataFrame:
+    """Silver votes after the archive's last night is upserted into all earlier ones."""
+    exports, votes = Exports(spark, location), Lake.at(spark).silver.table("votes")
+    last_export = exports.rows("votes").agg(F.max("exported_at")).first()[0]
+    night = datetime.combine(last_export or LAST_LOAD, time.min)
+    upsert_silver(votes, exports.before(night).delivery("votes"), LAST_LOAD - timedelta(days=1))
+    upsert_silver(votes, exports.since(night).delivery("votes"), LAST_LOAD)
+    return votes.read()
+
+
+def purge_deleted_posts(spark: SparkSession, location: str) -> DataFrame:
+    """The keys left in silver and gold after a purge of the posts voted deleted and a full reload.
+
+    Gold rows come with their ``total`` of posts or votes.
+    """
+    exports, profile = Exports(spark, location), replace(FULL, metrics=(POST_COUNTS, VOTE_STATS))
+    lake, _ = _load_once(exports, profile, list(POST_REFERENCES))
+    purge_posts(lake, posts_voted_deleted(lake.silver.table("votes").read()), profile)
+    load_deliveries(lake.silver, {table: exports.delivery(table) for table in POST_REFERENCES})
+    run_gold(lake.silver, lake.gold, profile)
+
+    totals = {lake.silver.table(name): F.lit(None).cast("long") for name in POST_REFERENCES}
+    totals[lake.gold.table(POST_COUNTS.table)] = F.col("total_posts")
+    totals[lake.gold.table(VOTE_STATS.table)] = F.col("total_votes")
+    return union_all(
+        rows.select(F.lit(table.name), rows.columns[0], total).toDF("table_name", "id", "total")
+        for table, total in totals.items()
+        for rows in [table.read()]
+    )
+
+
 def silver_comments_year_backfill(
     spark: SparkSession, location: str, years: Sequence[int] = (2020,)
 ) -> DataFrame:

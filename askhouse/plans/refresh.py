@@ -1,7 +1,8 @@
 """The whole refresh: bronze, then silver, then gold."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from askhouse.functions.dates import utc_now
@@ -22,16 +23,21 @@ def refresh(
     profile: Profile = FULL,
     load_time: datetime | None = None,
     retries: int = 1,
+    years: Sequence[int] | None = None,
 ) -> list[RowCount]:
     """Load the three layers in order, each from what the one before has stored.
 
     A layer that fails is tried again; if it keeps failing, no later layer starts. Every step can
     be repeated without harm, so a stopped refresh is restarted by running it again.
+
+    With ``years``, bronze lands these years instead of the profile's, and silver reads no others.
     """
     load_time = load_time or utc_now()
+    if years is not None:
+        profile = replace(profile, years=tuple(years))
     layers = {
         "bronze": lambda: run_bronze(source, lake.bronze, profile),
-        "silver": lambda: run_silver(lake.bronze, lake.silver, profile, load_time),
+        "silver": lambda: run_silver(lake.bronze, lake.silver, profile, load_time, years),
         "gold": lambda: run_gold(lake.silver, lake.gold, profile, load_time),
     }
     return [count for name, load in layers.items() for count in _attempt(name, load, retries)]

@@ -12,7 +12,7 @@ _log = logging.getLogger(__name__)
 
 class RowCount(NamedTuple):
     table_name: str
-    # One of landed, read, deduplicated, filtered and result.
+    # One of landed, read, deduplicated, filtered, result and purged.
     stage: str
     num_rows: int
 

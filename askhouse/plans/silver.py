@@ -1,13 +1,13 @@
 """Silver: one row per id, kept current by upserts."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askhouse.concurrency import run_concurrently
+from askhouse.concurrency import run_concurrently, run_in_turns
 from askhouse.functions.dates import utc_now
 from askhouse.model import LOAD_DATE, YEARLY_TABLES
 from askhouse.operators.dedup import deduplicate
@@ -17,6 +17,7 @@ from askhouse.operators.upsert import Upsert
 from askhouse.plans.merge import create_or_merge, load_stamp
 from askhouse.plans.profiles import FULL, Profile
 from askhouse.plans.report import RowCount, reported
+from askhouse.plans.tombstones import without_purged
 from askhouse.sources.folders import scan_static, scan_yearly
 from askhouse.storage.layer import AnyLayer, AnyTable
 
@@ -34,8 +35,24 @@ def upsert_silver(
 
     The first load fixes the schema. A later one may lack columns, but one with a new column is
     refused. The incoming row wins even over a newer stored row, so that a reload can correct the
-    table; pass ``only_newer`` where deliveries arrive out of order.
+    table; pass ``only_newer`` where deliveries arrive out of order. Purged records stay out.
     """
+    options = {"key": key, "only_newer": only_newer, "audit_column": audit_column}
+    rows, upsert = prepare_delivery(table, delivery, load_time, **options)
+    by_year = "year" if ("year", "string") in rows.dtypes else None
+    return create_or_merge(table, rows, upsert, by_year)
+
+
+def prepare_delivery(
+    table: AnyTable,
+    delivery: DataFrame,
+    load_time: datetime | None,
+    *,
+    key: str = "id",
+    only_newer: bool = False,
+    audit_column: str = LOAD_DATE,
+) -> tuple[DataFrame, Upsert]:
+    """The rows that :func:`upsert_silver` merges, and the rules by which it does."""
     rows = delivery.drop(audit_column)
     if table.exists():
         rows = conform(rows, table.schema())
@@ -51,21 +68,27 @@ def upsert_silver(
         only_if_greater=exported_at if only_newer else None,
         probe_keys=True,
     )
-    by_year = "year" if ("year", "string") in rows.dtypes else None
-    return create_or_merge(table, rows, upsert, by_year)
+    return without_purged(table, rows, upsert), upsert
 
 
 def load_deliveries(
-    silver: AnyLayer, deliveries: Mapping[str, DataFrame], load_time: datetime | None = None
+    silver: AnyLayer,
+    deliveries: Mapping[str, DataFrame],
+    load_time: datetime | None = None,
+    audit_column: str = LOAD_DATE,
 ) -> list[RowCount]:
-    """Upsert each delivery into the table of its name. An error leaves finished tables stored."""
+    """Upsert each delivery into the table of its name, stopping at the first error.
+
+    Tables are written side by side but committed in order. So those before a failed one are
+    stored, and none after it.
+    """
     load_time = load_time or utc_now()
     silver.create()
 
-    def load(name: str) -> RowCount:
+    def load(name: str, wait_for_turn: Callable[[], object]) -> RowCount:
         table = silver.table(name)
-        num_keys = upsert_silver(table, deliveries[name], load_time)
-        silver.publish(table)
+        table.before_commit = wait_for_turn
+        num_keys = upsert_silver(table, deliveries[name], load_time, audit_column=audit_column)
         return reported(name, "deduplicated", num_keys)
 
     # Parquet answers a count from its footers. Observing the scan instead would count rows
@@ -73,8 +96,8 @@ def load_deliveries(
     def count(name: str) -> RowCount:
         return reported(name, "read", deliveries[name].count())
 
-    actions = [partial(action, name) for action in (load, count) for name in deliveries]
-    return run_concurrently(silver.spark, actions)
+    stored = run_in_turns(silver.spark, [partial(load, name) for name in deliveries])
+    return stored + run_concurrently(silver.spark, (partial(count, name) for name in deliveries))
 
 
 def run_silver(
@@ -93,7 +116,8 @@ def run_silver(
         return scan_static(spark, bronze_root, table)
 
     scans = run_concurrently(spark, (partial(scan, table) for table in profile.curated))
-    return load_deliveries(silver, dict(zip(profile.curated, scans)), load_time)
+    deliveries = dict(zip(profile.curated, scans))
+    return load_deliveries(silver, deliveries, load_time, profile.silver_audit_column)
 
 
 def year_coverage(bronze_root: str, table: AnyTable, filled: Mapping[str, str]) -> DataFrame:

@@ -18,12 +18,9 @@ class Setting(NamedTuple):
 # A hot key is split into shards of about this many rows. A smaller key is never split.
 ROWS_PER_SHARD = Setting("spark.askhouse.rowsPerShard", 50_000)
 
-# The most 64-bit words in the filter of changed keys that an upsert broadcasts. With up to five
-# keys per word, about 98% of the untouched rows skip the shuffle.
-KEY_FILTER_WORDS = Setting("spark.askhouse.keyFilterWords", 1 << 22)
-
-# A table below this size is rewritten whole: that is cheaper than finding what changed.
-SMALL_TABLE_BYTES = Setting("spark.askhouse.smallTableBytes", 256 * 1024 * 1024)
+# A table's patches may hold this many rows for every hundred that it has. A larger change
+# rewrites the table instead. More means cheaper loads and dearer reads.
+PATCH_PERCENT = Setting("spark.askhouse.patchPercent", 33)
 
 # How many tables of one layer are loaded at the same time.
 CONCURRENT_LOADS = Setting("spark.askhouse.concurrentLoads", 8)

@@ -1,23 +1,39 @@
-"""Reading bronze: Parquet folders ``<table>`` and ``<table>_<year>``."""
+"""Reading bronze: Parquet folders ``<table>`` and ``<table>_<year>``, and what streams landed."""
 
+from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askhouse.functions.names import normalize_names
+from askhouse.functions.names import column, normalize_names, snake_case
 from askhouse.functions.text import year_from_path
 from askhouse.model import Dataset
 from askhouse.operators.joins import union_all
 from askhouse.sources.exports import with_text_year
 from askhouse.storage.files import Location
 
+# New files wait here while they change places with a dataset's old ones.
+SWAPPING = "_swapping"
+
 _FILES = "*.parquet"
+# Where this log is, Spark reads only the files that a stream has entered in it.
+_STREAM_LOG = "_spark_metadata"
+
 
+def streamed_folder(root: str, table: str) -> str:
+    """Where a stream lands the table, apart from the folders that batch loads replace."""
+    return f"{root}/_streamed/{table}"
 
-def scan_static(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """The ``*.parquet`` files of one folder, with their own schema and snake_case names."""
-    return normalize_names(spark.read.parquet(f"{root}/{folder}", pathGlobFilter=_FILES))
+
+def scan_static(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A table without years: its folder under snake_case names, and its streamed rows."""
+    bronze = Location(spark, root)
+    _refuse_broken_swaps(bronze, table)
+    parts = _streamed(spark, root, table)
+    if not parts or (bronze / table).exists():
+        parts.insert(0, _scan_folder(spark, bronze / table))
+    return union_all(parts)
 
 
 def scan_yearly(
@@ -25,30 +41,60 @@ def scan_yearly(
 ) -> DataFrame:
     """Every ``<table>_*`` folder, or those of the given years, as one table with a ``year``.
 
-    Folders may differ in the spelling, order and presence of columns. Each is read with its own
-    schema, because a read of them all would silently give nulls for the other spelling. The year
-    is a constant of its folder, so a filter on it skips the other folders unread.
-
-    Rows that a stream has landed, in ``<table>/file_year=<year>``, are included.
+    Folders, and the files in one, may differ in the spelling, order and presence of columns. The
+    year is a constant of its folder, so a filter on it skips the other folders unread. Streamed
+    rows are included.
     """
     bronze = Location(spark, root)
+    _refuse_broken_swaps(bronze, table)
     present = bronze.children()
+    by_column = _streamed(spark, root, table)
+    if table in present:
+        by_column.append(_scan_folder(spark, bronze / table))
     if years is None:
         named = (name for name in present if name.startswith(f"{table}_"))
         folders = [name for name in named if (bronze / name).last_match(_FILES)]
     else:
         years = sorted(set(years))
-        folders = [Dataset(table, year).folder for year in years]
+        by_column = [rows.where(F.col("file_year").isin(years)) for rows in by_column]
+        named = (Dataset(table, year).folder for year in years)
+        folders = [name for name in named if name in present or not by_column]
 
-    parts = []
-    if table in present:
-        streamed = scan_static(spark, root, table)
-        wanted = streamed if years is None else streamed.where(F.col("file_year").isin(years))
-        parts.append(with_text_year(wanted))
-        folders = [folder for folder in folders if folder in present]
+    parts = [with_text_year(rows) for rows in by_column]
     for folder in folders:
         year = year_from_path(F.lit(f"{folder}/"))
-        parts.append(scan_static(spark, root, folder).withColumn("year", year))
+        parts.append(_scan_folder(spark, bronze / folder).withColumn("year", year))
     if not parts:
         raise FileNotFoundError(f"There is no {table}_* folder under {root}")
     return union_all(parts)
+
+
+def _refuse_broken_swaps(bronze: Location, table: str) -> None:
+    for folder in (bronze / SWAPPING).children():
+        if folder == table or folder.startswith(f"{table}_"):
+            raise OSError(f"A load of {folder} is running or was stopped halfway; land it again")
+
+
+def _streamed(spark: SparkSession, root: str, table: str) -> list[DataFrame]:
+    folder = Location(spark, streamed_folder(root, table))
+    has_files = folder.last_match(_FILES) or folder.last_match("file_year=*")
+    return [spark.read.parquet(folder.uri)] if has_files else []
+
+
+def _scan_folder(spark: SparkSession, folder: Location) -> DataFrame:
+    """All columns of all files, with the spellings of a name joined into one column."""
+    if (folder / _STREAM_LOG).exists():
+        raise ValueError(f"{folder.uri} holds a stream's output, which belongs under _streamed")
+    rows = spark.read.parquet(folder.uri, pathGlobFilter=_FILES, mergeSchema=True)
+    spellings = defaultdict(list)
+    for name in rows.columns:
+        spellings[snake_case(name)].append(name)
+    if len(spellings) == len(rows.columns):
+        return normalize_names(rows)
+
+    for names in spellings.values():
+        values = [column(name) for name in names]
+        if len(values) > 1 and not rows.where(F.least(*values) != F.greatest(*values)).isEmpty():
+            raise ValueError(f"Columns {names} get the same snake_case name, but differ in a row")
+    joined = (F.coalesce(*map(column, names)).alias(name) for name, names in spellings.items())
+    return rows.select(*joined)

@@ -45,8 +45,10 @@ class RemoteFile:
         with urlopen(request, timeout=_TIMEOUT_SECONDS) as response:
             if response.headers.get("ETag") != self.etag:
                 raise OSError(f"{self.url} changed while it was being read")
-            if response.status != HTTPStatus.PARTIAL_CONTENT:
-                _skip(response, start)
+            if self.url.startswith("file:"):
+                response.seek(start)
+            elif start and response.status != HTTPStatus.PARTIAL_CONTENT:
+                raise OSError(f"{self.url} is not served in ranges; copy it to shared storage")
             data = response.read(length)
         if len(data) != length:
             raise OSError(f"{self.url} gave {len(data)} of {length} bytes at offset {start}")
@@ -56,12 +58,6 @@ class RemoteFile:
         return pq.ParquetFile(_Cursor(self), coerce_int96_timestamp_unit="us")
 
 
-def _skip(response: io.BufferedIOBase, length: int) -> None:
-    """Read past the start of a response from a server that ignores ranges."""
-    while length > 0 and (chunk := response.read(min(length, 1 << 20))):
-        length -= len(chunk)
-
-
 class _Cursor(io.RawIOBase):
     """A seekable file object over a remote file."""
 
@@ -94,7 +90,8 @@ def read_http_parquet(
     """All rows and columns of the file, in tasks of about ``task_bytes`` of decoded data."""
     file = RemoteFile.at(url)
     footer = file.open_parquet()
-    fields = [(f.name, _SIGNED_TYPES.get(f.type, f.type)) for f in footer.schema_arrow]
+    leaves = (leaf.physical_type for leaf in footer.schema)
+    fields = [(field.name, _as_spark_reads(field.type, leaves)) for field in footer.schema_arrow]
     schema = from_arrow_schema(pa.schema(fields), prefer_timestamp_ntz=True)
     batch_schema = to_arrow_schema(schema)
     splits = _split_row_groups(footer.metadata, task_bytes)
@@ -110,6 +107,17 @@ def read_http_parquet(
     )
 
 
+def _as_spark_reads(kind: pa.DataType, leaves: Iterator[str]) -> pa.DataType:
+    """The type that Spark's own reader gives, from the physical types of the next leaf columns."""
+    if pa.types.is_struct(kind):
+        return pa.struct([(field.name, _as_spark_reads(field.type, leaves)) for field in kind])
+    if pa.types.is_map(kind):
+        return pa.map_(*(_as_spark_reads(part, leaves) for part in (kind.key_type, kind.item_type)))
+    if pa.types.is_nested(kind):
+        return pa.list_(_as_spark_reads(kind.value_type, leaves))
+    return pa.timestamp("us", "UTC") if next(leaves) == "INT96" else _SIGNED_TYPES.get(kind, kind)
+
+
 def _split_row_groups(metadata: pq.FileMetaData, task_bytes: int) -> list[list[int]]:
     splits: dict[int, list[int]] = {}
     offset = 0

@@ -13,9 +13,12 @@ from askhouse.sources import Extract
 from askhouse.sources.http import read_http_parquet
 
 
-def read_url(spark: SparkSession, url: str) -> DataFrame:
-    """The Parquet file at a web address or file system URI. A missing one fails at once."""
-    if urlsplit(url).scheme in ("http", "https"):
+def read_url(spark: SparkSession, url: str, ranged: bool = False) -> DataFrame:
+    """The Parquet file at a web address or file system URI. A missing one fails at once.
+
+    With ``ranged``, a ``file:`` URL is read in the same way as a web address.
+    """
+    if urlsplit(url).scheme in (("http", "https", "file") if ranged else ("http", "https")):
         return read_http_parquet(spark, url)
     return spark.read.parquet(url)
 
@@ -37,15 +40,16 @@ def read_yearly_urls(spark: SparkSession, base_url: str, years: Iterable[int]) -
 
 @dataclass(frozen=True)
 class PublishedFiles:
-    """A bronze source over the files published under ``base_url``."""
+    """A bronze source over the files published under ``base_url``; see :func:`read_url`."""
 
     spark: SparkSession
     base_url: str
+    ranged: bool = False
 
     def read(self, dataset: Dataset) -> DataFrame:
         stem = f"{self.base_url.rstrip('/')}/{dataset.table}"
         url = f"{stem}.parquet" if dataset.year is None else year_url(stem, dataset.year)
-        return read_url(self.spark, url)
+        return read_url(self.spark, url, self.ranged)
 
     def extracts(self, datasets: Sequence[Dataset]) -> list[Extract]:
         return [Extract(self.read(dataset), [dataset]) for dataset in datasets]

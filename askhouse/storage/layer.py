@@ -13,7 +13,7 @@ from askhouse.functions.names import quoted
 from askhouse.storage.files import Location
 from askhouse.storage.managed import ManagedLayer, ManagedTable
 from askhouse.storage.scratch import scratch_folder
-from askhouse.storage.table import Table, Version
+from askhouse.storage.table import REMOVED, Table, Version
 
 # The folder name that Spark gives to a null or empty partition value.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -36,7 +36,8 @@ class Layer:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {path}")
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/{name}")
+        """A table whose every write also moves its SQL name on."""
+        return Table(self.spark, f"{self.path}/{name}", on_commit=self.publish)
 
     def tables(self) -> list[Table]:
         """The layer's tables, found from storage alone."""
@@ -45,6 +46,7 @@ class Layer:
 
     def publish(self, table: Table) -> None:
         """Point the SQL name of a table at its current version."""
+        self.create()
         view = f"{quoted(self.name)}.{quoted(table.name)}"
         query = _select(f"{self._root.absolute_uri()}/{table.name}", table.version())
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
@@ -83,7 +85,26 @@ def _catalog_is_shared(spark: SparkSession) -> bool:
 
 
 def _select(path: str, state: Version) -> str:
-    """A query for the version's rows, with one scan for each write that is still in use."""
+    """A query for the version's rows."""
+    if not state.patches:
+        return _select_folders(path, state)
+    names, keys = ", ".join(map(quoted, state.schema.names)), [*map(quoted, state.patch_keys)]
+    changes = " UNION ALL ".join(
+        f"SELECT {names}, {REMOVED}, {number} AS _patch FROM parquet.{quoted(f'{path}/{patch}')}"
+        for number, patch in enumerate(state.patches)
+    )
+    same_key = " AND ".join(f"stored.{key} <=> changes.{key}" for key in keys)
+    position = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY _patch DESC)"
+    return f"""
+        SELECT * FROM ({_select_folders(path, state)}) stored
+        LEFT ANTI JOIN ({changes}) changes ON {same_key}
+        UNION ALL
+        SELECT {names} FROM (SELECT *, {position} AS _position FROM ({changes}))
+        WHERE _position = 1 AND NOT {REMOVED}"""
+
+
+def _select_folders(path: str, state: Version) -> str:
+    """One scan for each write that is in use."""
     if not state.folders:
         return f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{state.schema.toDDL()}>>))"
     scans = []

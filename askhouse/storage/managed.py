@@ -4,11 +4,13 @@ These classes stand in for ``Table`` and ``Layer`` in the batch loads. The table
 decides which files an upsert rewrites, and other engines can read the tables.
 """
 
-from collections.abc import Mapping
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,9 +27,15 @@ class ManagedTable:
     ):
         self.spark = spark
         self.name = name
+        # A table format commits as it writes, so this is called before a write begins.
+        self.before_commit: Callable[[], object] = lambda: None
+        self._namespace = namespace
         self._identifier = f"{namespace}.{quoted(name)}"
         self._properties = properties
 
+    def sibling(self, name: str) -> ManagedTable:
+        return ManagedTable(self.spark, self._namespace, name, self._properties)
+
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self._identifier)
 
@@ -43,21 +51,21 @@ class ManagedTable:
             writer = writer.tableProperty(key, value)
         if partition_by:
             writer = writer.partitionedBy(column(partition_by))
+        self.before_commit()
         writer.createOrReplace()
 
     def merge(self, rows: DataFrame, upsert: Upsert) -> int:
         """Upsert the rows, and return the number of their keys."""
         values = {name: column(name, "incoming") for name in rows.columns}
         new_row = dict.fromkeys(self.schema().names, F.lit(None)) | upsert.on_insert | values
-        stored = quoted(self.name)
-        same_key = [column(key, stored).eqNullSafe(values[key]) for key in upsert.keys]
         # A merge reads its source more than once, so that is computed and counted beforehand.
         with scratch_scope():
             incoming, num_keys = materialize_and_count(upsert.one_per_key(rows, upsert.keys))
+            self.before_commit()
             (
                 incoming.alias("incoming")
-                .mergeInto(self._identifier, reduce(and_, same_key))
-                .whenMatched(upsert.replaces(stored, "incoming"))
+                .mergeInto(self._identifier, self._same_key(upsert.keys))
+                .whenMatched(upsert.replaces(quoted(self.name), "incoming"))
                 .update({quoted(name): value for name, value in values.items()})
                 .whenNotMatched()
                 .insert({quoted(name): new_row[name] for name in self.schema().names})
@@ -65,6 +73,16 @@ class ManagedTable:
             )
         return num_keys
 
+    def remove(self, keys: DataFrame) -> None:
+        """Drop the rows that agree with a row of ``keys``."""
+        self.before_commit()
+        incoming, same_key = keys.distinct().alias("incoming"), self._same_key(keys.columns)
+        incoming.mergeInto(self._identifier, same_key).whenMatched().delete().merge()
+
+    def _same_key(self, keys: Sequence[str]) -> Column:
+        sides = ((column(key, quoted(self.name)), column(key, "incoming")) for key in keys)
+        return reduce(and_, (stored.eqNullSafe(incoming) for stored, incoming in sides))
+
 
 class ManagedLayer:
     """The namespace ``name`` of a catalog. New tables get the given table properties."""

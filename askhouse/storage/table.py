@@ -4,10 +4,11 @@ Spark cannot merge into plain Parquet, and overwriting a folder that is being re
 So every write goes to a new folder, and a small file then names the folders that are current::
 
     posts/_versions/00000002.json
-    posts/_write=9f2c/year=2019/    from the first load, still current
-    posts/_write=9f2c/year=2020/    superseded
-    posts/_write=41d7/year=2020/
+    posts/_write=9f2c/year=2019/    the last full write
+    posts/_write=9f2c/year=2020/
+    posts/_write=41d7/              a patch: the rows of a small delivery
 
+A patch's rows stand in for all earlier rows with their keys, until a full write folds them in.
 The output of a failed write is named by no version, so nobody reads it. Nothing is deleted
 here; see :meth:`Table.obsolete_folders`. A table has one writer at a time.
 """
@@ -15,26 +16,29 @@ here; see :meth:`Table.obsolete_folders`. A table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
-from urllib.parse import unquote
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from askhouse.functions.names import column
 from askhouse.operators.counter import RowCounter
-from askhouse.operators.joins import rows_with_keys
-from askhouse.operators.key_filter import KeyFilter
-from askhouse.operators.schemas import conform
+from askhouse.operators.dedup import first_per_key
+from askhouse.operators.joins import rows_with_keys, rows_without_keys, union_all
 from askhouse.operators.upsert import Upsert, upsert_rows
-from askhouse.settings import SMALL_TABLE_BYTES
+from askhouse.settings import PATCH_PERCENT
 from askhouse.storage.files import Location
+from askhouse.storage.scratch import materialize, scratch_scope
+
+# In a patch, this column marks the keys that leave the table.
+REMOVED = "_removed"
 
 _VERSIONS = "_versions"
 _WRITE = "_write"
+_MAX_PATCHES = 16
 
 
 @dataclass(frozen=True)
@@ -44,22 +48,36 @@ class Version:
     number: int
     schema: StructType
     partition_by: str | None
-    # Size in bytes of each current folder, by its path under the table.
-    folders: Mapping[str, int]
+    # Paths under the table.
+    folders: Sequence[str]
     # How far the writer has got in its own input, committed together with the rows.
     progress: Mapping[str, int]
+    folder_rows: int = 0
+    # Oldest first.
+    patches: Sequence[str] = ()
+    patch_keys: Sequence[str] = ()
+    patch_rows: int = 0
 
 
 class Table:
-    """The table stored at ``path``, which need not exist yet."""
+    """The table stored at ``path``, which need not exist yet. ``on_commit`` follows every write."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self, spark: SparkSession, path: str, on_commit: Callable[[Table], None] | None = None
+    ):
         self.spark = spark
+        # Called when a write's files are ready. If it raises, the write takes no effect.
+        self.before_commit: Callable[[], object] = lambda: None
+        self._on_commit = on_commit
         self._root = Location(spark, path)
         self._versions = self._root / _VERSIONS
         self.path = self._root.uri
         self.name = self.path.rpartition("/")[2]
 
+    def sibling(self, name: str) -> Table:
+        """Another table in the same folder."""
+        return Table(self.spark, self.path.removesuffix(self.name) + name, self._on_commit)
+
     def version_number(self) -> int:
         """The number of the current version. They count from 1; a missing table has 0."""
         newest = self._versions.last_match("*.json")
@@ -85,8 +103,7 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of one version. Later writes do not change what the result reads."""
-        state = self.version(version)
-        return self._rows(state, state.folders)
+        return self._rows(self.version(version))
 
     def replace(
         self,
@@ -101,64 +118,85 @@ class Table:
         """
         if partition_by and rows.schema[partition_by].dataType != StringType():
             raise TypeError(f"Partition column {partition_by} must be a string")
-        number = self.version_number() + 1
-        folders = self._write(rows, partition_by)
-        schema = rows.schema.toNullable()
-        self._commit(Version(number, schema, partition_by, folders, progress or {}))
+        number, schema = self.version_number(), rows.schema.toNullable()
+        self._commit(self._adding(Version(number, schema, partition_by, [], {}), rows), progress)
 
     def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
         """Add rows without touching the stored ones, creating the table if it is missing."""
-        if self.exists():
-            self._swap(self.version(), (), rows, progress)
-        else:
+        if not self.exists():
             self.replace(rows, progress=progress)
+        elif self.version().patches:
+            self.rewrite(lambda stored: stored.unionByName(rows), progress)
+        else:
+            self._commit(self._adding(self.version(), rows), progress)
 
     def merge(self, rows: DataFrame, upsert: Upsert) -> int:
-        """Upsert the rows, and return the number of their keys."""
+        """Upsert the rows, and return the number of their keys. Few rows become a patch."""
         counter = RowCounter()
 
         def merged(stored: DataFrame) -> DataFrame:
             result = upsert_rows(stored, rows, upsert, mark="_delivered")
             return counter.watch(result, where="_delivered").drop("_delivered")
 
-        self.rewrite(merged, rows.select(*map(column, upsert.keys)) if upsert.probe_keys else None)
+        if upsert.probe_keys and self._has_room(self.version(), rows.count()):
+            with scratch_scope():
+                matched = self.rows_with_keys(rows.select(*map(column, upsert.keys)))
+                self.patch(upsert.keys, merged(matched))
+        else:
+            self.rewrite(merged)
         return counter.total
 
-    def rewrite(
+    def rows_with_keys(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that agree with a row of ``keys``.
+
+        The keys are written first. Spark then knows their size, and if they are few it broadcasts
+        them instead of shuffling the table.
+        """
+        return rows_with_keys(self.read(), materialize(keys.distinct(), self.spark))
+
+    def patch(
         self,
-        change: Callable[[DataFrame], DataFrame],
-        changed_keys: DataFrame | None = None,
+        keys: Sequence[str],
+        rows: DataFrame,
+        removed: DataFrame | None = None,
         progress: Mapping[str, int] | None = None,
     ) -> None:
-        """Replace the stored rows by ``change(stored rows)``.
+        """Store whole rows in place of any with their keys, and drop the ``removed`` keys.
 
-        ``changed_keys`` promises that ``change`` leaves rows with any other key as they are.
-        If those keys are a small part of a large table, only the folders that hold one are
-        rewritten, and nearly all other rows of those folders are copied without a shuffle.
+        A key may occur once in both together. Only these rows are written, unless that makes the
+        patches too many, which merges them, or too large, which rewrites the table.
         """
         state = self.version()
-        key_filter = None if changed_keys is None else self.filter_for(changed_keys)
-        if key_filter is None:
-            self._swap(state, state.folders, change(self._rows(state, state.folders)), progress)
-            return
-        folders = self._folders_holding(state, changed_keys, key_filter)
-        candidates, untouched = key_filter.split(self._rows(state, folders))
-        self._swap(state, folders, untouched.unionByName(change(candidates)), progress)
+        self._check_columns(state, rows)
+        if state.patches and list(state.patch_keys) != list(keys):
+            state = self._holding(state, self._rows(state))
+        changes = [rows.withColumn(REMOVED, F.lit(False))]
+        if removed is not None:
+            changes.append(removed.withColumn(REMOVED, F.lit(True)))
+        state = self._patched(replace(state, patch_keys=keys), union_all(changes))
+        if not self._has_room(state, 0):
+            state = self._holding(state, self._rows(state))
+        elif len(state.patches) > _MAX_PATCHES:
+            unpatched = replace(state, patches=(), patch_rows=0)
+            state = self._patched(unpatched, self._latest_changes(state))
+        self._commit(state, progress)
+
+    def remove(self, keys: DataFrame) -> None:
+        """Drop the rows that agree with a row of ``keys``."""
+        self.patch(keys.columns, self.read().limit(0), keys.distinct())
+
+    def rewrite(
+        self, change: Callable[[DataFrame], DataFrame], progress: Mapping[str, int] | None = None
+    ) -> None:
+        """Replace the stored rows by ``change(stored rows)``."""
+        state = self.version()
+        self._commit(self._holding(state, change(self._rows(state))), progress)
 
     def compact(self) -> None:
-        """Rewrite the table into files of even size. Many small loads leave many small ones."""
+        """Rewrite the table into files of even size, with its patches folded in."""
         name = self.version().partition_by
         self.rewrite(lambda rows: rows.hint("rebalance", *([name] if name else [])))
 
-    def filter_for(self, keys: DataFrame) -> KeyFilter | None:
-        """A filter of stored rows by these keys, or None where building one would not pay."""
-        state = self.version()
-        if sum(state.folders.values()) <= SMALL_TABLE_BYTES.get(self.spark):
-            return None
-        if 2 * keys.count() > self.read().count():
-            return None
-        return KeyFilter.of(conform(keys, state.schema))
-
     def obsolete_folders(self, keep_versions: int = 2) -> list[str]:
         """Folders that the newest versions do not use, for a retention job to remove.
 
@@ -167,7 +205,7 @@ class Table:
         if keep_versions < 1:
             raise ValueError("The current version must be kept")
         kept = map(self.version, range(1, self.version_number() + 1)[-keep_versions:])
-        used = {folder for state in kept for folder in state.folders}
+        used = {folder for state in kept for folder in (*state.folders, *state.patches)}
         used_writes = {folder.partition("/")[0] for folder in used}
         obsolete = []
         for write in self._root.children():
@@ -177,53 +215,78 @@ class Table:
                 obsolete.append(write)
         return [f"{self.path}/{folder}" for folder in obsolete]
 
-    def _folders_holding(self, state: Version, keys: DataFrame, key_filter: KeyFilter) -> list[str]:
-        """Reads only the key columns, and collects at most one name per folder."""
-        stored = self._files(state, state.folders)
-        candidates, _ = key_filter.split(stored.withColumn("_file", F.col("_metadata.file_path")))
-        files = rows_with_keys(candidates, keys).select("_file").distinct()
-        folders = files.select(F.regexp_extract("_file", f".*/({_WRITE}=.*)/", 1)).distinct()
-        return [unquote(folder) for (folder,) in folders.collect()]
+    def _has_room(self, state: Version, num_rows: int) -> bool:
+        limit = PATCH_PERCENT.get(self.spark) * state.folder_rows
+        return 100 * (state.patch_rows + num_rows) <= limit
 
-    def _files(self, state: Version, folders: Collection[str]) -> DataFrame:
-        schema = StructType([*state.schema, StructField(_WRITE, StringType())])
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+    def _rows(self, state: Version) -> DataFrame:
+        rows = self._folder_rows(state)
+        if not state.patches:
+            return rows
+        patched_keys = self._changes(state).select(*map(column, state.patch_keys))
+        current = self._latest_changes(state).where(~F.col(REMOVED)).drop(REMOVED)
+        return rows_without_keys(rows, patched_keys).unionByName(current)
 
-    def _rows(self, state: Version, folders: Collection[str]) -> DataFrame:
-        if not folders:
+    def _folder_rows(self, state: Version) -> DataFrame:
+        if not state.folders:
             blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in state.schema)
             return self.spark.range(0).select(*blanks).limit(0)
         values = {name: column(name) for name in state.schema.names}
         if name := state.partition_by:
             values[name] = F.coalesce(values[name], F.lit("")).alias(name)
-        return self._files(state, folders).select(*values.values())
-
-    def _swap(
-        self,
-        state: Version,
-        outdated: Collection[str],
-        rows: DataFrame,
-        progress: Mapping[str, int] | None,
-    ) -> None:
-        """Commit a version in which ``rows`` stand in place of the ``outdated`` folders."""
+        schema = StructType([*state.schema, StructField(_WRITE, StringType())])
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        files = reader.parquet(*(f"{self.path}/{folder}" for folder in state.folders))
+        return files.select(*values.values())
+
+    def _changes(self, state: Version) -> DataFrame:
+        schema = StructType([*state.schema, StructField(REMOVED, BooleanType())])
+        reader = self.spark.read.schema(schema)
+        return union_all(
+            reader.parquet(f"{self.path}/{patch}").withColumn("_patch", F.lit(number))
+            for number, patch in enumerate(state.patches)
+        )
+
+    def _latest_changes(self, state: Version) -> DataFrame:
+        newest = first_per_key(self._changes(state), state.patch_keys, [F.desc("_patch")])
+        return newest.drop("_patch")
+
+    def _adding(self, state: Version, rows: DataFrame) -> Version:
+        """Write the rows, and describe a state that has them besides its own."""
+        self._check_columns(state, rows)
+        write, num_rows = self._write(rows, state.partition_by)
+        folders = [*state.folders, *(self._partitions(write) if state.partition_by else [write])]
+        return replace(state, folders=folders, folder_rows=state.folder_rows + num_rows)
+
+    def _holding(self, state: Version, rows: DataFrame) -> Version:
+        """Write the rows, and describe a state that has no others."""
+        empty = Version(state.number, state.schema, state.partition_by, [], state.progress)
+        return self._adding(empty, rows)
+
+    def _patched(self, state: Version, changes: DataFrame) -> Version:
+        write, num_rows = self._write(changes, None)
+        patches = [*state.patches, write] if num_rows else state.patches
+        return replace(state, patches=patches, patch_rows=state.patch_rows + num_rows)
+
+    def _check_columns(self, state: Version, rows: DataFrame) -> None:
         stored = {field.name: field.dataType.simpleString() for field in state.schema}
         if dict(rows.dtypes) != stored:
             raise ValueError(f"Table {self.name} has columns {stored}, not {dict(rows.dtypes)}")
-        folders = {name: size for name, size in state.folders.items() if name not in outdated}
-        folders |= self._write(rows, state.partition_by)
-        progress = {**state.progress, **(progress or {})}
-        self._commit(Version(state.number + 1, state.schema, state.partition_by, folders, progress))
 
-    def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, int]:
-        write = f"{_WRITE}={uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{write}", partitionBy=partition_by)
-        folders = self._partitions(write) if partition_by else [write]
-        return {folder: (self._root / folder).size() for folder in folders}
+    def _write(self, rows: DataFrame, partition_by: str | None) -> tuple[str, int]:
+        write, counter = f"{_WRITE}={uuid4().hex}", RowCounter()
+        counter.watch(rows).write.parquet(f"{self.path}/{write}", partitionBy=partition_by)
+        return write, counter.total
 
     def _partitions(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in (self._root / write).children() if "=" in name]
 
-    def _commit(self, state: Version) -> None:
+    def _commit(self, state: Version, progress: Mapping[str, int] | None) -> None:
+        """Make the state the successor of the version that it was derived from."""
+        self.before_commit()
+        progress = {**state.progress, **(progress or {})}
+        state = replace(state, number=state.number + 1, progress=progress)
         text = json.dumps({**vars(state), "schema": state.schema.jsonValue()})
         self._versions.add_file(f"{state.number:08d}.json", text)
+        if self._on_commit:
+            self._on_commit(self)

@@ -7,20 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from askhouse.operators.sessions import merge_sessions
+from askhouse.storage.scratch import materialize
 from askhouse.storage.table import Table
 from askhouse.streaming.repeats import drop_repeats
 from askhouse.streaming.sinks import Schedule, once_per_batch
 
+_KEYS = ["user_id", "session_start"]
+
 
 def maintain_comment_sessions(
-    comments: DataFrame, path: str, schedule: Schedule, gap: timedelta = timedelta(minutes=30)
+    comments: DataFrame, table: Table, schedule: Schedule, gap: timedelta = timedelta(minutes=30)
 ) -> StreamingQuery:
     """Keep a table of each user's sessions: comments with at most ``gap`` between them.
 
     Spark's session windows need a watermark or re-emit every session in every batch. Here new
     comments are merged into the stored sessions, so even a very late one can join two of them.
+    A batch writes only the sessions that it changes.
     """
-    table = Table(comments.sparkSession, path)
     events = drop_repeats(comments.select("id", "user_id", "creation_date").dropna())
     stretches = events.select(
         "user_id",
@@ -33,10 +36,12 @@ def maintain_comment_sessions(
         return merge_sessions(rows, "user_id", "num_comments", gap)
 
     def store(batch: DataFrame, progress: dict[str, int]) -> None:
-        if table.exists():
-            users = batch.select("user_id")
-            table.rewrite(lambda stored: merged(stored.unionByName(batch)), users, progress)
-        else:
+        if not table.exists():
             table.replace(merged(batch), progress=progress)
+            return
+        old = materialize(table.rows_with_keys(batch.select("user_id")))
+        new = materialize(merged(old.unionByName(batch)))
+        absorbed = old.select(*_KEYS).subtract(new.select(*_KEYS))
+        table.patch(_KEYS, new.subtract(old.select(*new.columns)), absorbed, progress)
 
     return once_per_batch(stretches, table, store, schedule)

@@ -6,7 +6,9 @@ from typing import NamedTuple
 from pyspark.sql.streaming import StreamingQuery
 
 from askhouse.model import TABLES
+from askhouse.sources.folders import streamed_folder
 from askhouse.storage.layer import Lake
+from askhouse.storage.table import Table
 from askhouse.streaming.arrivals import read_arrivals
 from askhouse.streaming.comments import maintain_comment_sessions
 from askhouse.streaming.layers import land_in_bronze, maintain_silver, maintain_vote_stats
@@ -18,23 +20,45 @@ from askhouse.streaming.votes import label_votes, route_by_lateness
 class StreamJob(NamedTuple):
     # The table whose exports the job follows.
     table: str
-    # Takes the stream, the paths and a schedule.
+    # Takes the stream, its places and a schedule.
     start: Callable[..., StreamingQuery]
-    paths: tuple[str, ...]
+    places: Callable[[Lake], list[Table | str]]
+
+
+def _layer_jobs(table: str) -> dict[str, StreamJob]:
+    return {
+        f"bronze-{table}": StreamJob(
+            table, land_in_bronze, lambda lake: [streamed_folder(lake.bronze, table)]
+        ),
+        f"silver-{table}": StreamJob(
+            table, maintain_silver, lambda lake: [lake.silver.table(table)]
+        ),
+    }
 
 
 STREAM_JOBS = {
-    **{f"bronze-{t}": StreamJob(t, land_in_bronze, ("{bronze}/" + t,)) for t in TABLES},
-    **{f"silver-{t}": StreamJob(t, maintain_silver, ("{silver}/" + t,)) for t in TABLES},
+    **{name: job for table in TABLES for name, job in _layer_jobs(table).items()},
     "vote-stats": StreamJob(
-        "votes", maintain_vote_stats, ("{silver}/votes", "{gold}/vote_stats_per_post")
+        "votes",
+        maintain_vote_stats,
+        lambda lake: [lake.silver.table("votes"), lake.gold.table("vote_stats_per_post")],
+    ),
+    "vote-routes": StreamJob(
+        "votes", route_by_lateness, lambda lake: [f"{lake.bronze}/routed_votes"]
+    ),
+    "vote-labels": StreamJob(
+        "votes",
+        label_votes,
+        lambda lake: [lake.silver.table("posts"), lake.gold.table("labelled_votes")],
+    ),
+    "tag-windows": StreamJob(
+        "posts", maintain_tag_windows, lambda lake: [lake.gold.table("tag_windows")]
+    ),
+    "quick-answers": StreamJob(
+        "posts", pair_quick_answers, lambda lake: [f"{lake.gold.path}/quick_answers"]
     ),
-    "vote-routes": StreamJob("votes", route_by_lateness, ("{bronze}/routed_votes",)),
-    "vote-labels": StreamJob("votes", label_votes, ("{silver}/posts", "{gold}/labelled_votes")),
-    "tag-windows": StreamJob("posts", maintain_tag_windows, ("{gold}/tag_windows",)),
-    "quick-answers": StreamJob("posts", pair_quick_answers, ("{gold}/quick_answers",)),
     "comment-sessions": StreamJob(
-        "comments", maintain_comment_sessions, ("{gold}/comment_sessions",)
+        "comments", maintain_comment_sessions, lambda lake: [lake.gold.table("comment_sessions")]
     ),
 }
 
@@ -45,6 +69,4 @@ def start_stream_job(
     """Start a job on the files that arrive in ``<arrivals>/<table>``."""
     job = STREAM_JOBS[name]
     stream = read_arrivals(lake.silver.spark, f"{arrivals}/{job.table}", job.table)
-    layers = {"bronze": lake.bronze, "silver": lake.silver.path, "gold": lake.gold.path}
-    paths = (path.format(**layers) for path in job.paths)
-    return job.start(stream, *paths, Schedule(checkpoint, every))
+    return job.start(stream, *job.places(lake), Schedule(checkpoint, every))

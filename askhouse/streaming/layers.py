@@ -17,22 +17,21 @@ def land_in_bronze(exports: DataFrame, path: str, schedule: Schedule) -> Streami
     return append_files(drop_repeats(exports, ["id", "exported_at"]), path, schedule, by_year)
 
 
-def maintain_silver(exports: DataFrame, path: str, schedule: Schedule) -> StreamingQuery:
-    """Keep each id's latest row in the silver table at ``path``, whatever the order of arrival."""
+def maintain_silver(exports: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
+    """Keep each id's latest row in the silver table, whatever the order of arrival."""
 
     def store(batch: DataFrame) -> None:
-        upsert_silver(Table(batch.sparkSession, path), with_text_year(batch), only_newer=True)
+        upsert_silver(table, with_text_year(batch), only_newer=True)
 
     return for_each_batch(exports, store, schedule)
 
 
 def maintain_vote_stats(
-    votes: DataFrame, votes_path: str, stats_path: str, schedule: Schedule
+    votes: DataFrame, silver_votes: Table, stats: Table, schedule: Schedule
 ) -> StreamingQuery:
     """Keep the silver votes and the counts per post current as votes repeat, flip and move."""
 
     def store(batch: DataFrame) -> None:
-        tables = (Table(batch.sparkSession, path) for path in (votes_path, stats_path))
-        apply_vote_delivery(*tables, with_text_year(batch))
+        apply_vote_delivery(silver_votes, stats, with_text_year(batch))
 
     return for_each_batch(votes, store, schedule)

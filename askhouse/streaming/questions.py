@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from askhouse.analytics.views import answers, each_tag, questions
-from askhouse.functions.dates import hour_index, seconds_between
+from askhouse.functions.dates import seconds_between
 from askhouse.operators.aggregates import count_by
 from askhouse.plans.gold import upsert_gold
+from askhouse.storage.scratch import materialize
 from askhouse.storage.table import Table
 from askhouse.streaming.repeats import drop_repeats
 from askhouse.streaming.sinks import Schedule, append_files, for_each_batch
@@ -17,7 +18,7 @@ _TO_MONDAY = "4 days"
 
 
 def maintain_tag_windows(
-    posts: DataFrame, path: str, schedule: Schedule, weeks: int = 4, min_count: int = 3
+    posts: DataFrame, table: Table, schedule: Schedule, weeks: int = 4, min_count: int = 3
 ) -> StreamingQuery:
     """Keep a table of distinct questions per tag in sliding windows that start every Monday.
 
@@ -29,30 +30,31 @@ def maintain_tag_windows(
     keys = ["window_start", "tag"]
 
     def store(batch: DataFrame) -> None:
-        upsert_gold(Table(batch.sparkSession, path), batch, keys)
+        upsert_gold(table, materialize(batch, table.spark), keys, only_changes=True)
 
     counts = count_by(members, keys, "question_count", min_count)
     return for_each_batch(counts, store, schedule, stateful=True)
 
 
 def pair_quick_answers(
-    posts: DataFrame, path: str, schedule: Schedule, hours: int = 24, slice_hours: int = 24
+    posts: DataFrame, path: str, schedule: Schedule, hours: int = 24, shards: int = 16
 ) -> StreamingQuery:
     """Append each answer given within ``hours`` of its question, whichever arrives first.
 
-    The join is keyed by question and time slice, which spreads a much-answered question over
-    tasks. Shorter slices spread it further, but every question is kept once per slice it spans.
+    A question's answers are dealt into ``shards`` by their ids, which spreads a much-answered one
+    over tasks however close in time its answers are. Every question is kept once per shard, and
+    the number cannot change once the stream has a checkpoint.
     """
     asked = questions(posts).select("question_id", F.col("creation_date").alias("asked_at"))
-    first, last = (F.floor((hour_index("asked_at") + wait) / slice_hours) for wait in (0, hours))
-    asked = drop_repeats(asked.dropna()).withColumn("slice", F.explode(F.sequence(first, last)))
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    asked = drop_repeats(asked.dropna()).withColumn("shard", every_shard)
 
     replies = answers(posts).select(
         "question_id", F.col("id").alias("answer_id"), F.col("creation_date").alias("answered_at")
     )
-    own_slice = F.floor(hour_index("answered_at") / slice_hours)
-    replies = drop_repeats(replies.dropna()).withColumn("slice", own_slice)
+    replies = drop_repeats(replies.dropna())
+    replies = replies.withColumn("shard", F.pmod(F.hash("answer_id"), shards))
 
     in_time = seconds_between("asked_at", "answered_at").between(0, hours * 3600)
-    pairs = asked.join(replies, ["question_id", "slice"]).where(in_time).drop("slice")
+    pairs = asked.join(replies, ["question_id", "shard"]).where(in_time).drop("shard")
     return append_files(pairs, path, schedule)

@@ -36,13 +36,12 @@ def daily_route_counts(routed: DataFrame) -> DataFrame:
     )
 
 
-def label_votes(votes: DataFrame, posts_path: str, path: str, schedule: Schedule) -> StreamingQuery:
+def label_votes(votes: DataFrame, posts: Table, table: Table, schedule: Schedule) -> StreamingQuery:
     """Append each version of an up or down vote once, with its post's author and question.
 
-    Every batch sees the silver posts at ``posts_path`` as they are then. A vote on an unknown
+    Every batch sees the silver ``posts`` as they are then. A vote on an unknown
     post stays, with ``post_found`` false.
     """
-    table = Table(votes.sparkSession, path)
     versions = updown_votes(votes).select(
         F.col("id").alias("vote_id"), "exported_at", "post_id", "vote_type_id"
     )
@@ -50,11 +49,7 @@ def label_votes(votes: DataFrame, posts_path: str, path: str, schedule: Schedule
 
     # The join is made per batch because only there can a much-voted post be found and salted.
     def store(batch: DataFrame, progress: dict[str, int]) -> None:
-        silver_posts = Table(table.spark, posts_path)
-        posts = silver_posts.read()
-        if key_filter := silver_posts.filter_for(batch.select(F.col("post_id").alias("id"))):
-            posts, _ = key_filter.split(posts)
-        labels = posts.select(
+        labels = posts.rows_with_keys(batch.select(F.col("post_id").alias("id"))).select(
             F.col("id").alias("post_id"),
             F.lit(True).alias("post_found"),
             F.col("owner_user_id").alias("author_id"),

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from askhouse import settings
 from askhouse.session import build_session
 from askhouse.settings import session_options
+from askhouse.storage import scratch
 from askhouse.storage.layer import Lake
 from askhouse.storage.table import Table
 from tests.odd_site import write_odd_site
@@ -67,7 +68,7 @@ def table(spark, tmp_path) -> Table:
 @pytest.fixture
 def as_if_large(spark):
     """Make a few rows take the routes meant for hot keys and large tables."""
-    options = {settings.ROWS_PER_SHARD.key: "4", settings.SMALL_TABLE_BYTES.key: "0"}
+    options = {settings.ROWS_PER_SHARD.key: "4", settings.PATCH_PERCENT.key: "100000"}
     with session_options(spark, options):
         yield
 
@@ -77,3 +78,17 @@ def any_size(request):
     """Run the test on the ordinary routes and on those of :func:`as_if_large`."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def scratch_folders(monkeypatch) -> list[Path]:
+    """Every scratch folder that the test makes, whether or not it still exists."""
+    made, new_folder = [], scratch._new_folder
+
+    def record(*arguments):
+        folder = new_folder(*arguments)
+        made.append(Path(folder.uri))
+        return folder
+
+    monkeypatch.setattr(scratch, "_new_folder", record)
+    return made

@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +33,11 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     assert Counter(tuples(actual)) == Counter(expected)
 
 
+def rows_on_disk(folder: str) -> int:
+    """The rows in all Parquet files under a folder, current or not."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         rows.explain("formatted")

@@ -1,6 +1,5 @@
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
-from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -9,9 +8,12 @@ import pytest
 from askhouse.graph.centrality import hits, page_rank
 from askhouse.graph.communities import find_communities
 from askhouse.graph.components import connected_components
+from askhouse.graph.edges import Labelling, contract
 from askhouse.graph.paths import follow_chains, nearest_goals
 from askhouse.graph.queries import tag_communities
-from tests.support import ask, assert_rows, frame, tuples
+from askhouse.settings import ROWS_PER_SHARD, session_options
+from askhouse.storage.scratch import materialize
+from tests.support import ask, assert_rows, frame, rows_on_disk, tuples
 
 EDGES = "src long, dst long"
 
@@ -21,12 +23,24 @@ def random_edges(seed, nodes, count):
     return [(random.randrange(nodes), random.randrange(nodes)) for _ in range(count)]
 
 
-def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
+def test_contracting_a_star_spreads_its_edges(spark):
+    star = spark.range(1, 100_001).selectExpr("id AS src", "0L AS dst")
+    step = Labelling(spark.range(100_001).selectExpr("id AS node", "id % 1 AS label"), 100_000)
+    options = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with session_options(spark, {**options, ROWS_PER_SHARD.key: 2000}):
+        tasks = contract(materialize(star), step).selectExpr("spark_partition_id() AS task")
+        assert max(size for _, size in tuples(tasks.groupBy("task").count())) < 30_000
+
+
+@pytest.mark.parametrize("shard_rows", [60, 1000])
+def test_components_of_a_long_chain_a_star_and_a_cycle(spark, shard_rows):
     chain = list(pairwise(range(500)))
     star = [(leaf, 1050) for leaf in range(1000, 1050)]
     others = [(-1, -2), (-2, -3), (-3, -1), (-2, -1), (7000, 7000), (7001, None)]
+    with session_options(spark, {ROWS_PER_SHARD.key: shard_rows}):
+        components = connected_components(frame(spark, EDGES, chain + star + others))
     assert_rows(
-        connected_components(frame(spark, EDGES, chain + star + others)),
+        components,
         [
             (node, nodes[0], len(nodes))
             for nodes in (range(500), range(1000, 1051), range(-3, 0))
@@ -69,19 +83,26 @@ def test_nearest_goals_through_hot_nodes(spark, as_if_large):
     assert_rows(found, breadth_first(edges, [70, 80]))
 
 
-def test_long_chains_with_dead_ends_are_not_walked_node_by_node(spark):
+def test_long_chains_with_dead_ends_are_not_walked_node_by_node(spark, scratch_folders):
     two_way = [*pairwise(range(301)), *((node, -node) for node in range(1, 300, 2))]
     one_way = [*pairwise([*range(1000, 1300), 150])]
     tails = [edge for node in range(1000, 1300) for edge in pairwise([node, -node, node + 1000])]
     edges = two_way + [edge[::-1] for edge in two_way] + one_way + tails
-    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(scratch.iterdir())
     found = nearest_goals(frame(spark, EDGES, edges), frame(spark, "id long", [(0,), (300,)]), 1)
     assert_rows(found, breadth_first(edges, [0, 300]))
-    assert len(set(scratch.iterdir()) - before) < 60
+    assert len(scratch_folders) < 60
 
 
-def test_page_rank_equals_matrix_iteration(spark, any_size):
+def test_a_search_keeps_each_route_once_however_many_steps_it_takes(spark, scratch_folders):
+    edges, goals = list(pairwise(range(12, -1, -1))), [0, *range(100, 400)]
+    found = nearest_goals(frame(spark, EDGES, edges), frame(spark, "id long", zip(goals)), 100)
+    assert_rows(found, breadth_first(edges, goals))
+    left = [folder for folder in scratch_folders if folder.exists()]
+    assert len(left) <= 10
+    assert sum(map(rows_on_disk, left)) == len(edges) + len(goals) + 13
+
+
+def test_page_rank_equals_matrix_iteration(spark, any_size, scratch_folders):
     edges = random_edges(2, 12, 25) + [(0, node) for node in range(12)]
     links = np.zeros((12, 12))
     for src, dst in edges:
@@ -93,6 +114,7 @@ def test_page_rank_equals_matrix_iteration(spark, any_size):
         ranks = 0.15 / 12 + 0.85 * ranks @ moves
     found = sorted(tuples(page_rank(frame(spark, EDGES, edges), iterations=4)))
     np.testing.assert_allclose(found, np.column_stack([range(12), links.sum(axis=0), ranks]))
+    assert sum(folder.exists() for folder in scratch_folders) == 3
 
 
 def test_hits_equals_matrix_iteration(spark):
@@ -121,6 +143,14 @@ def test_communities_are_the_planted_cliques(spark, any_size):
     )
 
 
+def test_a_path_of_rising_weights_merges_in_few_steps(spark, scratch_folders):
+    path = spark.range(1000).selectExpr("id AS src", "id + 1 AS dst", "1000 + id AS weight")
+    communities = Counter(name for *_, name in tuples(find_communities(path)))
+    assert communities.total() == 1001 and 15 < len(communities) < 60
+    assert len(scratch_folders) < 3 * 2 * np.log2(1000)
+    assert sum(folder.exists() for folder in scratch_folders) == 1
+
+
 def test_tag_communities_have_high_modularity(spark, site):
     edges = ask(
         site,

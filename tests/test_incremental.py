@@ -5,7 +5,7 @@ import pytest
 from askhouse.plans.gold import upsert_gold
 from askhouse.plans.incremental import apply_vote_delivery
 from askhouse.plans.silver import upsert_silver
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows_on_disk
 
 T0, T1 = datetime(2021, 1, 1), datetime(2022, 4, 1)
 SCHEMA = "id long, post_id long, vote_type_id int, exported_at int"
@@ -30,6 +30,15 @@ def test_flips_and_moves_change_only_affected_posts(spark, tables, any_size):
     assert_rows(tables[1].read(), [(*row, stamp) for row, stamp in zip(COUNTS, [T0, T0, T1])])
 
 
+def test_a_delivery_writes_only_its_votes_and_their_posts(spark, lake):
+    tables = lake.silver.table("votes"), lake.gold.table("vote_stats_per_post")
+    many = [(vote, vote, 2, 1) for vote in range(1000, 1100)]
+    apply_vote_delivery(*tables, frame(spark, SCHEMA, FIRST + many))
+    before = [rows_on_disk(table.path) for table in tables]
+    apply_vote_delivery(*tables, frame(spark, SCHEMA, LATER))
+    assert [rows_on_disk(table.path) - old for table, old in zip(tables, before)] == [3, 4]
+
+
 def test_replayed_and_outdated_deliveries_change_nothing(spark, tables):
     for rows in (LATER, LATER, FIRST, []):
         apply_vote_delivery(*tables, frame(spark, SCHEMA, rows))

@@ -16,15 +16,17 @@ from askhouse.plans import refresh as refresh_module
 from askhouse.plans.bronze import inventory, land, past_loads, run_bronze
 from askhouse.plans.catalog import list_tables, preview, run_sql
 from askhouse.plans.gold import replace_gold, upsert_gold
-from askhouse.plans.profiles import FULL, LIGHT
+from askhouse.plans.profiles import FULL, LIGHT, VOTE_STATS
 from askhouse.plans.queries import silver_posthistory_create
 from askhouse.plans.refresh import refresh
 from askhouse.plans.silver import load_deliveries, upsert_silver
-from askhouse.settings import CONCURRENT_LOADS, session_options
 from askhouse.sources import Extract
+from askhouse.sources.exports import Exports
+from askhouse.sources.folders import scan_yearly
 from askhouse.sources.urls import PublishedFiles
+from askhouse.storage.files import Location
 from askhouse.storage.layer import Lake
-from tests.support import ask, assert_rows, frame, tuples
+from tests.support import ask, assert_rows, frame, rows_on_disk, tuples
 
 T0, T1 = datetime(2021, 1, 1), datetime(2022, 4, 1)
 DELIVERY = "id long, v string, exported_at int, year string"
@@ -62,6 +64,26 @@ def test_failed_landing_keeps_the_earlier_load_and_a_good_one_sets_it_aside(spar
     assert_rows(inventory(spark, lake.bronze), [("users", "id", 3, 3, None)])
 
 
+@pytest.mark.parametrize("num_moves", [1, 2])
+def test_a_stopped_swap_is_refused_until_it_is_landed_again(spark, lake, monkeypatch, num_moves):
+    def land_votes(year, size):
+        land(Extract(spark.range(size), [Dataset("votes", year)]), lake.bronze)
+
+    land_votes(2019, 1)
+    [first_load] = past_loads(spark, lake.bronze)
+    land_votes(2020, 1)
+    moves = [Location.move_to] * num_moves
+    with monkeypatch.context() as patched, pytest.raises(IndexError):
+        patched.setattr(Location, "move_to", lambda *places: moves.pop()(*places))
+        land_votes(2019, 2)
+    with pytest.raises(OSError, match="votes_2019"):
+        scan_yearly(spark, lake.bronze, "votes")
+    listed = past_loads(spark, lake.bronze)
+    assert first_load in listed and not any(map(rows_on_disk, listed))
+    land_votes(2019, 2)
+    assert_rows(scan_yearly(spark, lake.bronze, "votes"), [(0, "2019"), (1, "2019"), (0, "2020")])
+
+
 def test_missing_source_lands_nothing(spark, lake, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "users.parquet"))
     profile = replace(FULL, landed=("users", "badges"))
@@ -124,12 +146,30 @@ def test_retried_tasks_change_neither_rows_nor_counts(spark, lake):
 def test_silver_stops_at_the_first_error(spark, lake):
     good = spark.range(3)
     bad = good.withColumn("v", F.raise_error("bad file").cast("int"))
-    with session_options(spark, {CONCURRENT_LOADS.key: "1"}):
-        with pytest.raises(Exception, match="bad file"):
-            load_deliveries(lake.silver, {"posts": good, "votes": bad, "users": good})
+    with pytest.raises(Exception, match="bad file"):
+        load_deliveries(lake.silver, {"posts": good, "votes": bad, "users": good, "badges": good})
     assert [table.name for table in lake.silver.tables()] == ["posts"]
 
 
+def test_a_nightly_delivery_writes_only_its_own_rows(spark, table):
+    votes = spark.range(5000).selectExpr("id", "1 AS exported_at", "string(2019 + id % 3) AS year")
+    upsert_silver(table, votes, T0)
+    night = frame(spark, "id long, exported_at int, year string", [(7, 2, "2021"), (-1, 2, "2019")])
+    upsert_silver(table, night.union(night), T1)
+    assert rows_on_disk(table.path) == 5002
+    assert_rows(table.read().where("id IN (7, -1)"), [(7, 2, "2021", T0), (-1, 2, "2019", T1)])
+
+
+def test_a_refresh_of_some_years_reads_no_others_and_names_its_stamps(spark, lake, odd_site):
+    Path(lake.bronze, "votes_2019").mkdir(parents=True)
+    Path(lake.bronze, "votes_2019", "f.parquet").write_text("made unreadable for the test")
+    profile = replace(FULL, landed=("votes",), curated=("votes",), metrics=(VOTE_STATS,))
+    profile = replace(profile, silver_audit_column="curated", gold_audit_column="computed")
+    refresh(Exports(spark, odd_site), lake, profile, T0, years=[2021])
+    assert_rows(spark.sql("SELECT DISTINCT year, curated FROM silver.votes"), [("2021", T0)])
+    assert spark.table("gold.vote_stats_per_post").columns[-1] == "computed"
+
+
 def test_created_table_has_whole_texts_and_one_clock_stamp(spark, odd_site):
     started = utc_now()
     stored = silver_posthistory_create(spark, odd_site)

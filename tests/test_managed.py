@@ -42,6 +42,7 @@ def test_silver_upserts_agree(spark, table, only_newer):
     managed = ManagedLayer(spark, "memory.trial").table(f"newer_{only_newer}")
     for target in (table, managed):
         assert [upsert_silver(target, *load, only_newer=only_newer) for load in loads] == [3, 4, 0]
+        target.remove(frame(spark, "id long", [(1,), (1,), (99,)]))
     assert_rows(managed.read(), tuples(table.read()))
 
 

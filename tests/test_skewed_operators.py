@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from askhouse.operators.joins import lookup
-from askhouse.operators.key_filter import KeyFilter
 from askhouse.operators.pairs import Baskets
 from askhouse.operators.quantiles import exact_quantiles
 from askhouse.operators.ranking import rank_by_count
@@ -24,7 +23,7 @@ from askhouse.operators.timeline import (
     previous,
     sum_before,
 )
-from askhouse.settings import KEY_FILTER_WORDS, ROWS_PER_SHARD, session_options
+from askhouse.settings import ROWS_PER_SHARD, session_options
 from tests.support import assert_rows, frame, tuples
 
 START = datetime(2020, 1, 1)
@@ -87,18 +86,6 @@ def test_timeline_splits_a_burst_at_one_instant(spark):
     assert counted.where("earlier = if(key = -1, id, 0)").count() == 300_000
 
 
-@pytest.mark.parametrize(("words", "most_passing"), [("200", 4_000), ("1", 100_000)])
-def test_key_filter_misses_no_key_however_full_it_is(spark, words, most_passing):
-    rows = spark.range(100_000).selectExpr("nullif(id, 0) AS id")
-    wanted = "id IS NULL OR id < 1000"
-    with session_options(spark, {KEY_FILTER_WORDS.key: words}):
-        key_filter = KeyFilter.of(rows.where(wanted))
-    passing, rest = key_filter.split(rows)
-    assert key_filter.words.count() <= int(words)
-    assert passing.where(wanted).count() == 1000
-    assert 100_000 - rest.count() == passing.count() <= most_passing
-
-
 def test_sessions_merge_across_contained_and_touching_stretches(spark, any_size):
     def stretches(*spans):
         return [

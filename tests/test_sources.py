@@ -40,6 +40,13 @@ def test_folders_of_any_spelling_lose_no_value(spark, tmp_path):
     )
 
 
+def test_files_of_one_folder_may_differ(spark, tmp_path):
+    write(tmp_path / "votes_2020/a.parquet", Id=[1], PostId=[10])
+    write(tmp_path / "votes_2020/b.parquet", note=["x"], post_id=[20], id=[2])
+    scanned = scan_yearly(spark, str(tmp_path), "votes").select("id", "post_id", "note")
+    assert_rows(scanned, [(1, 10, None), (2, 20, "x")])
+
+
 def test_other_years_are_not_read(spark, tmp_path):
     for year in (2019, 2020):
         write(tmp_path / f"votes_{year}/f.parquet", id=[year])
@@ -102,6 +109,14 @@ def test_ranged_read_equals_sparks_own_reader(spark, tmp_path, size):
     assert ranged.selectExpr("spark_partition_id()").distinct().count() == -(-size // 10)
 
 
+def test_both_readers_agree_on_legacy_times(spark, tmp_path):
+    path, noon = tmp_path / "2020.parquet", datetime(2020, 1, 1, 12)
+    times = pa.table({"nested": [{"n": 1, "times": [noon]}], "time": [noon]})
+    pq.write_table(times, path, use_deprecated_int96_timestamps=True)
+    ranged, native = http.read_http_parquet(spark, path.as_uri()), spark.read.parquet(str(path))
+    assert (ranged.dtypes, ranged.collect()) == (native.dtypes, native.collect())
+
+
 class Website(BaseHandler):
     """Answers requests from memory, without any connection."""
 
@@ -118,15 +133,17 @@ class Website(BaseHandler):
         return addinfourl(io.BytesIO(body), headers, request.full_url, status)
 
 
-@pytest.mark.parametrize("ranges", [True, False])
-def test_remote_file(monkeypatch, ranges):
-    website, opener = Website(bytes(range(200)), ranges), OpenerDirector()
+def test_remote_file(monkeypatch):
+    website, opener = Website(bytes(range(200)), ranges=True), OpenerDirector()
     opener.add_handler(website)
     monkeypatch.setattr(http, "urlopen", opener.open)
     file = http.RemoteFile.at("https://files.example/2020.parquet")
     assert (file.size, file.fetch(150, 3)) == (200, bytes([150, 151, 152]))
     with pytest.raises(OSError, match="gave 2 of 5 bytes"):
         file.fetch(198, 5)
+    website.ranges = False
+    with pytest.raises(OSError, match="not served in ranges"):
+        file.fetch(150, 3)
     website.etag = '"second"'
     with pytest.raises(OSError, match="changed"):
         file.fetch(0, 1)

@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from askhouse.operators.upsert import Upsert
-from askhouse.settings import KEY_FILTER_WORDS, session_options
+from askhouse.settings import PATCH_PERCENT, session_options
+from askhouse.storage import table as table_module
 from askhouse.storage.layer import Layer
 from askhouse.storage.scratch import materialize_and_count, scratch_folder, scratch_scope
 from askhouse.storage.table import Table
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows_on_disk
 
 SCHEMA = "id long, year string, v string"
 ROWS = [(1, "2019", "a"), (2, "2020", "b"), (None, "2021", "c"), (4, "2021", "d")]
@@ -36,35 +37,46 @@ def test_readers_keep_their_version(spark, table):
     assert_rows(Table(spark.newSession(), table.path).read(), [(1,)])
 
 
-@pytest.mark.parametrize("filter_words", ["1", "100"])
-def test_only_folders_with_a_changed_key_are_rewritten(spark, table, as_if_large, filter_words):
+def test_a_small_change_writes_only_itself_and_shows_under_the_name(spark, lake):
+    table = lake.silver.table("patched")
     table.replace(frame(spark, SCHEMA, ROWS + BULK), "year")
-    before = set(table.version().folders)
     changed = [(2, "2022", "moved"), (None, "2021", None), (5, "2019", "new")]
-    with session_options(spark, {KEY_FILTER_WORDS.key: filter_words}):
-        upsert(table, changed)
-    kept = before & set(table.version().folders)
-    assert [folder.rpartition("/")[2] for folder in kept] == ["year=2019"]
-    assert_rows(table.read(), [ROWS[0], ROWS[3], *changed, *BULK])
+    upsert(table, [(2, "2020", "first change")])
+    upsert(table, changed)
+    table.remove(frame(spark, "id long", [(4,), (5,), (5,)]))
+    assert rows_on_disk(table.path) == len(ROWS + BULK) + 6
+    for rows in (table.read(), spark.table("silver.patched")):
+        assert_rows(rows, [ROWS[0], *changed[:2], *BULK])
 
 
-def test_new_keys_alone_rewrite_nothing(spark, table, as_if_large):
-    table.replace(frame(spark, SCHEMA, BULK))
-    before = table.version().folders
-    upsert(table, ROWS)
-    assert before.items() < table.version().folders.items()
-    assert_rows(table.read(), ROWS + BULK)
+def test_patches_are_merged_when_many_and_folded_in_when_large(spark, table, monkeypatch):
+    monkeypatch.setattr(table_module, "_MAX_PATCHES", 2)
+    table.replace(frame(spark, SCHEMA, BULK), "year")
+    table.remove(frame(spark, "id long", [(100,)]))
+    for row in ROWS[:2]:
+        upsert(table, [row])
+    assert len(table.version().patches) == 1
+    with session_options(spark, {PATCH_PERCENT.key: 20}):
+        table.patch(["id"], frame(spark, SCHEMA, ROWS[2:]))
+    assert not table.version().patches
+    assert_rows(table.read(), ROWS + BULK[1:])
+
+
+def test_writes_by_another_key_or_by_none_respect_earlier_patches(spark, table):
+    table.replace(frame(spark, SCHEMA, ROWS + BULK))
+    upsert(table, [(1, "2019", "b")])
+    table.remove(frame(spark, "v string", [("b",)]))
+    table.append(frame(spark, SCHEMA, [(9, "2020", "b")]))
+    assert_rows(table.read(), [*ROWS[2:], *BULK, (9, "2020", "b")])
 
 
 def test_odd_paths_and_partition_values(spark, tmp_path, as_if_large):
     layer = Layer(spark, "odd_layer", f"{tmp_path}/it's a=b+c")
-    layer.create()
     table = layer.table("things")
     rows = [(1, "", "a"), (2, "0020", "b"), (3, "a b/c=d+%", "c"), (4, "a,b", "d")]
     table.replace(frame(spark, SCHEMA, rows + BULK), "year")
     changed = [(key, year, "changed") for key, year, _ in rows]
     upsert(table, changed)
-    layer.publish(table)
     assert_rows(table.read(), changed + BULK)
     assert_rows(spark.table("odd_layer.things"), changed + BULK)
 
@@ -72,8 +84,6 @@ def test_odd_paths_and_partition_values(spark, tmp_path, as_if_large):
 def test_sql_filter_on_the_year_skips_other_years_files(spark, lake):
     table = lake.silver.table("yearly")
     table.replace(frame(spark, SCHEMA, ROWS), "year")
-    lake.silver.create()
-    lake.silver.publish(table)
     for file in Path(table.path).glob("*/year=2021/*.parquet"):
         file.write_text("made unreadable for the test")
     assert_rows(spark.sql("SELECT * FROM silver.yearly WHERE year <= '2020'"), ROWS[:2])
@@ -83,8 +93,6 @@ def test_sql_filter_on_the_year_skips_other_years_files(spark, lake):
 def test_empty_table_keeps_its_schema(spark, lake, any_size, partition_by):
     table, empty = lake.silver.table("nothing"), frame(spark, SCHEMA, [])
     table.replace(empty, partition_by)
-    lake.silver.create()
-    lake.silver.publish(table)
     for rows in (table.read(), spark.table("silver.nothing")):
         assert (rows.dtypes, rows.count()) == (empty.dtypes, 0)
     upsert(table, ROWS)
@@ -104,8 +112,11 @@ def test_failed_write_changes_nothing_and_is_listed_as_obsolete(spark, table):
 def test_obsolete_folders_are_exactly_those_out_of_use(spark, table, as_if_large):
     table.replace(frame(spark, SCHEMA, ROWS), "year")
     upsert(table, [(2, "2020", "changed")])
+    assert table.obsolete_folders(keep_versions=1) == []
+    in_use = {str(folder) for folder in Path(table.path).glob("_write=*")}
+    table.compact()
     assert table.obsolete_folders(keep_versions=2) == []
-    assert [Path(folder).name for folder in table.obsolete_folders(1)] == ["year=2020"]
+    assert set(table.obsolete_folders(keep_versions=1)) == in_use
 
 
 def test_second_writer_is_refused(spark, table):

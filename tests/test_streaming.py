@@ -5,14 +5,17 @@ from pathlib import Path
 
 import pytest
 
+from askhouse.model import Dataset
+from askhouse.plans.bronze import land
 from askhouse.plans.silver import upsert_silver
 from askhouse.settings import STATE_PARTITIONS, session_options
-from askhouse.sources.folders import scan_yearly
+from askhouse.sources import Extract
+from askhouse.sources.folders import scan_static, scan_yearly
 from askhouse.streaming.arrivals import export_schema
 from askhouse.streaming.jobs import STREAM_JOBS, start_stream_job
 from askhouse.streaming.repeats import drop_repeats
 from askhouse.streaming.votes import daily_route_counts
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows_on_disk
 
 MONDAY = datetime(2021, 3, 1)
 
@@ -27,13 +30,13 @@ def export(record, day, **values):
 
 @pytest.fixture
 def feed(spark, lake, tmp_path):
-    def run(job, *files, checkpoint="checkpoint"):
+    def run(job, *files, checkpoint="checkpoint", partitions=2):
         table, checkpoint = STREAM_JOBS[job].table, tmp_path / checkpoint
 
         def work():
             start_stream_job(job, str(tmp_path), lake, str(checkpoint)).awaitTermination()
 
-        with session_options(spark, {STATE_PARTITIONS.key: "2"}):
+        with session_options(spark, {STATE_PARTITIONS.key: partitions}):
             for rows in files:
                 file = frame(spark, export_schema(table), rows).coalesce(1)
                 file.write.parquet(f"{tmp_path}/{table}", "append")
@@ -59,13 +62,25 @@ def test_bronze_gets_each_version_once_and_silver_can_read_it(spark, lake, feed)
     assert scan_yearly(spark, lake.bronze, "comments", [2020]).count() == 1
 
 
-def test_silver_keeps_the_latest_version_in_any_order(lake, feed):
+def test_batch_loads_and_a_stream_share_a_bronze_table(spark, lake, feed):
+    def land_badges(*ids):
+        rows = frame(spark, export_schema("badges"), [export(record, 0) for record in ids])
+        land(Extract(rows, [Dataset("badges")]), lake.bronze)
+
+    land_badges(1, 2)
+    feed("bronze-badges", [export(3, 0)])
+    assert_rows(scan_static(spark, lake.bronze, "badges").select("id"), zip([1, 2, 3]))
+    land_badges(4)
+    assert_rows(scan_static(spark, lake.bronze, "badges").select("id"), zip([3, 4]))
+
+
+def test_silver_keeps_the_latest_version_in_any_order(spark, lake, feed):
     feed(
         "silver-posts",
         [export(1, 5, title="new"), export(2, 1, title="old")],
         [export(1, 1, title="old"), export(2, 5, file_year=2020)],
     )
-    stored = lake.silver.table("posts").read().select("id", "title", "year")
+    stored = spark.table("silver.posts").select("id", "title", "year")
     assert_rows(stored, [(1, "new", "2021"), (2, None, "2020")])
 
 
@@ -140,6 +155,17 @@ def test_answers_pair_whichever_side_comes_first(spark, lake, feed):
     )
 
 
+def test_answers_of_one_hour_are_spread_over_tasks(spark, lake, feed):
+    answers = [
+        export(number, 1, post_type_id=2, parent_id=1, creation_date=at(seconds=number))
+        for number in range(2, 2002)
+    ]
+    feed("quick-answers", [question(1, MONDAY), *answers], partitions=16)
+    pairs = spark.read.parquet(f"{lake.gold.path}/quick_answers")
+    sizes = [size for _, size in pairs.groupBy("_metadata.file_name").count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 600
+
+
 def comment(record, minutes, user=7):
     return export(record, 1, user_id=user, creation_date=at(minutes=minutes))
 
@@ -160,6 +186,21 @@ def test_late_comment_joins_two_sessions(lake, feed, any_size):
     )
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "make", "num_stored", "num_changed"),
+    [
+        ("silver-comments", "silver/comments", lambda n: comment(n, 0), 90, 1),
+        ("vote-stats", "gold/vote_stats_per_post", lambda n: vote(n, 1, n % 30, 2), 30, 1),
+        ("comment-sessions", "gold/comment_sessions", lambda n: comment(n, 60 * n), 90, 1),
+        ("tag-windows", "gold/tag_windows", lambda n: question(n, MONDAY, f"<t{n % 30}>"), 120, 4),
+    ],
+)
+def test_a_small_batch_writes_little(tmp_path, feed, job, table, make, num_stored, num_changed):
+    feed(job, [make(number) for number in range(90)], [make(90)])
+    written = rows_on_disk(f"{tmp_path}/lake/{table}") - num_stored
+    assert num_changed <= written <= 2 * num_changed
+
+
 def test_new_checkpoint_cannot_write_into_another_streams_table(lake, feed):
     feed("comment-sessions", [comment(1, 0)])
     with pytest.raises(Exception, match="another checkpoint"):

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from askhouse.operators.schemas import SchemaError, align_keys, conform
 from askhouse.operators.upsert import Upsert, upsert_rows
+from askhouse.settings import session_options
 from tests.support import assert_rows, frame
 
 
@@ -110,3 +111,23 @@ def test_conform(spark):
         conform(source, stored)
     with pytest.raises(SchemaError, match="No shared column"):
         conform(source.select("extra"), stored, drop_unknown=True)
+
+
+@pytest.mark.parametrize("ansi", [True, False])
+@pytest.mark.parametrize(
+    ("wide", "narrow"),
+    [
+        ("double", "int"),
+        ("timestamp_ntz", "date"),
+        ("bigint", "int"),
+        ("decimal(12,3)", "decimal(10,2)"),
+        ("array<struct<a:bigint>>", "array<struct<a:int>>"),
+    ],
+)
+def test_conform_widens_but_never_narrows(spark, ansi, wide, narrow):
+    with session_options(spark, {"spark.sql.ansi.enabled": ansi}):
+        rows = frame(spark, f"amount {narrow}", [])
+        widened = conform(rows, StructType.fromDDL(f"amount {wide}"))
+        assert widened.dtypes == [("amount", wide)]
+        with pytest.raises(SchemaError, match="amount"):
+            conform(widened, StructType.fromDDL(f"amount {narrow}"))
