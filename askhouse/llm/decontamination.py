@@ -13,10 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from askhouse.functions.names import as_column
 from askhouse.llm.arrays import HashIndex, RollingHash, mix, ranges, run_heads, sorted_distinct
 from askhouse.llm.batches import ids_and_texts, num_parts, sliced, text_or_empty
 from askhouse.llm.tiling import Tile, greedy_tiles
@@ -60,13 +61,13 @@ def find_leaks(
     )
     num_blocks = num_parts(size, block_bytes)
     docs = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
+    schema = from_arrow_schema(_LEAKS)
 
     def search(block: int) -> DataFrame:
         in_block = F.pmod(F.xxhash64("item_id", "text"), num_blocks) == block
         index = _ItemIndex.build(items.where(in_block).toArrow(), min_coverage, min_match)
         return docs.mapInArrow(lambda batches: map(index.leaks, sliced(batches)), schema)
 
-    schema = from_arrow_schema(_LEAKS)
     return union_all(map(search, range(num_blocks)))
 
 
@@ -90,10 +91,10 @@ def remove_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return marked.where(F.isnull("count")).select("row.*")
 
 
-def _key(text_hash):
+def _key(text_hash: Column | str) -> Column:
     """What tells documents apart even where their ids are null."""
-    doc_id = F.col("doc_id").cast("long")
-    return F.named_struct(F.lit("doc_id"), doc_id, F.lit("text_hash"), text_hash).alias("key")
+    parts = F.col("doc_id").cast("long").alias("doc_id"), as_column(text_hash).alias("text_hash")
+    return F.struct(*parts).alias("key")
 
 
 def _with_leaks(docs: DataFrame, per_key: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ size is summed up where its pages are read, and only its frequent tokens ever me
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from askhouse.functions.names import as_column
 from askhouse.llm.batches import text_or_empty
@@ -20,14 +21,12 @@ from askhouse.llm.html_templates import Role, Template, main_text, roles_of
 from askhouse.operators.joins import lookup
 from askhouse.storage.scratch import materialize, release
 
-_ROLE = pa.struct(
-    {name: pa.string() if name == "tag" else pa.int64() for name in Role._fields[:6]}
-)
-_ROLES = "array<struct<token:long, parent:long, tag:string, position:long, occurrences:long, prose:long>>"
+# What a single page tells of a role.
+_ROLE = pa.struct({name: pa.string() if name == "tag" else pa.int64() for name in Role._fields[:6]})
 
 
 def host_of(url: Column | str) -> Column:
-    """The lower-case host of a URL, without user, port or a leading ``www.``; null if it has none."""
+    """A URL's lower-case host, without user, port or leading ``www.``; null if it has none."""
     pattern = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
     return F.nullif(F.regexp_extract(F.lower(as_column(url)), pattern, 1), F.lit(""))
 
@@ -59,11 +58,12 @@ def extract_main_text(pages: DataFrame, min_pages: int = 5, min_support: float =
 
 
 def deduce_templates(pages: DataFrame, min_pages: int, min_support: float) -> DataFrame:
-    """Per ``host`` with enough pages: the token of the article's ``slot`` and the ``fixed`` texts."""
+    """Per ``host`` with enough pages, the tokens of its article ``slot`` and ``fixed`` texts."""
 
-    @F.arrow_udf(_ROLES)
+    @F.arrow_udf(from_arrow_type(pa.list_(_ROLE)))
     def tokenize(htmls: pa.Array) -> pa.Array:
-        roles = ([role[: len(_ROLE)] for role in roles_of(read_page(html.as_py()))] for html in htmls)
+        parsed = (read_page(html.as_py()) for html in htmls)
+        roles = ([role[: len(_ROLE)] for role in roles_of(page)] for page in parsed)
         return pa.array(roles, pa.list_(_ROLE), size=len(htmls))
 
     tokenized = materialize(
@@ -74,9 +74,8 @@ def deduce_templates(pages: DataFrame, min_pages: int, min_support: float) -> Da
     uses = tokenized.select("host", "page", F.inline("roles"))
     totals = tokenized.groupBy("host").agg(F.count("*").alias("host_pages"))
     classes = materialize(_frequent_classes(uses, totals, min_pages, min_support))
-    valid = classes.join(_disordered(uses, classes), "class", "left_anti")
-    templates = valid.groupBy("host").applyInArrow(_nest, "host string, slot long, fixed array<long>")
-    templates = materialize(templates)
+    valid = classes.join(_disordered(uses, classes), "class", "left_anti").groupBy("host")
+    templates = materialize(valid.applyInArrow(_nest, "host string, slot long, fixed array<long>"))
     release(tokenized, classes)
     return templates
 
@@ -102,7 +101,8 @@ def _frequent_classes(
     return (
         lookup(tokens, totals, "host", "token")
         .where(F.col("pages") >= min_support * F.col("host_pages"))
-        .withColumns({"class_size": F.count("*").over(members), "tags": F.count("tag").over(members)})
+        .withColumn("class_size", F.count("*").over(members))
+        .withColumn("tags", F.count("tag").over(members))
         .where("tags > 0")
     )
 

@@ -136,10 +136,10 @@ class _Reader:
         if tag in _BLOCK:
             while (inner := self._stack[-1].element.tag) == "p" or inner in _ENDS.get(tag, ()):
                 self.close(inner)
-            entry = _OpenTag(tag, self._add_element(tag, name, is_furniture), self._stack[-1].is_muted)
+            element, mutes = self._add_element(tag, name, is_furniture), False
         else:
-            entry = _OpenTag(tag, self._stack[-1].element, self._stack[-1].is_muted or is_furniture)
-        self._stack.append(entry)
+            element, mutes = self._stack[-1].element, is_furniture
+        self._stack.append(_OpenTag(tag, element, self._stack[-1].is_muted or mutes))
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -192,7 +192,8 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> Page:
     _measure(elements, blocks)
     for element in elements[1:]:
         is_wrapper = element.has_headline and 2 * element.prose > elements[0].prose
-        element.is_furniture = element.parent.is_furniture or element.is_furniture and not is_wrapper
+        is_declared = element.is_furniture and not is_wrapper
+        element.is_furniture = is_declared or element.parent.is_furniture
     elements = [element for element in elements if not element.is_furniture]
     blocks = [block for block in blocks if not block.element.is_furniture]
     _measure(elements, blocks)

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from askhouse.llm.html_pages import HEADINGS, Page
+from askhouse.llm.html_pages import HEADINGS, Block, Page
 
 _ROOT = 0
 _CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
@@ -107,7 +107,7 @@ def main_text(page: Page, template: Template | None) -> str:
     lacks_headline = not any(element.tag == "h1" for element in inside)
     fixed = set(template.fixed)
 
-    def belongs(block) -> bool:
+    def belongs(block: Block) -> bool:
         element = block.element
         if element.tag == "h1":
             return element in inside or lacks_headline and block.token not in fixed

@@ -101,8 +101,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             alike = pa.table(batch.filter((folds == number) & (labels == label)))
             for part in sliced(alike.to_batches(1 << _ROW_BITS), size=4 << 20):
                 terms, uses, docs = _count_terms(plain_words(part["text"]))
-                columns = [terms, np.full_like(terms, number), np.full_like(terms, label), uses, docs]
-                yield pa.record_batch(columns, ["term", "fold", "label", "uses", "docs"])
+                kind = {"fold": np.full_like(terms, number), "label": np.full_like(terms, label)}
+                yield pa.record_batch({"term": terms, **kind, "uses": uses, "docs": docs})
 
 
 def _count_terms(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -62,15 +62,16 @@ def near_duplicate_classes(
         .agg(F.min("doc_id").alias("doc_id"))
     )
     forest = materialize(_forest(distinct, num_trees))
-    involved = forest.where(F.isnotnull("neighbour") | F.col("at_border")).select("doc_id")
-    texts = materialize(docs.join(involved.distinct(), "doc_id", "left_semi").distinct())
+    involved = forest.select("doc_id").distinct()
+    texts = materialize(docs.join(involved, "doc_id", "left_semi").distinct())
     join = SetJoin(texts, shingle_size, Fraction(threshold).limit_denominator(10**6))
 
     nearest = materialize(join.links_in_tiles(_nearest_neighbours(forest)))
     components = connected_components(nearest)
     regions, size = materialize_and_count(_open_regions(forest, _labelled(distinct, components)))
     if size:
-        components = connected_components(nearest.union(join.links_in_regions(regions, block_shingles)))
+        further = join.links_in_regions(regions, block_shingles)
+        components = connected_components(nearest.union(further))
     release(forest, texts, nearest, regions)
 
     classes = _labelled(distinct, components).select("digest", "component")
@@ -84,10 +85,10 @@ def near_duplicate_classes(
 
 
 def remove_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """One whole row for each class of :func:`near_duplicate_classes`, and all rows without an id."""
+    """One whole row per class of :func:`near_duplicate_classes`, and all rows without an id."""
     kept = near_duplicate_classes(docs, threshold).where("kept").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    survivors = deduplicate(rows.join(kept, "doc_id", "left_semi"), ["doc_id"])
+    survivors = deduplicate(rows, ["doc_id"]).join(kept, "doc_id", "left_semi")
     return survivors.union(rows.where(F.isnull("doc_id"))).select("row.*")
 
 
@@ -109,7 +110,7 @@ def _sketch(docs: DataFrame, shingle_size: int, length: int) -> DataFrame:
 
 
 def _forest(sketches: DataFrame, num_trees: int) -> DataFrame:
-    """The leaves that may share their ``root``, each with its best ``neighbour`` and that ``depth``.
+    """The leaves that may share their ``root``, with their best ``neighbour`` and its ``depth``.
 
     The trees are sorted by range, so a root of any size is spread over as many tasks as it needs.
     """
@@ -119,14 +120,15 @@ def _forest(sketches: DataFrame, num_trees: int) -> DataFrame:
         return F.substring("cycle", start, count * _LEVEL_BYTES)
 
     cycles = sketches.select("doc_id", F.concat(*["signature"] * 3).alias("cycle"))
-    leaves = cycles.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(num_trees - 1)))).select(
+    every_tree = F.explode(F.sequence(F.lit(0), F.lit(num_trees - 1)))
+    leaves = cycles.withColumn("tree", every_tree).select(
         F.xxhash64("tree", levels(0, _ROOT_DEPTH)).alias("root"),
         levels(_ROOT_DEPTH, _BRANCH_DEPTH).alias("branch"),
         "doc_id",
     )
     # Equal branches are ordered differently in every tree, which varies their neighbours.
     order = "root", "branch", F.xxhash64("root", "doc_id")
-    schema = "root long, doc_id long, neighbour long, depth long, at_border boolean"
+    schema = "root long, doc_id long, neighbour long, depth long"
     return leaves.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_scan, schema)
 
 
@@ -145,7 +147,6 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "doc_id": ids,
             "neighbour": pa.array(neighbours, mask=depths == 0),
             "depth": depths,
-            "at_border": at_border,
         }
         yield pa.record_batch(leaves).filter((depths > 0) | at_border)
 

@@ -10,7 +10,7 @@ from math import isqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from askhouse.functions.names import as_column
@@ -53,10 +53,10 @@ def top_k_search(
     tasks = min(shuffle_partitions(queries.sparkSession), useful_tasks)
     num_blocks = max(num_parts(num_queries, block_rows), tasks // num_shards)
 
-    def in_tiles(rows: DataFrame, shard: Column, block: Column):
+    def in_tiles(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
         tile = (F.col("shard") * num_blocks + F.col("block")).cast("int").alias("tile")
-        rows = rows.select("*", shard.alias("shard"), block.alias("block"))
-        return one_task_each(rows.select(tile, "vec_id", "weights"), "tile", num_shards * num_blocks)
+        placed = rows.withColumns({"shard": shard, "block": block}).select(tile, *rows.columns)
+        return one_task_each(placed, "tile", num_shards * num_blocks)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard, k)
@@ -77,7 +77,9 @@ class Postings:
         self.greatest = self.weights.max(axis=1, initial=0)
         self.num_read = 0
 
-    def top_k(self, query: np.ndarray, k: int, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def top_k(
+        self, query: np.ndarray, k: int, allowed: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The positions and scores of the best allowed candidates; earlier ones win ties.
 
         The postings are walked in growing segments, each under the threshold reached so far.

@@ -84,12 +84,13 @@ class SetJoin(NamedTuple):
             .agg((F.min("component") < F.max("component")).alias("is_shared"))
             .where("is_shared")
         )
-        counts = lookup(shingles, shared, "shingle", "doc_id", "left_semi").groupBy("doc_id").count()
-        counts = materialize(counts)
+        uses = lookup(shingles, shared, "shingle", "doc_id", "left_semi")
+        counts = materialize(uses.groupBy("doc_id").count())
         release(shingles, crowd)
         needed = F.col("n_shingles") * self.threshold.numerator
         has_hope = F.col("count") * self.threshold.denominator >= needed
-        return materialize(members.join(counts, "doc_id", "left").where(~F.col("is_large") | has_hope))
+        counted = members.join(counts, "doc_id", "left")
+        return materialize(counted.where(~F.col("is_large") | has_hope))
 
     def _shingles(self, docs: DataFrame) -> DataFrame:
         shingle_size = self.shingle_size
@@ -110,7 +111,7 @@ def _weight() -> Column:
 
 
 def _count_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Per region, the blocks for its ``heaviest`` component and for the rest, unless one holds all."""
+    """Per region, the blocks of its ``heaviest`` component and of the rest, or one for all."""
     regions = (
         members.groupBy("region", "component")
         .agg(_weight().alias("weight"))

@@ -39,13 +39,15 @@ def greedy_tiles(item_tokens: np.ndarray, doc_tokens: np.ndarray, min_match: int
     item, doc = _Side(item_tokens), _Side(doc_tokens)
     tiles = []
     lengths = range(min(len(item_tokens), len(doc_tokens)), min_match - 1, -1)
-    while True:
-        longest = bisect_left(lengths, True, key=lambda n: len(_shared_windows(item, doc, n)[0]) > 0)
-        if longest == len(lengths):
-            return tiles
+
+    def has_match(length: int) -> bool:
+        return len(_shared_windows(item, doc, length)[0]) > 0
+
+    while (longest := bisect_left(lengths, True, key=has_match)) < len(lengths):
         tiles += _mark_tiles(item, doc, lengths[longest])
         room = np.count_nonzero(~item.marked)
         lengths = range(min(lengths[longest] - 1, room), min_match - 1, -1)
+    return tiles
 
 
 def _shared_windows(item: _Side, doc: _Side, length: int) -> tuple[np.ndarray, np.ndarray]:

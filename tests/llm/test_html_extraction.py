@@ -53,7 +53,7 @@ def test_odd_rows(spark):
     rng = Random(2)
     long_text, own = prose(rng, 300_000), [prose(rng, 30) for _ in range(6)]
     # These two texts are on every page of their host, but in no fixed order.
-    swapped = ["<h2>One</h2><h3>Two</h3>", "<h3>Two</h3><h2>One</h2>"]
+    swapped = [("<h2>A</h2><h3>B</h3>", "A B "), ("<h3>B</h3><h2>A</h2>", "B A ")] * 3
     cases = [
         (1, None, "<p>no host", "no host"),
         (None, "not a url", None, ""),
@@ -61,8 +61,8 @@ def test_odd_rows(spark):
         (4, "http://long.example", f"<p>{long_text}", long_text),
         *[(5, "http://same.example", "<h1>One</h1><p>article", "One article")] * 6,
         *[
-            (n, "//mixed.example", swapped[n % 2] + own[n], f"{['One Two', 'Two One'][n % 2]} {own[n]}")
-            for n in range(6)
+            (n, "//mixed.example", html + own[n], text + own[n])
+            for n, (html, text) in enumerate(swapped)
         ],
     ]
     pages = with_clashing_columns(frame(spark, SCHEMA, [case[:3] for case in cases]))

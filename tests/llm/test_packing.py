@@ -86,10 +86,11 @@ def test_odd_documents_come_back_from_their_sequences(spark, token_ids):
     docs = with_clashing_columns(documents(spark, rows))
     pieces = cut_into_pieces(docs, vocabulary_path(VOCABULARY), 2, 64)
     packed = pack_pieces(with_clashing_columns(pieces), 64, pool_size=50)
-    sequences = {id_: np.frombuffer(ids, "<u4") for id_, ids, _ in assemble_sequences(packed).collect()}
+    sequences = {id_: ids for id_, ids, _ in assemble_sequences(packed).collect()}
     restored = defaultdict(list)
     for piece in packed.orderBy("start").collect():
-        restored[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.length].tolist()
+        ids = np.frombuffer(sequences[piece.sequence_id], "<u4")
+        restored[piece.doc_id] += ids[piece.offset : piece.offset + piece.length].tolist()
     assert restored == {id_: token_ids(text) * rows.count((id_, text)) for id_, text in rows}
 
 
