@@ -1,5 +1,7 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
+import re
+import struct
 from itertools import batched, chain
 
 import numpy as np
@@ -10,55 +12,72 @@ from tokenizers import Tokenizer
 from askhouse.llm.arrays import offsets_of
 from askhouse.llm.batches import binary_array, raw_bytes
 
-ID_TYPE = np.dtype("<u4")
-
+_ID_TYPE = np.dtype("<u4")
 _MAX_REMEMBERED_WORDS = 600_000
 _MAX_REMEMBERED_LENGTH = 40
 _WORDS_PER_CALL = 256
-_PROBE = " It's 42  small\twords,\r\n\vcafé.\f- ok "
+_PLAIN_WORD = re.compile(r"([A-Za-z]*)([.,;:!?]*)")
+_PROBE = " It's 42  Small\twords,\r\n\vcafé.\f- OK?! camelCased; ... "
 
 
 class Encoder:
     """Encodes texts exactly as the tokenizer does, without adding special tokens.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands. Such a one is
-    asked once for each distinct word, which is several times faster.
+    An uncased tokenizer that splits at white space and punctuation gives a word the same ids
+    wherever it stands. If a probe shows it to be of this kind, it is asked once for each distinct
+    word, and plain words go straight to its model. That is several times as fast.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        whole, by_word = (self._encode_whole(parts)[0] for parts in ([_PROBE], _PROBE.split()))
-        self._ignores_white_space = np.array_equal(whole, by_word)
+        self._model = self._tokenizer.model
+        self._known = {"": b""}
+        probed = self._encode_by_word(pa.array([_PROBE])), self._encode_whole(pa.array([_PROBE]))
+        self.goes_by_word = np.array_equal(*(ids for ids, _ in probed))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and the offsets of the texts among them."""
-        if not self._ignores_white_space:
-            return self._encode_whole(texts.to_pylist())
+        return self._encode_by_word(texts) if self.goes_by_word else self._encode_whole(texts)
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts]
+        return np.fromiter(chain.from_iterable(ids), _ID_TYPE), offsets_of(list(map(len, ids)))
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = pc.ascii_split_whitespace(texts)
         distinct = words.flatten().dictionary_encode()
         encoded = pa.array(self._look_up(distinct.dictionary.to_pylist()), pa.large_binary())
         data, word_offsets = raw_bytes(encoded.take(distinct.indices))
-        return data.view(ID_TYPE), word_offsets[words.offsets.to_numpy()] // ID_TYPE.itemsize
-
-    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids)))
+        return data.view(_ID_TYPE), word_offsets[words.offsets.to_numpy()] // _ID_TYPE.itemsize
 
     def _look_up(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for group in batched(missing, _WORDS_PER_CALL):
-            for at, ids in zip(group, self._encode_words([words[at] for at in group])):
-                found[at] = ids
-                has_room = len(self._known) < _MAX_REMEMBERED_WORDS
-                if has_room and len(words[at]) <= _MAX_REMEMBERED_LENGTH:
-                    self._known[words[at]] = ids
+        found, unusual = list(map(self._known.get, words)), []
+        for at in [at for at, ids in enumerate(found) if ids is None]:
+            if plain := _PLAIN_WORD.fullmatch(words[at]):
+                ids = self._ask_model(plain[1].lower()) + self._ask_model(plain[2])
+                found[at] = self._remember(words[at], ids)
+            else:
+                unusual.append(at)
+        for group in batched(unusual, _WORDS_PER_CALL):
+            for at, ids in zip(group, self._ask_tokenizer([words[at] for at in group])):
+                found[at] = self._remember(words[at], ids)
         return found
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return binary_array(np.array(encoding.ids, ID_TYPE), offsets).to_pylist()
+    def _ask_model(self, part: str) -> bytes:
+        if (known := self._known.get(part)) is not None:
+            return known
+        ids = [token.id for token in self._model.tokenize(part)]
+        return self._remember(part, struct.pack(f"<{len(ids)}I", *ids))
+
+    def _ask_tokenizer(self, words: list[str]) -> list[bytes]:
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        word_starts = offsets_of([len(word) + 1 for word in words])
+        offsets = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
+        return binary_array(np.array(encoding.ids, _ID_TYPE), offsets).to_pylist()
+
+    def _remember(self, word: str, ids: bytes) -> bytes:
+        if len(self._known) < _MAX_REMEMBERED_WORDS and len(word) <= _MAX_REMEMBERED_LENGTH:
+            self._known[word] = ids
+        return ids

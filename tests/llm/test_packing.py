@@ -21,7 +21,9 @@ from askhouse.llm.tokenization import Encoder
 from tests.llm.corpus import documents, prose, read_column, with_clashing_columns
 from tests.support import assert_rows
 
-AWKWARD = st.sampled_from([" ", "\n", "\x1c", "\xa0", "́", "'s", "Σ", "1", "<|endoftext|>"])
+AWKWARD = st.sampled_from(
+    [*" \n\x1c\xa0\u0301Σİ1.,!", "'s", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
+)
 TEXTS = st.lists(st.lists(AWKWARD | st.text(max_size=4)).map("".join), min_size=1, max_size=4)
 
 
@@ -34,7 +36,9 @@ def token_ids():
 @pytest.fixture(scope="module", params=[VOCABULARY, "byte_bpe_50k.json"])
 def encoder_and_tokenizer(request):
     definition = vocabulary_path(request.param).read_text(encoding="utf-8")
-    return Encoder(definition), Tokenizer.from_str(definition)
+    encoder = Encoder(definition)
+    assert encoder.goes_by_word == (request.param == VOCABULARY)
+    return encoder, Tokenizer.from_str(definition)
 
 
 @settings(deadline=None)
