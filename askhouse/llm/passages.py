@@ -112,6 +112,22 @@ def route_passages(passages: DataFrame, window: int, anchor: int, num_blocks: in
     return blocks.cogroup(answers).applyInArrow(cut_out, f"{PASSAGE}, home long")
 
 
+def may_repeat(passages: Passages, is_window: np.ndarray, window: int) -> np.ndarray:
+    """Which of these windows share their hash with another. The others occur here only once."""
+    position_bits = len(is_window).bit_length()
+    entries = []
+    for begin in range(0, len(is_window) - window + 1, _WINDOWS_AT_ONCE):
+        end = begin + _WINDOWS_AT_ONCE
+        hashes = _minimizers(passages.data[begin : end + window - 1], window, window)
+        at = np.flatnonzero(is_window[begin:end])
+        entries.append(hashes[at].view(np.int64) >> position_bits << position_bits | begin + at)
+    entries = np.sort(np.concatenate(entries))
+    heads = run_heads(entries >> position_bits)
+    flags = np.zeros_like(is_window)
+    flags[entries[~(heads & np.roll(heads, -1))] & (1 << position_bits) - 1] = True
+    return flags
+
+
 def _anchor_runs(
     passages: Passages, window: int, anchor: int, num_buckets: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -150,7 +166,7 @@ def _minimizers(data: np.ndarray, window: int, anchor: int) -> np.ndarray:
 
 
 def _stable_order(numbers: np.ndarray, limit: int) -> np.ndarray:
-    """A stable sort, on the narrowest type that holds the numbers because numpy sorts it by radix."""
+    """A stable sort. It uses the narrowest type, which numpy sorts by radix."""
     return np.argsort(numbers.astype(np.min_scalar_type(limit)), kind="stable")
 
 

@@ -9,6 +9,8 @@ Strings belong to groups and match only within their group. All patterns advance
 symbol per step, so that numpy does the work.
 """
 
+from __future__ import annotations
+
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +22,7 @@ from askhouse.llm.arrays import offsets_of, ranges, run_heads
 _END_OF_STRING, _END_OF_PATTERN = 256, 257
 _SYMBOL_BITS = 9
 _ROW_BITS = 32
-_LANES = 8192
+_LANES = 2048
 
 
 class Strings(NamedTuple):
@@ -31,6 +33,15 @@ class Strings(NamedTuple):
     lengths: np.ndarray
     groups: np.ndarray
 
+    def distinct(self) -> tuple[Strings, np.ndarray]:
+        """Each group's different strings, and for every string its number among those."""
+        data, numbers = memoryview(self.data), {}
+        bounds = zip(self.groups.tolist(), self.starts.tolist(), self.lengths.tolist())
+        keys = ((group, bytes(data[start : start + length])) for group, start, length in bounds)
+        copies = np.array([numbers.setdefault(key, len(numbers)) for key in keys])
+        firsts = run_heads(np.maximum.accumulate(copies))
+        return Strings(self.data, *(values[firsts] for values in self[1:])), copies
+
     def joined(self, terminator: int) -> np.ndarray:
         symbols = self.data[ranges(self.starts, self.lengths)].astype(np.uint16)
         return np.insert(symbols, np.cumsum(self.lengths), terminator)
@@ -40,6 +51,7 @@ class RunIndex:
     """An index of non-empty :class:`Strings` for matches of up to ``max_length`` bytes."""
 
     def __init__(self, strings: Strings, max_length: int):
+        strings, _ = strings.distinct()
         text = strings.joined(_END_OF_STRING)
         groups = np.repeat(strings.groups.astype(np.int64), strings.lengths + 1)
         suffixes = _sort_suffixes(text, groups, max_length)
@@ -50,17 +62,21 @@ class RunIndex:
         self._run_starts = np.flatnonzero(run_heads(groups, transform))
         self._run_groups = groups[self._run_starts]
         self._run_symbols = transform[self._run_starts]
-        run_lengths = np.diff(self._run_starts, append=len(text))
+        self._run_ends = np.append(self._run_starts[1:], len(text))
 
         # The remaining tables list the runs by group, symbol and row, the order that LF maps to.
         keys = _key(self._run_groups, self._run_symbols) << _ROW_BITS | self._run_starts
         order = np.argsort(keys)
-        starts, ends = self._run_starts[order], (self._run_starts + run_lengths)[order]
+        starts, ends = self._run_starts[order], self._run_ends[order]
         self._keys = keys[order]
         self._first_samples, self._last_samples = suffixes[starts], suffixes[ends - 1]
         self._targets = offsets_of(ends - starts)
         self._shifts = np.empty_like(order)
         self._shifts[order] = self._targets[:-1] - starts
+        # The run in which the image of each run begins, which spares most searches for a row's run.
+        self._target_runs = self._run_of(self._targets)
+        self._next_runs = np.empty_like(order)
+        self._next_runs[order] = self._target_runs[:-1]
 
     @property
     def num_runs(self) -> int:
@@ -68,25 +84,31 @@ class RunIndex:
 
     def matching_statistics(self, patterns: Strings) -> np.ndarray:
         """For each byte of each pattern, the longest match that starts there, up to the maximum."""
+        patterns, copies = patterns.distinct()
         symbols = patterns.joined(_END_OF_PATTERN)
         ahead = _windows(symbols, self.max_length)
         positions, steps, groups = self._lanes(patterns)
         runs = np.searchsorted(self._run_groups, groups).clip(max=self.num_runs - 1)
         known = self._run_groups[runs] == groups
-        positions, steps, groups = positions[known], steps[known], groups[known]
-        rows, lengths = self._run_starts[runs[known]], np.zeros(len(steps), np.int64)
+        positions, steps, groups, runs = positions[known], steps[known], groups[known], runs[known]
+        rows, lengths = self._run_starts[runs], np.zeros(len(steps), np.int64)
 
-        statistics = np.zeros(len(symbols), np.int32)
+        statistics = np.zeros(len(symbols), np.min_scalar_type(self.max_length))
         for count in np.searchsorted(-steps, -np.arange(steps.max(initial=0))):
-            positions, rows = positions[:count] - 1, rows[:count]
+            positions, rows, runs = positions[:count] - 1, rows[:count], runs[:count]
             lengths = np.minimum(lengths[:count] + 1, self.max_length)
-            runs = np.searchsorted(self._run_starts, rows, side="right") - 1
             lost = np.flatnonzero(self._run_symbols[runs] != symbols[positions])
             found = self._reposition(rows[lost], groups[lost], ahead[positions[lost]])
-            rows = rows + self._shifts[runs]
-            rows[lost], lengths[lost] = found
+            rows, runs = rows + self._shifts[runs], self._next_runs[runs]
+            rows[lost], runs[lost], lengths[lost] = found
+            beyond = np.flatnonzero(rows >= self._run_ends[runs])
+            runs[beyond] = self._run_of(rows[beyond])
             statistics[positions] = lengths
-        return statistics[symbols != _END_OF_PATTERN]
+        starts = offsets_of(patterns.lengths + 1)
+        return statistics[ranges(starts[copies], patterns.lengths[copies])]
+
+    def _run_of(self, rows: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._run_starts, rows, side="right") - 1
 
     def _lanes(self, patterns: Strings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Cut the patterns into overlapping lanes: their ends, lengths and groups, longest first.
@@ -103,8 +125,8 @@ class RunIndex:
 
     def _reposition(
         self, rows: np.ndarray, groups: np.ndarray, wanted: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and lengths of the best matches for ``wanted``, whose first symbols are new."""
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, run and length of the best matches for ``wanted``, whose first symbols are new."""
         keys = _key(groups, wanted[:, 0])
         after = np.searchsorted(self._keys, keys << _ROW_BITS | rows)
 
@@ -119,7 +141,9 @@ class RunIndex:
         above = match_length(after - 1, self._last_samples)
         below = match_length(after, self._first_samples)
         lengths = np.maximum(above, below)
-        return np.where(lengths > 0, self._targets[after] - (above > below), rows), lengths
+        rows = np.where(lengths > 0, self._targets[after] - (above > below), rows)
+        runs = np.where(lengths > 0, self._target_runs[after], 0)
+        return rows, runs - (rows < self._run_starts[runs]), lengths
 
 
 def _key(groups: np.ndarray, symbols: np.ndarray) -> np.ndarray:

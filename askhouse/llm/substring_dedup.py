@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from askhouse.llm.arrays import offsets_of, ranges, run_heads, true_runs
 from askhouse.llm.batches import binary_array, num_parts, raw_bytes, sliced
-from askhouse.llm.passages import PASSAGE, Passages, route_passages
+from askhouse.llm.passages import PASSAGE, Passages, may_repeat, route_passages
 from askhouse.llm.run_index import RunIndex, Strings
 from askhouse.operators.joins import lookup, union_all
 from askhouse.storage.scratch import materialize_and_count, materialize_and_measure, release
@@ -70,7 +70,8 @@ def _long_matches(texts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     )
     size, anchor, matches = texts.select(total_bytes).first()[0], max(1, window // 2 - 1), []
     for attempt in count():
-        num_blocks = num_parts(size, _SHARDS_PER_BLOCK * shard_bytes if not attempt else shard_bytes)
+        # After the first attempt every window is an anchor, so blocks have to be smaller.
+        num_blocks = num_parts(size, shard_bytes * (1 if attempt else _SHARDS_PER_BLOCK))
         routed, routed_size = materialize_and_measure(
             route_passages(unsettled, window, anchor, num_blocks), total_bytes
         )
@@ -130,9 +131,9 @@ def _find_new_windows(passages: Passages, window: int) -> tuple[np.ndarray, np.n
     ranks = np.cumsum(run_heads(groups, ids))
     ranks -= np.maximum.accumulate(np.where(run_heads(groups), ranks, 0))
 
-    is_new = is_window.copy()
+    is_new, in_question = is_window.copy(), may_repeat(passages, is_window, window)
     for level in reversed(range(int(ranks.max()).bit_length())):
-        starts, ends = true_runs(is_new)
+        starts, ends = true_runs(is_new & in_question)
         rows = passages.row_at(starts)
         pairings = np.cumsum(run_heads(groups[rows], ranks[rows] >> level + 1))
         is_later = ranks[rows] >> level & 1 == 1

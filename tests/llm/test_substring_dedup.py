@@ -64,9 +64,11 @@ def test_matching_statistics_match_brute_force(indexed, patterns, limit):
     assert index.matching_statistics(strings(patterns)).tolist() == expected
 
 
-def test_copies_add_no_runs():
-    once = [(0, prose(Random(1), 200).encode())]
-    assert RunIndex(strings(once * 30), 50).num_runs == RunIndex(strings(once), 50).num_runs
+def test_near_copies_add_few_runs():
+    text = prose(Random(1), 200)
+    versions = [(0, f"{number} {text}".encode()) for number in range(30)]
+    one, many = (RunIndex(strings(versions[:count]), 50) for count in (1, 30))
+    assert many.num_runs < 1.1 * one.num_runs
 
 
 def test_sample_documents_match_brute_force(spark, site):
