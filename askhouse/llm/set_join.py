@@ -79,14 +79,14 @@ class SetJoin(NamedTuple):
             return members
 
         shingles = materialize(self._shingles(crowd))
-        shared = (
+        shared = materialize(
             shingles.groupBy("shingle")
             .agg((F.min("component") < F.max("component")).alias("is_shared"))
             .where("is_shared")
         )
         uses = lookup(shingles, shared, "shingle", "doc_id", "left_semi")
         counts = materialize(uses.groupBy("doc_id").count())
-        release(shingles, crowd)
+        release(shingles, shared, crowd)
         needed = F.col("n_shingles") * self.threshold.numerator
         has_hope = F.col("count") * self.threshold.denominator >= needed
         counted = members.join(counts, "doc_id", "left")
