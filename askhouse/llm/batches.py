@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from askhouse.llm.arrays import offsets_of, run_heads
+from askhouse.settings import shuffle_partitions
 
 # Working arrays are some tens of times larger than the text that they describe.
 SLICE_BYTES = 1 << 20
 
+_GROUPS_PER_PARTITION = 4
+
 
 def text_or_empty(name: str = "text") -> Column:
     """The column as Arrow's text functions need it: never null, invalid bytes as U+FFFD."""
@@ -30,9 +33,14 @@ def num_parts(total: int | None, part_size: int) -> int:
     return max(1, ceil((total or 0) / part_size))
 
 
-def one_task_each(rows: DataFrame, part: str, count: int) -> GroupedData:
-    """Group by an int column of the numbers below ``count``, without two groups sharing a task."""
-    return rows.repartitionById(count, part).groupBy(part)
+def evenly_grouped(rows: DataFrame, part: str, count: int) -> GroupedData:
+    """Group by an int column of the numbers below ``count``.
+
+    Hashing spreads many groups evenly, but lets few collide, so those get a task each.
+    """
+    if count <= _GROUPS_PER_PARTITION * shuffle_partitions(rows.sparkSession):
+        rows = rows.repartitionById(count, part)
+    return rows.groupBy(part)
 
 
 def slice_bounds(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:

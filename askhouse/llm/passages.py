@@ -26,7 +26,7 @@ from askhouse.llm.arrays import (
     ranges,
     run_heads,
 )
-from askhouse.llm.batches import binary_array, one_task_each, raw_bytes
+from askhouse.llm.batches import binary_array, evenly_grouped, raw_bytes
 
 PASSAGE = "doc_id long, text_hash long, start long, bytes binary"
 
@@ -105,10 +105,10 @@ def route_passages(passages: DataFrame, window: int, anchor: int, num_blocks: in
         return found.append_column("home", [homes[heads].astype(np.int64)])
 
     block = F.pmod(F.xxhash64("doc_id", "start"), num_blocks).cast("int")
-    blocks = one_task_each(passages.withColumn("block", block), "block", num_blocks)
+    blocks = evenly_grouped(passages.withColumn("block", block), "block", num_blocks)
     mail = "block int, bucket int, entries binary"
-    reports = one_task_each(blocks.applyInArrow(report, mail), "bucket", num_blocks)
-    answers = one_task_each(reports.applyInArrow(choose_homes, mail), "block", num_blocks)
+    reports = evenly_grouped(blocks.applyInArrow(report, mail), "bucket", num_blocks)
+    answers = evenly_grouped(reports.applyInArrow(choose_homes, mail), "block", num_blocks)
     return blocks.cogroup(answers).applyInArrow(cut_out, f"{PASSAGE}, home long")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from askhouse.functions.names import as_column
-from askhouse.llm.batches import num_parts, one_task_each
+from askhouse.llm.batches import evenly_grouped, num_parts
 from askhouse.operators.ranking import top_k_per_group
 from askhouse.settings import shuffle_partitions
 from askhouse.storage.scratch import materialize_and_count
@@ -56,7 +56,7 @@ def top_k_search(
     def in_tiles(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
         tile = (F.col("shard") * num_blocks + F.col("block")).cast("int").alias("tile")
         placed = rows.withColumns({"shard": shard, "block": block}).select(tile, *rows.columns)
-        return one_task_each(placed, "tile", num_shards * num_blocks)
+        return evenly_grouped(placed, "tile", num_shards * num_blocks)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard, k)

@@ -20,6 +20,8 @@ DEFAULT_THRESHOLD = 0.3
 
 _CALIBRATION_FOLD = 0
 _EXAMPLES_PER_TASK = 20_000
+# Up to this many labels, nine bytes each, go to the documents, so that no text is shuffled.
+_MAX_BROADCAST_LABELS = 2_000_000
 
 
 class ToxicityModel(NamedTuple):
@@ -63,9 +65,12 @@ def fit_toxicity_model(
     repeated document counts each time.
     """
     known = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("label"))
+    known, num_labels = materialize_and_count(known.dropna())
+    if num_labels <= _MAX_BROADCAST_LABELS:
+        known = F.broadcast(known)
     labelled, count = materialize_and_count(
         ids_and_texts(docs)
-        .join(known.dropna(), "doc_id")
+        .join(known, "doc_id")
         .select(
             "text",
             F.col("label").cast("int"),

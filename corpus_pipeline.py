@@ -4,15 +4,18 @@ Each stage takes the session, the documents that the stage before it kept, and t
 ``labels`` and ``benchmark`` tables. All but the last return the columns that they were given.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askhouse.llm.decontamination import find_leaks, remove_contaminated
 from askhouse.llm.line_dedup import remove_boilerplate_lines
 from askhouse.llm.near_dedup import remove_near_duplicates
-from askhouse.llm.packing import cut_into_pieces, pack_pieces, vocabulary_path
+from askhouse.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces, vocabulary_path
 from askhouse.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, VOCABULARY, read_table
 from askhouse.llm.toxicity import fit_toxicity_model
+from askhouse.session import build_session
 from askhouse.storage.scratch import materialize_in_scope, release
 
 
@@ -61,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             release(docs)
         docs = result
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and the other tables")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.tables)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
