@@ -16,16 +16,18 @@ _ID_TYPE = np.dtype("<u4")
 _MAX_REMEMBERED_WORDS = 600_000
 _MAX_REMEMBERED_LENGTH = 40
 _WORDS_PER_CALL = 256
-_PLAIN_WORD = re.compile(r"([A-Za-z]*)([.,;:!?]*)")
+# A plain word is Latin, Greek or Cyrillic letters, and then perhaps punctuation.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x386, 0x460)])))
+_PUNCTUATION = ".,;:!?"
 _PROBE = " It's 42  Small\twords,\r\n\vcafé.\f- OK?! camelCased; ... "
 
 
 class Encoder:
     """Encodes texts exactly as the tokenizer does, without adding special tokens.
 
-    An uncased tokenizer that splits at white space and punctuation gives a word the same ids
-    wherever it stands. If a probe shows it to be of this kind, it is asked once for each distinct
-    word, and plain words go straight to its model. That is several times as fast.
+    A tokenizer that splits at white space and punctuation gives a word the same ids wherever it
+    stands. If a probe shows it to be of this kind, it is asked once for each distinct word, and
+    plain words go straight to its model. That is several times as fast.
     """
 
     def __init__(self, definition: str):
@@ -34,6 +36,9 @@ class Encoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._known = {"": b""}
+        self._spellings = _spellings(self._tokenizer)
+        letters = "".join(letter for letter in _LETTERS if ord(letter) in self._spellings)
+        self._plain_word = re.compile(f"([{letters}]*)([{_PUNCTUATION}]*)")
         probed = self._encode_by_word(pa.array([_PROBE])), self._encode_whole(pa.array([_PROBE]))
         self.goes_by_word = np.array_equal(*(ids for ids, _ in probed))
 
@@ -48,15 +53,16 @@ class Encoder:
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = pc.ascii_split_whitespace(texts)
         distinct = words.flatten().dictionary_encode()
-        encoded = pa.array(self._look_up(distinct.dictionary.to_pylist()), pa.large_binary())
+        vocabulary = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array(self._look_up(vocabulary), pa.large_binary())
         data, word_offsets = raw_bytes(encoded.take(distinct.indices))
         return data.view(_ID_TYPE), word_offsets[words.offsets.to_numpy()] // _ID_TYPE.itemsize
 
     def _look_up(self, words: list[str]) -> list[bytes]:
         found, unusual = list(map(self._known.get, words)), []
         for at in [at for at, ids in enumerate(found) if ids is None]:
-            if plain := _PLAIN_WORD.fullmatch(words[at]):
-                ids = self._ask_model(plain[1].lower()) + self._ask_model(plain[2])
+            if plain := self._plain_word.fullmatch(words[at]):
+                ids = self._ask_model(plain[1]) + self._ask_model(plain[2])
                 found[at] = self._remember(words[at], ids)
             else:
                 unusual.append(at)
@@ -68,7 +74,7 @@ class Encoder:
     def _ask_model(self, part: str) -> bytes:
         if (known := self._known.get(part)) is not None:
             return known
-        ids = [token.id for token in self._model.tokenize(part)]
+        ids = [token.id for token in self._model.tokenize(part.translate(self._spellings))]
         return self._remember(part, struct.pack(f"<{len(ids)}I", *ids))
 
     def _ask_tokenizer(self, words: list[str]) -> list[bytes]:
@@ -81,3 +87,14 @@ class Encoder:
         if len(self._known) < _MAX_REMEMBERED_WORDS and len(word) <= _MAX_REMEMBERED_LENGTH:
             self._known[word] = ids
         return ids
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model gets to see of each plain character that reaches it in one piece."""
+    normalizer, splitter, spellings = tokenizer.normalizer, tokenizer.pre_tokenizer, {}
+    for character in _LETTERS + _PUNCTUATION:
+        normal = normalizer.normalize_str(character) if normalizer is not None else character
+        pieces = splitter.pre_tokenize_str(normal) if splitter is not None else [(normal, None)]
+        if len(pieces) == 1:
+            spellings[ord(character)] = pieces[0][0]
+    return spellings
