@@ -30,15 +30,18 @@ def label_questions(posts: DataFrame) -> DataFrame:
     return labelled.fillna({"answered": False})
 
 
-def train_answer_model(examples: DataFrame) -> LogisticRegressionModel | None:
+def train_answer_model(
+    examples: DataFrame, standard_errors: float = 2
+) -> LogisticRegressionModel | None:
     """Fit ``answered`` on ``traits``. There is no model without examples."""
     examples = examples.select("traits", F.col("answered").cast("double").alias("label"))
     num_examples = examples.count()
     if not num_examples:
         return None
-    # An L1 penalty of this size drops the traits whose effect is within two standard errors.
+    # An L1 penalty of this size drops the traits whose effect is within so many standard errors.
+    penalty = standard_errors / 2 * num_examples**-0.5
     regression = LogisticRegression(
-        family="binomial", regParam=num_examples**-0.5, elasticNetParam=1.0, tol=1e-4
+        family="binomial", regParam=penalty, elasticNetParam=1.0, tol=1e-4
     )
     # A freshly fitted model holds its training summary and with it the session, which cannot be
     # sent to executors once it has observed metrics. The stored model has only the coefficients.

@@ -25,7 +25,6 @@ from askhouse.storage.scratch import materialize, materialize_and_count
 _MIN_AFFINITY = 0.02
 # Each tag is treated as if it had this many more answers, to temper rare ones.
 _SMOOTHING = 10
-_POPULARITY_WEIGHT = 0.05
 
 
 def answered_tags(posts: DataFrame, before: datetime) -> DataFrame:
@@ -37,7 +36,7 @@ def answered_tags(posts: DataFrame, before: datetime) -> DataFrame:
     return answered.select("user_id", "question_id", tag_set("tags").alias("tags"))
 
 
-def recommend_tags(history: DataFrame, k: int = 10) -> DataFrame:
+def recommend_tags(history: DataFrame, k: int = 10, popularity_weight: float = 0.05) -> DataFrame:
     """For each user with a tag in ``history``, ``k`` of its other tags, fewer if they run out."""
     history = materialize(history)
     uses = history.select("user_id", F.explode("tags").alias("tag"))
@@ -61,7 +60,7 @@ def recommend_tags(history: DataFrame, k: int = 10) -> DataFrame:
     # A user with n tags lacks at least k of the n + k most popular ones.
     slots = users.withColumn("number", F.explode(F.sequence(F.lit(1), F.col("num_tags") + k)))
     ranking = number_rows(tags.withColumn("rarity", -F.col("fans")), ["rarity", "tag"], "number")
-    popularity = F.col("fans") / max(num_users, 1) * _POPULARITY_WEIGHT
+    popularity = F.col("fans") / max(num_users, 1) * popularity_weight
     popular = lookup(slots, ranking, "number", "user_id", max_rows=num_users).select(
         "user_id", "tag", (F.col("user_answers") * popularity).alias("score")
     )
