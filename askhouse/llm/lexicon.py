@@ -23,8 +23,12 @@ _STEM_BYTES = (4, 5, 6)
 _LOOK_ALIKES = np.frombuffer(bytes.maketrans(b"013457@$", b"oieastas"), np.uint8)
 # A term counts at most this often for one document.
 _MAX_USES = 4
+# A label says little about any one word of a long text, so toxic uses count per this many words.
+_LABELLED_WORDS = 500
+# A clean label, unlike a toxic one, holds for every word of its text.
+_CLEAN_USE_WEIGHT = 2
 # Clean uses that every term is assumed to have, so that a few toxic ones prove little.
-_PRIOR_USES = 6
+_PRIOR_USES = 3
 _MIN_TOXIC_DOCS = 2
 _MIN_WEIGHT = 0.3
 # A term is a hash that leaves this many bits free. While counting, they hold a row of the batch.
@@ -67,10 +71,12 @@ def learn_lexicon(labelled: DataFrame, max_terms: int) -> Lexicon:
         def total(value: str) -> Column:
             return F.sum(F.when(F.col("fold") != left_out, F.expr(value)).otherwise(0))
 
-        share = total("uses * label") / (total("uses") + _PRIOR_USES)
+        toxic, clean = total("uses * label"), total("uses * (1 - label)") + _PRIOR_USES
+        # Rounding hides the order in which the uses were summed.
+        share = F.round(toxic / (toxic + _CLEAN_USE_WEIGHT * clean), 6)
         return F.when(total("docs * label") >= _MIN_TOXIC_DOCS, share).otherwise(0.0)
 
-    counts = labelled.mapInArrow(_count, "term long, fold long, label long, uses long, docs long")
+    counts = labelled.mapInArrow(_count, "term long, fold long, label long, uses double, docs long")
     found = (
         counts.groupBy("term")
         .agg(F.array(*map(weight, range(NUM_FOLDS + 1))).alias("weights"))
@@ -99,19 +105,21 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folds, labels = batch["fold"].to_numpy(), batch["label"].to_numpy()
         for number, label in set(zip(folds.tolist(), labels.tolist())):
             alike = pa.table(batch.filter((folds == number) & (labels == label)))
-            for part in sliced(alike.to_batches(1 << _ROW_BITS), size=4 << 20):
-                terms, uses, docs = _count_terms(plain_words(part["text"]))
+            for part in sliced(alike.to_batches(1 << _ROW_BITS), size=2 << 20):
+                terms, uses, docs = _count_terms(plain_words(part["text"]), label == 1)
                 kind = {"fold": np.full_like(terms, number), "label": np.full_like(terms, label)}
                 yield pa.record_batch({"term": terms, **kind, "uses": uses, "docs": docs})
 
 
-def _count_terms(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _count_terms(words: Words, toxic: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct terms, their uses, and the number of texts with each."""
     owners = words.owners().astype(np.uint64)
     keys = np.concatenate([terms << _ROW_BITS | owners[at] for at, terms in _terms(words)])
     keys.sort()
     starts = np.flatnonzero(run_heads(keys))
-    terms, uses = keys[starts] >> _ROW_BITS, np.diff(starts, append=len(keys)).clip(max=_MAX_USES)
+    terms, uses = keys[starts] >> _ROW_BITS, np.diff(starts, append=len(keys)).astype(float)
+    if toxic:
+        uses /= np.maximum(1, words.counts() / _LABELLED_WORDS)[keys[starts] % (1 << _ROW_BITS)]
     starts = np.flatnonzero(run_heads(terms))
     docs = np.diff(starts, append=len(terms))
-    return terms[starts].astype(np.int64), np.add.reduceat(uses, starts), docs
+    return terms[starts].astype(np.int64), np.add.reduceat(uses.clip(max=_MAX_USES), starts), docs

@@ -88,7 +88,7 @@ def fit_toxicity_model(
     if training.isEmpty():
         return ToxicityModel(lexicon, None, None)
     booster = GBTClassifier(maxIter=num_trees, maxDepth=3, maxBins=128, stepSize=0.3, seed=0)
-    trees = booster.setMinInstancesPerNode(3).fit(training)
+    trees = booster.setMinInstancesPerNode(5).fit(training)
     calibration = _calibrate(trees, compact.where(F.col("fold") == _CALIBRATION_FOLD))
     release(examples)
     return ToxicityModel(lexicon, trees, calibration)

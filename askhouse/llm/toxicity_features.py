@@ -5,7 +5,6 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from askhouse.llm.arrays import offsets_of
 from askhouse.llm.lexicon import Lexicon, plain_words
 from askhouse.llm.words import Words, padded_bytes
 
@@ -15,7 +14,7 @@ SECOND_PERSON = (
     "tu toi ton vous votre tú tus usted ustedes"
 )
 
-_WEIGHT_TIERS = (0.5, 0.7, 0.9, 0.98)
+_WEIGHT_TIERS = (0.5, 0.7, 0.9)
 _ADDRESS_DISTANCE = 4
 
 
@@ -33,15 +32,14 @@ def _per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _lexicon_features(words: Words, weights: np.ndarray) -> list[np.ndarray]:
-    """The count and the density of words in each tier of weight, and the two highest weights."""
-    counts = [_per_text(weights >= tier, words.offsets) for tier in _WEIGHT_TIERS]
-    densities = [count / words.counts().clip(min=1) for count in counts]
+    """Counts and densities of words in each tier of weight, and of the weight itself.
 
-    hits, num_hits = np.flatnonzero(weights), _per_text(weights > 0, words.offsets)
-    descending = np.pad(weights[hits][np.lexsort((-weights[hits], words.owners()[hits]))], (0, 2))
-    firsts = offsets_of(num_hits)[:-1]
-    highest = [np.where(num_hits > place, descending[firsts + place], 0) for place in (0, 1)]
-    return [*highest, *counts, *densities]
+    Chance hits vary with the square root of a text's length, so that is a scale too.
+    """
+    lengths = words.counts().clip(min=1)
+    counts = [_per_text(weights >= tier, words.offsets) for tier in _WEIGHT_TIERS]
+    total = np.bincount(words.owners(), weights, len(lengths))
+    return [*counts, total / np.sqrt(lengths), *(amount / lengths for amount in (total, *counts))]
 
 
 def _address_features(words: Words, weights: np.ndarray) -> list[np.ndarray]:
