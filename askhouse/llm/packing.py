@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from askhouse.llm.arrays import offsets_of, ranges
 from askhouse.llm.batches import binary_array, ids_and_texts, num_parts, sliced
 from askhouse.llm.tokenization import Encoder
+from askhouse.operators.skew import SHARD, HotKeys
 from askhouse.storage.scratch import materialize_and_count
 
 # Per layer of width d, a token costs 24 d² in its matrices and 2 d n in causal attention.
@@ -84,10 +85,21 @@ def pack_pieces(
         rows = rows.append_column("sequence_id", [sequences * num_pools + key[0].as_py()])
         return rows.append_column("offset", [offsets])
 
-    pool = F.pmod(F.xxhash64("doc_id", "start", "length"), num_pools)
     packed = pieces.withColumns(dict.fromkeys(("sequence_id", "offset"), F.lit(None).cast("long")))
-    pools = pieces.select(pool.alias("pool"), F.struct("*").alias("piece")).groupBy("pool")
-    return pools.applyInArrow(pack, packed.schema)
+    return _deal(pieces, count, num_pools).groupBy("pool").applyInArrow(pack, packed.schema)
+
+
+def _deal(pieces: DataFrame, count: int, num_pools: int) -> DataFrame:
+    """Give each written ``piece`` a ``pool``. A piece with very many repeats fills several."""
+    dealt = pieces.select(
+        F.pmod(F.xxhash64("doc_id", "start", "length"), num_pools).alias("pool"),
+        F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("origin"),
+        F.struct("*").alias("piece"),
+    )
+    if hot := HotKeys.find(dealt, "pool", "origin", count):
+        spread = (F.col("pool") + F.col(SHARD)) % num_pools
+        dealt = hot.scatter(dealt, "origin").withColumn("pool", spread)
+    return dealt.select("pool", "piece")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -98,6 +98,13 @@ def test_odd_documents_come_back_from_their_sequences(spark, token_ids):
     assert restored == {id_: token_ids(text) * rows.count((id_, text)) for id_, text in rows}
 
 
+def test_repeats_of_one_piece_do_not_share_a_pool(spark, as_if_large):
+    pieces = spark.range(1000).selectExpr("7L AS doc_id", "0L AS start", "4L AS length")
+    packed = pack_pieces(pieces, 8, pool_size=100)
+    assert packed.distinct().count() == 1000
+    assert packed.selectExpr("sequence_id % 10").distinct().count() == 10
+
+
 def test_no_documents(spark):
     pieces = cut_into_pieces(documents(spark, []), vocabulary_path(VOCABULARY), 2, 64)
     assert_rows(pack_pieces(pieces, 64), [])
