@@ -45,7 +45,7 @@ def _source(spark: SparkSession, args: Namespace) -> Source:
 
 
 def _profile(args: Namespace) -> Profile:
-    options = ("years", "silver_audit_column", "gold_audit_column")
+    options = ("years", "silver_audit_column", "gold_audit_column", "count_inputs")
     chosen = {name: value for name in options if (value := getattr(args, name, None))}
     return replace(PROFILES[args.profile], **chosen)
 
@@ -160,6 +160,7 @@ def _parser() -> ArgumentParser:
     source.add_argument("--since", type=datetime.fromisoformat, help="skip earlier exports")
     source.add_argument("--before", type=datetime.fromisoformat, help="skip exports from then on")
     profile.add_argument("--profile", choices=PROFILES, default="full")
+    profile.add_argument("--count-inputs", action="store_true", help="report gold's input rows")
     years.add_argument("--years", type=int, nargs="+", help="load these years only")
     stamp.add_argument("--load-time", type=datetime.fromisoformat, help="the stamp for new rows")
     for layer in ("silver", "gold"):

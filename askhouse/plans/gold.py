@@ -82,7 +82,8 @@ def run_gold(
         return reported(name, "filtered", inputs[name].count())
 
     loads = [partial(load, metric) for metric in profile.metrics]
-    return run_concurrently(gold.spark, loads + [partial(count, name) for name in inputs])
+    counts = [partial(count, name) for name in inputs if profile.count_inputs]
+    return run_concurrently(gold.spark, loads + counts)
 
 
 def stale_rows(silver: AnyLayer, gold: AnyLayer, profile: Profile = FULL) -> dict[str, DataFrame]:

@@ -35,6 +35,8 @@ class Profile:
     # The columns that tell when a key was first stored.
     silver_audit_column: str = LOAD_DATE
     gold_audit_column: str = LOAD_DATE
+    # Whether gold also reports how many rows pass its checks, which costs a scan of each input.
+    count_inputs: bool = False
 
     def datasets(self, table: str) -> list[Dataset]:
         """The datasets that bronze lands of this table."""

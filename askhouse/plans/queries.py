@@ -259,7 +259,7 @@ def gold_incremental_vote_stats(spark: SparkSession, location: str) -> DataFrame
 
 def load_report(spark: SparkSession, location: str) -> DataFrame:
     """The row counts that the full profile's silver and gold loads report, over all years."""
-    _, counts = _load_once(Exports(spark, location), FULL, TABLES)
+    _, counts = _load_once(Exports(spark, location), replace(FULL, count_inputs=True), TABLES)
     return report_table(spark, counts)
 
 

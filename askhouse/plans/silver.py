@@ -93,11 +93,11 @@ def load_deliveries(
 
     # Parquet answers a count from its footers. Observing the scan instead would count rows
     # twice when a lost executor's shuffle output has to be made again.
-    def count(name: str) -> RowCount:
+    def count(name: str, _wait_for_turn: Callable[[], object]) -> RowCount:
         return reported(name, "read", deliveries[name].count())
 
-    stored = run_in_turns(silver.spark, [partial(load, name) for name in deliveries])
-    return stored + run_concurrently(silver.spark, (partial(count, name) for name in deliveries))
+    actions = [partial(action, name) for action in (load, count) for name in deliveries]
+    return run_in_turns(silver.spark, actions)
 
 
 def run_silver(
