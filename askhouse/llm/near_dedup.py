@@ -4,9 +4,9 @@ Each tree of the forest is the list of all MinHash signatures, rotated to a star
 sorted. A document's candidates are the neighbours with which it has the longest common prefixes,
 so the depth of a match adapts to the region: deep among many copies, shallow among few.
 
-A dense region thus yields a few candidates per document instead of all its pairs. So that this
-loses nothing, the search then ascends to the roots, the shortest prefixes that count, wherever
-a root still spans several components.
+A dense region thus yields a few candidates per document instead of all its pairs: those
+neighbours, and the region's most central document. So that this loses nothing, the search then
+ascends to the roots, the shortest prefixes that count, wherever one spans several components.
 """
 
 from collections.abc import Iterator
@@ -15,7 +15,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from askhouse.graph.components import connected_components
@@ -25,12 +25,14 @@ from askhouse.llm.shingles import shingle_sets, signatures
 from askhouse.operators.dedup import deduplicate
 from askhouse.operators.joins import lookup
 from askhouse.operators.ranking import top_k_per_group
-from askhouse.storage.scratch import materialize, materialize_and_count, release
+from askhouse.storage.scratch import materialize, materialize_and_count, materialize_in_scope
 
 _ROOT_DEPTH = 5
 _BRANCH_DEPTH = 8
 _LEVEL_BYTES = 2
 _NEIGHBOURS = 3
+# A root with more leaves is crowded. Its leaves meet its centre in tiles of about this size.
+_CROWD = 32
 
 
 def near_duplicate_classes(
@@ -53,7 +55,21 @@ def near_duplicate_classes(
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
-    docs = ids_and_texts(docs)
+    settings = Fraction(threshold).limit_denominator(10**6), shingle_size, num_trees, block_shingles
+    return materialize_in_scope(_classes, ids_and_texts(docs), *settings)
+
+
+def remove_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """One whole row per class of :func:`near_duplicate_classes`, and all rows without an id."""
+    kept = near_duplicate_classes(docs, threshold).where("kept").select("doc_id")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    survivors = deduplicate(rows, ["doc_id"]).join(kept, "doc_id", "left_semi")
+    return survivors.union(rows.where(F.isnull("doc_id"))).select("row.*")
+
+
+def _classes(
+    docs: DataFrame, threshold: Fraction, shingle_size: int, num_trees: int, block_shingles: int
+) -> DataFrame:
     sketches = materialize(_sketch(docs, shingle_size, num_trees * _ROOT_DEPTH))
     # Equal sets enter the forest once, under their least id.
     distinct = materialize(
@@ -63,16 +79,17 @@ def near_duplicate_classes(
     )
     forest = materialize(_forest(distinct, num_trees))
     involved = forest.select("doc_id").distinct()
-    texts = materialize(docs.join(involved, "doc_id", "left_semi").distinct())
-    join = SetJoin(texts, shingle_size, Fraction(threshold).limit_denominator(10**6))
+    texts, count = materialize_and_count(docs.join(involved, "doc_id", "left_semi").distinct())
+    join = SetJoin(texts, count, shingle_size, threshold)
 
-    nearest = materialize(join.links_in_tiles(_nearest_neighbours(forest)))
+    tiles = _nearest_neighbours(forest).union(_around_centres(forest, join))
+    nearest = materialize(join.links_in_tiles(materialize(tiles.distinct())))
     components = connected_components(nearest)
-    regions, size = materialize_and_count(_open_regions(forest, _labelled(distinct, components)))
+    leaves = forest.select("root", "doc_id").join(_labelled(distinct, components), "doc_id")
+    regions, size = materialize_and_count(_open_regions(leaves, join))
     if size:
         further = join.links_in_regions(regions, block_shingles)
         components = connected_components(nearest.union(further))
-    release(forest, texts, nearest, regions)
 
     classes = _labelled(distinct, components).select("digest", "component")
     component = F.when(F.isnotnull("doc_id"), F.coalesce("component", "doc_id"))
@@ -84,14 +101,6 @@ def near_duplicate_classes(
     )
 
 
-def remove_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """One whole row per class of :func:`near_duplicate_classes`, and all rows without an id."""
-    kept = near_duplicate_classes(docs, threshold).where("kept").select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    survivors = deduplicate(rows, ["doc_id"]).join(kept, "doc_id", "left_semi")
-    return survivors.union(rows.where(F.isnull("doc_id"))).select("row.*")
-
-
 def _sketch(docs: DataFrame, shingle_size: int, length: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -162,13 +171,28 @@ def _nearest_neighbours(forest: DataFrame) -> DataFrame:
         .agg(F.max("depth").alias("depth"), F.count("*").alias("trees"))
     )
     order = [F.desc("depth"), F.desc("trees"), "neighbour"]
-    return (
-        top_k_per_group(pairs, ["doc_id"], order, _NEIGHBOURS)
-        .select(
-            F.least("doc_id", "neighbour").alias("tile"),
-            F.explode(F.array("doc_id", "neighbour")).alias("doc_id"),
-        )
-        .distinct()
+    return top_k_per_group(pairs, ["doc_id"], order, _NEIGHBOURS).select(
+        F.least("doc_id", "neighbour").alias("tile"),
+        F.explode(F.array("doc_id", "neighbour")).alias("doc_id"),
+    )
+
+
+def _around_centres(forest: DataFrame, join: SetJoin) -> DataFrame:
+    """Tiles in which each document under a crowded root meets the most central one it is with.
+
+    That is the one with the most company over all trees. Among edited copies it is the original,
+    to which many are linked that are not linked to each other.
+    """
+    sizes = materialize(forest.groupBy("root").count().where(F.col("count") > _CROWD))
+    company = F.sum("count").over(Window.partitionBy("doc_id")).alias("company")
+    leaves = materialize(join.attach(forest, sizes, "root").select("root", "doc_id", company))
+    centres = leaves.groupBy("root").agg(F.max(F.struct("company", "doc_id")).alias("centre"))
+    options = join.attach(leaves, materialize(centres), "root").groupBy("doc_id")
+    # The company bounds a centre's followers, each of which is usually under many of its roots.
+    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("centre.company") / (8 * _CROWD)))
+    return options.agg(F.max("centre").alias("centre")).select(
+        F.xxhash64("centre.doc_id", part).alias("tile"),
+        F.explode(F.array("doc_id", "centre.doc_id")).alias("doc_id"),
     )
 
 
@@ -179,14 +203,13 @@ def _labelled(docs: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _open_regions(forest: DataFrame, labelled: DataFrame) -> DataFrame:
+def _open_regions(leaves: DataFrame, join: SetJoin) -> DataFrame:
     """The documents under roots that span several components.
 
     Roots with the same least document form one ``region``, which spares most of the comparisons
     that the trees would repeat.
     """
-    leaves = forest.select("root", "doc_id").join(labelled, "doc_id")
     spans_several = F.min("component") < F.max("component")
     roots = leaves.groupBy("root").agg(F.min("doc_id").alias("region"), spans_several.alias("open"))
-    members = lookup(leaves, roots.where("open"), "root", "doc_id")
+    members = join.attach(leaves, roots.where("open"), "root")
     return members.select("region", "doc_id", "component", "n_shingles").distinct()

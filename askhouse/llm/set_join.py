@@ -16,20 +16,30 @@ from pyspark.sql import functions as F
 from askhouse.graph.components import least_connected
 from askhouse.llm.batches import sliced
 from askhouse.llm.shingles import shingle_sets, similar_pairs
-from askhouse.operators.joins import lookup
-from askhouse.storage.scratch import materialize, materialize_and_count, release
+from askhouse.operators.joins import lookup, union_all
+from askhouse.storage.scratch import materialize, materialize_and_count
 
 # What a document weighs in a tile besides its shingles. It limits the side of the overlap matrix.
 _DOCUMENT_WEIGHT = 1000
+# A shingle is common if it is in more than this share of a large region's documents.
+_COMMON_SHARE = 1 / 8
+_MEMBER = ("region", "doc_id", "component", "n_shingles")
 
 
 class SetJoin(NamedTuple):
     """Links the documents, given as ``doc_id`` and ``text``, whose similarity is high enough."""
 
     texts: DataFrame
+    num_texts: int
     shingle_size: int
     threshold: Fraction
 
+    def attach(
+        self, rows: DataFrame, details: DataFrame, key: str, row_id: str = "doc_id"
+    ) -> DataFrame:
+        """A :func:`lookup` for keys that have at most one row per document."""
+        return lookup(rows, details, key, row_id, max_rows=self.num_texts)
+
     def links_in_tiles(self, members: DataFrame) -> DataFrame:
         """Links as ``src`` and ``dst`` among the few ``doc_id`` that share a ``tile``."""
         shingle_size, threshold = self.shingle_size, self.threshold
@@ -40,7 +50,7 @@ class SetJoin(NamedTuple):
             linked, ids = labels != np.arange(len(tile)), tile["doc_id"].to_numpy()
             return pa.table({"src": ids[linked], "dst": ids[labels[linked]]})
 
-        tiles = members.join(self.texts, "doc_id").groupBy("tile")
+        tiles = self.attach(members, self.texts, "doc_id", row_id="tile").groupBy("tile")
         return tiles.applyInArrow(compare, "src long, dst long")
 
     def links_in_regions(self, members: DataFrame, block_shingles: int) -> DataFrame:
@@ -50,8 +60,8 @@ class SetJoin(NamedTuple):
         size is cut into blocks. Its heaviest component is never compared with itself, so a family
         of copies that is already connected costs in proportion to its size.
         """
-        members = self._without_hopeless(members, block_shingles)
-        placed = lookup(members, _count_blocks(members, block_shingles), "region", "doc_id")
+        members = self._with_large_regions_split(members, block_shingles)
+        placed = self.attach(members, _count_blocks(members, block_shingles), "region")
         is_settled = (F.col("num_settled") > 0) & (F.col("component") == F.col("heaviest"))
         draw, num_open = F.xxhash64("doc_id"), F.col("num_open")
         own = F.when(is_settled, num_open + F.pmod(draw, "num_settled"))
@@ -65,32 +75,51 @@ class SetJoin(NamedTuple):
         tile = F.xxhash64("region", F.least("own", "partner"), F.greatest("own", "partner"))
         return self.links_in_tiles(meetings.select(tile.alias("tile"), "doc_id"))
 
-    def _without_hopeless(self, members: DataFrame, block_shingles: int) -> DataFrame:
-        """Leave out of large regions the documents that share too little with other components.
+    def _with_large_regions_split(self, members: DataFrame, block_shingles: int) -> DataFrame:
+        """Replace each large region by smaller ones that together still hold all its links.
 
-        This loses no link. It dissolves, at linear cost, the regions that a common passage makes.
+        A document that shares too little with other components has no link to find. Two others
+        either share a rare shingle, and meet among its holders, or share only common ones. The
+        latter takes nearly all of both documents, so few remain in the original region.
         """
-        sizes = members.groupBy("region").agg((_weight() > block_shingles).alias("is_large"))
-        members = materialize(lookup(members, sizes, "region", "doc_id"))
-        crowd, size = materialize_and_count(
-            members.where("is_large").select("doc_id", "component").distinct()
-        )
-        if not size:
+        sizes = members.groupBy("region").agg(_weight().alias("weight"), F.count("*").alias("size"))
+        large, num_large = materialize_and_count(sizes.where(F.col("weight") > block_shingles))
+        if not num_large:
             return members
 
-        shingles = materialize(self._shingles(crowd))
-        shared = materialize(
-            shingles.groupBy("shingle")
-            .agg((F.min("component") < F.max("component")).alias("is_shared"))
-            .where("is_shared")
+        small = lookup(members, large, "region", "doc_id", "left_anti", self.num_texts)
+        crowd = self.attach(members, large, "region")
+        (share, whole), size = self.threshold.as_integer_ratio(), F.col("n_shingles")
+        profiled = crowd.join(self._profiles(crowd), "doc_id")
+        hopeful = materialize(profiled.where(F.col("num_shared") * whole >= size * share))
+
+        by_rare = hopeful.withColumn("region", F.explode("rare")).select(*_MEMBER).distinct()
+        core = hopeful.where(F.col("num_common") * whole >= size * share)
+        smallest = core.groupBy("region").agg(F.min(size).alias("smallest"))
+        is_enough = F.col("num_common") * (whole + share) >= (size + F.col("smallest")) * share
+        core = self.attach(core, materialize(smallest), "region").where(is_enough)
+        return materialize(union_all(part.select(*_MEMBER) for part in (small, by_rare, core)))
+
+    def _profiles(self, crowd: DataFrame) -> DataFrame:
+        """Per document, the shingles that other components have too, and the common among them.
+
+        ``rare`` lists the regions of the others. Shingles with one first holder share a region.
+        """
+        docs = crowd.groupBy("doc_id", "component").agg(F.max("size").alias("size"))
+        shingles = materialize(self._shingles(docs))
+        is_rare = F.count("*") <= _COMMON_SHARE * F.max("size")
+        region = F.when(is_rare, F.xxhash64(F.min("doc_id"))).alias("region")
+        is_shared = (F.min("component") < F.max("component")).alias("is_shared")
+        shared = materialize(shingles.groupBy("shingle").agg(region, is_shared).where("is_shared"))
+        return (
+            self.attach(shingles, shared, "shingle")
+            .groupBy("doc_id")
+            .agg(
+                F.count("*").alias("num_shared"),
+                F.count_if(F.isnull("region")).alias("num_common"),
+                F.collect_set("region").alias("rare"),
+            )
         )
-        uses = lookup(shingles, shared, "shingle", "doc_id", "left_semi")
-        counts = materialize(uses.groupBy("doc_id").count())
-        release(shingles, shared, crowd)
-        needed = F.col("n_shingles") * self.threshold.numerator
-        has_hope = F.col("count") * self.threshold.denominator >= needed
-        counted = members.join(counts, "doc_id", "left")
-        return materialize(counted.where(~F.col("is_large") | has_hope))
 
     def _shingles(self, docs: DataFrame) -> DataFrame:
         shingle_size = self.shingle_size
@@ -99,10 +128,10 @@ class SetJoin(NamedTuple):
             for batch in sliced(batches):
                 sets = shingle_sets(batch["text"], shingle_size)
                 rows = np.repeat(np.arange(len(batch)), [len(shingles) for shingles in sets])
-                owners = batch.select(["doc_id", "component"]).take(rows)
+                owners = batch.drop_columns("text").take(rows)
                 yield owners.append_column("shingle", np.concatenate(sets).view(np.int64))
 
-        schema = "doc_id long, component long, shingle long"
+        schema = "doc_id long, component long, size long, shingle long"
         return docs.join(self.texts, "doc_id").mapInArrow(explode, schema)
 
 

@@ -3,6 +3,8 @@ from random import Random
 
 from askhouse.llm.near_dedup import near_duplicate_classes, remove_near_duplicates
 from askhouse.llm.queries import near_duplicate_components
+from askhouse.llm.set_join import SetJoin
+from askhouse.settings import ROWS_PER_SHARD, session_options
 from tests.llm.corpus import (
     CLASHING_NAMES,
     documents,
@@ -13,6 +15,9 @@ from tests.llm.corpus import (
 )
 from tests.support import assert_rows
 
+# Few enough for an edit to recur in several copies.
+REPLACEMENTS = words(Random(0), 10)
+
 
 def brute_force(texts: dict[int, str | None], percent: int) -> list[tuple]:
     sets = {}
@@ -30,7 +35,7 @@ def brute_force(texts: dict[int, str | None], percent: int) -> list[tuple]:
 
 def edited(rng: Random, original: list[str], num_edits: int) -> list[str]:
     changed = original.copy()
-    for word in words(rng, num_edits):
+    for word in rng.choices(REPLACEMENTS, k=num_edits):
         changed[rng.randrange(len(changed))] = word
     return changed
 
@@ -40,7 +45,7 @@ def test_sample_documents_match_brute_force(spark, site):
     assert_rows(near_duplicate_components(spark, site), expected)
 
 
-def test_crowded_regions_lose_no_link(spark, as_if_large):
+def test_crowded_regions_lose_no_link(spark):
     rng = Random(1)
     original, passage, drifting = words(rng, 120), words(rng, 80), [words(rng, 100)]
     for _ in range(15):
@@ -50,12 +55,29 @@ def test_crowded_regions_lose_no_link(spark, as_if_large):
     texts = [" ".join(parts) for parts in family + quoting + drifting]
     rng.shuffle(texts)
 
-    result = near_duplicate_classes(documents(spark, enumerate(texts)), 0.85, block_shingles=40_000)
+    docs = documents(spark, enumerate(texts))
+    with session_options(spark, {ROWS_PER_SHARD.key: 100}):
+        result = near_duplicate_classes(docs, 0.85, block_shingles=40_000)
     expected = brute_force(dict(enumerate(texts)), 85)
     assert 100 < sum(kept for *_, kept in expected) < 300
     assert_rows(result, expected)
 
 
+def test_a_family_that_is_only_partly_linked_is_not_compared_all_with_all(spark, monkeypatch):
+    rng, shipped, compare = Random(3), [], SetJoin.links_in_tiles
+    original = words(rng, 150)
+    texts = [" ".join(edited(rng, original, number % 5)) for number in range(3000)]
+
+    def counting(join, members):
+        shipped.append(members.count())
+        return compare(join, members)
+
+    monkeypatch.setattr(SetJoin, "links_in_tiles", counting)
+    result = near_duplicate_classes(documents(spark, enumerate(texts)), 0.85, block_shingles=50_000)
+    assert result.where("kept").count() > 300
+    assert sum(shipped) < 12 * len(texts)
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     rng = Random(2)
     long_text, base = prose(rng, 200_000), words(rng, 24)
