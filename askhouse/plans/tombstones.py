@@ -7,6 +7,7 @@ from askhouse.model import ANSWER
 from askhouse.operators.joins import lookup
 from askhouse.operators.upsert import Upsert
 from askhouse.storage.layer import AnyTable
+from askhouse.storage.scratch import materialize
 
 # A silver table with the table_name and id of every purged record.
 TOMBSTONES = "purged_records"
@@ -46,4 +47,5 @@ def without_purged(table: AnyTable, delivery: DataFrame, upsert: Upsert) -> Data
     posts = purged_ids(tombstones, "posts").toDF("_post")
     for owner in owning_posts(table.name, delivery):
         rows = lookup(rows.withColumn("_post", owner), posts, "_post", "id", "left_anti")
-    return rows.drop("_post")
+    # A merge reads its source more than once.
+    return materialize(rows.drop("_post"))

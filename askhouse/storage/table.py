@@ -170,6 +170,8 @@ class Table:
         self._check_columns(state, rows)
         if state.patches and list(state.patch_keys) != list(keys):
             state = self._holding(state, self._rows(state))
+        if name := state.partition_by:
+            rows = rows.withColumn(name, F.coalesce(column(name), F.lit("")))
         changes = [rows.withColumn(REMOVED, F.lit(False))]
         if removed is not None:
             changes.append(removed.withColumn(REMOVED, F.lit(True)))
