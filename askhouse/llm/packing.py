@@ -37,11 +37,13 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Path, end_id: int, capacity: in
     a document, also if it is repeated or has a null id. Other columns are ignored.
     """
     definition = Path(vocabulary).read_text(encoding="utf-8")
+    # Each Python worker has its own copy of a broadcast value, and keeps it from task to task.
+    known_words = docs.sparkSession.sparkContext.broadcast({})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in sliced(batches, size=4 << 20):
-            encoder = encoder or Encoder(definition)
+            encoder = encoder or Encoder(definition, known_words.value)
             ids, offsets = encoder.encode(batch["text"])
             sizes = np.diff(offsets) + 1
             counts = -(-sizes // capacity)

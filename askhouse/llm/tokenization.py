@@ -27,15 +27,16 @@ class Encoder:
 
     A tokenizer that splits at white space and punctuation gives a word the same ids wherever it
     stands. If a probe shows it to be of this kind, it is asked once for each distinct word, and
-    plain words go straight to its model. That is several times as fast.
+    plain words go straight to its model. That is several times as fast. Encoders of one definition
+    may share the ``known`` words.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, known: dict[str, bytes] | None = None):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        self._known = {"": b""}
+        self._known = {} if known is None else known
         self._spellings = _spellings(self._tokenizer)
         letters = "".join(letter for letter in _LETTERS if ord(letter) in self._spellings)
         self._plain_word = re.compile(f"([{letters}]*)([{_PUNCTUATION}]*)")
