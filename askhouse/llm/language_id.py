@@ -8,6 +8,7 @@ and Baldwin, 2014).
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,7 @@ UNDETERMINED = "und"
 _ORDERS = (2, 3, 4)
 _BUCKET_BITS = 17
 _BAND_SIZE = 2048
+_WORDS_AT_ONCE = 1 << 16
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # The share of each language's probability that is spread evenly over all n-grams.
 _SMOOTHING = 0.02
@@ -43,12 +45,15 @@ class LanguageModel(NamedTuple):
 
     def word_likelihoods(self, words: Words) -> np.ndarray:
         """A row per language and a column per word, scaled so that each word's best is 1."""
-        per_position = sum(self.log_probabilities.take(grams, axis=0) for grams in _ngrams(words))
-        sums = np.add.reduceat(per_position, offsets_of(words.lengths + 1)[:-1], axis=0)
+        sums = np.vstack([self._log_likelihoods(part) for part in words.in_parts(_WORDS_AT_ONCE)])
         # Overlapping n-grams repeat one another's evidence.
         logs = np.ascontiguousarray(sums.T) / len(_ORDERS)
         return np.exp(logs - logs.max(axis=0)).clip(min=_FLOOR)
 
+    def _log_likelihoods(self, words: Words) -> np.ndarray:
+        per_position = sum(self.log_probabilities.take(grams, axis=0) for grams in _ngrams(words))
+        return np.add.reduceat(per_position, offsets_of(words.lengths + 1)[:-1], axis=0)
+
 
 def fit_language_model(docs: DataFrame, max_languages: int = 256) -> LanguageModel:
     """Count the n-grams of every ``text`` with a non-null ``lang``; repeated rows count again.
@@ -176,7 +181,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in sliced(batches):
         for language in batch["lang"].unique().to_pylist():
             words = _words(batch["text"].filter(pc.equal(batch["lang"], language)))
-            for grams in filter(len, _ngrams(words)):
+            for grams in chain.from_iterable(map(_ngrams, words.in_parts(_WORDS_AT_ONCE))):
                 counts[language] += np.bincount(grams, minlength=1 << _BUCKET_BITS)
     for language, buckets in counts.items():
         bands = list(buckets.reshape(-1, _BAND_SIZE))

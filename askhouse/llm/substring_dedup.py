@@ -40,7 +40,7 @@ def remove_repeated_strings(
 
     A null text is empty. Rows with one id take nothing from each other, and a row with a null id
     takes no part and stays whole. Other columns are ignored. ``shard_bytes``, the text behind one
-    index, bounds a task's memory and does not change the result.
+    index, sets a task's memory and does not change the result.
     """
     if min_bytes < 2:
         raise ValueError("A repeated string has two bytes at least")

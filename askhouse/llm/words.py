@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +14,9 @@ from askhouse.llm.batches import raw_bytes
 
 SPACE = ord(" ")
 
+# Padding that keeps words, and n-grams of up to four bytes, from reaching into the next text.
+_BEFORE, _AFTER = " ", "   "
+
 
 def _alphabet(in_word: Callable[[bytes], bool]) -> np.ndarray:
     """A table that lower-cases A-Z and turns the ASCII characters between words into spaces."""
@@ -33,8 +36,8 @@ def fold(texts: pa.Array) -> pa.Array:
 
 
 def padded_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes and offsets of the texts, each with one space before it and three after it."""
-    before, after, glue = (pa.scalar(part, texts.type) for part in (" ", "   ", ""))
+    """Bytes and offsets of the texts, each with spaces around it."""
+    before, after, glue = (pa.scalar(part, texts.type) for part in (_BEFORE, _AFTER, ""))
     return raw_bytes(pc.binary_join_element_wise(before, texts, after, glue))
 
 
@@ -64,6 +67,13 @@ class Words(NamedTuple):
         """The number of each word's text."""
         return np.repeat(np.arange(len(self.offsets) - 1), self.counts())
 
+    def in_parts(self, size: int) -> Iterator[Words]:
+        """The words in stretches of at most ``size``, each as if it were one text."""
+        for first in range(0, len(self.starts), size):
+            starts, lengths = self.starts[first : first + size], self.lengths[first : first + size]
+            begin, end = starts[0] - len(_BEFORE), starts[-1] + lengths[-1] + len(_AFTER)
+            yield Words(self.data[begin:end], starts - begin, lengths, np.array([0, len(starts)]))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all bytes of each word."""
         chunks = (self.lengths + 7) // 8
