@@ -61,7 +61,7 @@ class SetJoin(NamedTuple):
         of copies that is already connected costs in proportion to its size.
         """
         members = self._with_large_regions_split(members, block_shingles)
-        placed = self.attach(members, _count_blocks(members, block_shingles), "region")
+        placed = self.attach(members, materialize(_count_blocks(members, block_shingles)), "region")
         is_settled = (F.col("num_settled") > 0) & (F.col("component") == F.col("heaviest"))
         draw, num_open = F.xxhash64("doc_id"), F.col("num_open")
         own = F.when(is_settled, num_open + F.pmod(draw, "num_settled"))
