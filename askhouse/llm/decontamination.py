@@ -66,7 +66,9 @@ def find_leaks(
     def search(block: int) -> DataFrame:
         in_block = F.pmod(F.xxhash64("item_id", "text"), num_blocks) == block
         index = _ItemIndex.build(items.where(in_block).toArrow(), min_coverage, min_match)
-        return docs.mapInArrow(lambda batches: map(index.leaks, sliced(batches)), schema)
+        leaks = docs.mapInArrow(lambda batches: map(index.leaks, sliced(batches)), schema)
+        # Finishing each scan before the next keeps a single block in memory.
+        return materialize(leaks) if num_blocks > 1 else leaks
 
     return union_all(map(search, range(num_blocks)))
 
