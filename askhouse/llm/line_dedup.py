@@ -26,26 +26,27 @@ def remove_boilerplate_lines(
     line however often it has it. Null is a host like any other. Blank lines always stay, a null
     text stays null, and a text of nothing but boilerplate becomes empty.
     """
-    host = as_column(host).cast("string")
     pages = docs.select(
         F.struct("*").alias("row"),
-        F.struct("doc_id", F.xxhash64(host, "text").alias("content")).alias("page"),
-        F.xxhash64(host).alias("host"),
-        F.split("text", "\n").alias("lines"),
+        "doc_id",
+        F.xxhash64(as_column(host).cast("string")).alias("host"),
     )
-    hashed = materialize(pages.select("page", "host", F.transform("lines", _hash).alias("hashes")))
+    lines = F.split("row.text", "\n")
+    hashes = F.transform(lines, _hash)
+    hashed = materialize(pages.select("host", hashes.alias("hashes")))
     boilerplate = materialize(_boilerplate(hashed, max_ratio, min_pages))
-    cuts = materialize(_positions(hashed, boilerplate))
-    release(hashed, boilerplate)
-
-    lines = F.split("row.text", "\n").alias("lines")
-    marked = pages.join(cuts, "page", "left").select("row", "cut", lines)
-    positions = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cut")
-    cleaned = F.array_join(F.transform(positions, lambda at: F.get("lines", at)), "\n")
-    row = F.col("row").withField("text", F.coalesce(cleaned, "row.text"))
+    release(hashed)
+
+    def unless_boilerplate(line: Column, value: Column) -> Column:
+        return F.when(~_sorted_contains(F.col("boilerplate"), value), line)
+
+    kept = F.array_compact(F.zip_with(lines, hashes, unless_boilerplate))
+    cleaned = lookup(pages, boilerplate, "host", "doc_id", "left").select("row", kept.alias("kept"))
+    row = F.col("row").withField("text", F.array_join("kept", "\n"))
     if count_as:
-        row = row.withField(count_as, F.coalesce(F.array_size("cut"), F.lit(0)).cast("long"))
-    return marked.select(row.alias("row")).select("row.*")
+        num_removed = F.coalesce(F.array_size(lines) - F.array_size("kept"), F.lit(0))
+        row = row.withField(count_as, num_removed.cast("long"))
+    return cleaned.select(row.alias("row")).select("row.*")
 
 
 def _hash(line: Column) -> Column:
@@ -55,23 +56,31 @@ def _hash(line: Column) -> Column:
 
 
 def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """Per ``host``, the sorted hashes of its ``boilerplate``.
+
+    However large the host, they are fewer than its average page's lines divided by ``max_ratio``.
+    """
     repeated = (
         pages.select("host", F.explode(F.array_distinct(F.array_compact("hashes"))).alias("hash"))
         .groupBy("host", "hash")
         .count()
         .where(F.col("count") >= min_pages)
     )
-    totals = pages.groupBy("host").agg(F.count("*").alias("total"))
+    totals = materialize(pages.groupBy("host").agg(F.count("*").alias("total")))
     return (
         lookup(repeated, totals, "host", "hash")
         .where(F.col("count") / F.col("total") > max_ratio)
-        .select(F.struct("host", "hash").alias("line"))
+        .groupBy("host")
+        .agg(F.sort_array(F.collect_list("hash")).alias("boilerplate"))
     )
 
 
-def _positions(pages: DataFrame, boilerplate: DataFrame) -> DataFrame:
-    """Per ``page`` with boilerplate, the numbers of the lines to ``cut``."""
-    lines = pages.select("page", "host", F.posexplode("hashes").alias("position", "hash"))
-    keyed = lines.where(F.isnotnull("hash")).withColumn("line", F.struct("host", "hash"))
-    hits = lookup(keyed, boilerplate, "line", "page", "left_semi")
-    return hits.groupBy("page").agg(F.collect_set("position").alias("cut"))
+def _sorted_contains(ordered: Column, value: Column) -> Column:
+    """A binary search, since a scan for every line would be quadratic on long pages. Never null."""
+
+    def step(low: Column, bit: Column) -> Column:
+        at = low + F.pow(2, bit).cast("int")
+        return F.when(F.get(ordered, at) <= value, at).otherwise(low)
+
+    bits = F.sequence(F.floor(F.log2(F.array_size(ordered))), F.lit(0))
+    return F.coalesce(F.get(ordered, F.aggregate(bits, F.lit(0), step)) == value, F.lit(False))
