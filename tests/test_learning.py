@@ -88,8 +88,10 @@ def test_originals_equal_a_comparison_of_all_pairs(spark, any_size):
         for a, b in permutations(times, 2):
             repeats[a, b] += weight * (texts[a] == texts[b] != ())
             for phrase in phrases[a] & phrases[b]:
-                rarity = weight * max(0, np.log(12 / holders[phrase]))
-                overlaps[a, b] += round(1e6 * rarity / np.sqrt(len(texts[a]) * len(texts[b])))
+                first = min((times[n], n) for n in times if phrase in phrases[n])[1]
+                credits = max(0, np.log(12 / holders[phrase])), texts is titles and b == first
+                scale = 1e6 * weight / np.sqrt(len(texts[a]) * len(texts[b]))
+                overlaps[a, b] += sum(round(scale * credit) for credit in credits)
     expected = []
     for a in times:
         matches = sorted(
