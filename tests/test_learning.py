@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import permutations
+from math import ceil, log1p, sqrt
 from random import Random
 
 import numpy as np
@@ -73,25 +74,25 @@ def test_suggested_originals_include_the_linked_one(spark, site):
 POSTS = "id int, post_type_id int, creation_date timestamp_ntz, title string, body string"
 
 
-def test_originals_equal_a_comparison_of_all_pairs(spark, any_size):
-    random, start = Random(5), datetime(2020, 12, 20)
-    times = {n: start + timedelta(random.randrange(20)) for n in range(90)}
-    titles = {n: tuple(random.choices("abc", k=n % 7) if n % 4 else "ab") for n in times}
-    bodies = {n: tuple(random.choices("ab", k=n % 9)) for n in times}
+def originals_from_all_pairs(rows):
+    times = {n: time for n, _, time, *_ in rows if time}
     repeats, overlaps = Counter(), Counter()
-    for texts, lengths, weight in ((titles, (1, 2, 3, 4), 4), (bodies, (1, 6), 1)):
+    for field, lengths, weight in ((3, (1, 2, 3, 4, 8, 16), 4), (4, (1, 6), 1)):
+        texts = {row[0]: tuple((row[field] or "").split()) for row in rows if row[0] in times}
         phrases = {
             n: {text[at : at + size] for size in lengths for at in range(len(text) - size + 1)}
             for n, text in texts.items()
         }
         holders = Counter(phrase for own in phrases.values() for phrase in own)
+        rarity = {phrase: log1p(len(times) / count) for phrase, count in holders.items()}
+        values = {
+            (n, phrase): ceil(1e6 * sqrt(weight * rarity[phrase] / len(texts[n])))
+            for n in times
+            for phrase in phrases[n]
+        }
         for a, b in permutations(times, 2):
             repeats[a, b] += weight * (texts[a] == texts[b] != ())
-            for phrase in phrases[a] & phrases[b]:
-                first = min((times[n], n) for n in times if phrase in phrases[n])[1]
-                credits = max(0, np.log(12 / holders[phrase])), texts is titles and b == first
-                scale = 1e6 * weight / np.sqrt(len(texts[a]) * len(texts[b]))
-                overlaps[a, b] += sum(round(scale * credit) for credit in credits)
+            overlaps[a, b] += sum(values[a, p] * values[b, p] for p in phrases[a] & phrases[b])
     expected = []
     for a in times:
         matches = sorted(
@@ -100,10 +101,37 @@ def test_originals_equal_a_comparison_of_all_pairs(spark, any_size):
             if times[b] < times[a] >= queries.CUTOFF and repeats[a, b] + overlaps[a, b]
         )
         expected += [(a, place, match[-1]) for place, match in enumerate(matches[:5], 1)]
+    return expected
+
+
+def test_originals_equal_a_comparison_of_all_pairs(spark, any_size):
+    random, start = Random(5), datetime(2020, 12, 20)
+    times = {n: start + timedelta(random.randrange(20)) for n in range(90)}
+    titles = {n: tuple(random.choices("abc", k=n % 7) if n % 4 else "ab") for n in times}
+    bodies = {n: tuple(random.choices("ab", k=n % 9)) for n in times}
     rows = [(n, 1, times[n], " ".join(titles[n]), " ".join(bodies[n])) for n in times]
     rows += [(98, 1, None, "a b", None), (99, 1, queries.CUTOFF, None, None)]
-    suggested = suggest_originals(frame(spark, POSTS, rows), queries.CUTOFF, max_holders=12)
-    assert_rows(suggested, expected)
+    suggested = suggest_originals(frame(spark, POSTS, rows), queries.CUTOFF)
+    assert_rows(suggested, originals_from_all_pairs(rows))
+
+
+@pytest.mark.parametrize("blocks", [{}, {"block_phrases": 200}])
+def test_an_original_is_found_through_common_words_alone(spark, blocks):
+    common, start = ["sort", "list", "dates"], datetime(2019, 1, 1)
+    rows = [(n, 1, start + timedelta(n), f"{common[n % 3]} w{n} v{n}", None) for n in range(300)]
+    rows += [(n, 1, start + timedelta(n), None, "thanks a lot") for n in range(300, 600)]
+    rows += [
+        (700, 1, datetime(2020, 12, 1), "sort list dates", None),
+        (800, 1, queries.CUTOFF, "dates list sort", "many thanks"),
+        (801, 1, queries.CUTOFF, None, "lot"),
+    ]
+    suggested = tuples(suggest_originals(frame(spark, POSTS, rows), queries.CUTOFF, **blocks))
+    assert {(800, 1, 700), (801, 1, 300)} <= set(suggested)
+    assert sorted(suggested) == originals_from_all_pairs(rows)
+
+
+def test_no_questions_give_no_originals(spark):
+    assert_rows(suggest_originals(frame(spark, POSTS, []), queries.CUTOFF), [])
 
 
 def test_a_repeated_title_wins_and_a_body_alone_is_enough(spark):
