@@ -1,6 +1,6 @@
-"""A distributed read of one Parquet file behind a web address.
+"""A distributed read of Parquet files behind web addresses.
 
-Spark's own reader needs a file system that it can list and seek. Here only the footer is read
+Spark's own reader needs a file system that it can list and seek. Here only footers are read
 while planning, and every task fetches its own row groups with range requests.
 """
 
@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 _TIMEOUT_SECONDS = 120
 
@@ -85,21 +86,29 @@ class _Cursor(io.RawIOBase):
 
 
 def read_http_parquet(
-    spark: SparkSession, url: str, *, task_bytes: int = 128 << 20, batch_rows: int = 50_000
+    spark: SparkSession, *urls: str, task_bytes: int = 128 << 20, batch_rows: int = 50_000
 ) -> DataFrame:
-    """All rows and columns of the file, in tasks of about ``task_bytes`` of decoded data."""
-    file = RemoteFile.at(url)
-    footer = file.open_parquet()
-    leaves = (leaf.physical_type for leaf in footer.schema)
-    fields = [(field.name, _as_spark_reads(field.type, leaves)) for field in footer.schema_arrow]
-    schema = from_arrow_schema(pa.schema(fields), prefer_timestamp_ntz=True)
+    """All rows and columns of the files, in tasks of about ``task_bytes`` of decoded data.
+
+    The files are parts of one dataset, and must have the same columns.
+    """
+    if not urls:
+        raise ValueError("Give at least one URL")
+    schema, splits = None, []
+    for file in map(RemoteFile.at, urls):
+        footer = file.open_parquet()
+        if schema is None:
+            schema = _schema(footer)
+        elif _schema(footer) != schema:
+            raise ValueError(f"{file.url} has other columns than {urls[0]}")
+        splits += [(file, groups) for groups in _split_row_groups(footer.metadata, task_bytes)]
     batch_schema = to_arrow_schema(schema)
-    splits = _split_row_groups(footer.metadata, task_bytes)
 
     def read_splits(assignments: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for assignment in assignments:
             for index in assignment.column(0).to_pylist():
-                for batch in file.open_parquet().iter_batches(batch_rows, splits[index]):
+                part, row_groups = splits[index]
+                for batch in part.open_parquet().iter_batches(batch_rows, row_groups):
                     yield batch.cast(batch_schema)
 
     return spark.range(len(splits), numPartitions=max(len(splits), 1)).mapInArrow(
@@ -107,6 +116,12 @@ def read_http_parquet(
     )
 
 
+def _schema(footer: pq.ParquetFile) -> StructType:
+    leaves = (leaf.physical_type for leaf in footer.schema)
+    fields = [(field.name, _as_spark_reads(field.type, leaves)) for field in footer.schema_arrow]
+    return from_arrow_schema(pa.schema(fields), prefer_timestamp_ntz=True)
+
+
 def _as_spark_reads(kind: pa.DataType, leaves: Iterator[str]) -> pa.DataType:
     """The type that Spark's own reader gives, from the physical types of the next leaf columns."""
     if pa.types.is_struct(kind):

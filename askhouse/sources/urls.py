@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from urllib.parse import urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,18 +11,34 @@ from askhouse.model import Dataset
 from askhouse.operators.joins import union_all
 from askhouse.sources import Extract
 from askhouse.sources.http import read_http_parquet
+from askhouse.storage.files import Location
 
 
 def read_url(spark: SparkSession, url: str, ranged: bool = False) -> DataFrame:
     """The Parquet file at a web address or file system URI. A missing one fails at once.
 
-    With ``ranged``, a ``file:`` URL is read in the same way as a web address.
+    A file system URI may also name a folder of parts. With ``ranged``, a ``file:`` URL or each of
+    its parts is read in the same way as a web address.
     """
-    if urlsplit(url).scheme in (("http", "https", "file") if ranged else ("http", "https")):
+    scheme = urlsplit(url).scheme
+    if scheme in ("http", "https"):
         return read_http_parquet(spark, url)
+    if ranged and scheme == "file":
+        return read_http_parquet(spark, *_part_urls(spark, url))
     return spark.read.parquet(url)
 
 
+def _part_urls(spark: SparkSession, url: str) -> list[str]:
+    """The URL itself for a file. For a folder, those of its files but for markers and checksums."""
+    location = Location(spark, unquote(url))
+    if not location.is_folder():
+        return [url]
+    names = [name for name in location.children() if not name.startswith(("_", "."))]
+    if not names:
+        raise FileNotFoundError(f"There are no parts in {url}")
+    return [f"{url.rstrip('/')}/{quote(name)}" for name in names]
+
+
 def year_url(base_url: str, year: int) -> str:
     return f"{base_url.rstrip('/')}/{year}.parquet"
 

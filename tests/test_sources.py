@@ -109,6 +109,20 @@ def test_ranged_read_equals_sparks_own_reader(spark, tmp_path, size):
     assert ranged.selectExpr("spark_partition_id()").distinct().count() == -(-size // 10)
 
 
+def test_ranged_read_takes_every_part_of_a_folder(spark, tmp_path):
+    site = tmp_path / "a site"
+    write(site / "votes/2020.parquet/part 0.parquet", Id=[1, 2])
+    write(site / "votes/2020.parquet/part 1.parquet", Id=[3])
+    (site / "votes/2020.parquet/_SUCCESS").touch()
+    write(site / "votes/2021.parquet", Id=[4])
+    source = PublishedFiles(spark, site.as_uri(), ranged=True)
+    assert_rows(source.read(Dataset("votes", 2020)), zip([1, 2, 3]))
+    assert_rows(source.read(Dataset("votes", 2021)), [(4,)])
+    write(site / "votes/2020.parquet/part 2.parquet", PostId=[5])
+    with pytest.raises(ValueError, match="other columns"):
+        source.read(Dataset("votes", 2020))
+
+
 def test_both_readers_agree_on_legacy_times(spark, tmp_path):
     path, noon = tmp_path / "2020.parquet", datetime(2020, 1, 1, 12)
     times = pa.table({"nested": [{"n": 1, "times": [noon]}], "time": [noon]})
