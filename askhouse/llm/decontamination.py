@@ -1,29 +1,32 @@
 """Finding benchmark items in a corpus, also where their sentences were reordered or edited.
 
 Documents and items are joined on seeds, runs of a few words. A pair whose seeds could cover
-enough of the item is tiled, and the share of the item's words under tiles decides. The corpus is
-never shuffled: it is scanned once for each block of the benchmark, and most benchmarks are one.
+enough of the item is tiled, and the share of the item's words under tiles decides. A small
+benchmark is sent to every task as an index, so the corpus is scanned once and never shuffled. A
+larger one stays on the executors, where Spark joins the seeds. Both ways give the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from askhouse.functions.names import as_column
 from askhouse.llm.arrays import HashIndex, RollingHash, mix, ranges, run_heads, sorted_distinct
-from askhouse.llm.batches import ids_and_texts, num_parts, sliced, text_or_empty
+from askhouse.llm.batches import ids_and_texts, sliced, text_or_empty
 from askhouse.llm.tiling import Tile, greedy_tiles
 from askhouse.llm.words import LETTERS_AND_DIGITS, Words, fold
-from askhouse.operators.joins import union_all
-from askhouse.storage.scratch import materialize, materialize_and_measure
+from askhouse.operators.aggregates import count_by
+from askhouse.operators.joins import lookup
+from askhouse.storage.scratch import materialize, materialize_and_measure, release
 
 # A seed that occurs more often in the benchmark is stock phrasing, such as a question's template.
 _STOCK_SEED_USES = 16
@@ -52,6 +55,7 @@ def find_leaks(
     words. Words are runs of letters and digits in any case, and a tile has ``min_match`` at least.
     So a null or shorter text, on either side, matches nothing. A repeated item counts once, and a
     repeated document is reported each time. Null ids are carried along, other columns ignored.
+    A benchmark of more than ``block_bytes`` is joined instead of indexed.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("The coverage must be above 0 and at most 1")
@@ -59,18 +63,15 @@ def find_leaks(
         benchmark.select(F.col("item_id").cast("long"), text_or_empty()).distinct(),
         F.sum(F.octet_length("text") + 8),
     )
-    num_blocks = num_parts(size, block_bytes)
     docs = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
     schema = from_arrow_schema(_LEAKS)
+    if (size or 0) <= block_bytes:
+        index = _ItemIndex.build(items.toArrow(), min_coverage, min_match)
+        return docs.mapInArrow(lambda batches: map(index.leaks, sliced(batches)), schema)
 
-    def search(block: int) -> DataFrame:
-        in_block = F.pmod(F.xxhash64("item_id", "text"), num_blocks) == block
-        index = _ItemIndex.build(items.where(in_block).toArrow(), min_coverage, min_match)
-        leaks = docs.mapInArrow(lambda batches: map(index.leaks, sliced(batches)), schema)
-        # Finishing each scan before the next keeps a single block in memory.
-        return materialize(leaks) if num_blocks > 1 else leaks
-
-    return union_all(map(search, range(num_blocks)))
+    tile = partial(_tile_pairs, min_coverage=min_coverage, min_match=min_match)
+    pairs = _joined_pairs(docs, items, min_coverage, min_match)
+    return pairs.mapInArrow(lambda batches: map(tile, sliced(sliced(batches), "item_text")), schema)
 
 
 def summarize_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -110,8 +111,87 @@ def _seeds(words: Words, tokens: np.ndarray, length: int) -> tuple[np.ndarray, n
     return starts, mix(RollingHash(tokens).windows(length)[starts])
 
 
+def _seed_rows(texts: DataFrame, key: str, length: int) -> DataFrame:
+    """Every seed of every text: the text's ``key`` and ``size``, the ``seed`` and its ``start``."""
+
+    def seeds_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = Words.of(fold(batch["text"]), LETTERS_AND_DIGITS)
+        starts, seeds = _seeds(words, words.hashes(), length)
+        owners = words.owners()[starts]
+        return pa.record_batch(
+            {
+                key: batch[key].take(owners),
+                "size": words.counts()[owners],
+                "seed": seeds.view(np.int64),
+                "start": starts - words.offsets[owners],
+            }
+        )
+
+    schema = f"{key} long, size long, seed long, start long"
+    return texts.select(key, "text").mapInArrow(lambda rows: map(seeds_of, sliced(rows)), schema)
+
+
+def _item_seeds(items: DataFrame, min_coverage: float, min_match: int) -> DataFrame:
+    """The seeds that :meth:`_ItemIndex.build` would index, with their ``count`` in each item."""
+    seeds = materialize(_seed_rows(items, "item", min_match))
+    stock = count_by(seeds, ["seed"], "stock_uses", min_count=_STOCK_SEED_USES + 1)
+    seeds = lookup(seeds, materialize(stock), "seed", "item", "left")
+
+    is_stock, item = F.isnotnull("stock_uses"), Window.partitionBy("item")
+    before = item.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    step = F.col("start") - F.max(F.when(is_stock, F.col("start"))).over(before)
+    seeds = seeds.withColumn("added", F.when(is_stock, F.least(step, F.lit(min_match))))
+    covered = F.sum("added").over(item)
+    stock_words = F.when(covered / F.col("size") < min_coverage, covered).otherwise(0)
+    seeds = seeds.withColumn("stock_words", stock_words)
+    indexed = seeds.where(~is_stock | (F.col("stock_words") == 0))
+    return materialize(indexed.groupBy("item", "size", "stock_words", "seed").count())
+
+
+def _joined_pairs(
+    docs: DataFrame, items: DataFrame, min_coverage: float, min_match: int
+) -> DataFrame:
+    """Each document with the ``item_id`` and ``item_text`` of every item that it could cover."""
+    # Item ids can be null or repeat. The numbers are written, so that every reader sees the same.
+    items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
+    texts = docs.select("text_hash", "text").distinct()
+    doc_seeds = _seed_rows(texts, "text_hash", min_match).select("text_hash", "seed").distinct()
+    doc_seeds, item_seeds = materialize(doc_seeds), _item_seeds(items, min_coverage, min_match)
+    reach = F.sum("count") * min_match + F.col("stock_words")
+    pairs = materialize(
+        lookup(doc_seeds, item_seeds, "seed", "text_hash")
+        .groupBy("text_hash", "item", "size", "stock_words")
+        .agg(reach.alias("reach"))
+        .where(F.col("reach") / F.col("size") >= min_coverage)
+        .select("text_hash", "item")
+    )
+    release(doc_seeds, item_seeds)
+    pairs = lookup(pairs, items.withColumnRenamed("text", "item_text"), "item", "text_hash")
+    return lookup(docs, pairs, "text_hash", "doc_id")
+
+
+def _tile_pairs(pairs: pa.RecordBatch, min_coverage: float, min_match: int) -> pa.RecordBatch:
+    def tokens(name: str) -> list[np.ndarray]:
+        words = Words.of(fold(pairs[name]), LETTERS_AND_DIGITS)
+        return np.split(words.hashes(), words.offsets[1:-1])
+
+    ids = (pairs[name].to_pylist() for name in ("doc_id", "text_hash", "item_id"))
+    return _leaks_among(zip(*ids, tokens("item_text"), tokens("text")), min_coverage, min_match)
+
+
+def _leaks_among(pairs: Iterable[tuple], min_coverage: float, min_match: int) -> pa.RecordBatch:
+    """Tile pairs of ``doc_id``, ``text_hash``, ``item_id``, item tokens and document tokens."""
+    found = []
+    for *ids, item_tokens, doc_tokens in pairs:
+        tiles = greedy_tiles(item_tokens, doc_tokens, min_match)
+        coverage = sum(tile.length for tile in tiles) / len(item_tokens)
+        if coverage >= min_coverage:
+            found.append((*ids, coverage, sorted(tiles)))
+    return pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_LEAKS)))
+
+
 class _ItemIndex(NamedTuple):
-    """A block of the benchmark: its tokens, and the items under each seed."""
+    """A small benchmark: its tokens, and the items under each seed."""
 
     ids: list[int | None]
     tokens: np.ndarray
@@ -158,16 +238,13 @@ class _ItemIndex(NamedTuple):
     def leaks(self, docs: pa.RecordBatch) -> pa.RecordBatch:
         words = Words.of(fold(docs["text"]), LETTERS_AND_DIGITS)
         tokens = words.hashes()
-        found = []
+        pairs = []
         for row, item in self._candidates(words, tokens):
             item_tokens = self.tokens[self.offsets[item] : self.offsets[item + 1]]
             doc_tokens = tokens[words.offsets[row] : words.offsets[row + 1]]
-            tiles = greedy_tiles(item_tokens, doc_tokens, self.min_match)
-            coverage = sum(tile.length for tile in tiles) / len(item_tokens)
-            if coverage >= self.min_coverage:
-                document = docs["doc_id"][row].as_py(), docs["text_hash"][row].as_py()
-                found.append((*document, self.ids[item], coverage, sorted(tiles)))
-        return pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_LEAKS)))
+            document = docs["doc_id"][row].as_py(), docs["text_hash"][row].as_py()
+            pairs.append((*document, self.ids[item], item_tokens, doc_tokens))
+        return _leaks_among(pairs, self.min_coverage, self.min_match)
 
     def _candidates(self, words: Words, tokens: np.ndarray) -> Iterator[tuple[int, int]]:
         """The pairs of a text and an item whose shared seeds could cover enough of the item."""

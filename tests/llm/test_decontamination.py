@@ -1,6 +1,7 @@
 import re
 from itertools import product
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 from hypothesis import given
@@ -84,6 +85,25 @@ def test_stock_phrases_count_towards_coverage(spark):
     assert_rows(found, [(1, 3, 0.5, 0, 0, 10), (1, 99, 0.9, 0, 0, 9), (2, 99, 0.9, 0, 1, 9)])
 
 
+def test_a_large_benchmark_is_never_collected_and_gives_the_same_leaks(spark, any_size):
+    rng = Random(3)
+    stock, endings = prose(rng, 9), [words(rng, 11) for _ in range(40)]
+    items = [(n % 30 or None, " ".join([stock, *ending])) for n, ending in enumerate(endings)]
+    benchmark = frame(spark, BENCHMARK, [*items, (99, f"{stock} y"), (98, "a b " * 8), (97, None)])
+    quotes = [(n, " ".join([stock, *ending[: n % 12]])) for n, ending in enumerate(endings)]
+    docs = documents(spark, [*quotes, *quotes[:5], (None, "a b " * 4), (50, None)])
+    expected = find_leaks(docs, benchmark).collect()
+    assert len(expected) > len(quotes)
+
+    def without_texts(rows, to_arrow=type(docs).toArrow):
+        assert "text" not in rows.columns
+        return to_arrow(rows)
+
+    with patch.object(type(docs), "toArrow", without_texts):
+        joined = find_leaks(docs, benchmark, block_bytes=2000).collect()
+    assert sorted(joined, key=repr) == sorted(expected, key=repr)
+
+
 def test_empty_tables(spark):
     text = "one two three four"
     assert_rows(find_leaks(documents(spark, [(1, text)]), frame(spark, BENCHMARK, [])), [])
