@@ -184,8 +184,12 @@ class Table:
         self._commit(state, progress)
 
     def remove(self, keys: DataFrame) -> None:
-        """Drop the rows that agree with a row of ``keys``."""
-        self.patch(keys.columns, self.read().limit(0), keys.distinct())
+        """Drop the rows that agree with a row of ``keys``. Many keys rewrite the table."""
+        keys = keys.distinct()
+        if self._has_room(self.version(), keys.count()):
+            self.patch(keys.columns, self.read().limit(0), keys)
+        else:
+            self.rewrite(lambda stored: rows_without_keys(stored, keys))
 
     def rewrite(
         self, change: Callable[[DataFrame], DataFrame], progress: Mapping[str, int] | None = None

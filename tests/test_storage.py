@@ -62,6 +62,15 @@ def test_patches_are_merged_when_many_and_folded_in_when_large(spark, table, mon
     assert_rows(table.read(), ROWS + BULK[1:])
 
 
+def test_a_bulk_delete_writes_only_the_rows_that_stay(spark, table):
+    table.replace(frame(spark, SCHEMA, ROWS + BULK), "year")
+    upsert(table, [(1, "2019", "changed")])
+    before = rows_on_disk(table.path)
+    table.remove(frame(spark, SCHEMA, ROWS[2:] + BULK).select("id"))
+    assert_rows(table.read(), [(1, "2019", "changed"), ROWS[1]])
+    assert rows_on_disk(table.path) == before + 2
+
+
 def test_writes_by_another_key_or_by_none_respect_earlier_patches(spark, table):
     table.replace(frame(spark, SCHEMA, ROWS + BULK))
     upsert(table, [(1, "2019", "b")])
