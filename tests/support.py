@@ -1,10 +1,11 @@
 """Helpers shared by the tests."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
+from typing import Any
 
 import duckdb
 import numpy as np
@@ -44,6 +45,28 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def executed_steps(rows: DataFrame) -> Iterator[Any]:
+    """The steps of the plan by which the rows were collected."""
+    waiting = [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        yield (step := waiting.pop())
+        if step.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            waiting.append(step.plan())
+        else:
+            waiting += map(step.children().apply, range(step.children().size()))
+
+
+def shuffled_rows(rows: DataFrame, column: str = "") -> int:
+    """How many rows were shuffled to collect these; only those with the column, if one is named."""
+    return sum(
+        step.metrics().apply("shuffleRecordsWritten").value()
+        for step in executed_steps(rows)
+        if step.nodeName() == "Exchange" and f"{column}#" in step.output().toString()
+    )
+
+
 def connect(archive: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with each Parquet file of the folder as a view."""
     connection = duckdb.connect()

@@ -15,7 +15,7 @@ from askhouse.learning.recommend import recommend_tags
 from askhouse.learning.segments import segment_users
 from askhouse.learning.tagging import TagSuggester
 from askhouse.sources.records import read_records
-from tests.support import ask, assert_rows, frame, tuples
+from tests.support import ask, assert_rows, frame, shuffled_rows, tuples
 
 LATER = "creation_date >= '2021-01-01'"
 
@@ -130,6 +130,23 @@ def test_an_original_is_found_through_common_words_alone(spark, blocks):
     assert sorted(suggested) == originals_from_all_pairs(rows)
 
 
+def test_smaller_blocks_shuffle_no_more_and_suggest_the_same(spark):
+    # The words are made up for the test.
+    random, start = Random(8), datetime(2020, 12, 20)
+    vocabulary, odds = [f"w{n}" for n in range(60)], [1 / n for n in range(1, 61)]
+
+    def text(most):
+        return " ".join(random.choices(vocabulary, odds, k=random.randrange(most)))
+
+    rows = [(n, 1, start + timedelta(random.randrange(24)), text(9), text(30)) for n in range(240)]
+    posts, expected, shuffled = frame(spark, POSTS, rows), originals_from_all_pairs(rows), []
+    for block_phrases in (1200, 300):
+        suggested = suggest_originals(posts, queries.CUTOFF, block_phrases=block_phrases)
+        assert_rows(suggested, expected)
+        shuffled.append(shuffled_rows(suggested))
+    assert shuffled[1] <= 1.1 * shuffled[0]
+
+
 def test_no_questions_give_no_originals(spark):
     assert_rows(suggest_originals(frame(spark, POSTS, []), queries.CUTOFF), [])
 
