@@ -9,6 +9,7 @@ from askhouse.metrics.activity import vote_stats_per_post
 from askhouse.metrics.inputs import defects, updown_votes
 from askhouse.operators.aggregates import sum_or_zero
 from askhouse.operators.joins import union_all
+from askhouse.settings import shuffle_partitions
 
 # For each table, its columns that hold an id of another table.
 FOREIGN_KEYS = {
@@ -43,10 +44,14 @@ def orphan_audit(
 
     Mentions of an id and the record that has it meet in one aggregation, so there is no join for
     a popular post to skew, and every table is read once.
+
+    An id takes a counter per foreign key, many times the size of a mention. Adaptive execution
+    sizes tasks by the latter, so the mentions are first dealt evenly over all shuffle partitions.
     """
     links = [(table, *link) for table, columns in foreign_keys.items() for link in columns.items()]
     targets = sorted({target for *_, target in links})
     sources = [*links, *((target, "id", target) for target in targets)]
+    tasks = shuffle_partitions(tables[targets[0]].sparkSession)
 
     def mentions(table: str) -> DataFrame:
         cells = (
@@ -54,11 +59,15 @@ def orphan_audit(
             for number, (owner, name, target) in enumerate(sources)
             if owner == table
         )
-        return tables[table].select(F.inline(F.array(*cells))).toDF("source", "target", "id")
+        rows = tables[table]
+        record = F.hash("id") if "id" in rows.columns else F.hash(*foreign_keys[table])
+        rows = rows.select(F.inline(F.array(*cells)), F.pmod(record, tasks))
+        return rows.toDF("source", "target", "id", "task")
 
     source = F.col("source")
     ids = (
         union_all(map(mentions, dict.fromkeys(table for table, *_ in sources)))
+        .repartitionById(tasks, "task")
         .groupBy("id", "target")
         .agg(
             F.bool_or(source >= len(links)).alias("known"),

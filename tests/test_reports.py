@@ -7,8 +7,10 @@ import pytest
 from askhouse.analytics import history, posts, tags, users
 from askhouse.operators.changes import validity_periods
 from askhouse.quality.deliveries import volume_anomalies
+from askhouse.quality.integrity import orphan_audit
+from askhouse.settings import session_options
 from askhouse.streaming.arrivals import export_schema
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_rows, executed_steps, frame, tuples
 
 
 def day(number, **offset):
@@ -136,3 +138,14 @@ def test_volume_anomalies(rows_of):
             ("votes", date(2021, 1, 9), 301, 100.0, "surge"),
         ],
     )
+
+
+def test_references_are_counted_in_as_many_tasks_as_there_are_shuffle_partitions(spark):
+    votes = spark.range(0, 600, 1, 1).selectExpr("id", "nullif(id % 6, 0) AS post_id")
+    tables = {"votes": votes, "posts": spark.range(0, 4, 1, 1)}
+    with session_options(spark, {"spark.sql.shuffle.partitions": 24}):
+        audit = orphan_audit(tables, {"votes": {"post_id": "posts"}})
+        assert_rows(audit, [("votes.post_id", 600, 100, 200, 2)])
+    shuffles = (step for step in executed_steps(audit) if step.nodeName() == "Exchange")
+    by_id = [step for step in shuffles if "target" in step.outputPartitioning().toString()]
+    assert [step.numMappers() for step in by_id] == [24]
