@@ -1,7 +1,7 @@
 """Tuning knobs, read from the session's configuration. None of them changes a result."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -53,3 +53,12 @@ def session_options(spark: SparkSession, options: Mapping[str, str | int | bool]
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Read files in small pieces during a block, unless the session names a size of its own.
+
+    Text is about ten times larger in memory, so sorting a piece of the default size would spill.
+    """
+    key = "spark.sql.files.maxPartitionBytes"
+    return session_options(spark, {} if spark.conf.get(key, None) else {key: "32m"})
