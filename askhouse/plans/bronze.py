@@ -15,6 +15,7 @@ from askhouse.operators.counter import RowCounter
 from askhouse.operators.joins import union_all
 from askhouse.plans.profiles import FULL, Profile
 from askhouse.plans.report import RowCount, reported
+from askhouse.settings import parquet_codec, small_splits
 from askhouse.sources import Extract, Source
 from askhouse.sources.folders import SWAPPING
 from askhouse.storage.files import Location
@@ -58,14 +59,16 @@ def _write(
     rows: DataFrame, datasets: Sequence[Dataset], target: Location
 ) -> list[tuple[Dataset, Location, int]]:
     """Write all datasets in one pass; give each one's folder and row count."""
+    codec = parquet_codec(rows.sparkSession)
     if len(datasets) == 1:
         counter = RowCounter()
-        counter.watch(rows).write.parquet(target.uri)
+        counter.watch(rows).write.parquet(target.uri, compression=codec)
         return [(datasets[0], target, counter.total)]
 
     sizes = Observation()
     per_year = (F.count_if(F.col("file_year") == d.year).alias(d.folder) for d in datasets)
-    rows.observe(sizes, *per_year).write.parquet(target.uri, partitionBy="file_year")
+    writer = rows.observe(sizes, *per_year).write
+    writer.parquet(target.uri, partitionBy="file_year", compression=codec)
     written = [(d, target / f"file_year={d.year}", sizes.get[d.folder]) for d in datasets]
     for _, folder, num_rows in written:
         if not num_rows:
@@ -88,8 +91,9 @@ def run_bronze(source: Source, root: str, profile: Profile = FULL) -> list[RowCo
     """Land the profile's datasets. If a source is missing, no folder is touched."""
     reads = (partial(source.extracts, profile.datasets(table)) for table in profile.landed)
     extracts = chain(*run_concurrently(source.spark, reads))
-    counts = run_concurrently(source.spark, (partial(land, extract, root) for extract in extracts))
-    return list(chain(*counts))
+    loads = (partial(land, extract, root) for extract in extracts)
+    with small_splits(source.spark):
+        return list(chain(*run_concurrently(source.spark, loads)))
 
 
 def inventory(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@ from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException
@@ -20,6 +21,7 @@ from askhouse.plans.profiles import FULL, LIGHT, VOTE_STATS
 from askhouse.plans.queries import silver_posthistory_create
 from askhouse.plans.refresh import refresh
 from askhouse.plans.silver import load_deliveries, upsert_silver
+from askhouse.settings import session_options
 from askhouse.sources import Extract
 from askhouse.sources.exports import Exports
 from askhouse.sources.folders import scan_yearly
@@ -270,3 +272,14 @@ def test_preview(spark, odd_site):
     kept = "SELECT id, owner_user_id, post_type_id, score, '2021' FROM scored_posts"
     assert len(shown) == 5
     assert shown <= set(ask(odd_site, f"{kept} WHERE file_year = 2021"))
+
+
+@pytest.mark.parametrize("chosen", [None, "gzip"])
+def test_a_refresh_compresses_every_layer_and_restores_the_session(spark, lake, odd_site, chosen):
+    profile = replace(FULL, landed=("votes", "users"), curated=("votes",), metrics=(VOTE_STATS,))
+    with session_options(spark, {"spark.sql.parquet.compression.codec": chosen} if chosen else {}):
+        refresh(Exports(spark, odd_site), lake, profile)
+    files = map(pq.read_metadata, Path(lake.bronze).parent.rglob("*.parquet"))
+    codecs = {file.row_group(0).column(0).compression for file in files if file.num_rows}
+    assert codecs == {(chosen or "zstd").upper()}
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
