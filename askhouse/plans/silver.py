@@ -18,6 +18,7 @@ from askhouse.plans.merge import create_or_merge, load_stamp
 from askhouse.plans.profiles import FULL, Profile
 from askhouse.plans.report import RowCount, reported
 from askhouse.plans.tombstones import without_purged
+from askhouse.settings import small_splits
 from askhouse.sources.folders import scan_static, scan_yearly
 from askhouse.storage.layer import AnyLayer, AnyTable
 
@@ -97,7 +98,8 @@ def load_deliveries(
         return reported(name, "read", deliveries[name].count())
 
     actions = [partial(action, name) for action in (load, count) for name in deliveries]
-    return run_in_turns(silver.spark, actions)
+    with small_splits(silver.spark):
+        return run_in_turns(silver.spark, actions)
 
 
 def run_silver(

@@ -14,7 +14,7 @@ from askhouse.operators.dedup import deduplicate
 from askhouse.operators.upsert import Upsert, upsert_rows, upsert_sifted
 from askhouse.plans.purge import purge_posts
 from askhouse.plans.silver import upsert_silver
-from askhouse.settings import session_options
+from askhouse.settings import ROWS_PER_SHARD, session_options
 from askhouse.storage.table import Table
 from tests.support import assert_rows, frame, shuffled_rows, tuples
 
@@ -23,7 +23,7 @@ COMMENTS = "id long, post_id long, text string, exported_at timestamp_ntz"
 
 
 @pytest.fixture
-def shuffled_texts(spark, as_if_large, monkeypatch):
+def shuffled_texts(spark, monkeypatch):
     """For each write to a table, how many rows went through a shuffle with their ``text``."""
     counts, write = [], Table._write
 
@@ -34,7 +34,8 @@ def shuffled_texts(spark, as_if_large, monkeypatch):
         return written
 
     monkeypatch.setattr(Table, "_write", record)
-    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    options = {ROWS_PER_SHARD.key: 4, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with session_options(spark, options):
         yield counts
 
 
@@ -69,3 +70,11 @@ def test_a_reload_after_a_purge_moves_little_text(spark, lake, shuffled_texts, s
     files = (file for folder in scratch_folders for file in Path(folder).rglob("*.parquet"))
     kept = [part.num_rows for part in map(pq.read_metadata, files) if "text" in part.schema.names]
     assert sum(kept) < 100
+
+
+def test_a_first_load_shuffles_only_the_texts_of_repeated_ids(spark, table, shuffled_texts):
+    rows = [(n, 1, f"comment {n}", T1) for n in [None, *range(400)]]
+    repeats = [(None, 1, "older", T0), (5, 1, "older", T0), rows[9]]
+    assert upsert_silver(table, frame(spark, COMMENTS, rows + repeats), T1) == 401
+    assert_rows(table.read(), [(*row, T1) for row in rows])
+    assert shuffled_texts[-1] < 40
